@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from sensorloom.functions.clock import epoch_micros
 from sensorloom.functions.sql import computed, named
 
-# For both parts of a window: which copies of the instants they cover, and over which frame.
+# For both parts of a window: which copies of the instants they cover, in which order, and how far.
 _PARTS = {
-    "head": ("NOT lent", "offset RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"),
-    "tail": ("lent", "offset DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"),
+    "head": ("NOT lent", "offset", "1 PRECEDING"),
+    "tail": ("lent", "offset DESC", "CURRENT ROW"),
 }
 
 
@@ -24,9 +24,10 @@ def _with_part(copies: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
 
     Sums are taken around the part's first value, which keeps a small spread on a large level exact.
     """
-    member, frame = _PARTS[part]
-    window = f"OVER (PARTITION BY {', '.join(keys)}, block ORDER BY {frame})"
-    copies = copies.withColumns(computed(origin=f"first(if({member}, mean, NULL), true) {window}"))
+    member, order, end = _PARTS[part]
+    ordered = f"PARTITION BY {', '.join(keys)}, block ORDER BY {order}"
+    window = f"OVER ({ordered} RANGE BETWEEN UNBOUNDED PRECEDING AND {end})"
+    copies = copies.withColumns(computed(origin=f"first(if({member}, mean, NULL), true) OVER ({ordered})"))
     sums = computed(
         s0=f"coalesce(sum(if({member}, n, 0)) {window}, 0)",
         s1=f"sum(if({member}, n * (mean - origin), NULL)) {window}",

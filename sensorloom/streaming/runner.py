@@ -52,6 +52,7 @@ class MicroBatchJob(ABC):
             self.apply(batch, batch_id)
             return
         # A streaming aggregate saves its state only as its batch is read, even if ``apply`` skips it.
-        with cached(batch):
-            batch.count()
-            self.apply(batch, batch_id)
+        # The shuffle sheds the batch's sort order, which Spark's cache cannot carry into a write.
+        with cached(batch.repartition(self.spark.sparkContext.defaultParallelism)) as changes:
+            changes.count()
+            self.apply(changes, batch_id)
