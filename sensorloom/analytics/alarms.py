@@ -6,6 +6,7 @@ from sensorloom.functions import clock
 from sensorloom.functions.sql import computed, is_finite, named, one_of
 from sensorloom.model import GAS_TOPIC
 from sensorloom.operators.readings import SENSOR, TIME_ORDER, gas_flags, sensor_series, with_held_until
+from sensorloom.operators.runs import runs
 from sensorloom.operators.samples import PAIRED
 from sensorloom.operators.series import Series, following, previous, running_sum
 from sensorloom.storage import checkpoint
@@ -27,7 +28,7 @@ def gas_alarm_episodes(readings: DataFrame) -> DataFrame:
         duration_seconds=clock.seconds_between("reading_time", "next_start"),
         n_readings="run_length",
     )
-    return sensor_series(_flags(readings)).runs("measure").where("measure = 1").select("sensor_id", *episode)
+    return runs(sensor_series(_flags(readings)), "measure").where("measure = 1").select("sensor_id", *episode)
 
 
 def alarm_context(readings: DataFrame, max_age_seconds: int = clock.HOUR) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from sensorloom.functions.sql import computed, named
 from sensorloom.operators.components import connected_components
 from sensorloom.operators.readings import hourly_means, temperatures
+from sensorloom.operators.series import Series, series_sum
 from sensorloom.operators.skew import lookup_join
 from sensorloom.storage import checkpoint
 
@@ -22,17 +23,19 @@ def calibrate_sensor_bias(readings: DataFrame, passes: int = 10) -> DataFrame:
     A bias is averaged over one cell more than the sensor has, which pulls thin evidence towards zero.
     """
     values = checkpoint(hourly_means(temperatures(readings), "sensor_id", "location"))
-    shared = values.where("location IS NOT NULL").groupBy(*CELL).count().where("count > 1").select(*CELL)
-    cells = checkpoint(lookup_join(values, shared, CELL, "inner"))
-    biases = cells.groupBy("sensor_id").agg(*named(n_cells="count(*)", bias="0D"))
+    next_bias = computed(
+        n_cells="count(*) OVER (PARTITION BY sensor_id)",
+        bias="sum(value - total / n_sensors) OVER (PARTITION BY sensor_id) / (count(*) OVER (PARTITION BY sensor_id) + 1)",
+    )
+    cells = (
+        Series.of(values.where("location IS NOT NULL"), CELL, ["sensor_id"])
+        .scan(n_sensors=series_sum("1"))
+        .transform(lambda rows: rows.where("n_sensors > 1").withColumns(computed(n_cells="0L", bias="0D")))
+    )
     for _ in range(passes):
-        levels = cells.join(biases, "sensor_id").groupBy(*CELL).agg(*named(level="avg(value - bias)"))
-        biases = (
-            cells.join(levels, list(CELL))
-            .groupBy("sensor_id")
-            .agg(*named(n_cells="count(*)", bias="sum(value - level) / (count(*) + 1)"))
-        )
-        biases = checkpoint(biases)
+        levelled = cells.scan(total=series_sum("value - bias"))
+        cells = levelled.transform(lambda rows: checkpoint(rows.withColumns(next_bias).drop("total")))
+    biases = cells.rows.select("sensor_id", "n_cells", "bias").dropDuplicates(["sensor_id"])
     return values.select("sensor_id").distinct().join(biases, "sensor_id", "left").fillna(0)
 
 

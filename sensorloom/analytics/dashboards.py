@@ -8,11 +8,15 @@ from sensorloom.functions.sql import clamp, computed, is_finite, literal, named,
 from sensorloom.functions.text import fold_spelling, folded
 from sensorloom.operators.messages import keep_topics
 from sensorloom.operators.readings import HOUR_START, SENSOR, SHIFT, usable
+from sensorloom.operators.skew import lookup_join
+from sensorloom.storage import checkpoint
 
 # The height of a heat map's value band for each topic, in the topic's own unit.
 BAND_WIDTHS = {"temperature": 2, "humidity": 5, "pressure": 1, "light": 50, "sound": 5}
 OUTERMOST_BAND = 100
 
+_WORD_PATTERN = r"[\p{L}\p{Nd}]+"
+
 
 def shift_summary(readings: DataFrame) -> DataFrame:
     """Every sensor's figures per day and shift, beside its mean in the same shift a day earlier."""
@@ -98,17 +102,18 @@ def chart_downsample(readings: DataFrame) -> DataFrame:
 def search_readings(readings: DataFrame, word: str, start: datetime, end: datetime, top: int = 100) -> DataFrame:
     """Each topic's newest readings in [start, end) whose location holds a word, with ``total_hits``.
 
-    Case and Unicode form do not matter, accents do. ASCII locations without the word are ruled out
-    before any text is normalised.
+    Case and Unicode form do not matter, accents do. Each distinct location is analysed only once.
     """
-    wanted = literal(fold_spelling(word))
-    candidates = readings.where(
-        f"""reading_time >= TIMESTAMP_NTZ '{start.isoformat()}' AND reading_time < TIMESTAMP_NTZ '{end.isoformat()}'
-        AND (octet_length(location) > length(location) OR contains(lower(location), {wanted}))"""
-    )
-    hits = candidates.withColumn("text", folded("location")).where(
-        rf"array_contains(regexp_extract_all(text, '[\\p{{L}}\\p{{Nd}}]+', 0), {wanted})"
+    in_range = readings.where(
+        f"reading_time >= TIMESTAMP_NTZ '{start.isoformat()}' AND reading_time < TIMESTAMP_NTZ '{end.isoformat()}'"
     )
+    words = f"regexp_extract_all(text, {literal(_WORD_PATTERN)}, 0)"
+    spellings = in_range.groupBy("topic", "location").count().withColumn("text", folded("location"))
+    matching = checkpoint(spellings.where(f"array_contains({words}, {literal(fold_spelling(word))})").drop("text"))
     number = named(hit_no="row_number() OVER (PARTITION BY topic ORDER BY reading_time DESC, reading_id DESC)")
-    newest = hits.select("topic", *number, "reading_id", "sensor_id", "location", "reading_time")
-    return newest.where(f"hit_no <= {top}").join(hits.groupBy("topic").agg(*named(total_hits="count(*)")), "topic")
+    newest = (
+        lookup_join(in_range, matching, ["topic", "location"], "inner")
+        .select("topic", *number, "reading_id", "sensor_id", "location", "reading_time")
+        .where(f"hit_no <= {top}")
+    )
+    return newest.join(matching.groupBy("topic").agg(*named(total_hits="sum(count)")), "topic")

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from sensorloom.functions import clock
-from sensorloom.functions.payload import json_type, members_of, once
+from sensorloom.functions.payload import json_type
 from sensorloom.functions.sql import computed, named
 from sensorloom.model import SHIFT_HOURS
-from sensorloom.operators.messages import MESSAGE_ID, decode_text
+from sensorloom.operators.messages import MESSAGE_ID, decode_text, parse_members
 from sensorloom.operators.quantiles import exact_quantiles
 from sensorloom.operators.readings import SENSOR
-from sensorloom.operators.series import Series, earlier_max, previous
+from sensorloom.operators.series import Series, earlier_max
 from sensorloom.operators.skew import lookup_join
 from sensorloom.sources.broker import PARTITION
 from sensorloom.storage import checkpoint
@@ -22,7 +22,7 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """
     consumer = ("group_name", *PARTITION)
     positions = commits.groupBy(*consumer, "commit_time").agg(*named(next_offset="max(next_offset)"))
-    steps = Series.of(positions, consumer, ["commit_time"], like=commits).scan(before=previous("next_offset")).rows
+    steps = Series.of(positions, consumer, ["commit_time"], like=commits).with_previous(before="next_offset")
     arrivals = messages.select(*MESSAGE_ID, *named(instant="arrival_time", is_commit="false"))
     timeline = arrivals.unionByName(
         steps.withColumns(computed(instant="commit_time", is_commit="true")), allowMissingColumns=True
@@ -42,23 +42,21 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     present = messages.select(*MESSAGE_ID, "arrival_time").distinct()
     series = Series.of(present, PARTITION, ["msg_offset"], like=messages)
     gap = named(
-        first_missing="lower.msg_offset + 1",
+        first_missing="lower + 1",
         last_missing="msg_offset - 1",
-        n_missing="msg_offset - lower.msg_offset - 1",
-        time_before="lower.arrival_time",
+        n_missing="msg_offset - lower - 1",
+        time_before="lower_time",
         time_after="arrival_time",
     )
-    neighbours = series.scan(lower=previous("struct(msg_offset, arrival_time)")).rows
+    neighbours = series.with_previous(lower="msg_offset", lower_time="arrival_time")
     return neighbours.select(*PARTITION, *gap).where("n_missing > 0")
 
 
 def payload_field_profile(messages: DataFrame) -> DataFrame:
     """Which top-level fields arrive on each topic, with which JSON types, how often and since when."""
     distinct = messages.select(*MESSAGE_ID, "arrival_time", "msg_value").distinct()
-    objects = decode_text(distinct).select("topic", "arrival_time", *named(members=once(members_of("payload"))))
-    members = objects.where("members IS NOT NULL").selectExpr(
-        "topic", "arrival_time", "posexplode_outer(members) AS (position, field_name, value)"
-    )
+    objects = parse_members(decode_text(distinct)).where("members IS NOT NULL")
+    members = objects.selectExpr("topic", "arrival_time", "posexplode_outer(members) AS (position, field_name, value)")
     # Every object has one first member, or one row of nulls if it is empty, and is counted there.
     counts = members.groupBy("topic", "field_name", *named(json_type=json_type("value"))).agg(
         *named(
@@ -114,5 +112,6 @@ def sensor_clock_offsets(readings: DataFrame, tolerance_seconds: float = 60) ->
     )
     verdict = f"""CASE WHEN median_delay < -{tolerance_seconds} THEN 'ahead'
         WHEN median_delay > {tolerance_seconds} THEN 'behind' ELSE 'ok' END"""
-    quantiles = exact_quantiles(delays, SENSOR, "delay", "reading_id", median_delay=0.5, p95_delay=0.95, max_delay=1)
+    series = Series.of(delays.select(*SENSOR, "delay", "reading_id"), SENSOR, ["delay", "reading_id"])
+    quantiles = exact_quantiles(series, median_delay=0.5, p95_delay=0.95, max_delay=1)
     return quantiles.withColumnRenamed("n", "n_readings").withColumns(computed(clock=verdict))

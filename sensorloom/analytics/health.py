@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from sensorloom.functions import clock
 from sensorloom.functions.sql import computed, named
 from sensorloom.operators.readings import SENSOR, TIME_ORDER, continuous, hourly_means, sensor_series
+from sensorloom.operators.runs import runs
 from sensorloom.operators.samples import PAIR_WAS_READ, distinct_samples
 from sensorloom.operators.series import Series
 
@@ -20,21 +21,21 @@ def sensor_location_history(readings: DataFrame) -> DataFrame:
         is_current="next_start IS NULL",
         n_readings="run_length",
     )
-    return sensor_series(placed).runs("location").select(*SENSOR, *period)
+    return runs(sensor_series(placed), "location").select(*SENSOR, *period)
 
 
 def stuck_sensors(readings: DataFrame, min_readings: int = 20) -> DataFrame:
     """The long stretches in which a sensor, other than a gas flag, sent exactly the same value."""
-    runs = sensor_series(continuous(readings).select(*SENSOR, *TIME_ORDER, "measure")).runs("measure")
+    series = sensor_series(continuous(readings).select(*SENSOR, *TIME_ORDER, "measure"))
     stretch = named(started_at="reading_time", ended_at="run_end", n_readings="run_length", stuck_value="measure")
-    return runs.where(f"run_length >= {min_readings}").select(*named(first_reading_id="reading_id"), *SENSOR, *stretch)
+    return runs(series, "measure", min_readings).select(*named(first_reading_id="reading_id"), *SENSOR, *stretch)
 
 
 def read_failure_streaks(samples: DataFrame) -> DataFrame:
     """Per device, how often the temperature and humidity read fails and how long it keeps failing."""
     order = ("sample_time", "sample_id")
     polls = distinct_samples(samples.select("device_id", *order, *named(failed=f"NOT {PAIR_WAS_READ}")))
-    runs = Series.of(polls, ["device_id"], order, like=samples).runs("failed")
+    stretches = runs(Series.of(polls, ["device_id"], order, like=samples), "failed")
     figures = named(
         n_samples="sum(run_length)",
         n_failed="sum(streak)",
@@ -44,7 +45,7 @@ def read_failure_streaks(samples: DataFrame) -> DataFrame:
         longest_started_at="max_by(if(failed, sample_time, NULL), struct(streak, -run_no))",
         open_streak="max_by(streak, run_no)",
     )
-    return runs.withColumns(computed(streak="if(failed, run_length, 0)")).groupBy("device_id").agg(*figures)
+    return stretches.withColumns(computed(streak="if(failed, run_length, 0)")).groupBy("device_id").agg(*figures)
 
 
 def sensor_availability(registry: DataFrame, readings: DataFrame) -> DataFrame:

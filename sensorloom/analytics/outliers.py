@@ -1,6 +1,6 @@
 """Readings that do not fit their sensor, and what is normal once they are gone."""
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from sensorloom.functions import clock
 from sensorloom.functions.sql import computed, named
-from sensorloom.operators.quantiles import exact_quantiles
+from sensorloom.operators.clipping import ClipRule, sigma_clip
+from sensorloom.operators.quantiles import with_median_and_mad
 from sensorloom.operators.readings import SENSOR, TIME_ORDER, continuous, hourly_means, temperatures, usable
 from sensorloom.operators.skew import lookup_join
 from sensorloom.operators.trailing import trailing_stats
-from sensorloom.storage import checkpoint
 
 # Keeps a value that lies exactly on a limit from flipping with the order of summation.
 _LIMIT_MARGIN = 1e-6
@@ -49,52 +49,21 @@ def rolling_spikes(
 
 def seasonal_outliers(readings: DataFrame, min_readings: int = 10, max_score: float = 3.5) -> DataFrame:
     """The readings that are unusual for their sensor at that hour of the day, by exact medians."""
-    group = [*SENSOR, "hr"]
     rows = usable(readings).select("reading_id", *SENSOR, *named(hr="hour(reading_time)"), "measure")
-    centres = exact_quantiles(rows, group, "measure", "reading_id", usual=0.5).where(f"n >= {min_readings}")
-    centred = lookup_join(rows, centres.drop("n"), group, "inner").withColumns(computed(away="abs(measure - usual)"))
-    spreads = exact_quantiles(centred, [*group, "usual"], "away", "reading_id", mad=0.5).where(f"mad >= {_TIE}")
+    score = f"try_divide({_NORMAL_MAD}D * (measure - median), mad)"
     return (
-        lookup_join(rows, spreads, group, "inner")
-        .select(*rows.columns, "usual", "mad", *named(score=f"{_NORMAL_MAD}D * (measure - usual) / mad"))
-        .where(f"abs(score) > {max_score}")
+        with_median_and_mad(rows, [*SENSOR, "hr"], "measure")
+        .where(f"n >= {min_readings} AND mad >= {_TIE} AND abs({score}) > {max_score}")
+        .select(*rows.columns, *named(usual="median", mad="mad", score=score))
     )
 
 
 def clipped_baselines(readings: DataFrame, sigmas: float = 3, max_passes: int = 20) -> DataFrame:
-    """Each sensor's mean and spread after removing readings beyond ``sigmas`` until none is left.
-
-    The passes run on counts of distinct values, and a sensor leaves them as soon as it has settled.
-    """
-    values = continuous(readings).groupBy(*SENSOR, "measure").agg(*named(n="count(*)"))
-    values = checkpoint(values)
-    # Sums are taken around a value of the sensor's own, so that a small spread is not lost to its level.
-    limits = values.groupBy(*SENSOR).agg(*named(n_readings="sum(n)", centre="max_by(measure, n)", reach="double('inf')"))
-    settled = []
-    for passes in range(max_passes + 1):
-        kept = lookup_join(values, limits, SENSOR, "inner").where("abs(measure - centre) <= reach")
-        shift = "sum(n * (measure - centre)) / sum(n)"
-        figures = named(
-            n_kept="sum(n)",
-            baseline_mean=f"centre + {shift}",
-            baseline_sd=f"sqrt(greatest(sum(n * pow(measure - centre, 2)) / sum(n) - pow({shift}, 2), 0))",
-            low="min(measure)",
-            high="max(measure)",
-        )
-        kept = checkpoint(kept)
-        stats = checkpoint(
-            kept.groupBy(*SENSOR, "n_readings", "centre")
-            .agg(*figures)
-            .withColumns(computed(reach=f"{sigmas} * baseline_sd + {_LIMIT_MARGIN}"))
-        )
-        goes_on = f"{passes < max_passes} AND greatest(high - baseline_mean, baseline_mean - low) > reach"
-        settled.append(stats.where(f"NOT ({goes_on})").withColumns(computed(n_rounds=str(passes))))
-        limits = stats.where(goes_on).selectExpr(*SENSOR, "n_readings", "baseline_mean AS centre", "reach")
-        if limits.isEmpty():
-            break
-        values = kept.select(values.columns)
-    columns = [*SENSOR, "n_readings", "n_kept", "n_rounds", "baseline_mean", "baseline_sd"]
-    return reduce(DataFrame.union, settled).select(columns)
+    """Each sensor's mean and spread after removing readings beyond ``sigmas`` until none is left."""
+    clipped = sigma_clip(continuous(readings), SENSOR, "measure", ClipRule(sigmas, _LIMIT_MARGIN, max_passes))
+    return clipped.selectExpr(
+        *SENSOR, "n_all AS n_readings", "n_kept", "passes AS n_rounds", "mean AS baseline_mean", "sd AS baseline_sd"
+    )
 
 
 def _segment_starts(values: np.ndarray, min_length: int, min_step: float) -> list[int]:

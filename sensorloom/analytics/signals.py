@@ -6,7 +6,7 @@ from sensorloom.functions import clock
 from sensorloom.functions.sql import computed, named
 from sensorloom.model import GAS_TOPIC
 from sensorloom.operators.readings import SENSOR, TIME_ORDER, continuous, sensor_series, usable, with_held_until
-from sensorloom.operators.series import Series, following
+from sensorloom.operators.series import Series
 from sensorloom.operators.smoothing import exponential_smoothing
 
 
@@ -14,18 +14,18 @@ def resample(readings: DataFrame, step_seconds: int = 15 * clock.MINUTE, max_gap
     """Every sensor on a regular grid. Short gaps are interpolated, or held for the gas flag; outages stay empty."""
     rows = usable(readings).withColumns(computed(instant=clock.epoch_micros("reading_time")))
     points = rows.groupBy(*SENSOR, "instant").agg(*named(value="max_by(measure, reading_id)"))
-    pairs = Series.of(points, SENSOR, ["instant"], like=rows).scan(next=following("struct(instant, value)")).rows
+    pairs = Series.of(points, SENSOR, ["instant"], like=rows).with_next(next_instant="instant", next_value="value")
     step = step_seconds * clock.MICROS
     span = computed(
         first_tick=f"instant + pmod(-instant, {step})",
-        last_instant=f"if(next.instant - instant <= {max_gap_seconds * clock.MICROS}, next.instant - 1, instant)",
+        last_instant=f"if(next_instant - instant <= {max_gap_seconds * clock.MICROS}, next_instant - 1, instant)",
     )
     ticks = (
         pairs.withColumns(span)
         .where("first_tick <= last_instant")
         .withColumns(computed(tick=f"explode(sequence(first_tick, last_instant, {step}L))"))
     )
-    between = "value + (next.value - value) * ((tick - instant) / (next.instant - instant))"
+    between = "value + (next_value - value) * ((tick - instant) / (next_instant - instant))"
     return ticks.select(
         *SENSOR,
         *named(

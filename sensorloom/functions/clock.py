@@ -4,6 +4,8 @@ Spark's ``date_trunc``, ``date_format`` and ``timestampdiff`` pass through the s
 times that fall in its daylight-saving gap. These expressions work on the digits alone.
 """
 
+import re
+
 from sensorloom.functions.sql import literal, matches
 from sensorloom.model import DAY_PATTERN, HOUR_PATTERN, SHIFT_HOURS, SITE_ZONE
 
@@ -42,14 +44,21 @@ def floor_time(time: str, seconds: int) -> str:
     return f"({time} - pmod({epoch_micros(time)}, {seconds * MICROS}) * {_TICK})"
 
 
+def _fixed_offset(zone: str) -> str | None:
+    """A zone such as ``-05:00`` as an interval, which is far cheaper to apply than a zone lookup."""
+    return f"INTERVAL '{zone}' HOUR TO MINUTE" if re.fullmatch(r"[+-][0-9]{2}:[0-9]{2}", zone) else None
+
+
 def site_time(utc: str, zone: str = SITE_ZONE) -> str:
     """What the site's wall clock shows at a UTC time."""
-    return f"convert_timezone('UTC', {literal(zone)}, {utc})"
+    offset = _fixed_offset(zone)
+    return f"({utc} + {offset})" if offset else f"convert_timezone('UTC', {literal(zone)}, {utc})"
 
 
 def utc_time(local: str, zone: str = SITE_ZONE) -> str:
     """The UTC time at which the site's wall clock shows a time."""
-    return f"convert_timezone({literal(zone)}, 'UTC', {local})"
+    offset = _fixed_offset(zone)
+    return f"({local} - {offset})" if offset else f"convert_timezone({literal(zone)}, 'UTC', {local})"
 
 
 def shift_of(hour: str) -> str:

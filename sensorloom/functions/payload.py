@@ -13,8 +13,12 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _NON_STRING_PATTERN = r"(?s)[\[{].*|true|false|[-0-9][-+.0-9eE]*"
 
 
+def _enclose(text: str) -> str:
+    return f"""concat('{{"body":', {text}, ',"is_whole":true}}')"""
+
+
 def _parse_enclosed(text: str, schema: str) -> str:
-    return f"""from_json(concat('{{"body":', {text}, ',"is_whole":true}}'), '{schema}', {_STRICT})"""
+    return f"from_json({_enclose(text)}, '{schema}', {_STRICT})"
 
 
 def is_json(text: str) -> str:
@@ -36,9 +40,9 @@ def sent_as_string(text: str, field: str, value: str) -> str:
     return f"if({matches(value, _NON_STRING_PATTERN)}, {exact}, {value} IS NOT NULL)"
 
 
-def members_of(text: str) -> str:
-    """The members of a JSON object as a map of variants; null for other text or repeated keys."""
-    return f"if({is_json(text)}, try_cast(try_parse_json({text}) AS map<string, variant>), NULL)"
+def parse_any_object(text: str) -> str:
+    """Like ``parse_object``, with all members in ``body`` as a map of variants. Keys must not repeat."""
+    return f"try_cast(try_parse_json({_enclose(text)}) AS struct<body: map<string, variant>, is_whole: boolean>)"
 
 
 def json_type(variant: str) -> str:

@@ -22,6 +22,16 @@ def literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def doubles(numbers: Iterable[float]) -> str:
+    """Finite numbers as a SQL array literal."""
+    return f"array({', '.join(f'{float(number)!r}D' for number in numbers)})"
+
+
+def weighted_sum(weights: Iterable[float], terms: Iterable[str]) -> str:
+    """The terms, each multiplied by its weight, added up."""
+    return " + ".join(f"{float(weight)!r}D * {term}" for weight, term in zip(weights, terms, strict=True))
+
+
 def identifier(name: str) -> str:
     """A column, table or database name, quoted."""
     return "`" + name.replace("`", "``") + "`"

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from sensorloom.functions import clock
 from sensorloom.functions.sql import computed, finite_or_null, literal, named, switch
 from sensorloom.operators.readings import HOUR_START, SENSOR, TIME_ORDER, sensor_series, usable
-from sensorloom.operators.series import previous
 from sensorloom.operators.skew import lookup_join
 from sensorloom.storage import checkpoint
 
@@ -22,7 +21,7 @@ _SCALED = ("jitter", "wide_jitter", "trend", "daily_step", "scatter")
 def _symptoms(readings: DataFrame) -> DataFrame:
     """Per sensor: how often a value repeats, how far it jumps, and how its level moves over the days."""
     rows = usable(readings)
-    steps = sensor_series(rows.select(*SENSOR, *TIME_ORDER, "measure")).scan(before=previous("measure")).rows
+    steps = sensor_series(rows.select(*SENSOR, *TIME_ORDER, "measure")).with_previous(before="measure")
     jumps = "percentile_approx(abs(measure - before), array(0.5, 0.8), 1000)"
     short_term = steps.groupBy(*SENSOR).agg(
         *named(repeats="avg(int(measure = before))", jitter=f"get({jumps}, 0)", wide_jitter=f"get({jumps}, 1)")

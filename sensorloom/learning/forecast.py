@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from sensorloom.functions import clock
-from sensorloom.functions.sql import computed, named
+from sensorloom.functions.sql import computed, doubles, named
 from sensorloom.operators.readings import hourly_means, temperatures
 from sensorloom.storage import checkpoint
 
@@ -13,7 +13,7 @@ from sensorloom.storage import checkpoint
 def _fleet_cycle(history: DataFrame) -> str:
     """How far a typical sensor is from its own mean at hour ``hr``, as a lookup in 24 numbers."""
     typical = dict(history.groupBy("hr").agg(*named(swing="percentile_approx(value - baseline, 0.5)")).collect())
-    return f"array({', '.join(f'{typical.get(hour, 0.0)!r}D' for hour in range(24))})[hr]"
+    return f"{doubles(typical.get(hour, 0) for hour in range(24))}[hr]"
 
 
 def forecast_hourly_temperature(

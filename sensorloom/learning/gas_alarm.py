@@ -6,24 +6,17 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorloom import storage
-from sensorloom.functions.sql import clamp, computed, finite_or_null, named
+from sensorloom.functions.sql import computed, named, weighted_sum
 from sensorloom.learning.norms import Norms
 
 MEASURES = ("temperature", "humidity", "light", "sound")
 
-# A deviation counts up to this many typical deviations, so that a spike cannot steer the fit.
-_MAX_DEVIATIONS = 6
+_FEATURES = [f"coalesce(excess_{measure}, 0)" for measure in MEASURES]
 
-
-def _deviation(measure: str) -> str:
-    return finite_or_null(f"({measure} - usual_{measure})")
-
-
-def _feature(measure: str, scale: float) -> str:
-    return clamp(f"coalesce({_deviation(measure)}, 0) / {scale!r}D", -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+# Training polls are counted on a grid this fine, so the optimiser's passes do not grow with the data.
+_GRID = 0.25
 
 
 @dataclass(frozen=True)
@@ -31,39 +24,34 @@ class GasAlarmModel:
     """Logistic regression on how far each measure is from what the device usually shows at that hour."""
 
     norms: Norms
-    scales: list[float]
     weights: list[float]
     intercept: float
 
     @classmethod
     def fit(cls, samples: DataFrame) -> "GasAlarmModel":
         """Learn from the polls whose pin was read. Without both outcomes it predicts the base rate."""
-        with storage.cached(samples.where("gas_pin IS NOT NULL")) as labelled:
-            norms = Norms.fit(labelled, MEASURES)
-            rows = norms.attach(labelled)
-            typical = [f"percentile_approx(abs({_deviation(measure)}), 0.75, 1000)" for measure in MEASURES]
-            alarms, calm, *spreads = rows.selectExpr("count_if(gas_pin = 0)", "count_if(gas_pin <> 0)", *typical).first()
-            scales = [spread or 1.0 for spread in spreads]
-            if not (alarms and calm):
-                return cls(norms, scales, [0.0] * len(MEASURES), math.log((alarms + 1) / (calm + 1)))
-            features = F.expr(f"array({', '.join(map(_feature, MEASURES, scales))})")
-            examples = rows.select(array_to_vector(features).alias("features"), *named(label="double(gas_pin = 0)"))
-            fitted = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(examples)
-        return cls(norms, scales, fitted.coefficients.toArray().tolist(), fitted.intercept)
+        labelled = storage.checkpoint(samples.where("gas_pin IS NOT NULL"))
+        norms = Norms.fit(labelled, MEASURES)
+        point = f"array({', '.join(f'rint({feature} / {_GRID}D) * {_GRID}D' for feature in _FEATURES)})"
+        grid = storage.checkpoint(norms.attach(labelled).groupBy(*named(point=point, label="double(gas_pin = 0)")).count())
+        outcomes = dict(grid.groupBy("label").sum("count").collect())
+        if len(outcomes) < 2:
+            return cls(norms, [0.0] * len(MEASURES), math.log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1)))
+        regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4)
+        fitted = regression.fit(grid.withColumn("features", array_to_vector("point")))
+        return cls(norms, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def score(self, samples: DataFrame) -> DataFrame:
         """Add the ``probability`` of an alarm. The pin is not looked at, and a missing measure is neutral."""
-        terms = [f"{w!r}D * {_feature(m, scale)}" for m, scale, w in zip(MEASURES, self.scales, self.weights)]
-        logit = " + ".join([f"{self.intercept!r}D", *terms])
+        logit = weighted_sum([self.intercept, *self.weights], ["1", *_FEATURES])
         scored = self.norms.attach(samples).withColumns(computed(probability=f"1 / (1 + exp(-({logit})))"))
         return scored.select(*samples.columns, "probability")
 
     def save(self, folder: str) -> None:
         """Store the model in a new folder."""
         self.norms.save(f"{folder}/norms")
-        schema = "scales array<double>, weights array<double>, intercept double"
-        spark = self.norms.offsets.sparkSession
-        storage.small_table(spark, [(self.scales, self.weights, self.intercept)], schema).write.parquet(f"{folder}/fit")
+        spark, schema = self.norms.offsets.sparkSession, "weights array<double>, intercept double"
+        storage.small_table(spark, [(self.weights, self.intercept)], schema).write.parquet(f"{folder}/fit")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "GasAlarmModel":

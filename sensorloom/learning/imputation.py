@@ -5,8 +5,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from sensorloom.functions import clock
-from sensorloom.functions.sql import clamp, computed, named
-from sensorloom.learning.norms import Norms
+from sensorloom.functions.sql import computed, named, weighted_sum
+from sensorloom.learning.norms import FleetCycle, Norms
 from sensorloom.operators.samples import PAIR_WAS_READ, PAIRED, distinct_samples
 from sensorloom.operators.series import Series, following, previous
 from sensorloom.storage import checkpoint
@@ -14,31 +14,28 @@ from sensorloom.storage import checkpoint
 # How fast what a neighbouring read says fades, in seconds. The regression weighs these against each other.
 _MEMORIES = (10 * clock.MINUTE, 2 * clock.HOUR, clock.DAY)
 
-# A read further than this from its norm is taken for a spike and counts only this far.
-_MAX_DEVIATION = {"temperature": 8, "humidity": 25}
+# The weight of "nothing unusual" beside the two neighbours, whose weights are at most 1.
+_PRIOR_WEIGHT = 0.25
 
 
-def _features(measure: str) -> str:
-    """The deviations of the good reads on both sides, averaged with weights that fade over time."""
+def _nearby_excess(measure: str, memory: int) -> str:
+    """The excess of the good reads on both sides, averaged with weights that fade over time."""
+    weights = {side: f"coalesce(exp(-{side}_seconds / {memory}), 0)" for side in ("before", "after")}
+    total = " + ".join(f"{weight} * coalesce({side}.excess_{measure}, 0)" for side, weight in weights.items())
+    return f"({total}) / ({' + '.join(weights.values())} + {_PRIOR_WEIGHT}D)"
 
-    def blend(memory: int) -> str:
-        weights, terms = [], []
-        for side in ("before", "after"):
-            weights.append(f"coalesce(exp(-abs({clock.seconds_between(f'{side}.sample_time', 'sample_time')}) / {memory}), 0)")
-            terms.append(f"{weights[-1]} * coalesce({side}.{measure}, 0)")
-        return f"({' + '.join(terms)}) / ({' + '.join(weights)} + 0.25)"
 
-    return f"array({', '.join(map(blend, _MEMORIES))})"
-
-
-def _estimate(rows: DataFrame, measure: str) -> str:
-    """Fit the features to the good reads, each predicted from its neighbours, and return the formula."""
+def _estimate(rows: DataFrame, cycle: FleetCycle) -> str:
+    """Fit the good reads, each predicted from its neighbours, and return the formula."""
+    measure = cycle.measure
     known = rows.where("kind IS NULL")
-    if known.where(f"{measure} <> 0").isEmpty():
+    if known.where(f"excess_{measure} <> 0").isEmpty():
         return f"usual_{measure}"
-    examples = known.select(array_to_vector(f"near_{measure}").alias("features"), *named(label=measure))
-    weights = LinearRegression(solver="normal", regParam=1e-3, fitIntercept=False).fit(examples).coefficients
-    return " + ".join([f"usual_{measure}", *(f"{float(w)!r}D * near_{measure}[{i}]" for i, w in enumerate(weights))])
+    features = [_nearby_excess(measure, memory) for memory in _MEMORIES]
+    examples = known.select(*named(features=f"array({', '.join(features)})", label=f"excess_{measure}"))
+    regression = LinearRegression(solver="normal", regParam=1e-3, fitIntercept=False)
+    weights = regression.fit(examples.withColumn("features", array_to_vector("features"))).coefficients
+    return f"usual_{measure} + {weighted_sum(weights.toArray() * cycle.spread, features)}"
 
 
 def impute_failed_reads(samples: DataFrame, hide: str = "false") -> DataFrame:
@@ -52,14 +49,13 @@ def impute_failed_reads(samples: DataFrame, hide: str = "false") -> DataFrame:
     polls = samples.withColumns(computed(kind=kind)).select("sample_id", "device_id", "sample_time", "kind", *named(**visible))
     polls = checkpoint(distinct_samples(polls))
 
-    deviations = {
-        m: f"if(kind IS NULL, {clamp(f'{m} - usual_{m}', -limit, limit)}, NULL)" for m, limit in _MAX_DEVIATION.items()
-    }
-    centred = Norms.fit(polls, PAIRED).attach(polls).withColumns(computed(**deviations))
-    good_read = f"if(kind IS NULL, struct(sample_time, {', '.join(PAIRED)}), NULL)"
-    series = Series.of(centred, ["device_id"], ["sample_time", "sample_id"], like=polls)
-    flanked = series.scan(before=previous(good_read), after=following(good_read)).rows
-    features = computed(**{f"near_{measure}": _features(measure) for measure in PAIRED})
-    rows = checkpoint(flanked.withColumns(features).drop("before", "after"))
-    estimates = named(**{f"est_{measure}": _estimate(rows, measure) for measure in PAIRED})
+    norms = Norms.fit(polls, PAIRED)
+    good_read = f"if(kind IS NULL, struct(sample_time, {', '.join(f'excess_{m}' for m in PAIRED)}), NULL)"
+    series = Series.of(norms.attach(polls).drop(*PAIRED), ["device_id"], ["sample_time", "sample_id"], like=polls)
+    gaps = computed(
+        before_seconds=clock.seconds_between("before.sample_time", "sample_time"),
+        after_seconds=clock.seconds_between("sample_time", "after.sample_time"),
+    )
+    rows = checkpoint(series.scan(before=previous(good_read), after=following(good_read)).rows.withColumns(gaps))
+    estimates = named(**{f"est_{cycle.measure}": _estimate(rows, cycle) for cycle in norms.cycles})
     return rows.where("kind IS NOT NULL").select("sample_id", "device_id", "kind", *estimates)

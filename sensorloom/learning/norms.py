@@ -1,57 +1,80 @@
 """What a device usually measures at an hour of the day: the base that the poll models build on."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom.functions.sql import computed, finite_or_null, named
+from sensorloom.functions.sql import clamp, computed, doubles, finite_or_null, is_finite, named
 from sensorloom.operators.skew import lookup_join
 from sensorloom.storage import checkpoint, small_table
 
 _HOUR = "hour(sample_time)"
 
+# A value counts only up to this many of the fleet's interquartile ranges, so a spike cannot steer a fit.
+_MAX_RANGES = 4
 
-def _median(value: str) -> str:
-    return f"percentile_approx({finite_or_null(value)}, 0.5, 1000)"
+
+@dataclass(frozen=True)
+class FleetCycle:
+    """One measure's median for each hour of the day, and its typical interquartile range."""
+
+    measure: str
+    medians: list[float]
+    spread: float
+
+    @property
+    def expected(self) -> str:
+        """The fleet's median at the time of a poll."""
+        return f"{doubles(self.medians)}[{_HOUR}]"
+
+    def distance_from(self, level: str) -> str:
+        """How many ranges the measure lies above a level, within limits; null if it was not read."""
+        ranges = clamp(f"({self.measure} - {level}) / {self.spread!r}D", -_MAX_RANGES, _MAX_RANGES)
+        return f"if({is_finite(self.measure)}, {ranges}, NULL)"
+
+
+def _fit_cycle(measure: str, quartiles: dict[int, list[float]]) -> FleetCycle:
+    """An hour without values takes the mean of the other hours."""
+    if not quartiles:
+        return FleetCycle(measure, [0.0] * 24, 1.0)
+    lower, middle, upper = map(fmean, zip(*quartiles.values()))
+    medians = [quartiles[hour][1] if hour in quartiles else middle for hour in range(24)]
+    return FleetCycle(measure, medians, upper - lower or 1.0)
 
 
 @dataclass(frozen=True)
 class Norms:
-    """The fleet's median of each measure by hour of the day, and each device's median offset from it."""
+    """The fleet's daily cycle of some measures, and each device's mean offset from it."""
 
-    cycles: dict[str, list[float]]
+    cycles: list[FleetCycle]
     offsets: DataFrame
 
     @classmethod
     def fit(cls, samples: DataFrame, measures: Sequence[str]) -> "Norms":
-        """Learn from the finite values. An hour without any takes the mean of the other hours."""
-        hours = samples.groupBy(*named(hr=_HOUR)).agg(*named(**{m: _median(m) for m in measures})).collect()
-        cycles = {}
-        for measure in measures:
-            known = {row.hr: row[measure] for row in hours if row[measure] is not None}
-            fallback = sum(known.values()) / max(len(known), 1)
-            cycles[measure] = [known.get(hour, fallback) for hour in range(24)]
-        offsets = {f"offset_{m}": _median(f"({m} - {cls._at_hour(cycles[m])})") for m in measures}
+        """Learn from the finite values of the polls."""
+        quartiles = {m: f"percentile_approx({finite_or_null(m)}, array(0.25, 0.5, 0.75), 200)" for m in measures}
+        hours = samples.groupBy(*named(hr=_HOUR)).agg(*named(**quartiles)).collect()
+        cycles = [_fit_cycle(m, {row.hr: row[m] for row in hours if row[m]}) for m in measures]
+        offsets = {f"offset_{c.measure}": f"avg({c.distance_from(c.expected)}) * {c.spread!r}D" for c in cycles}
         return cls(cycles, checkpoint(samples.groupBy("device_id").agg(*named(**offsets))))
 
-    @staticmethod
-    def _at_hour(cycle: list[float]) -> str:
-        return f"array({', '.join(f'{value!r}D' for value in cycle)})[{_HOUR}]"
-
     def attach(self, samples: DataFrame) -> DataFrame:
-        """Add ``usual_<measure>``, never null. An unknown device gets the fleet's value."""
-        usual = {f"usual_{m}": f"{self._at_hour(cycle)} + coalesce(offset_{m}, 0)" for m, cycle in self.cycles.items()}
+        """Add ``usual_<measure>``, the fleet's for an unknown device, and the poll's ``excess_<measure>``."""
+        usual = {f"usual_{c.measure}": f"{c.expected} + coalesce(offset_{c.measure}, 0)" for c in self.cycles}
+        excess = {f"excess_{c.measure}": c.distance_from(f"usual_{c.measure}") for c in self.cycles}
         joined = lookup_join(samples, self.offsets, ["device_id"]).withColumns(computed(**usual))
-        return joined.select(*samples.columns, *usual)
+        return joined.select(*samples.columns, *usual, *named(**excess))
 
     def save(self, folder: str) -> None:
         """Store the norms in a new folder."""
-        cycles = small_table(self.offsets.sparkSession, list(self.cycles.items()), "measure string, cycle array<double>")
-        cycles.write.parquet(f"{folder}/cycles")
+        schema = "measure string, medians array<double>, spread double"
+        small_table(self.offsets.sparkSession, list(map(astuple, self.cycles)), schema).write.parquet(f"{folder}/cycles")
         self.offsets.write.parquet(f"{folder}/offsets")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Norms":
         """Read stored norms."""
-        return cls(dict(spark.read.parquet(f"{folder}/cycles").collect()), spark.read.parquet(f"{folder}/offsets"))
+        cycles = [FleetCycle(*row) for row in spark.read.parquet(f"{folder}/cycles").collect()]
+        return cls(cycles, spark.read.parquet(f"{folder}/offsets"))

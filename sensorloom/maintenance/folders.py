@@ -28,7 +28,8 @@ def import_hour_folders(files: DataFrame, table_path: str) -> DataFrame:
     An imported hour replaces its partition, so importing again adds no rows.
     """
     readings = parse_payloads(split_lines(storage.by_folder(locate_files(files), HOUR_FOLDER)))
-    storage.replace_partitions(readings.select("file_path", *HOUR_FOLDER, *READING), table_path, HOUR_FOLDER)
+    with storage.many_folders(files.sparkSession):
+        storage.replace_partitions(readings.select("file_path", *HOUR_FOLDER, *READING), table_path, HOUR_FOLDER)
     return storage.read_folder(files.sparkSession, table_path, _IMPORTED_SCHEMA)
 
 
@@ -40,7 +41,8 @@ def compact_hour_folders(files: DataFrame, target: str) -> DataFrame:
     """
     located = locate_files(files)
     lines = split_lines(storage.by_folder(located, HOUR_FOLDER)).select(*HOUR_FOLDER, "payload")
-    storage.replace_partitions(lines, target, HOUR_FOLDER, "text", lineSep="\n")
+    with storage.many_folders(files.sparkSession):
+        storage.replace_partitions(lines, target, HOUR_FOLDER, "text", lineSep="\n")
     schema = "topic string, dt date, hr int, payload string"
     per_file = (
         storage.read_folder(files.sparkSession, target, schema, "text", lineSep="\n")

@@ -80,7 +80,8 @@ class RepairableArchive:
 
     def _write(self, rows: DataFrame, backfilled: bool, mode: str) -> None:
         stored = rows.selectExpr(*IDENTITY, "dt", "hr", "payload", f"{backfilled} AS backfilled")
-        stored.write.parquet(self._root, mode, list(HOUR_FOLDER))
+        with storage.many_folders(self._spark):
+            stored.write.parquet(self._root, mode, list(HOUR_FOLDER))
 
     def report(self) -> DataFrame:
         """Per hour, how many identifiable readings were there, were added, and are there now."""

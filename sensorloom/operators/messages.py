@@ -8,12 +8,13 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from sensorloom.functions import clock
-from sensorloom.functions.payload import is_json, members_of, once, parse_object, sent_as_string
+from sensorloom.functions.payload import is_json, once, parse_any_object, parse_object, sent_as_string
 from sensorloom.functions.sql import computed, literal, named, one_of, switch, translate
 from sensorloom.functions.text import has_content, lenient_utf8, one_line, strict_utf8
 from sensorloom.model import LOG_SEPARATOR, MEASURE_FIELDS, SITE_ZONE, TOPICS, topic_of
 
 MESSAGE_ID = ("topic", "msg_partition", "msg_offset")
+DOC_ID = f"concat_ws('-', {', '.join(MESSAGE_ID)})"
 ENVELOPE = ("sensor_id", "location", "device_type")
 READING = ("reading_time", *ENVELOPE, "measure")
 
@@ -72,6 +73,12 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
     return parsed.withColumns(fields).drop("_json", "_body", "_text_time")
 
 
+def parse_members(rows: DataFrame) -> DataFrame:
+    """Add ``members``: a map of everything in the ``payload``, or null unless that is a JSON object."""
+    parsed = rows.withColumns(computed(_json=once(parse_any_object("payload"))))
+    return parsed.withColumns(computed(members="if(_json.is_whole, _json.body, NULL)")).drop("_json")
+
+
 def parse_event_time(readings: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
     """Add ``event_time_utc`` to parsed payloads, and give epoch timestamps a ``reading_time``.
 
@@ -118,13 +125,9 @@ def tag_source_topic(messages: DataFrame) -> DataFrame:
     The id is the message's place in the broker, so indexing it again adds no document. ``doc`` is null
     unless the payload is a JSON object.
     """
-    others = "map_filter(_members, (name, value) -> name <> 'source_topic')"
+    others = "map_filter(members, (name, value) -> name <> 'source_topic')"
     tagged = f"map_concat(map('source_topic', cast(topic AS variant)), {others})"
-    return (
-        messages.withColumns(computed(_members=once(members_of("payload"))))
-        .withColumns(computed(doc_id=f"concat_ws('-', {', '.join(MESSAGE_ID)})", doc=f"to_json({tagged})"))
-        .drop("_members")
-    )
+    return parse_members(messages).withColumns(computed(doc_id=DOC_ID, doc=f"to_json({tagged})")).drop("members")
 
 
 def format_log(messages: DataFrame, zone: str = SITE_ZONE) -> DataFrame:

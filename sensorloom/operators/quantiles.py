@@ -4,30 +4,48 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sensorloom.functions.sql import named
+from sensorloom.functions.sql import computed, named
 from sensorloom.operators.series import Series, running_sum, series_sum
+from sensorloom.operators.skew import lookup_join, split_hot
+from sensorloom.storage import checkpoint
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, row_id: str, **fractions: float
-) -> DataFrame:
-    """One row per group with its size ``n`` and each named quantile of a non-null value.
+def exact_quantiles(series: Series, weight: str = "1", **fractions: float) -> DataFrame:
+    """One row per key with its size ``n`` and each named quantile of the leading order column.
 
-    Quantile p lies at position p(n-1) of the sorted values and is interpolated linearly. Spark's
-    ``percentile`` holds a group's values in memory; this ranks them in slices and keeps only the two
-    rows around each position. ``row_id`` lets a run of equal values be sliced too.
+    Quantile p lies at position p(n-1) of the sorted values and is interpolated linearly; a row stands
+    for ``weight`` values. Spark's ``percentile`` holds a group's values in memory, whereas this ranks
+    them in slices and keeps only the rows around each position.
     """
-    series = Series.of(rows.select(*keys, value, row_id), keys, [value, row_id])
-    ranked = series.scan(rank=running_sum("1"), n=series_sum("1")).rows
-    positions = {name: f"({float(fraction)}D * (n - 1))" for name, fraction in fractions.items()}
-    near = {name: f"rank - 1 IN (floor({at}), ceil({at}))" for name, at in positions.items()}
-
-    def interpolated(name: str) -> str:
-        low, high = (f"{pick}({value}) FILTER (WHERE {near[name]})" for pick in ("min", "max"))
-        return f"{low} + ({high} - {low}) * ({positions[name]} - floor({positions[name]}))"
-
-    return (
-        ranked.where(" OR ".join(near.values()))
-        .groupBy(*keys, "n")
-        .agg(*named(**{name: interpolated(name) for name in fractions}))
+    value = series.order[0]
+    ranked = series.scan(rank=running_sum(weight), n=series_sum(weight)).rows
+    near, quantiles = [], {}
+    for name, fraction in fractions.items():
+        position = f"({float(fraction)}D * (n - 1))"
+        near.append(f"(rank > floor({position}) AND rank - {weight} <= ceil({position}))")
+        low, high = (f"{pick}({value}) FILTER (WHERE {near[-1]})" for pick in ("min", "max"))
+        quantiles[name] = f"{low} + ({high} - {low}) * ({position} - floor({position}))"
+    return ranked.where(" OR ".join(near)).groupBy(*series.keys, "n").agg(*named(**quantiles))
+
+
+def with_median_and_mad(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add each group's size ``n``, exact ``median`` and exact median absolute deviation ``mad``.
+
+    Groups that fit a task need one shuffle. Hot ones are reduced to counts of their distinct values,
+    ranked in slices, and their rows are not shuffled at all.
+    """
+    ordinary, hot = split_hot(rows, keys)
+    group = f"OVER (PARTITION BY _group, {', '.join(keys)})"
+    described = (
+        ordinary.withColumns(computed(_group=f"xxhash64({', '.join(keys)})"))
+        .withColumns(computed(n=f"count(*) {group}", median=f"median({value}) {group}"))
+        .withColumns(computed(mad=f"median(abs({value} - median)) {group}"))
+        .drop("_group")
     )
+    if hot is None:
+        return described
+    counts = checkpoint(hot.groupBy(*keys, value).agg(*named(copies="count(*)")))
+    medians = exact_quantiles(Series.of(counts, keys, [value]), "copies", median=0.5).drop("n")
+    distances = lookup_join(counts, medians, keys).withColumns(computed(away=f"abs({value} - median)"))
+    spreads = exact_quantiles(Series.of(distances, [*keys, "median"], ["away", value]), "copies", mad=0.5)
+    return described.unionByName(lookup_join(hot, spreads, keys))

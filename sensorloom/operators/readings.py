@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorloom.functions import clock
 from sensorloom.functions.sql import computed, is_finite, named
 from sensorloom.model import GAS_TOPIC
-from sensorloom.operators.series import Series, following
+from sensorloom.operators.series import Series
 from sensorloom.storage import empty_table
 
 SENSOR = ("topic", "sensor_id")
@@ -50,7 +50,7 @@ def sensor_series(readings: DataFrame) -> Series:
 def with_held_until(readings: DataFrame, max_seconds: int) -> DataFrame:
     """Add ``held_until``: a measure stands until the sensor's next reading, but only for so long."""
     until = f"least(_next_time, {clock.plus_seconds('reading_time', max_seconds)})"
-    ordered = sensor_series(readings).scan(_next_time=following("reading_time")).rows
+    ordered = sensor_series(readings).with_next(_next_time="reading_time")
     return ordered.withColumns(computed(held_until=until)).drop("_next_time")
 
 

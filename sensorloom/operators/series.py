@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.sql import computed, named
-from sensorloom.operators.skew import IS_HOT, SLICE, find_cuts
+from sensorloom.operators.skew import IS_CUT, IS_HOT, SLICE, find_cuts
+
+_HASH = "_slice_hash"
+_SLICING = (IS_HOT, IS_CUT, SLICE, _HASH)
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -79,86 +82,83 @@ class Series:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
     ) -> "Series":
-        """Slice rows. If they are costly to compute, ``like`` is a cheaper table to sample instead."""
+        """Slice rows.
+
+        If they are costly to compute, ``like`` is a cheaper table to sample instead. Each of its rows
+        must have a key and position that occurs in ``rows``.
+        """
         cuts = find_cuts(rows if like is None else like, keys, order)
         if cuts is None:
-            return cls(rows.withColumns(computed(**{IS_HOT: "false", SLICE: "0"})), keys, order, False)
-        return cls(cuts.assign(rows), keys, order, True)
+            return cls(rows.withColumn(_HASH, F.xxhash64(*keys)), keys, order, False)
+        return cls(cuts.assign(rows).withColumn(_HASH, F.xxhash64(*keys, SLICE)), keys, order, True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows without the columns that slice them."""
-        return self.sliced.drop(IS_HOT, SLICE)
+        return self.sliced.drop(*_SLICING)
 
     @property
     def slice_window(self) -> str:
-        """The window over the rows of one slice."""
-        return f"PARTITION BY {', '.join([*self.keys, IS_HOT, SLICE])} ORDER BY {', '.join(self.order)}"
+        """The window over the rows of one slice. The leading hash settles most comparisons of its sort."""
+        group = [_HASH, *self.keys, SLICE, IS_HOT] if self.has_hot_keys else [_HASH, *self.keys]
+        return f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(self.order)}"
 
     @property
     def summary_window(self) -> str:
         """The window over the slice summaries of one key."""
         return f"PARTITION BY {', '.join(self.keys)} ORDER BY {SLICE}"
 
+    def with_next(self, **values: str) -> DataFrame:
+        """The rows, with each named value taken from the next row of the series."""
+        return self._with_neighbour("lead", "NOT _lent", values)
+
+    def with_previous(self, **values: str) -> DataFrame:
+        """The rows, with each named value taken from the previous row of the series."""
+        return self._with_neighbour("lag", f"_lent = {IS_CUT}", values)
+
+    def _with_neighbour(self, function: str, keep: str, values: dict[str, str]) -> DataFrame:
+        """A cut is itself a row. Lent to the slice before it too, every two neighbours share a slice."""
+        neighbours = computed(**{name: f"{function}({sql}) OVER ({self.slice_window})" for name, sql in values.items()})
+        if not self.has_hot_keys:
+            return self.sliced.withColumns(neighbours).drop(*_SLICING)
+        return (
+            self.sliced.withColumns(computed(_lent=f"explode(if({IS_CUT}, array(false, true), array(false)))"))
+            .withColumn(SLICE, F.expr(f"{SLICE} - int(_lent)"))
+            .withColumn(_HASH, F.xxhash64(*self.keys, SLICE))
+            .withColumns(neighbours)
+            .where(keep)
+            .drop(*_SLICING, "_lent")
+        )
+
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Series":
-        """Filter rows or add columns while keeping the slices, so the next scan needs no shuffle."""
+        """Filter rows or add columns between two scans. The slices stay, so the second needs no shuffle."""
         return replace(self, sliced=step(self.sliced))
 
-    def carry_into(self, rows: DataFrame, summaries: dict[str, str], carried: dict[str, str]) -> DataFrame:
-        """Summarise every hot slice, derive ``carried`` from the summaries and join it to rows.
+    def summarise(self, **figures: str) -> DataFrame:
+        """One row of aggregates for every slice of a hot key."""
+        return self.sliced.where(IS_HOT).groupBy(*self.keys, SLICE).agg(*named(**figures))
+
+    def carry(self, summaries: DataFrame, **carried: str) -> "Series":
+        """Give the rows of each hot slice some columns that are derived from its summary.
 
         There is one summary per slice and the number of cuts is limited, hence the broadcast.
         """
-        slice_id = f"struct({', '.join([*self.keys, SLICE])})"
-        carries = (
-            self.sliced.where(IS_HOT)
-            .groupBy(*self.keys, SLICE)
-            .agg(*named(**summaries))
-            .select(*named(_carried_to=slice_id, **carried))
-        )
-        return rows.join(F.broadcast(carries), F.expr(f"{slice_id} = _carried_to"), "left").drop("_carried_to")
+        group = [*self.keys, SLICE]
+        carries = summaries.select(*named(_carried_to=f"struct({', '.join(group)})", **carried))
+        same_slice = F.expr(" AND ".join(f"{column} <=> _carried_to.{column}" for column in group))
+        return self.transform(lambda rows: rows.join(F.broadcast(carries), same_slice, "left").drop("_carried_to"))
 
     def scan(self, **columns: Running) -> "Series":
         """Add one column per named window function."""
-        own = {n: c.within.format(value=c.value, window=self.slice_window) for n, c in columns.items()}
-        rows = self.sliced.withColumns(computed(**own))
-        if not self.has_hot_keys:
-            return replace(self, sliced=rows)
         position = f"struct({', '.join(self.order)})"
-        summaries, carried, combined = {}, {}, {}
+        own, figures, carried, combined = {}, {}, {}, {}
         for name, column in columns.items():
-            summaries[name] = column.summary.format(value=column.value, position=position)
+            own[name] = column.within.format(value=column.value, window=self.slice_window)
+            figures[name] = column.summary.format(value=column.value, position=position)
             carried[f"_carried_{name}"] = column.across.format(value=name, window=self.summary_window)
             combined[name] = column.combine.format(own=name, carried=f"_carried_{name}")
-        rows = self.carry_into(rows, summaries, carried).withColumns(computed(**combined))
-        return replace(self, sliced=rows.drop(*carried))
-
-    def runs(self, value: str) -> DataFrame:
-        """One row per longest run of equal ``value``: the run's first row, with four more columns.
-
-        ``run_no`` counts the key's runs from 1 and ``run_length`` the run's rows. ``run_end`` and
-        ``next_start`` are the leading order column of its last row and of the row after that.
-        """
-        clock = self.order[0]
-        neighbours = self.scan(
-            _position=running_sum("1"),
-            _before=previous(f"struct({value} AS value)"),
-            _after=following(f"struct({value} AS value, {clock} AS clock)"),
-        )
-        marks = computed(
-            _opens=f"_before IS NULL OR NOT _before.value <=> {value}",
-            _close=f"""if(_after IS NULL OR NOT _after.value <=> {value},
-                          struct(_position AS position, {clock} AS clock, _after.clock AS next), NULL)""",
-        )
-        edges = neighbours.transform(lambda rows: rows.withColumns(marks).where("_opens OR _close IS NOT NULL"))
-        starts = edges.scan(run_no=running_sum("int(_opens)"), _later=following("_close")).rows.where("_opens")
-        close = "coalesce(_close, _later)"
-        return starts.select(
-            *self.rows.columns,
-            "run_no",
-            *named(
-                run_length=f"{close}.position - _position + 1",
-                run_end=f"{close}.clock",
-                next_start=f"{close}.next",
-            ),
-        )
+        local = self.transform(lambda rows: rows.withColumns(computed(**own)))
+        if not self.has_hot_keys:
+            return local
+        informed = local.carry(self.summarise(**figures), **carried)
+        return informed.transform(lambda rows: rows.withColumns(computed(**combined)).drop(*carried))

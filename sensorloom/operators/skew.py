@@ -17,9 +17,11 @@ BROADCAST_BYTES = ("spark.sensorloom.broadcastBytes", str(64 * 2**20))
 
 SLICE = "_slice"
 IS_HOT = "_is_hot"
+IS_CUT = "_is_cut"
 
 MAX_CUTS = 100_000
 _SAMPLES_PER_SLICE = 24
+_SLICES_PER_CORE = 16
 _STREAM_LANES = 16
 _ROW_OVERHEAD_BYTES = 48
 
@@ -39,23 +41,27 @@ class Cuts:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``_points``: the cuts of each row's key, null unless it is hot."""
-        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.keys))
-        return hashed.join(F.broadcast(self.points), "_key_hash", "left").drop("_key_hash")
+        same_key = F.expr(" AND ".join(f"{key} <=> _cut_key.{key}" for key in self.keys))
+        return rows.join(F.broadcast(self.points), same_key, "left").drop("_cut_key")
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``IS_HOT`` and ``SLICE``, the number of cuts at or before the row, by binary search."""
+        """Add ``IS_HOT``, ``IS_CUT`` and ``SLICE``, the number of cuts at or before the row.
+
+        The search is binary, with one projection per bit of the answer.
+        """
         position = f"struct({', '.join(self.order)})"
         rows = self.attach(rows).withColumns(computed(**{IS_HOT: "_points IS NOT NULL", SLICE: "0"}))
         for bit in reversed(range(self.most_per_key.bit_length())):
             passed = f"get(_points, {SLICE} + {2**bit - 1}) <= {position}"
             rows = rows.withColumn(SLICE, F.expr(f"if({passed}, {SLICE} + {2**bit}, {SLICE})"))
-        return rows.drop("_points")
+        is_cut = f"{SLICE} > 0 AND get(_points, {SLICE} - 1) <=> {position}"
+        return rows.withColumn(IS_CUT, F.expr(is_cut)).drop("_points")
 
 
 def slice_size(rows: DataFrame, total: int) -> int:
-    """How many rows of one key a task should take: a few slices per core, within the set limits."""
+    """How many rows of one key a task should take: several slices per core, within the set limits."""
     spark = rows.sparkSession
-    even_share = total // (4 * spark.sparkContext.defaultParallelism)
+    even_share = total // (_SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
     wanted = min(max(even_share, int(spark.conf.get(*MIN_SLICE_ROWS))), int(spark.conf.get(*MAX_SLICE_ROWS)))
     return max(wanted, total // MAX_CUTS)
 
@@ -71,11 +77,11 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         return None
     step = min(_SAMPLES_PER_SLICE, size)
     points = (
-        rows.select(*named(_key_hash=f"xxhash64({', '.join(keys)})", point=f"struct({', '.join(order)})"))
+        rows.select(*named(_cut_key=f"struct({', '.join(keys)})", point=f"struct({', '.join(order)})"))
         .sample(step / size, seed=0)
-        .withColumns(computed(rank="row_number() OVER (PARTITION BY _key_hash ORDER BY point)"))
+        .withColumns(computed(rank="row_number() OVER (PARTITION BY _cut_key ORDER BY point)"))
         .where(f"rank % {step} = 0")
-        .groupBy("_key_hash")
+        .groupBy("_cut_key")
         .agg(*named(_points="sort_array(collect_set(point))"))
         .toArrow()
     )
@@ -85,6 +91,15 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     return Cuts(keys, order, rows.sparkSession.createDataFrame(points), most)
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that fit in a task, and those of the hot keys if there are any."""
+    cuts = find_cuts(rows, keys, keys)
+    if cuts is None:
+        return rows, None
+    marked = cuts.attach(rows)
+    return marked.where("_points IS NULL").drop("_points"), marked.where("_points IS NOT NULL").drop("_points")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table and say whether every executor can hold a copy."""
     size = rows.selectExpr(f"sum({_ROW_OVERHEAD_BYTES} + octet_length(string(struct(*))))").first()[0]

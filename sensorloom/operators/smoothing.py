@@ -39,12 +39,14 @@ def exponential_smoothing(series: Series, value: str, alpha: float) -> DataFrame
     window = series.slice_window
     start = computed(
         seq_no=f"bigint(row_number() OVER ({window}))",
+        _size=f"count(*) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
         _first=f"first({value}) OVER ({window} ROWS UNBOUNDED PRECEDING)",
         _level=f"{value} * if(row_number() OVER ({window}) = 1, 1D, {alpha!r}D)",
     )
-    local = series.transform(lambda rows: _decayed_sums(rows.withColumns(start), window, keep, horizon))
+    weighted = series.transform(lambda rows: rows.withColumns(start))
+    local = weighted.transform(lambda rows: _decayed_sums(rows, window, keep, horizon))
     if not series.has_hot_keys:
-        return local.rows.withColumnRenamed("_level", "smoothed").drop("_first")
+        return local.rows.selectExpr(*series.rows.columns, "seq_no", "_level AS smoothed")
 
     def corrected(level: str, length: str, first: str, entering: str) -> str:
         return f"{level} + pow({keep!r}D, {length}) * coalesce({entering} - {first}, 0)"
@@ -52,16 +54,13 @@ def exponential_smoothing(series: Series, value: str, alpha: float) -> DataFrame
     def earlier(slices: int | str) -> str:
         return f"OVER ({series.summary_window} ROWS BETWEEN {slices} PRECEDING AND 1 PRECEDING)"
 
-    rows = local.carry_into(
-        local.sliced,
-        summaries={"length": "count(*)", "head": "min(_first)", "level": "max_by(_level, seq_no)"},
-        carried={
-            "_rows_before": f"sum(length) {earlier('UNBOUNDED')}",
-            "_entering": f"""aggregate(collect_list(struct(length, head, level)) {earlier(horizon)},
-                double(NULL), (entering, s) -> {corrected("s.level", "s.length", "s.head", "entering")})""",
-        },
+    informed = local.carry(
+        weighted.summarise(length="count(*)", head="min(_first)", level=f"sum(_level * pow({keep!r}D, _size - seq_no))"),
+        _rows_before=f"sum(length) {earlier('UNBOUNDED')}",
+        _entering=f"""aggregate(collect_list(struct(length, head, level)) {earlier(horizon)},
+            double(NULL), (entering, s) -> {corrected("s.level", "s.length", "s.head", "entering")})""",
     )
-    return rows.selectExpr(
+    return informed.rows.selectExpr(
         *series.rows.columns,
         "seq_no + coalesce(_rows_before, 0) AS seq_no",
         f"{corrected('_level', 'seq_no', '_first', '_entering')} AS smoothed",

@@ -25,7 +25,7 @@ def _with_part(copies: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
     Sums are taken around the part's first value, which keeps a small spread on a large level exact.
     """
     member, order, end = _PARTS[part]
-    ordered = f"PARTITION BY {', '.join(keys)}, block ORDER BY {order}"
+    ordered = f"PARTITION BY block_hash, {', '.join(keys)}, block ORDER BY {order}"
     window = f"OVER ({ordered} RANGE BETWEEN UNBOUNDED PRECEDING AND {end})"
     copies = copies.withColumns(computed(origin=f"first(if({member}, mean, NULL), true) OVER ({ordered})"))
     sums = computed(
@@ -61,7 +61,9 @@ def trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, value: str,
         instants.withColumns(computed(offset=f"pmod({epoch_micros(time)}, {micros})"))
         .withColumns(computed(block=f"({epoch_micros(time)} - offset) div {micros}"))
         .withColumns(computed(lent="explode(array(false, true))"))
+        .where("n > 0 OR NOT lent")
         .withColumns(computed(block="block + int(lent)"))
+        .withColumns(computed(block_hash=f"xxhash64({', '.join(keys)}, block)"))
     )
     for part in _PARTS:
         copies = _with_part(copies, keys, part)

@@ -41,7 +41,8 @@ def write_archive(
     stored = _STORED if fmt == "parquet" else named(payload=one_line("payload"))
     rows = storage.by_folder(filed.select(*HOUR_FOLDER, *stored), HOUR_FOLDER)
     writer = rows.writeStream.format(fmt).partitionBy(*HOUR_FOLDER)
-    return resume_ingest(writer.options(path=root, maxRecordsPerFile=max_records), checkpoint, every)
+    with storage.many_folders(filed.sparkSession):
+        return resume_ingest(writer.options(path=root, maxRecordsPerFile=max_records), checkpoint, every)
 
 
 def scan_archive(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:

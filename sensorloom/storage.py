@@ -118,6 +118,20 @@ def by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+@contextmanager
+def many_folders(spark: SparkSession) -> Iterator[None]:
+    """Start writes that fill hundreds of folders. Their cost is in opening files rather than in bytes,
+    so Spark must not merge their tasks for being small. A stream keeps the setting it started with.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4k")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def replace_partitions(
     rows: DataFrame, path: str, columns: Sequence[str], fmt: str = "parquet", **options
 ) -> None:

@@ -6,9 +6,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom import storage
-from sensorloom.functions.payload import json_type, members_of, once
+from sensorloom.functions.payload import json_type
 from sensorloom.functions.sql import computed, identifier, literal, named, one_of
-from sensorloom.operators.messages import MESSAGE_ID, decode_text, keep_topics
+from sensorloom.operators.messages import DOC_ID, MESSAGE_ID, decode_text, keep_topics, parse_members
 from sensorloom.streaming.runner import MicroBatchJob
 from sensorloom.streaming.state import BatchOutput, CarriedState, SeenIds
 
@@ -79,11 +79,11 @@ class DocumentTable(MicroBatchJob):
         """The object messages, each with its non-null ``fields`` as path, JSON type and text."""
         leaves = _leaves("map_filter(members, (name, value) -> name <> 'source_topic')", "''", self._max_depth)
         field = f"struct(leaf.path, {json_type('leaf.value')} AS kind, string(leaf.value) AS text)"
-        objects = messages.withColumns(computed(members=once(members_of("payload")))).where("members IS NOT NULL")
+        objects = parse_members(messages).where("members IS NOT NULL")
         return objects.select(
             "arrival_time",
             *named(
-                doc_id=f"concat_ws('-', {', '.join(MESSAGE_ID)})",
+                doc_id=DOC_ID,
                 source_topic="topic",
                 fields=f"filter(transform({leaves}, leaf -> {field}), field -> field.kind <> 'null')",
             ),
