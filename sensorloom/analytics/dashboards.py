@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from sensorloom.functions.clock import time_literal
 from sensorloom.functions.sql import clamp, computed, is_finite, literal, named, switch
 from sensorloom.functions.text import fold_spelling, folded
 from sensorloom.operators.messages import keep_topics
@@ -104,9 +105,7 @@ def search_readings(readings: DataFrame, word: str, start: datetime, end: dateti
 
     Case and Unicode form do not matter, accents do. Each distinct location is analysed only once.
     """
-    in_range = readings.where(
-        f"reading_time >= TIMESTAMP_NTZ '{start.isoformat()}' AND reading_time < TIMESTAMP_NTZ '{end.isoformat()}'"
-    )
+    in_range = readings.where(f"reading_time >= {time_literal(start)} AND reading_time < {time_literal(end)}")
     words = f"regexp_extract_all(text, {literal(_WORD_PATTERN)}, 0)"
     spellings = in_range.groupBy("topic", "location").count().withColumn("text", folded("location"))
     matching = checkpoint(spellings.where(f"array_contains({words}, {literal(fold_spelling(word))})").drop("text"))

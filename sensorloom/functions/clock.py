@@ -5,6 +5,7 @@ times that fall in its daylight-saving gap. These expressions work on the digits
 """
 
 import re
+from datetime import datetime
 
 from sensorloom.functions.sql import literal, matches
 from sensorloom.model import DAY_PATTERN, HOUR_PATTERN, SHIFT_HOURS, SITE_ZONE
@@ -19,6 +20,13 @@ _TICK = "INTERVAL '0.000001' SECOND"
 _WIRE_TIME_PATTERN = f"{DAY_PATTERN}T{HOUR_PATTERN}:[0-5][0-9]:[0-5][0-9]Z"
 
 
+def time_literal(time: datetime | str | None) -> str:
+    """A time, given as such or in ISO form, as a SQL literal."""
+    if time is None:
+        return "CAST(NULL AS timestamp_ntz)"
+    return f"TIMESTAMP_NTZ '{datetime.fromisoformat(time) if isinstance(time, str) else time}'"
+
+
 def epoch_micros(time: str) -> str:
     """Microseconds from 1970 to the time."""
     return f"(({time} - {_EPOCH}) div {_TICK})"

@@ -62,8 +62,8 @@ class AnomalyScores(MicroBatchJob):
         self._scores = BatchOutput(spark, f"{folder}/scores", schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with self._seen.first_deliveries(batch, batch_id) as fresh:
-            self._scores.append(score_samples(fresh, self.spark.read.parquet(self._models_path)), batch_id)
+        fresh = self._seen.first_deliveries(batch, batch_id)
+        self._scores.append(score_samples(fresh, self.spark.read.parquet(self._models_path)), batch_id)
 
     def read(self) -> DataFrame:
         return self._scores.read()

@@ -24,7 +24,7 @@ def forecast_hourly_temperature(
     A sensor's cycle is the fleet's plus its own median deviation at that hour, trusted as n / (n +
     ``cycle_prior``). Its level is the mean of what the cycle leaves, with older hours fading out.
     """
-    midnight = f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'"
+    midnight = clock.time_literal(day.isoformat())
     hours = checkpoint(hourly_means(temperatures(readings), "sensor_id"))
     sensor = "OVER (PARTITION BY sensor_id)"
     history = (

@@ -1,6 +1,7 @@
 """Common selections and summaries of typed readings."""
 
 from collections.abc import Iterable
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,11 @@ def gas_flags(readings: DataFrame) -> DataFrame:
     return usable(readings).where(f"topic = '{GAS_TOPIC}' AND measure IN (0, 1)")
 
 
+def time_span(rows: DataFrame, time: str) -> tuple[datetime | None, datetime | None]:
+    """The earliest and the latest value of a time column."""
+    return tuple(rows.selectExpr(f"min({time})", f"max({time})").first())
+
+
 def sensor_series(readings: DataFrame) -> Series:
     """Each sensor's readings in order of time, then id."""
     return Series.of(readings, SENSOR, TIME_ORDER)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom.functions.sql import literal
+from sensorloom.functions.clock import time_literal
 from sensorloom.learning import anomaly, faults, forecast, imputation, profiles
 from sensorloom.learning.gas_alarm import GasAlarmModel
 from sensorloom.operators.samples import distinct_samples
@@ -30,7 +30,7 @@ def forecast_hourly_temperature(spark: SparkSession, data_dir: str, day: str = "
 def predict_gas_alarm(spark: SparkSession, data_dir: str, train_before: str = "2025-07-26") -> DataFrame:
     """Learn gas alarms from the other measures of early polls, and score later ones with the saved model."""
     samples = read_table(spark, data_dir, "device_samples")
-    is_early = f"sample_time < TIMESTAMP_NTZ {literal(train_before)}"
+    is_early = f"sample_time < {time_literal(train_before)}"
     folder = new_folder(spark, "gas-alarm-model")
     GasAlarmModel.fit(distinct_samples(samples.where(is_early))).save(folder)
     scored = GasAlarmModel.load(spark, folder).score(distinct_samples(samples.where(f"NOT {is_early}")))
@@ -51,7 +51,7 @@ def classify_sensor_faults(spark: SparkSession, data_dir: str, train_before: str
 
 def stream_anomaly_scores(spark: SparkSession, data_dir: str, train_before: str = "2025-07-26") -> DataFrame:
     """Store a model of each device's normal polls, and score later polls against it as they stream in."""
-    is_early = f"sample_time < TIMESTAMP_NTZ {literal(train_before)}"
+    is_early = f"sample_time < {time_literal(train_before)}"
     folder = new_folder(spark, "anomaly")
     anomaly.fit_device_models(read_table(spark, data_dir, "device_samples").where(is_early)).write.parquet(f"{folder}/models")
     job = anomaly.AnomalyScores(spark, folder, f"{folder}/models")

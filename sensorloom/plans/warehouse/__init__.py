@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorloom.functions.clock import time_literal
 from sensorloom.functions.sql import literal, named
 from sensorloom.maintenance import cleaning
 from sensorloom.maintenance.increments import HourlyRollup, LoggedReadings
@@ -62,7 +63,7 @@ def refresh_hourly_rollup(
 ) -> DataFrame:
     """Build the hourly summary of every sensor load by load, correcting old hours as late readings come."""
     rollup = HourlyRollup(spark, new_folder(spark, "hourly-rollup"))
-    cuts = [f"TIMESTAMP_NTZ {literal(time)}" for time in loads_from]
+    cuts = [time_literal(time) for time in loads_from]
     for number, readings in enumerate(split_at(read_table(spark, data_dir, "sensor_readings"), "arrival_time", cuts), 1):
         rollup.load(readings, number)
     return rollup.read()

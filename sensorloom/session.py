@@ -9,10 +9,28 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without Hadoop's native library every local file costs a process launch, and its checksum file another.
+_LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get a session on ``cores`` local threads or, without them, wherever spark-submit points."""
     builder = SparkSession.builder.appName("sensorloom").config(map=_SETTINGS)
     if cores:
-        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        builder = builder.master(f"local[{cores}]").config(map=_LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": cores})
     return builder.config(map=settings or {}).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A sibling session with the same settings but for some, so that the caller's own stay untouched."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for name, value in (spark.conf.getAll | settings).items():
+        if inherited.get(name) != value:
+            sibling.conf.set(name, value)
+    return sibling

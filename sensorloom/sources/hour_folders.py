@@ -24,6 +24,7 @@ from sensorloom.functions.sql import computed, literal, matches, named
 from sensorloom.functions.text import content_lines, has_content, lenient_utf8
 from sensorloom.model import DAY_PATTERN, HOUR_PATTERN, TOPICS, ShiftRequest
 from sensorloom.operators.shifts import shift_readings
+from sensorloom.session import with_settings
 
 PIECE_BYTES = 8 * 2**20
 
@@ -182,7 +183,10 @@ def stream_payloads(spark: SparkSession, root: str) -> DataFrame:
     """``hour_payloads`` of the finished files, as they appear in folders of any age."""
     storage.make_folder(spark, root)
     depth = len(re.findall("[^/]+", storage.full_uri(spark, root)))
-    lines = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").text(root, lineSep="\n")
+    # By default Spark would launch a task for every new file just to look it up.
+    lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    reader = with_settings(spark, lookups).readStream
+    lines = reader.options(recursiveFileLookup=True, maxFileAge="36500d").text(root, lineSep="\n")
     payloads = lines.select(
         *named(
             file_path=f"regexp_replace(_metadata.file_path, '^([^/]+/+){{{depth}}}', '')",

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom import storage
+from sensorloom.functions import clock
+from sensorloom.operators.readings import time_span
 
 
 def split_at(rows: DataFrame, column: str, cuts: Sequence[str]) -> list[DataFrame]:
@@ -17,10 +19,10 @@ def split_at(rows: DataFrame, column: str, cuts: Sequence[str]) -> list[DataFram
 
 def instalments(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
     """Divide all rows into equal spans of a non-null time column, oldest first."""
-    first, last = rows.selectExpr(f"min({time})", f"max({time})").first()
+    first, last = time_span(rows, time)
     if first == last:
         return [rows]
-    cuts = [f"TIMESTAMP_NTZ '{first + (last - first) * part / parts}'" for part in range(1, parts)]
+    cuts = [clock.time_literal(first + (last - first) * part / parts) for part in range(1, parts)]
     return split_at(rows, time, cuts)
 
 

@@ -120,8 +120,9 @@ def by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 @contextmanager
 def many_folders(spark: SparkSession) -> Iterator[None]:
-    """Start writes that fill hundreds of folders. Their cost is in opening files rather than in bytes,
-    so Spark must not merge their tasks for being small. A stream keeps the setting it started with.
+    """For starting a write that fills hundreds of folders. A stream keeps the setting it started with.
+
+    The cost lies in opening files rather than in bytes, so tasks must not be merged for being small.
     """
     setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     before = spark.conf.get(setting)

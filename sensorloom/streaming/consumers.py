@@ -13,6 +13,7 @@ from sensorloom.sources.archive import scan_archive, write_archive
 from sensorloom.sources.broker import Broker, write_topics
 from sensorloom.sources.logs import scan_log, write_log
 from sensorloom.sources.search_index import BulkFileIndex, SearchIndex, write_index
+from sensorloom.storage import cached
 from sensorloom.streaming.runner import MicroBatchJob, resume_ingest
 from sensorloom.streaming.state import BatchOutput, SeenIds
 
@@ -83,8 +84,9 @@ class IndexTopics(MicroBatchJob):
         return steps.keep_topics(stream).select(*steps.MESSAGE_ID, "arrival_time", "msg_value")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with self._seen.first_deliveries(batch, batch_id) as fresh:
-            documents = steps.tag_source_topic(steps.decode_text(fresh))
+        tagged = steps.tag_source_topic(steps.decode_text(self._seen.first_deliveries(batch, batch_id)))
+        outcomes = tagged.select(*steps.MESSAGE_ID, "doc_id", "doc", *named(msg_value="nvl2(doc, NULL, msg_value)"))
+        with cached(outcomes) as documents:
             write_index(documents, self._index, batch_id)
             self._rejects.append(documents.where("doc IS NULL"), batch_id)
 

@@ -54,11 +54,11 @@ class DocumentTable(MicroBatchJob):
         self._mapping = CarriedState(spark, f"{folder}/mapping", _MAPPING_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_text(keep_topics(stream)).select(*MESSAGE_ID, "arrival_time", "payload")
+        return keep_topics(stream).select(*MESSAGE_ID, "arrival_time", "msg_value")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         known = sorted(map(tuple, self._mapping.before(batch_id).collect()))
-        with self._seen.first_deliveries(batch, batch_id) as fresh, storage.cached(self._open(fresh)) as documents:
+        with storage.cached(self._open(self._seen.first_deliveries(batch, batch_id))) as documents:
             mapping = known + self._new_fields(documents, known)
             self._rows(mapping).append(self._typed(documents, mapping), batch_id)
         self._mapping.leave(storage.small_table(self.spark, mapping, _MAPPING_SCHEMA), batch_id)
@@ -79,7 +79,7 @@ class DocumentTable(MicroBatchJob):
         """The object messages, each with its non-null ``fields`` as path, JSON type and text."""
         leaves = _leaves("map_filter(members, (name, value) -> name <> 'source_topic')", "''", self._max_depth)
         field = f"struct(leaf.path, {json_type('leaf.value')} AS kind, string(leaf.value) AS text)"
-        objects = parse_members(messages).where("members IS NOT NULL")
+        objects = parse_members(decode_text(messages)).where("members IS NOT NULL")
         return objects.select(
             "arrival_time",
             *named(

@@ -75,11 +75,10 @@ class HourlyStats(MicroBatchJob):
         self._rollup = HourlyRollup(spark, f"{folder}/table")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _complete_readings(stream).select(*MESSAGE_ID, "arrival_time", "sensor_id", "reading_time", "measure")
+        return keep_topics(stream).select(*MESSAGE_ID, "arrival_time", "msg_value")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with self._seen.first_deliveries(batch, batch_id) as fresh:
-            self._rollup.load(fresh, batch_id)
+        self._rollup.load(_complete_readings(self._seen.first_deliveries(batch, batch_id)), batch_id)
 
     def read(self) -> DataFrame:
         return self._rollup.read().drop("first_load", "last_load")
@@ -163,9 +162,9 @@ class DeviceSessions(MicroBatchJob):
             n_failed="count_if(failed)",
             n_alarms="count_if(alarm)",
         )
-        with self._seen.first_deliveries(batch, batch_id) as fresh:
-            spans = fresh.groupBy("device_id", *named(slot=clock.floor_time("sample_time", self._gap))).agg(*span)
-            self._table.merge(spans.drop("slot"), batch_id)
+        fresh = self._seen.first_deliveries(batch, batch_id)
+        spans = fresh.groupBy("device_id", *named(slot=clock.floor_time("sample_time", self._gap))).agg(*span)
+        self._table.merge(spans.drop("slot"), batch_id)
 
     def _join_spans(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         window = "PARTITION BY device_id ORDER BY started_at, ended_at"

@@ -10,7 +10,7 @@ from sensorloom import storage
 from sensorloom.functions import clock
 from sensorloom.functions.sql import computed, is_finite, named
 from sensorloom.model import GAS_TOPIC
-from sensorloom.operators.readings import CLOCK_IS_PLAUSIBLE, SENSOR
+from sensorloom.operators.readings import CLOCK_IS_PLAUSIBLE, SENSOR, time_span
 from sensorloom.operators.series import Series, earlier_max, previous, running_sum
 from sensorloom.operators.skew import lookup_join
 from sensorloom.operators.trailing import trailing_stats
@@ -24,8 +24,7 @@ ARRIVAL_ORDER = ("arrival_time", "reading_id")
 
 def _latest(rows: DataFrame, time: str) -> str:
     """The greatest time in the rows, as a SQL literal."""
-    newest = rows.selectExpr(f"max({time})").first()[0]
-    return f"TIMESTAMP_NTZ '{newest}'" if newest else "CAST(NULL AS timestamp_ntz)"
+    return clock.time_literal(time_span(rows, time)[1])
 
 
 class DedupeMessages(MicroBatchJob):
@@ -87,17 +86,15 @@ class HeatAlerts(MicroBatchJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.unionByName(self._last_change.before(batch_id), allowMissingColumns=True)
-        rows = rows.withColumns(computed(is_new="alert_no IS NULL"))
-        changes = (
-            Series.of(rows, ["sensor_id"], ["is_new", *ARRIVAL_ORDER])
-            .scan(before=previous("transition"))
-            .transform(lambda asked: asked.where("NOT is_new OR transition <> coalesce(before, 'cleared')"))
-            .scan(n_raised=running_sum("coalesce(alert_no, int(transition = 'raised'))"))
-        )
-        with storage.cached(changes.rows.withColumns(computed(alert_no="n_raised"))) as numbered:
-            self._changes.append(numbered.where("is_new"), batch_id)
-            self._last_change.leave(newest_rows(numbered, ["sensor_id"], changes.order), batch_id)
+        last_change = self._last_change.before(batch_id)
+        rows = batch.unionByName(last_change, allowMissingColumns=True).withColumns(computed(is_new="alert_no IS NULL"))
+        order = ["is_new", *ARRIVAL_ORDER]
+        asked = Series.of(rows, ["sensor_id"], order).with_previous(before="transition")
+        with storage.cached(asked.where("NOT is_new OR transition <> coalesce(before, 'cleared')")) as changes:
+            raised = running_sum("coalesce(alert_no, int(transition = 'raised'))")
+            numbered = Series.of(changes, ["sensor_id"], order).scan(n_raised=raised).rows
+            added = self._changes.append(numbered.where("is_new").withColumns(computed(alert_no="n_raised")), batch_id)
+        self._last_change.leave(newest_rows(last_change.union(added), ["sensor_id"], ["alert_no", *ARRIVAL_ORDER]), batch_id)
 
     def read(self) -> DataFrame:
         return self._changes.read()
@@ -109,30 +106,32 @@ class LateReadings(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, tolerance_seconds: int = 10 * clock.MINUTE):
         super().__init__(spark, folder)
         self._tolerance = tolerance_seconds
-        reading = SCHEMAS["sensor_readings"]
         self._marks = CarriedState(spark, f"{folder}/marks", "topic string, sensor_id string, mark timestamp_ntz")
-        self._late = BatchOutput(spark, f"{folder}/late", f"{reading}, high_mark timestamp_ntz, seconds_behind double")
-        self.on_time = BatchOutput(spark, f"{folder}/on_time", reading)
+        schema = f"{SCHEMAS['sensor_readings']}, high_mark timestamp_ntz, seconds_behind double, output string"
+        self._routed = BatchOutput(spark, f"{folder}/routed", schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        can_be_judged = "sensor_id IS NOT NULL AND reading_time IS NOT NULL"
-        rows = (
-            batch.where(can_be_judged)
-            .withColumns(computed(mark=f"if({CLOCK_IS_PLAUSIBLE}, reading_time, NULL)"))
-            .unionByName(self._marks.before(batch_id), allowMissingColumns=True)
+        marks = self._marks.before(batch_id)
+        mark = computed(mark=f"if(sensor_id IS NOT NULL AND {CLOCK_IS_PLAUSIBLE}, reading_time, NULL)")
+        rows = batch.withColumns(mark).unionByName(marks, allowMissingColumns=True)
+        judged = (
+            Series.of(rows, SENSOR, ARRIVAL_ORDER)
+            .scan(high_mark=earlier_max("mark"))
+            .rows.where("reading_id IS NOT NULL")
+            .withColumns(computed(seconds_behind=clock.seconds_between("reading_time", "high_mark")))
+            .withColumns(computed(output=f"if(seconds_behind > {self._tolerance}, 'late', 'main')"))
         )
-        marked = Series.of(rows, SENSOR, ARRIVAL_ORDER).scan(high_mark=earlier_max("mark")).rows
-        behind = computed(seconds_behind=clock.seconds_between("reading_time", "high_mark"))
-        is_late = f"coalesce(seconds_behind > {self._tolerance}, false)"
-        with storage.cached(marked.where("reading_id IS NOT NULL").withColumns(behind)) as judged:
-            self._late.append(judged.where(is_late), batch_id)
-            timely = judged.where(f"NOT {is_late}").select(batch.columns)
-            self.on_time.append(timely.union(batch.where(f"NOT ({can_be_judged})")), batch_id)
-        self._marks.leave(rows.groupBy(*SENSOR).agg(*named(mark="max(mark)")), batch_id)
+        routed = self._routed.append(judged, batch_id, split_by="output")
+        all_marks = routed.withColumns(mark).select(marks.columns).union(marks)
+        self._marks.leave(all_marks.groupBy(*SENSOR).agg(*named(mark="max(mark)")), batch_id)
 
     def read(self) -> DataFrame:
-        """The late readings."""
-        return self._late.read()
+        """The side output: the late readings, with the mark they are behind."""
+        return self._routed.read().where("output = 'late'").drop("output")
+
+    def on_time(self) -> DataFrame:
+        """The main output: every other row, also those without a sensor or a time."""
+        return self._routed.read().where("output = 'main'").drop("output", "high_mark", "seconds_behind")
 
 
 class SilentSensors(MicroBatchJob):

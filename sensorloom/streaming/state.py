@@ -1,13 +1,14 @@
 """What micro-batch jobs keep between batches. All of it tolerates a batch being run twice."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom import storage
-from sensorloom.functions.sql import named
+from sensorloom.functions import clock
+from sensorloom.functions.sql import computed
+from sensorloom.operators.readings import time_span
 
 
 @dataclass(frozen=True)
@@ -16,17 +17,18 @@ class _Folder:
     root: str
     schema: str
 
-    def _store(self, rows: DataFrame, subfolder: str) -> None:
+    def _store(self, rows: DataFrame, subfolder: str, split_by: str | None = None) -> None:
         typed = rows.to(storage.empty_table(self.spark, self.schema).schema)
-        typed.write.parquet(f"{self.root}/{subfolder}", "overwrite")
+        typed.write.parquet(f"{self.root}/{subfolder}", "overwrite", split_by)
 
 
 class BatchOutput(_Folder):
     """A table that grows by one folder per batch."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, in place of an earlier attempt at the same batch."""
-        self._store(rows, f"batch={batch_id}")
+    def append(self, rows: DataFrame, batch_id: int, split_by: str | None = None) -> DataFrame:
+        """Add a batch's rows, in place of an earlier attempt at the same batch, and return them as stored."""
+        self._store(rows, f"batch={batch_id}", split_by)
+        return storage.read_folder(self.spark, f"{self.root}/batch={batch_id}", self.schema)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -67,25 +69,17 @@ class SeenIds:
     ids: Sequence[str]
     time: str
 
-    @contextmanager
-    def first_deliveries(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """The batch without copies and without rows of earlier batches."""
-        with storage.cached(self._unseen(batch, batch_id)) as fresh:
-            entries = fresh.select(*self.ids, self.time, *named(day=f"date({self.time})", batch=str(batch_id)))
-            storage.replace_partitions(storage.by_folder(entries, ["day"]), self.root, ["day", "batch"])
-            yield fresh
-
-    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        distinct = batch.distinct()
+    def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Note the batch's ids, and return it without copies and without rows of earlier batches."""
         filed = [name for name in storage.names_in(self.spark, self.root) if name.startswith("day=")]
-        if not filed:
-            return distinct
-        first, last = batch.selectExpr(f"min({self.time})", f"max({self.time})").first()
+        entries = batch.select(*self.ids, self.time)
+        placed = entries.withColumns(computed(day=f"date({self.time})", batch=str(batch_id)))
+        storage.replace_partitions(placed, self.root, ["day", "batch"])
+        first, last = time_span(batch, self.time) if filed else (None, None)
         days = [name for name in filed if first and f"day={first.date()}" <= name <= f"day={last.date()}"]
         if not days:
-            return distinct
-        reader = self.spark.read.schema(batch.select(*self.ids, self.time).schema).option("basePath", self.root)
-        earlier = reader.parquet(*(f"{self.root}/{name}" for name in days)).where(
-            f"batch < {batch_id} AND {self.time} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
-        )
-        return distinct.join(earlier, list(self.ids), "left_anti")
+            return batch.distinct()
+        ledger = self.spark.read.schema(entries.schema).load([f"{self.root}/{day}" for day in days], "parquet", basePath=self.root)
+        in_span = f"{self.time} BETWEEN {clock.time_literal(first)} AND {clock.time_literal(last)}"
+        earlier = ledger.where(f"batch < {batch_id} AND {in_span}").select(*self.ids).distinct()
+        return batch.distinct().join(earlier, list(self.ids), "left_anti")

@@ -4,13 +4,17 @@ import json
 import math
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.model import MEASURE_FIELDS
+from sensorloom.sources.replay import Inbox
 from sensorloom.sources.tables import SCHEMAS, table_path
 from sensorloom.storage import small_table
+from sensorloom.streaming.runner import MicroBatchJob
 
 START = datetime(2025, 7, 24)
 
@@ -91,3 +95,38 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave a checkpoint as a crash would: the last batch has been written but not recorded as done."""
+    commits = Path(checkpoint, "commits")
+    newest = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (str(newest), f".{newest}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def feed(job: MicroBatchJob, name: str, *batches: Iterable[tuple]) -> DataFrame:
+    """Run a job over batches of an input table, with a crash after each that makes the batch come twice."""
+    inbox = Inbox(f"{job.folder}/inbox", table(job.spark, name, []))
+    for rows in batches:
+        inbox.deliver(table(job.spark, name, rows))
+        job.start(inbox.stream).awaitTermination()
+        forget_last_commit(f"{job.folder}/checkpoint")
+    job.start(inbox.stream).awaitTermination()
+    return job.read()
+
+
+def frame_of(data_dir: str, name: str) -> pd.DataFrame:
+    """An input table in pandas, with every number that is not finite as missing."""
+    return pd.read_parquet(table_path(data_dir, name)).replace([math.inf, -math.inf], math.nan)
+
+
+def usable_readings(data_dir: str) -> pd.DataFrame:
+    """The readings that have a sensor, a time and a finite measure."""
+    return frame_of(data_dir, "sensor_readings").dropna(subset=["sensor_id", "reading_time", "measure"])
+
+
+def temperature_profiles(data_dir: str) -> pd.DataFrame:
+    """The mean temperature by hour of the day of each sensor that has all 24."""
+    rows = usable_readings(data_dir).query("topic == 'temperature'")
+    return rows.groupby(["sensor_id", rows.reading_time.dt.hour]).measure.mean().unstack().dropna()
