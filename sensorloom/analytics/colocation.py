@@ -23,19 +23,15 @@ def calibrate_sensor_bias(readings: DataFrame, passes: int = 10) -> DataFrame:
     A bias is averaged over one cell more than the sensor has, which pulls thin evidence towards zero.
     """
     values = checkpoint(hourly_means(temperatures(readings), "sensor_id", "location"))
-    next_bias = computed(
-        n_cells="count(*) OVER (PARTITION BY sensor_id)",
-        bias="sum(value - total / n_sensors) OVER (PARTITION BY sensor_id) / (count(*) OVER (PARTITION BY sensor_id) + 1)",
-    )
-    cells = (
-        Series.of(values.where("location IS NOT NULL"), CELL, ["sensor_id"])
-        .scan(n_sensors=series_sum("1"))
-        .transform(lambda rows: rows.where("n_sensors > 1").withColumns(computed(n_cells="0L", bias="0D")))
-    )
+    by_cell = Series.of(values.where("location IS NOT NULL"), CELL, ["sensor_id"])
+    by_sensor = Series.of(values, ["sensor_id"], CELL)
+    shared = by_cell.scan(n_sensors=series_sum("1")).rows.where("n_sensors > 1")
+    cells = shared.withColumns(computed(n_cells="0L", bias="0D"))
     for _ in range(passes):
-        levelled = cells.scan(total=series_sum("value - bias"))
-        cells = levelled.transform(lambda rows: checkpoint(rows.withColumns(next_bias).drop("total")))
-    biases = cells.rows.select("sensor_id", "n_cells", "bias").dropDuplicates(["sensor_id"])
+        levelled = by_cell.over(cells).scan(total=series_sum("value - bias")).rows
+        summed = by_sensor.over(levelled).scan(n_cells=series_sum("1"), excess=series_sum("value - total / n_sensors"))
+        cells = checkpoint(summed.rows.select(*shared.columns, "n_cells", *named(bias="excess / (n_cells + 1)")))
+    biases = cells.select("sensor_id", "n_cells", "bias").dropDuplicates(["sensor_id"])
     return values.select("sensor_id").distinct().join(biases, "sensor_id", "left").fillna(0)
 
 
@@ -69,15 +65,14 @@ def sensor_links(values: DataFrame, min_cells: int, max_difference: float, block
     spreads over the cluster. Only links leave a task, and partial sums for two sensors that both
     stood elsewhere too.
     """
-    stays = (
+    packed = (
         values.where("location IS NOT NULL")
         .groupBy("sensor_id", "location")
         .agg(*named(cells="collect_list(struct(hour_start, value))"))
-        .withColumns(computed(n_cells="sum(size(cells)) OVER (PARTITION BY sensor_id)"))
-        .where(f"n_cells >= {min_cells}")
-        .select("sensor_id", "location", *named(hours="cells.hour_start", levels="cells.value", cells_elsewhere="n_cells - size(cells)"))
     )
-    stays = checkpoint(stays)
+    stay = named(hours="cells.hour_start", levels="cells.value", cells_elsewhere="n_cells - size(cells)")
+    counted = Series.of(checkpoint(packed), ["sensor_id"], ["location"]).scan(n_cells=series_sum("size(cells)")).rows
+    stays = checkpoint(counted.where(f"n_cells >= {min_cells}").select("sensor_id", "location", *stay))
     rooms = stays.groupBy("location").count().where("count > 1")
     blocks = rooms.select("location", *named(n_blocks=f"int(ceil(count / {block_size}))"))
     tiles = (

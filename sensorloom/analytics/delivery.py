@@ -22,12 +22,12 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """
     consumer = ("group_name", *PARTITION)
     positions = commits.groupBy(*consumer, "commit_time").agg(*named(next_offset="max(next_offset)"))
-    steps = Series.of(positions, consumer, ["commit_time"], like=commits).with_previous(before="next_offset")
+    steps = Series.of(commits, consumer, ["commit_time"]).over(positions).with_previous(before="next_offset")
     arrivals = messages.select(*MESSAGE_ID, *named(instant="arrival_time", is_commit="false"))
     timeline = arrivals.unionByName(
         steps.withColumns(computed(instant="commit_time", is_commit="true")), allowMissingColumns=True
     )
-    series = Series.of(timeline, PARTITION, ["instant", "is_commit", "msg_offset"], like=arrivals)
+    series = Series.of(arrivals, PARTITION, ["instant", "is_commit", "msg_offset"]).over(timeline)
     figures = named(
         end_offset="newest + 1",
         offset_lag="greatest(newest + 1 - next_offset, 0)",
@@ -40,7 +40,7 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two messages of a partition."""
     present = messages.select(*MESSAGE_ID, "arrival_time").distinct()
-    series = Series.of(present, PARTITION, ["msg_offset"], like=messages)
+    series = Series.of(messages, PARTITION, ["msg_offset"]).over(present)
     gap = named(
         first_missing="lower + 1",
         last_missing="msg_offset - 1",

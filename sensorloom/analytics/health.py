@@ -35,7 +35,7 @@ def read_failure_streaks(samples: DataFrame) -> DataFrame:
     """Per device, how often the temperature and humidity read fails and how long it keeps failing."""
     order = ("sample_time", "sample_id")
     polls = distinct_samples(samples.select("device_id", *order, *named(failed=f"NOT {PAIR_WAS_READ}")))
-    stretches = runs(Series.of(polls, ["device_id"], order, like=samples), "failed")
+    stretches = runs(Series.of(samples, ["device_id"], order).over(polls), "failed")
     figures = named(
         n_samples="sum(run_length)",
         n_failed="sum(streak)",

@@ -42,9 +42,9 @@ def rolling_spikes(
         .where(f"{is_spike('own_min')} OR {is_spike('own_max')}")
         .select(*instant, "window_n", "window_mean", "window_sd")
     )
-    history = named(n_history="window_n", history_mean="window_mean", history_sd="window_sd", z_score=z_score("measure"))
+    history = named(n_history="window_n", history_mean="window_mean", history_sd="window_sd")
     spikes = lookup_join(rows, suspects, instant, "inner").where(is_spike("measure"))
-    return spikes.select("reading_id", *instant, "measure", *history)
+    return spikes.select("reading_id", *instant, "measure", *history, *named(z_score=z_score("measure")))
 
 
 def seasonal_outliers(readings: DataFrame, min_readings: int = 10, max_score: float = 3.5) -> DataFrame:

@@ -10,11 +10,14 @@ from sensorloom.operators.series import Series
 from sensorloom.operators.smoothing import exponential_smoothing
 
 
-def resample(readings: DataFrame, step_seconds: int = 15 * clock.MINUTE, max_gap_seconds: int = clock.HOUR) -> DataFrame:
+def resample(
+    readings: DataFrame, step_seconds: int = 15 * clock.MINUTE, max_gap_seconds: int = clock.HOUR
+) -> DataFrame:
     """Every sensor on a regular grid. Short gaps are interpolated, or held for the gas flag; outages stay empty."""
     rows = usable(readings).withColumns(computed(instant=clock.epoch_micros("reading_time")))
     points = rows.groupBy(*SENSOR, "instant").agg(*named(value="max_by(measure, reading_id)"))
-    pairs = Series.of(points, SENSOR, ["instant"], like=rows).with_next(next_instant="instant", next_value="value")
+    series = Series.of(rows, SENSOR, ["instant"]).over(points)
+    pairs = series.with_next(next_instant="instant", next_value="value")
     step = step_seconds * clock.MICROS
     span = computed(
         first_tick=f"instant + pmod(-instant, {step})",

@@ -10,18 +10,24 @@ from sensorloom.functions.sql import computed, is_finite, named
 from sensorloom.operators.readings import SENSOR, usable
 
 # Sketches are merged in two steps, so that no task has to take one from every input split.
-_MERGE_LANES = 256
+_MERGE_LANE = "spark_partition_id() % 256"
 
 
-def approx_measure_quantiles(readings: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """The median, 95th and 99th percentile of each topic, per day and over ``all`` days."""
-    quantiles = f"percentile_approx(measure, array(0.5, 0.95, 0.99), {math.ceil(1 / rank_error)})"
+def approx_measure_quantiles(readings: DataFrame, sketch_size: int = 4096) -> DataFrame:
+    """The median, 95th and 99th percentile of each topic, per day and over ``all`` days.
+
+    At the default size a KLL sketch keeps the rank error near 0.001, however many values it has seen.
+    """
+    quantiles = {f"p{percent}": f"kll_sketch_get_quantile_double(sketch, {percent / 100})" for percent in (50, 95, 99)}
     return (
         readings.where(f"reading_time IS NOT NULL AND {is_finite('measure')}")
-        .withColumns(computed(dt="explode(array(date(reading_time), NULL))"))
-        .groupBy("topic", "dt")
-        .agg(*named(n_readings="count(*)", q=quantiles))
-        .select("topic", *named(period="coalesce(string(dt), 'all')", n_readings="n_readings", p50="q[0]", p95="q[1]", p99="q[2]"))
+        .withColumns(computed(dt="date(reading_time)", lane=_MERGE_LANE))
+        .groupBy("topic", "dt", "lane")
+        .agg(*named(n="count(*)", sketch=f"kll_sketch_agg_double(measure, {sketch_size})"))
+        .withColumns(computed(period="explode(array(string(dt), 'all'))"))
+        .groupBy("topic", "period")
+        .agg(*named(n_readings="sum(n)", sketch=f"kll_merge_agg_double(sketch, {sketch_size})"))
+        .select("topic", "period", "n_readings", *named(**quantiles))
     )
 
 
@@ -46,9 +52,10 @@ class ActiveSensors:
 
     def read(self) -> DataFrame:
         """Rows and active sensors per hour, per day and over ``all`` days, from the sketches alone."""
-        sketches = storage.read_folder(self._spark, self._root, "topic string, dt date, hr int, n_rows bigint, sketch binary")
+        schema = "topic string, dt date, hr int, n_rows bigint, sketch binary"
         return (
-            sketches.withColumns(computed(period=f"explode(array({clock.hour_label('dt', 'hr')}, string(dt), 'all'))"))
+            storage.read_folder(self._spark, self._root, schema)
+            .withColumns(computed(period=f"explode(array({clock.hour_label('dt', 'hr')}, string(dt), 'all'))"))
             .groupBy("topic", "period")
             .agg(*named(n_rows="sum(n_rows)", active_sensors="hll_sketch_estimate(hll_union_agg(sketch))"))
         )
@@ -64,17 +71,18 @@ def approx_heavy_senders(readings: DataFrame, min_share: float = 0.005, max_erro
     threshold = min_share - max_error
     lanes = (
         readings.where("sensor_id IS NOT NULL")
-        .select(*named(sensor="concat(length(topic), ':', topic, sensor_id)", lane=f"spark_partition_id() % {_MERGE_LANES}"))
+        .select(*named(sensor="concat(length(topic), ':', topic, sensor_id)", lane=_MERGE_LANE))
         .groupBy("lane")
         .agg(*named(n="count(*)", sketch=f"approx_top_k_accumulate(sensor, {tracked})"))
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {math.ceil(1 / (threshold - max_error))})"
     # Grouping by a constant gives no row for no input, where there would be no sketch to read.
     merged = lanes.groupBy(*named(scope="'all'")).agg(*named(total_rows="sum(n)", top=top))
+    unpacked = computed(size="int(substring_index(sensor, ':', 1))", names="substr(sensor, instr(sensor, ':') + 1)")
     return (
         merged.selectExpr("inline(top) AS (sensor, est_rows)", "total_rows")
         .where(f"est_rows >= {threshold}D * total_rows")
-        .withColumns(computed(size="int(substring_index(sensor, ':', 1))", names="substr(sensor, instr(sensor, ':') + 1)"))
+        .withColumns(unpacked)
         .selectExpr("left(names, size) AS topic", "substr(names, size + 1) AS sensor_id", "est_rows", "total_rows")
     )
 

@@ -27,9 +27,10 @@ def forecast_hourly_temperature(
     midnight = clock.time_literal(day.isoformat())
     hours = checkpoint(hourly_means(temperatures(readings), "sensor_id"))
     sensor = "OVER (PARTITION BY sensor_id)"
+    overall = computed(n=f"count(*) {sensor}", baseline=f"avg(value) {sensor}", newest=f"max(hour_start) {sensor}")
     history = (
         hours.where(f"hour_start < {midnight}")
-        .withColumns(computed(n=f"count(*) {sensor}", baseline=f"avg(value) {sensor}", newest=f"max(hour_start) {sensor}"))
+        .withColumns(overall)
         .where(f"n >= {min_hours}")
         .withColumns(computed(hr="hour(hour_start)"))
     )
@@ -47,9 +48,10 @@ def forecast_hourly_temperature(
             )
         )
     )
-    models = by_hour.groupBy("sensor_id", "baseline").agg(
-        *named(level="sum(weighted - weight * own) / sum(weight)", own="map_from_entries(collect_list(struct(hr, own)))")
+    model = named(
+        level="sum(weighted - weight * own) / sum(weight)", own="map_from_entries(collect_list(struct(hr, own)))"
     )
+    models = by_hour.groupBy("sensor_id", "baseline").agg(*model)
     forecasts = models.withColumns(computed(hr="explode(sequence(0, 23))")).withColumns(
         computed(
             hour_start=f"timestampadd(HOUR, hr, {midnight})",

@@ -33,7 +33,8 @@ class GasAlarmModel:
         labelled = storage.checkpoint(samples.where("gas_pin IS NOT NULL"))
         norms = Norms.fit(labelled, MEASURES)
         point = f"array({', '.join(f'rint({feature} / {_GRID}D) * {_GRID}D' for feature in _FEATURES)})"
-        grid = storage.checkpoint(norms.attach(labelled).groupBy(*named(point=point, label="double(gas_pin = 0)")).count())
+        examples = norms.attach(labelled).select(*named(point=point, label="double(gas_pin = 0)"))
+        grid = storage.checkpoint(examples.groupBy("point", "label").count())
         outcomes = dict(grid.groupBy("label").sum("count").collect())
         if len(outcomes) < 2:
             return cls(norms, [0.0] * len(MEASURES), math.log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1)))

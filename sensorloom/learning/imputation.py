@@ -45,13 +45,13 @@ def impute_failed_reads(samples: DataFrame, hide: str = "false") -> DataFrame:
     estimated too, with the kind hidden, so that the estimates can be checked against the truth.
     """
     kind = f"CASE WHEN NOT {PAIR_WAS_READ} THEN 'failed' WHEN {hide} THEN 'hidden' END"
-    visible = {measure: f"if(kind IS NULL, {measure}, NULL)" for measure in PAIRED}
-    polls = samples.withColumns(computed(kind=kind)).select("sample_id", "device_id", "sample_time", "kind", *named(**visible))
-    polls = checkpoint(distinct_samples(polls))
+    visible = named(**{measure: f"if(kind IS NULL, {measure}, NULL)" for measure in PAIRED})
+    marked = samples.withColumns(computed(kind=kind))
+    polls = checkpoint(distinct_samples(marked.select("sample_id", "device_id", "sample_time", "kind", *visible)))
 
     norms = Norms.fit(polls, PAIRED)
     good_read = f"if(kind IS NULL, struct(sample_time, {', '.join(f'excess_{m}' for m in PAIRED)}), NULL)"
-    series = Series.of(norms.attach(polls).drop(*PAIRED), ["device_id"], ["sample_time", "sample_id"], like=polls)
+    series = Series.of(polls, ["device_id"], ["sample_time", "sample_id"]).over(norms.attach(polls).drop(*PAIRED))
     gaps = computed(
         before_seconds=clock.seconds_between("before.sample_time", "sample_time"),
         after_seconds=clock.seconds_between("sample_time", "after.sample_time"),

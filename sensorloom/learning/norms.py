@@ -70,7 +70,8 @@ class Norms:
     def save(self, folder: str) -> None:
         """Store the norms in a new folder."""
         schema = "measure string, medians array<double>, spread double"
-        small_table(self.offsets.sparkSession, list(map(astuple, self.cycles)), schema).write.parquet(f"{folder}/cycles")
+        cycles = small_table(self.offsets.sparkSession, [astuple(cycle) for cycle in self.cycles], schema)
+        cycles.write.parquet(f"{folder}/cycles")
         self.offsets.write.parquet(f"{folder}/offsets")
 
     @classmethod

@@ -11,8 +11,8 @@ from sensorloom.operators.skew import lookup_join
 from sensorloom.storage import checkpoint
 
 
-def similar_sensors(readings: DataFrame, k: int = 5, reach: float = 0.5) -> DataFrame:
-    """Each sensor's k best stand-ins, by the distance between daily curves. ``reach`` 1 makes it exact."""
+def similar_sensors(readings: DataFrame, k: int = 5, reach: float = 1.0) -> DataFrame:
+    """Each sensor's k best stand-ins, by the distance between daily curves; see ``nearest_neighbours``."""
     profiles = daily_profiles(temperatures(readings)).toDF("id", "vector")
     return nearest_neighbours(profiles, k, reach).withColumnRenamed("id", "sensor_id")
 

@@ -8,7 +8,7 @@ from sensorloom.functions.sql import computed, named, one_of
 from sensorloom.model import TOPICS
 from sensorloom.operators.messages import MESSAGE_ID, READING, decode_text, parse_payloads
 from sensorloom.operators.readings import SENSOR
-from sensorloom.operators.skew import lookup_join
+from sensorloom.operators.series import Series, series_max, series_min
 
 _REASON = f"""CASE
     WHEN NOT {one_of("topic", TOPICS)} THEN 'unknown_topic'
@@ -34,7 +34,7 @@ class Quarantine:
         judged = parse_payloads(decode_text(distinct)).withColumns(computed(reason=_REASON))
         split = named(outcome="nvl2(reason, 'rejected', 'accepted')", msg_value="nvl2(reason, msg_value, NULL)")
         rows = judged.select(*MESSAGE_ID, "arrival_time", *READING, "reason", *split)
-        rows.write.partitionBy("outcome").parquet(self._root)
+        storage.replace_partitions(rows, self._root, ["outcome"])
 
     def accepted(self) -> DataFrame:
         """The readings that passed."""
@@ -61,7 +61,7 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
         .agg(*named(first="min(struct(arrival_time, reading_id))", n_copies="count(*)"))
         .select(*instant, "location", "device_type", "measure", "first.*", "n_copies")
     )
-    differ = "min(measure) <> max(measure) OR count(measure) BETWEEN 1 AND count(*) - 1"
-    conflicts = readings.where(is_keyed).groupBy(*instant).agg(*named(conflicting=differ)).where("conflicting")
-    flagged = lookup_join(kept, conflicts, instant)
-    return flagged.select(*readings.columns, "n_copies", *named(conflicting="conflicting IS NOT NULL"))
+    # Inside a struct, a null measure takes part in the comparison like any other value.
+    instants = Series.of(readings, instant, ["reading_id"]).over(kept)
+    compared = instants.scan(low=series_min("struct(measure)"), high=series_max("struct(measure)")).rows
+    return compared.select(*readings.columns, "n_copies", *named(conflicting=f"{is_keyed} AND low <> high"))

@@ -19,7 +19,6 @@ from sensorloom.sources.json_export import export_readings
 
 _IMPORTED_SCHEMA = """file_path string, topic string, dt date, hr int, reading_time timestamp_ntz,
     sensor_id string, location string, device_type string, measure double"""
-_PIECE = ("file_path", "first_byte")
 
 
 def import_hour_folders(files: DataFrame, table_path: str) -> DataFrame:
@@ -45,7 +44,7 @@ def compact_hour_folders(files: DataFrame, target: str) -> DataFrame:
         storage.replace_partitions(lines, target, HOUR_FOLDER, "text", lineSep="\n")
     schema = "topic string, dt date, hr int, payload string"
     per_file = (
-        storage.read_folder(files.sparkSession, target, schema, "text", lineSep="\n")
+        storage.read_lines(files.sparkSession, target, schema)
         .withColumns(computed(file="input_file_name()"))
         .groupBy(*HOUR_FOLDER, "file")
         .agg(*named(lines="count(*)", bytes="sum(octet_length(payload))", crc="sum(crc32(binary(payload)))"))
@@ -60,22 +59,20 @@ def compact_hour_folders(files: DataFrame, target: str) -> DataFrame:
 def replay_to_topics(files: DataFrame, broker: Broker) -> None:
     """Publish every line again, numbered per topic from 0 in order of path and position.
 
-    Only the files' line counts are put in order. Each file then numbers its own lines, so no task
-    sees a whole topic. A message arrives at the start of its folder's hour and so is filed there again.
+    A running sum of line counts tells each file its first offset, and the file numbers its own lines, so
+    no task sees a whole topic. A message arrives at the start of its folder's hour and is filed there again.
     """
-    located = locate_files(files)
-    counts = storage.checkpoint(located.select("topic", *_PIECE, *named(n_lines=f"size({FILE_LINES})")))
-    ends = Series.of(counts, ["topic"], _PIECE).scan(end_offset=running_sum("n_lines")).rows
-    starts = ends.select(*_PIECE, *named(first_offset="end_offset - n_lines"))
+    located = locate_files(files).withColumns(computed(n_lines=f"size({FILE_LINES})"))
+    numbered = Series.of(located, ["topic"], ["file_path", "first_byte"]).scan(end_offset=running_sum("n_lines")).rows
     message = named(
         msg_partition="0L",
-        msg_offset="first_offset + line_no",
+        msg_offset="end_offset - n_lines + line_no",
         arrival_time=clock.utc_time("timestampadd(HOUR, hr, CAST(dt AS timestamp_ntz))"),
         msg_key="binary(NULL)",
         msg_value="binary(payload)",
         origin="file_path",
     )
-    write_topics(split_lines(lookup_join(located, starts, _PIECE)).select("topic", *message), broker)
+    write_topics(split_lines(numbered).select("topic", *message), broker)
 
 
 def answer_requests(requests: DataFrame, files: DataFrame, answers_root: str) -> DataFrame:

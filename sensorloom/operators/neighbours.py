@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sensorloom.functions.sql import computed, named
@@ -59,19 +59,20 @@ def _search_shard(k: int, visitors: pa.Table, members: pa.Table) -> pa.Table:
         nearest = [np.argpartition(d, take - 1, axis=1)[:, :take] for _, d in _squared_distances(asking, stored)]
         seekers, found = np.repeat(np.arange(len(asking)), take), np.concatenate(nearest).ravel()
         distances = np.linalg.norm(asking[seekers] - stored[found], axis=1)
-    return pa.table({"id": visitors["id"].take(seekers), "neighbour_id": members["id"].take(found), "distance": distances})
+    columns = [visitors["id"].take(seekers), members["id"].take(found), distances]
+    return pa.table(columns, ["id", "neighbour_id", "distance"])
 
 
 def _search(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Run all visits. A shard with many visitors is copied to several lanes, which share them."""
     place = ["cell", "shard"]
-    lanes = visits.groupBy(*place).agg(*named(lanes=f"int(ceil(count(*) / {_VISITORS_PER_TASK}))"))
-    lanes = checkpoint(lanes)
-    visitors = lookup_join(visits, lanes, place).selectExpr(*place, "pmod(hash(id), lanes) AS lane", "id", "vector")
-    hosts = lookup_join(members, lanes, place, "inner").selectExpr(
-        "cell AS host_cell", "shard AS host_shard", "explode(sequence(0, lanes - 1)) AS lane", "id AS id", "vector AS vector"
-    )
-    meetings = visitors.groupBy(*place, "lane").cogroup(hosts.groupBy("host_cell", "host_shard", "lane"))
+    lanes = checkpoint(visits.groupBy(*place).agg(*named(lanes=f"int(ceil(count(*) / {_VISITORS_PER_TASK}))")))
+
+    def in_lanes(rows: DataFrame, lane: str) -> GroupedData:
+        placed = lookup_join(rows, lanes, place, "inner").selectExpr(*place, lane, "id", "vector")
+        return placed.toDF(*place, "lane", "id", "vector").groupBy(*place, "lane")
+
+    meetings = in_lanes(visits, "pmod(hash(id), lanes)").cogroup(in_lanes(members, "explode(sequence(0, lanes - 1))"))
     id_type = members.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, neighbour_id {id_type}, distance double"
     return meetings.applyInArrow(lambda left, right: _search_shard(k, left, right), schema).where("id <> neighbour_id")
@@ -100,7 +101,8 @@ def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0, shard_size
 
     housed = checkpoint(points.withColumn("cell", cells_within("vector", F.lit(0.0))[0]))
     shards = checkpoint(housed.groupBy("cell").agg(*named(n_shards=f"int(ceil(count(*) / {2 * shard_size}))")))
-    members = lookup_join(housed, shards, ["cell"]).selectExpr("id", "vector", "cell", "int(pmod(xxhash64(id, 1), n_shards)) AS shard")
+    shard = named(shard="int(pmod(xxhash64(id, 1), n_shards))")
+    members = lookup_join(housed, shards, ["cell"]).select("id", "vector", "cell", *shard)
     at_home = checkpoint(_best(_search(members, members, k), k))
 
     radii = at_home.where(f"neighbour_no = {k}").select("id", *named(radius=f"distance * {reach}D"))

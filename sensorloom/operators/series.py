@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.sql import computed, named
-from sensorloom.operators.skew import IS_CUT, IS_HOT, SLICE, find_cuts
+from sensorloom.operators.skew import IS_CUT, IS_HOT, SLICE, Cuts, find_cuts
 
 _HASH = "_slice_hash"
 _SLICING = (IS_HOT, IS_CUT, SLICE, _HASH)
@@ -69,6 +69,16 @@ def series_sum(value: str) -> Running:
     return _aggregate("sum", value, _WHOLE, _WHOLE, "coalesce({carried}, {own})")
 
 
+def series_min(value: str) -> Running:
+    """The smallest value of the row's whole series."""
+    return _aggregate("min", value, _WHOLE, _WHOLE, "coalesce({carried}, {own})")
+
+
+def series_max(value: str) -> Running:
+    """The greatest value of the row's whole series."""
+    return _aggregate("max", value, _WHOLE, _WHOLE, "coalesce({carried}, {own})")
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by ``keys`` and ordered by ``order``, which must tell a key's rows apart."""
@@ -76,21 +86,26 @@ class Series:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    has_hot_keys: bool
+    cuts: Cuts | None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
-    ) -> "Series":
-        """Slice rows.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
+        """Sample the rows for hot keys and slice them."""
+        return cls(rows, keys, order, find_cuts(rows, keys, order)).over(rows)
 
-        If they are costly to compute, ``like`` is a cheaper table to sample instead. Each of its rows
-        must have a key and position that occurs in ``rows``.
+    def over(self, rows: DataFrame) -> "Series":
+        """Slice rows that were derived from these ones at the same cuts, without sampling again.
+
+        ``with_next`` and ``with_previous`` need every key and position of the original to be left.
         """
-        cuts = find_cuts(rows if like is None else like, keys, order)
-        if cuts is None:
-            return cls(rows.withColumn(_HASH, F.xxhash64(*keys)), keys, order, False)
-        return cls(cuts.assign(rows).withColumn(_HASH, F.xxhash64(*keys, SLICE)), keys, order, True)
+        if self.cuts is None:
+            return replace(self, sliced=rows.withColumn(_HASH, F.xxhash64(*self.keys)))
+        return replace(self, sliced=self.cuts.assign(rows).withColumn(_HASH, F.xxhash64(*self.keys, SLICE)))
+
+    @property
+    def has_hot_keys(self) -> bool:
+        """Whether any key was cut. If not, every operation is a plain window."""
+        return self.cuts is not None
 
     @property
     def rows(self) -> DataFrame:

@@ -54,8 +54,9 @@ def exponential_smoothing(series: Series, value: str, alpha: float) -> DataFrame
     def earlier(slices: int | str) -> str:
         return f"OVER ({series.summary_window} ROWS BETWEEN {slices} PRECEDING AND 1 PRECEDING)"
 
+    last_level = f"sum(_level * pow({keep!r}D, _size - seq_no))"
     informed = local.carry(
-        weighted.summarise(length="count(*)", head="min(_first)", level=f"sum(_level * pow({keep!r}D, _size - seq_no))"),
+        weighted.summarise(length="count(*)", head="min(_first)", level=last_level),
         _rows_before=f"sum(length) {earlier('UNBOUNDED')}",
         _entering=f"""aggregate(collect_list(struct(length, head, level)) {earlier(horizon)},
             double(NULL), (entering, s) -> {corrected("s.level", "s.length", "s.head", "entering")})""",

@@ -1,6 +1,7 @@
 """Ready-to-run jobs, grouped by area. Each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 A job binds the library to the tables in ``data_dir``. What it stores goes to a new folder under
-``spark.checkpoint.dir``. Where a result can be stated in SQL, a DuckDB file of the job's name lies
-beside it, and the tests hold the two against each other.
+``spark.checkpoint.dir``; a job that is given the ``folder`` of an earlier run carries on from there.
+Where a result can be stated in SQL, a DuckDB file of the job's name lies beside it, and the tests hold
+the two against each other.
 """

@@ -9,23 +9,25 @@ from sensorloom.sources.tables import read_table
 from sensorloom.storage import new_folder
 
 
-def import_hour_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_hour_folders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Import every hour folder, hidden files too, into one typed and partitioned table of readings."""
-    folder = new_folder(spark, "import")
+    folder = folder or new_folder(spark, "import")
     restore_files(read_table(spark, data_dir, "hour_files"), f"{folder}/hours")
     return folders.import_hour_folders(read_files(spark, f"{folder}/hours"), f"{folder}/readings")
 
 
-def compact_hour_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_hour_folders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rewrite each hour's small and unfinished files as few visible ones, and account for every line."""
-    return folders.compact_hour_folders(read_table(spark, data_dir, "hour_files"), new_folder(spark, "compacted"))
+    folder = folder or new_folder(spark, "compacted")
+    return folders.compact_hour_folders(read_table(spark, data_dir, "hour_files"), folder)
 
 
 def replay_archive_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole archive to its topics again, in order, so a new consumer can rebuild its output."""
     broker = FolderBroker(new_folder(spark, "replayed"))
     folders.replay_to_topics(read_table(spark, data_dir, "hour_files"), broker)
-    return broker.snapshot(spark).selectExpr("topic", "msg_offset", "origin AS file_path", "string(msg_value) AS payload")
+    published = broker.snapshot(spark)
+    return published.selectExpr("topic", "msg_offset", "origin AS file_path", "string(msg_value) AS payload")
 
 
 def union_reading_sources(spark: SparkSession, data_dir: str, sensor: str = "humidity") -> DataFrame:

@@ -17,7 +17,8 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 def all_jobs() -> dict[str, Job]:
     """Every job by its name, area by area."""
-    areas = [import_module(f"{plans.__name__}.{area.name}") for area in pkgutil.iter_modules(plans.__path__) if area.ispkg]
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    areas = [import_module(area.name) for area in found if area.ispkg]
     return {
         name: job
         for area in areas

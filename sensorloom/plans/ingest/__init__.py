@@ -12,19 +12,24 @@ from sensorloom.maintenance.consumer_groups import ConsumerGroups
 from sensorloom.operators import messages
 from sensorloom.operators.messages import ENVELOPE, MESSAGE_ID
 from sensorloom.sources.archive import HOUR_FOLDER, scan_archive
-from sensorloom.sources.broker import BODY_BYTES, FolderBroker
+from sensorloom.sources.broker import BODY_BYTES, FolderBroker, read_topics
 from sensorloom.sources.logs import scan_log
 from sensorloom.sources.replay import Inbox, instalments, replay
 from sensorloom.sources.search_index import BulkFileIndex
-from sensorloom.sources.tables import read_table, stream_table
+from sensorloom.sources.tables import read_table, stream_table, table_path
 from sensorloom.storage import new_folder, read_folder
 from sensorloom.streaming import consumers
 from sensorloom.streaming.document_table import DocumentTable
 
 
-def publish_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _subscribe(spark: SparkSession, data_dir: str, folder: str, start: str = "earliest") -> DataFrame:
+    broker = FolderBroker(table_path(data_dir, "topic_messages"))
+    return read_topics(spark, broker, start=start, bookmark=f"{folder}/bookmark")
+
+
+def publish_samples(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the device polls to the five topics as JSON, and return what the topics then hold."""
-    folder = new_folder(spark, "publish")
+    folder = folder or new_folder(spark, "publish")
     broker = FolderBroker(f"{folder}/topics")
     samples, devices = stream_table(spark, data_dir, "device_samples"), read_table(spark, data_dir, "device_sensors")
     consumers.publish_samples(samples, devices, broker, f"{folder}/checkpoint").awaitTermination()
@@ -32,52 +37,55 @@ def publish_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.selectExpr("msg_offset AS sample_id", "topic", "wire_time", *ENVELOPE, "measure", "payload")
 
 
-def _archived(spark: SparkSession, data_dir: str, time_basis: str) -> DataFrame:
-    folder = new_folder(spark, "archive")
-    stream = stream_table(spark, data_dir, "topic_messages")
-    consumers.archive_topics(stream, f"{folder}/archive", f"{folder}/checkpoint", time_basis=time_basis).awaitTermination()
-    return scan_archive(spark, f"{folder}/archive")
+def _archive(stream: DataFrame, folder: str, time_basis: str) -> DataFrame:
+    root = f"{folder}/archive"
+    consumers.archive_topics(stream, root, f"{folder}/checkpoint", time_basis=time_basis).awaitTermination()
+    return scan_archive(stream.sparkSession, root)
 
 
-def archive_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_topics(spark: SparkSession, data_dir: str, folder: str | None = None, start: str = "earliest") -> DataFrame:
     """Clean the five topics, file every message under its hour of arrival, and return the archive."""
-    archive = _archived(spark, data_dir, "arrival")
+    folder = folder or new_folder(spark, "archive")
+    archive = _archive(_subscribe(spark, data_dir, folder, start), folder, "arrival")
     return archive.select(*HOUR_FOLDER, "msg_partition", "msg_offset", "arrival_time", "is_valid", "payload")
 
 
-def archive_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_by_event_time(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """File every message under the hour it was measured, and show which ones that moved."""
+    folder = folder or new_folder(spark, "archive")
+    archive = _archive(_subscribe(spark, data_dir, folder), folder, "event")
     arrival = clock.site_time("arrival_time")
     placement = named(
         shift=clock.shift_of("hr"), time_basis="time_basis", moved=f"dt <> date({arrival}) OR hr <> hour({arrival})"
     )
-    return _archived(spark, data_dir, "event").select(*MESSAGE_ID, "dt", "hr", *placement)
+    return archive.select(*MESSAGE_ID, "dt", "hr", *placement)
 
 
-def log_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_topics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Append humidity, pressure and temperature to one text log each, and return the logs' lines."""
-    folder = new_folder(spark, "logs")
-    stream = stream_table(spark, data_dir, "topic_messages")
+    folder = folder or new_folder(spark, "logs")
+    stream = _subscribe(spark, data_dir, folder)
     consumers.log_topics(stream, f"{folder}/logs", f"{folder}/checkpoint").awaitTermination()
     return scan_log(spark, f"{folder}/logs")
 
 
-def index_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_topics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Tag the messages of the five topics with their source, index them, and return the documents."""
-    folder = new_folder(spark, "index")
+    folder = folder or new_folder(spark, "index")
     index = BulkFileIndex(f"{folder}/index")
-    consumers.IndexTopics(spark, folder, index).start(stream_table(spark, data_dir, "topic_messages")).awaitTermination()
-    documents = index.read(spark).withColumns(computed(tags="from_json(doc, 'source_topic string, sensor_id string')"))
+    consumers.IndexTopics(spark, folder, index).start(_subscribe(spark, data_dir, folder)).awaitTermination()
+    documents = index.read(spark).withColumns(computed(members="from_json(doc, 'map<string, string>')"))
     summary = named(
-        sensor_id=f"if({sent_as_string('doc', 'sensor_id', 'tags.sensor_id')}, tags.sensor_id, NULL)",
-        n_fields="size(json_object_keys(doc))",
+        source_topic="members.source_topic",
+        sensor_id=f"if({sent_as_string('doc', 'sensor_id', 'members.sensor_id')}, members.sensor_id, NULL)",
+        n_fields="size(members)",
     )
-    return documents.select("doc_id", "tags.source_topic", *summary, "doc")
+    return documents.select("doc_id", *summary, "doc")
 
 
-def tail_topic(spark: SparkSession, data_dir: str, topic: str = "humidity") -> DataFrame:
+def tail_topic(spark: SparkSession, data_dir: str, topic: str = "humidity", folder: str | None = None) -> DataFrame:
     """Tap one topic from its beginning as readable lines."""
-    folder = new_folder(spark, "tail")
+    folder = folder or new_folder(spark, "tail")
     stream = stream_table(spark, data_dir, "topic_messages")
     consumers.tail_topics(stream, [topic], f"{folder}/checkpoint", f"{folder}/lines").awaitTermination()
     return read_folder(spark, f"{folder}/lines", consumers.TAIL_SCHEMA)
@@ -120,9 +128,9 @@ def evolve_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_consumer_groups(
-    spark: SparkSession, data_dir: str, start_at_end: Sequence[str] = ("archive-writer",)
+    spark: SparkSession, data_dir: str, folder: str | None = None, start_at_end: Sequence[str] = ("archive-writer",)
 ) -> DataFrame:
     """Restart every consumer group from its saved positions and deliver the messages it still owes."""
-    groups = ConsumerGroups(spark, new_folder(spark, "consumer-groups"), start_at_end)
-    delivered = groups.resume(read_table(spark, data_dir, "consumer_commits"), read_table(spark, data_dir, "topic_messages"))
-    return delivered.select("group_name", *MESSAGE_ID, "arrival_time", *named(n_bytes=BODY_BYTES))
+    groups = ConsumerGroups(spark, folder or new_folder(spark, "consumer-groups"), start_at_end)
+    commits, sent = read_table(spark, data_dir, "consumer_commits"), read_table(spark, data_dir, "topic_messages")
+    return groups.resume(commits, sent).select("group_name", *MESSAGE_ID, "arrival_time", *named(n_bytes=BODY_BYTES))

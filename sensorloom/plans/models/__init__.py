@@ -53,7 +53,8 @@ def stream_anomaly_scores(spark: SparkSession, data_dir: str, train_before: str
     """Store a model of each device's normal polls, and score later polls against it as they stream in."""
     is_early = f"sample_time < {time_literal(train_before)}"
     folder = new_folder(spark, "anomaly")
-    anomaly.fit_device_models(read_table(spark, data_dir, "device_samples").where(is_early)).write.parquet(f"{folder}/models")
+    models = anomaly.fit_device_models(read_table(spark, data_dir, "device_samples").where(is_early))
+    models.write.parquet(f"{folder}/models")
     job = anomaly.AnomalyScores(spark, folder, f"{folder}/models")
     job.start(stream_table(spark, data_dir, "device_samples").where(f"NOT {is_early}")).awaitTermination()
     return job.read()

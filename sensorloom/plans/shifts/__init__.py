@@ -45,6 +45,7 @@ def samples_to_shift_answer(
     """The main path from end to end: publish all polls, archive the topics, and answer a shift query."""
     folder = new_folder(spark, "main-path")
     broker = FolderBroker(f"{folder}/topics")
-    publish_samples(read_table(spark, data_dir, "device_samples"), read_table(spark, data_dir, "device_sensors"), broker)
+    samples, devices = read_table(spark, data_dir, "device_samples"), read_table(spark, data_dir, "device_sensors")
+    publish_samples(samples, devices, broker)
     archive_topics(read_topics(spark, broker), f"{folder}/archive", f"{folder}/checkpoint").awaitTermination()
     return archive.query_shift(spark, f"{folder}/archive", sensor, day, shift)

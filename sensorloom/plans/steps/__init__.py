@@ -62,7 +62,8 @@ def tail_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each message of the five topics its destinations, and drop foreign topics."""
     routes = {topic: "archive,index,log" if topic in LOGGED_TOPICS else "archive,index" for topic in TOPICS}
-    return messages.route_topics(read_table(spark, data_dir, "topic_messages"), routes).select(*MESSAGE_ID, "destination")
+    routed = messages.route_topics(read_table(spark, data_dir, "topic_messages"), routes)
+    return routed.select(*MESSAGE_ID, "destination")
 
 
 def decode_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +166,9 @@ def save_tables(spark: SparkSession, data_dir: str, database: str = "log_headers
     return warehouse.scan_tables(spark, database=database).select(rows.columns)
 
 
-def scan_table(spark: SparkSession, data_dir: str, table: str = "temperature", database: str = "log_headers") -> DataFrame:
+def scan_table(
+    spark: SparkSession, data_dir: str, table: str = "temperature", database: str = "log_headers"
+) -> DataFrame:
     """Save the tables, then read one of them by name."""
     save_tables(spark, data_dir, database)
     return warehouse.scan_table(spark, table, database)

@@ -37,7 +37,8 @@ def preview_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def topics_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse path from end to end: log the topics, load the tables, and report daily figures."""
     folder = new_folder(spark, "warehouse")
-    log_topics(stream_table(spark, data_dir, "topic_messages"), f"{folder}/logs", f"{folder}/checkpoint").awaitTermination()
+    stream = stream_table(spark, data_dir, "topic_messages")
+    log_topics(stream, f"{folder}/logs", f"{folder}/checkpoint").awaitTermination()
     warehouse.load_warehouse(spark, f"{folder}/logs", location=f"{folder}/tables")
     figures = named(
         n_rows="count(*)",
@@ -49,23 +50,28 @@ def topics_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("table_name", *named(dt="date(left(log_time, 10))")).agg(*figures)
 
 
-def merge_warehouse_increments(spark: SparkSession, data_dir: str, second_load_from: str = "2025-07-24T18") -> DataFrame:
-    """Upsert the text logs into a typed table in two loads, so that replayed readings count once."""
-    table = LoggedReadings(spark, new_folder(spark, "logged-readings"))
-    loads = split_at(read_table(spark, data_dir, "log_lines"), "line_text", [literal(second_load_from)])
-    for number, lines in enumerate(loads, 1):
-        table.load(lines, number)
+def merge_warehouse_increments(
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads_from: Sequence[str] = ("2025-07-24T18",)
+) -> DataFrame:
+    """Upsert the text logs into a typed table load by load, so that replayed readings count once."""
+    table = LoggedReadings(spark, folder or new_folder(spark, "logged-readings"))
+    lines = read_table(spark, data_dir, "log_lines")
+    for number, load in enumerate(split_at(lines, "line_text", [literal(text) for text in loads_from]), 1):
+        table.load(load, number)
     return table.read()
 
 
 def refresh_hourly_rollup(
-    spark: SparkSession, data_dir: str, loads_from: Sequence[str] = ("2025-07-24", "2025-07-26")
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    loads_from: Sequence[str] = ("2025-07-24", "2025-07-26"),
 ) -> DataFrame:
     """Build the hourly summary of every sensor load by load, correcting old hours as late readings come."""
-    rollup = HourlyRollup(spark, new_folder(spark, "hourly-rollup"))
-    cuts = [time_literal(time) for time in loads_from]
-    for number, readings in enumerate(split_at(read_table(spark, data_dir, "sensor_readings"), "arrival_time", cuts), 1):
-        rollup.load(readings, number)
+    rollup = HourlyRollup(spark, folder or new_folder(spark, "hourly-rollup"))
+    readings = read_table(spark, data_dir, "sensor_readings")
+    for number, load in enumerate(split_at(readings, "arrival_time", [time_literal(time) for time in loads_from]), 1):
+        rollup.load(load, number)
     return rollup.read()
 
 

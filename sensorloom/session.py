@@ -22,7 +22,8 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
     """Get a session on ``cores`` local threads or, without them, wherever spark-submit points."""
     builder = SparkSession.builder.appName("sensorloom").config(map=_SETTINGS)
     if cores:
-        builder = builder.master(f"local[{cores}]").config(map=_LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": cores})
+        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        builder = builder.config(map=_LOCAL_SETTINGS)
     return builder.config(map=settings or {}).getOrCreate()
 
 

@@ -48,11 +48,8 @@ def write_archive(
 def scan_archive(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """The committed rows. Filters on ``topic``, ``dt`` and ``hr`` skip whole folders."""
     _check_format(fmt)
-    if fmt == "parquet" or not storage.exists(spark, root):
-        return storage.read_folder(spark, root, _SCHEMAS[fmt])
-    # Behind a commit log, the text source takes the folder columns only from the folders' names.
-    empty = storage.empty_table(spark, _SCHEMAS[fmt])
-    return empty.unionByName(spark.read.schema("payload string").text(root), allowMissingColumns=True)
+    read = storage.read_folder if fmt == "parquet" else storage.read_lines
+    return read(spark, root, _SCHEMAS[fmt])
 
 
 def query_shift(

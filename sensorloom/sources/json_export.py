@@ -21,7 +21,7 @@ def export_json(rows: DataFrame, path: str | None = None) -> DataFrame:
     if path is None:
         return documents
     documents.write.text(path)
-    return storage.read_folder(rows.sparkSession, path, "doc string", "text")
+    return storage.read_lines(rows.sparkSession, path, "doc string")
 
 
 def with_reading_json(readings: DataFrame) -> DataFrame:

@@ -28,5 +28,5 @@ def restore_logs(lines: DataFrame, root: str) -> None:
 
 def scan_log(spark: SparkSession, root: str, topics: Sequence[str] | None = None) -> DataFrame:
     """One row per line of some logs, or of all. Only a line feed ends a line."""
-    lines = storage.read_folder(spark, root, "log_name string, line_text string", "text", lineSep="\n")
+    lines = storage.read_lines(spark, root, "log_name string, line_text string")
     return lines if topics is None else lines.where(one_of("log_name", topics))

@@ -39,8 +39,7 @@ class BulkFileIndex:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The ``doc_id`` and ``doc`` of every stored entry."""
-        folder = f"{self.root}/{self.name}"
-        entries = storage.read_folder(spark, folder, "entry string", "text", lineSep=_ENTRY_END)
+        entries = storage.read_lines(spark, f"{self.root}/{self.name}", "entry string", _ENTRY_END)
         return entries.select(
             *named(
                 doc_id=r"get_json_object(substring_index(entry, '\n', 1), '$.index._id')",

@@ -97,12 +97,23 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.table(list(zip(*rows)), empty.columns), empty.schema).coalesce(1)
 
 
-def read_folder(spark: SparkSession, path: str, schema: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Read a stored table with its columns in schema order. One not yet written has no rows."""
+def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table with its columns in schema order. One not yet written has no rows."""
     empty = empty_table(spark, schema)
     if not exists(spark, path):
         return empty
-    return spark.read.load(path, fmt, schema, **options).select(empty.columns)
+    return spark.read.schema(schema).parquet(path).select(empty.columns)
+
+
+def read_lines(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
+    """Read text files like ``read_folder``. The last column is the line, the others name its folders."""
+    empty = empty_table(spark, schema)
+    if not exists(spark, path):
+        return empty
+    lines = spark.read.schema(empty.schema[-1:]).text(path, lineSep=line_end)
+    if not set(empty.columns) <= set(lines.columns):
+        return empty
+    return lines.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in empty.dtypes))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema, **options) -> DataFrame:

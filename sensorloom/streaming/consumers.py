@@ -1,6 +1,7 @@
 """The publisher and the consumers of the sensor topics: archive, text logs, search index and tap."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -143,7 +144,6 @@ class FanOut:
             "n_indexed": self._index.read(self._spark).selectExpr("get_json_object(doc, '$.source_topic')"),
             "n_rejected": self._indexer.read().select("topic"),
         }
-        first, *others = (rows.selectExpr("*", f"'{figure}' AS figure") for figure, rows in topics.items())
-        for rows in others:
-            first = first.union(rows)
-        return first.groupBy("topic").agg(*named(**{name: f"count_if(figure = '{name}')" for name in topics}))
+        labelled = (rows.selectExpr("*", f"'{figure}' AS figure") for figure, rows in topics.items())
+        counts = named(**{figure: f"count_if(figure = '{figure}')" for figure in topics})
+        return reduce(DataFrame.union, labelled).groupBy("topic").agg(*counts)

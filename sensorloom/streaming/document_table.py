@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,24 @@ _OWN_COLUMNS = {"doc_id": "string", "source_topic": "string", "arrival_time": "t
 _MAPPING_SCHEMA = "position int, path string, json_type string, column_name string"
 
 
+class MappedField(NamedTuple):
+    """A column of the table, and the field and JSON type that it holds."""
+
+    position: int
+    path: str
+    json_type: str
+    column_name: str
+
+    @property
+    def column_type(self) -> str:
+        """The Spark type of the column."""
+        return _COLUMN_TYPES[self.json_type]
+
+
+def _fields_of(mapping: DataFrame) -> list[MappedField]:
+    return sorted(MappedField(*row) for row in mapping.collect())
+
+
 def _leaves(members: str, prefix: str, depth: int) -> str:
     """An array of the path and value of every member, with objects opened up to ``depth`` levels."""
     entry = f"entry{depth}"
@@ -25,7 +44,8 @@ def _leaves(members: str, prefix: str, depth: int) -> str:
     if depth > 1:
         inner = f"try_cast({entry}.value AS map<string, variant>)"
         is_filled_object = f"{json_type(f'{entry}.value')} = 'object' AND cardinality({inner}) > 0"
-        found = f"if({is_filled_object}, {_leaves(inner, f'''concat({path}, '.')''', depth - 1)}, {found})"
+        deeper = _leaves(inner, f"concat({path}, '.')", depth - 1)
+        found = f"if({is_filled_object}, {deeper}, {found})"
     return f"flatten(transform(map_entries({members}), {entry} -> {found}))"
 
 
@@ -37,6 +57,24 @@ def _column_name(path: str, taken: set[str]) -> str:
     return f"{name or 'field'}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
 
 
+def _typed(documents: DataFrame, fields: list[MappedField]) -> DataFrame:
+    """Move each leaf into its column, or into ``unmapped`` if none has its path and type."""
+    tag = "concat(leaf.kind, ':', leaf.path)"
+    tags = {field: f"{field.json_type}:{field.path}" for field in fields}
+    values = {
+        field.column_name: f"cast(try_element_at(texts, {literal(tags[field])}) AS {field.column_type})"
+        for field in fields
+    }
+    as_sent = "coalesce(if(leaf.kind = 'string', NULL, try_parse_json(leaf.text)), cast(leaf.text AS variant))"
+    leftovers = f"to_json(map_from_entries(transform(rest, leaf -> struct(leaf.path, {as_sent}))))"
+    split = computed(
+        texts=f"map_from_entries(transform(leaves, leaf -> struct({tag}, leaf.text)))",
+        rest=f"filter(leaves, leaf -> NOT {one_of(tag, tags.values())})",
+    )
+    columns = named(unmapped=f"if(size(rest) > 0, {leftovers}, NULL)", **values)
+    return documents.withColumns(split).select("doc_id", "source_topic", "arrival_time", *columns)
+
+
 class DocumentTable(MicroBatchJob):
     """One row per distinct message that is a JSON object, with a typed column for each field seen.
 
@@ -57,68 +95,44 @@ class DocumentTable(MicroBatchJob):
         return keep_topics(stream).select(*MESSAGE_ID, "arrival_time", "msg_value")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = sorted(map(tuple, self._mapping.before(batch_id).collect()))
+        known = _fields_of(self._mapping.before(batch_id))
         with storage.cached(self._open(self._seen.first_deliveries(batch, batch_id))) as documents:
-            mapping = known + self._new_fields(documents, known)
-            self._rows(mapping).append(self._typed(documents, mapping), batch_id)
-        self._mapping.leave(storage.small_table(self.spark, mapping, _MAPPING_SCHEMA), batch_id)
+            fields = known + self._new_fields(documents, known)
+            self._rows(fields).append(_typed(documents, fields), batch_id)
+        self._mapping.leave(storage.small_table(self.spark, fields, _MAPPING_SCHEMA), batch_id)
 
     def mapping(self) -> DataFrame:
         """Which field, of which JSON type, each column holds."""
         return self._mapping.current()
 
     def read(self) -> DataFrame:
-        return self._rows(sorted(map(tuple, self.mapping().collect()))).read()
+        return self._rows(_fields_of(self.mapping())).read()
 
-    def _rows(self, mapping: list[tuple]) -> BatchOutput:
-        types = _OWN_COLUMNS | {column: _COLUMN_TYPES[kind] for _, _, kind, column in mapping}
+    def _rows(self, fields: list[MappedField]) -> BatchOutput:
+        types = _OWN_COLUMNS | {field.column_name: field.column_type for field in fields}
         schema = ", ".join(f"{identifier(column)} {kind}" for column, kind in types.items())
         return BatchOutput(self.spark, f"{self.folder}/rows", schema)
 
     def _open(self, messages: DataFrame) -> DataFrame:
-        """The object messages, each with its non-null ``fields`` as path, JSON type and text."""
-        leaves = _leaves("map_filter(members, (name, value) -> name <> 'source_topic')", "''", self._max_depth)
-        field = f"struct(leaf.path, {json_type('leaf.value')} AS kind, string(leaf.value) AS text)"
+        """The object messages, each with its non-null ``leaves`` as path, JSON type and text."""
+        found = _leaves("map_filter(members, (name, value) -> name <> 'source_topic')", "''", self._max_depth)
+        described = f"struct(leaf.path, {json_type('leaf.value')} AS kind, string(leaf.value) AS text)"
+        leaves = f"filter(transform({found}, leaf -> {described}), leaf -> leaf.kind <> 'null')"
         objects = parse_members(decode_text(messages)).where("members IS NOT NULL")
-        return objects.select(
-            "arrival_time",
-            *named(
-                doc_id=DOC_ID,
-                source_topic="topic",
-                fields=f"filter(transform({leaves}, leaf -> {field}), field -> field.kind <> 'null')",
-            ),
-        )
+        return objects.select("arrival_time", *named(doc_id=DOC_ID, source_topic="topic", leaves=leaves))
 
-    def _new_fields(self, documents: DataFrame, known: list[tuple]) -> list[tuple]:
-        counts = documents.selectExpr("inline(fields)").groupBy("path", "kind").count()
+    def _new_fields(self, documents: DataFrame, known: list[MappedField]) -> list[MappedField]:
+        counts = documents.selectExpr("inline(leaves)").groupBy("path", "kind").count()
         commonest = (
-            counts.where(~counts.path.isin([path for _, path, _, _ in known]))
+            counts.where(~counts.path.isin([field.path for field in known]))
             .groupBy("path")
             .agg(*named(kind="max_by(kind, struct(count, kind))", n="sum(count)"))
             .orderBy(["n", "path"], ascending=[False, True])
             .limit(max(self._max_fields - len(known), 0))
         )
-        taken = {*_OWN_COLUMNS, "batch", *(column for *_, column in known)}
+        taken = {*_OWN_COLUMNS, "batch", *(field.column_name for field in known)}
         added = []
-        for field in commonest.collect():
-            column = _column_name(field.path, taken)
-            taken.add(column)
-            added.append((len(known) + len(added), field.path, field.kind, column))
+        for position, (path, kind, _) in enumerate(commonest.collect(), len(known)):
+            added.append(MappedField(position, path, kind, _column_name(path, taken)))
+            taken.add(added[-1].column_name)
         return added
-
-    def _typed(self, documents: DataFrame, mapping: list[tuple]) -> DataFrame:
-        tag = "concat(field.kind, ':', field.path)"
-        tags = {column: f"{kind}:{path}" for _, path, kind, column in mapping}
-        values = {
-            column: f"cast(try_element_at(texts, {literal(tags[column])}) AS {_COLUMN_TYPES[kind]})"
-            for _, _, kind, column in mapping
-        }
-        as_sent = "coalesce(if(field.kind = 'string', NULL, try_parse_json(field.text)), cast(field.text AS variant))"
-        leftovers = f"to_json(map_from_entries(transform(rest, field -> struct(field.path, {as_sent}))))"
-        split = computed(
-            texts=f"map_from_entries(transform(fields, field -> struct({tag}, field.text)))",
-            rest=f"filter(fields, field -> NOT {one_of(tag, tags.values())})",
-        )
-        return documents.withColumns(split).select(
-            "doc_id", "source_topic", "arrival_time", *named(unmapped=f"if(size(rest) > 0, {leftovers}, NULL)", **values)
-        )

@@ -94,7 +94,8 @@ class HeatAlerts(MicroBatchJob):
             raised = running_sum("coalesce(alert_no, int(transition = 'raised'))")
             numbered = Series.of(changes, ["sensor_id"], order).scan(n_raised=raised).rows
             added = self._changes.append(numbered.where("is_new").withColumns(computed(alert_no="n_raised")), batch_id)
-        self._last_change.leave(newest_rows(last_change.union(added), ["sensor_id"], ["alert_no", *ARRIVAL_ORDER]), batch_id)
+        newest = newest_rows(last_change.union(added), ["sensor_id"], ["alert_no", *ARRIVAL_ORDER])
+        self._last_change.leave(newest, batch_id)
 
     def read(self) -> DataFrame:
         return self._changes.read()

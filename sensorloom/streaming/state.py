@@ -79,7 +79,8 @@ class SeenIds:
         days = [name for name in filed if first and f"day={first.date()}" <= name <= f"day={last.date()}"]
         if not days:
             return batch.distinct()
-        ledger = self.spark.read.schema(entries.schema).load([f"{self.root}/{day}" for day in days], "parquet", basePath=self.root)
+        reader = self.spark.read.schema(entries.schema).option("basePath", self.root)
+        ledger = reader.parquet(*(f"{self.root}/{day}" for day in days))
         in_span = f"{self.time} BETWEEN {clock.time_literal(first)} AND {clock.time_literal(last)}"
         earlier = ledger.where(f"batch < {batch_id} AND {in_span}").select(*self.ids).distinct()
         return batch.distinct().join(earlier, list(self.ids), "left_anti")

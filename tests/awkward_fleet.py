@@ -17,9 +17,16 @@ from sensorloom.model import LOGGED_TOPICS, TOPICS
 from sensorloom.sources.tables import SCHEMAS
 from tests.support import at, payload
 
-_LOCATIONS = ["a/Almacén", "a/almacén", " A/ALMACÉN ", "a/almacen", "a/lab | 2", 'b/"x"\\', "b", "/", "", None]
+_LOCATIONS = ["a/Almacén", "a/almace\u0301n", " A/ALMACÉN ", "a/almacen", "a/lab | 2", 'b/"x"\\', "b", "/", "", None]
 _SENSORS = ["hot"] * 4 + ["s1", "s2", "S1", " s1", "", "17", None]
 _DAMAGED = [b"", b" ", b"{}", b"17", b"null", b"[1]", b"{'a': 1}", b'{"sensor_id": "cut', b"\xfe\xffup", b"a | b\r\nc"]
+_ODD_FIELDS = [
+    {"timestamp": 1753403400.25},
+    {"timestamp": "2025-02-30T00:00:00Z"},
+    {"timestamp": "1753403400"},
+    {"sensor_id": 17},
+    {"source_topic": None, "link": {"up": True}},
+]
 
 
 def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
@@ -27,7 +34,8 @@ def write_table(folder: Path, name: str, rows: list[tuple]) -> None:
     with duckdb.connect() as connection:
         connection.execute(f"CREATE TABLE shape ({SCHEMAS[name].replace('timestamp_ntz', 'timestamp')})")
         schema = connection.table("shape").to_arrow_table().schema
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet")
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
 
 
 class _Fleet:
@@ -46,11 +54,10 @@ class _Fleet:
 
     def body(self, topic: str) -> bytes:
         measure = self.rarely(self.pick([0, 1, 21.005, -0.001]), None, "3", True, [1])
-        extra = self.rarely({}, {"timestamp": 1753403400.25}, {"timestamp": "2025-02-30T00:00:00Z"},
-                            {"timestamp": "1753403400"}, {"sensor_id": 17}, {"source_topic": None, "link": {"up": True}})
+        extra = self.rarely({}, *_ODD_FIELDS)
         time = at(hours=self.pick([11, 12, 18, 2000]), seconds=self.random.randrange(3))
-        text = payload(time, measure, self.pick(_SENSORS), topic if topic in TOPICS else "light",
-                       location=self.pick(_LOCATIONS[4:]), **extra)
+        kind = topic if topic in TOPICS else "light"
+        text = payload(time, measure, self.pick(_SENSORS), kind, location=self.pick(_LOCATIONS[4:]), **extra)
         return self.rarely(self.rarely(text.encode(), *_DAMAGED), text.encode().replace(b"2025", b"20\xe925"))
 
     def sensor_readings(self):
@@ -76,12 +83,14 @@ class _Fleet:
     def device_sensors(self):
         for device in range(1, 8):
             for topic in self.random.sample([*TOPICS, "Sound"], 5):
-                yield device, topic, self.pick([*_SENSORS[3:], "spare"]), self.pick(_LOCATIONS), self.rarely("probe", None)
+                sensor = self.pick([*_SENSORS[3:], "spare"])
+                yield device, topic, sensor, self.pick(_LOCATIONS), self.rarely("probe", None)
 
     def topic_messages(self):
         for offset in range(900):
             topic = self.pick([*TOPICS, "humidity", "Temperature"])
-            arrival = at(hours=self.random.randrange(22, 31), minutes=self.pick([0, 30]), microseconds=self.rarely(0, 5))
+            arrival = at(hours=self.random.randrange(22, 31), minutes=self.pick([0, 30]))
+            arrival += timedelta(microseconds=self.rarely(0, 5))
             row = 2**33 + offset, topic, offset // 500, arrival, None, self.rarely(self.body(topic), None, b"{}")
             yield from [row] * self.rarely(1, 2, 9)
 
@@ -93,7 +102,8 @@ class _Fleet:
     def hour_files(self):
         for number in range(120):
             topic = self.pick([*TOPICS, "sound", "other"])
-            hour = self.rarely(f"2025-07-24--{self.pick([11, 12, 17, 18, 23])}", "2025-07-24--24", "2025-02-30--01", "x")
+            real_hour = f"2025-07-24--{self.pick([11, 12, 17, 18, 23])}"
+            hour = self.rarely(real_hour, "2025-07-24--24", "2025-02-30--01", "x")
             name = self.pick(["p", "p", ".p", "_p", "old/p", "é %20[1]"]) + str(number)
             lines = self.pick([b"\n", b"\r\n"]).join(self.body(topic) for _ in range(self.random.randrange(12)))
             yield f"{topic}/{hour}/{name}", self.time(), self.rarely(lines + self.pick([b"", b"\n", b"\r\r\n"]), None)
@@ -114,7 +124,8 @@ class _Fleet:
     def sensor_inspections(self):
         for inspection_id in range(20):
             verdict = self.pick(["healthy", "stuck", None])
-            yield inspection_id, self.pick(TOPICS), self.pick(_SENSORS[:-1]), date(2025, 7, self.pick([30, 31])), verdict
+            sensor = self.pick(TOPICS), self.pick(_SENSORS[:-1])
+            yield inspection_id, *sensor, date(2025, 7, self.pick([30, 31])), verdict
 
 
 def write_awkward_fleet(folder: Path, seed: int = 0) -> None:

@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from sensorloom.operators import skew
 from sensorloom.session import build_session
 from tests.awkward_fleet import write_awkward_fleet
+from tests.support import TINY_LIMITS
 
 
 @pytest.fixture(scope="session")
@@ -50,10 +50,8 @@ def folder(tmp_path):
 
 @pytest.fixture
 def at_scale(spark):
-    """Shrink the limits until small tables take the paths of huge ones: sliced keys and salted joins."""
-    limits = {skew.MIN_SLICE_ROWS[0]: 1, skew.MAX_SLICE_ROWS[0]: 7, skew.BROADCAST_BYTES[0]: 0}
-    for name, value in limits.items():
+    for name, value in TINY_LIMITS.items():
         spark.conf.set(name, value)
     yield
-    for name in limits:
+    for name in TINY_LIMITS:
         spark.conf.unset(name)

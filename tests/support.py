@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.model import MEASURE_FIELDS
+from sensorloom.operators import skew
 from sensorloom.sources.replay import Inbox
 from sensorloom.sources.tables import SCHEMAS, table_path
 from sensorloom.storage import small_table
@@ -18,6 +19,9 @@ from sensorloom.streaming.runner import MicroBatchJob
 
 START = datetime(2025, 7, 24)
 
+# Under these settings small tables take the paths of huge ones: sliced keys and salted joins.
+TINY_LIMITS = {skew.MIN_SLICE_ROWS[0]: "1", skew.MAX_SLICE_ROWS[0]: "7", skew.BROADCAST_BYTES[0]: "0"}
+
 
 def at(**offset: float) -> datetime:
     """A time counted from the start of the day that the tests use."""

@@ -42,7 +42,8 @@ def test_published_payloads_hold_exactly_the_polls(spark, awkward_dir):
         wire_time = f"{time - (at(hours=5) - START):%Y-%m-%dT%H:%M:%S}Z"
         sent = int(measure) if topic == "pressure" and measure is not None else measure
         body = {"timestamp": wire_time, "sensor_id": sensor, "location": location, MEASURE_FIELDS[topic]: sent}
-        expected.append((sample_id, topic, wire_time, sensor, location, kind, measure, json.dumps(body | {"device_type": kind})))
+        text = json.dumps(body | {"device_type": kind})
+        expected.append((sample_id, topic, wire_time, sensor, location, kind, measure, text))
 
     def respelled(result):
         return [(*row[:-1], json.dumps(json.loads(row[-1]))) for row in rows_of(result)]
@@ -64,7 +65,9 @@ def test_a_restarted_publisher_loses_no_poll_even_with_a_huge_registry(spark, fo
         write_topics(published, broker)
 
 
-@pytest.mark.parametrize(("consume", "scan"), [(consumers.archive_topics, scan_archive), (consumers.log_topics, scan_log)])
+@pytest.mark.parametrize(
+    ("consume", "scan"), [(consumers.archive_topics, scan_archive), (consumers.log_topics, scan_log)]
+)
 def test_a_consumer_resumes_without_losing_or_rewriting(spark, folder, consume, scan):
     broker, root, checkpoint = FolderBroker(f"{folder}/topics"), f"{folder}/out", f"{folder}/checkpoint"
     stream, written = read_topics(spark, broker), {}
@@ -87,6 +90,11 @@ def test_starting_at_the_latest_skips_only_what_came_before_the_first_start(spar
     assert_same_rows(spark.read.parquet(f"{folder}/lines"), [(0, 1, "[temperature] m1"), (1, 2, "[temperature] m2")])
 
 
+def test_a_job_given_its_earlier_folder_carries_on(spark, folder, awkward_dir):
+    first = rows_of(ingest.log_topics(spark, awkward_dir, folder))
+    assert_same_rows(ingest.log_topics(spark, awkward_dir, folder), first)
+
+
 def test_decoding_gives_the_same_rows_on_a_stream(spark, folder, awkward_dir):
     stream = decode_readings(stream_table(spark, awkward_dir, "topic_messages"))
     resume_ingest(stream.writeStream.option("path", f"{folder}/out"), f"{folder}/checkpoint").awaitTermination()
@@ -154,7 +162,8 @@ def test_the_document_table_gains_columns_and_loses_no_value(spark, folder):
     job = DocumentTable(spark, folder, max_fields=5)
     result = feed(job, "topic_messages", sent[:1], [*sent, message(9, "[1]")]).orderBy("doc_id")
     columns = dict(rows_of(job.mapping(), "path", "column_name"))
-    assert rows_of(result, *(columns[path] for path in ("level", "link.up", "link\\.up", "Level", "doc_id")), "unmapped") == [
+    paths = ("level", "link.up", "link\\.up", "Level", "doc_id")
+    assert rows_of(result, *(columns[path] for path in paths), "unmapped") == [
         (1.0, None, None, None, None, None),
         (None, True, 2.0, '[1,"a"]', None, '{"level":"high"}'),
         (None, False, 3.0, "[]", "mine", '{"zzz":{}}'),

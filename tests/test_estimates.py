@@ -1,5 +1,7 @@
 """Sketches, samples and searches stay within their error bounds, measured against exact answers."""
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -33,8 +35,9 @@ def test_active_sensors_count_once_per_period(spark, awkward_dir):
 
 def crowd(spark):
     """Far more sensors than a sketch tracks, a flooding one, and two near the limit for being reported."""
-    sensor = "CASE WHEN id % 3 = 0 THEN '1:hot' WHEN id < 3000 THEN 'over' WHEN id > 397700 THEN 'under' ELSE string(id) END"
-    return spark.range(400_000).selectExpr("'a:b' AS topic", f"{sensor} AS sensor_id", "TIMESTAMP_NTZ '2025-07-24' AS arrival_time")
+    sensor = """CASE WHEN id % 3 = 0 THEN '1:hot' WHEN id < 3000 THEN 'over' WHEN id > 397700 THEN 'under'
+                     ELSE string(id) END AS sensor_id"""
+    return spark.range(400_000).selectExpr("'a:b' AS topic", sensor, "TIMESTAMP_NTZ '2025-07-24' AS arrival_time")
 
 
 def test_active_sensors_of_a_large_fleet(spark, folder):
@@ -46,7 +49,8 @@ def test_active_sensors_of_a_large_fleet(spark, folder):
 
 def test_heavy_senders_of_a_large_fleet(spark):
     found = sorted(rows_of(sketches.approx_heavy_senders(crowd(spark))))
-    assert [(topic, sensor, total) for topic, sensor, _, total in found] == [("a:b", "1:hot", 400_000), ("a:b", "over", 400_000)]
+    assert [row[:2] for row in found] == [("a:b", "1:hot"), ("a:b", "over")]
+    assert [row[3] for row in found] == [400_000] * 2
     assert [row[2] for row in found] == pytest.approx([133_334, 2000], abs=400)
     assert sketches.approx_heavy_senders(crowd(spark).where("topic = ''")).isEmpty()
 
@@ -101,7 +105,10 @@ def test_links_in_crowded_rooms_between_which_sensors_move(spark):
         }
         for sensor in range(40)
     }
-    gaps = {(a, b): [abs(cells[a][c] - cells[b][c]) for c in cells[a].keys() & cells[b]] for a in cells for b in cells if a < b}
+    gaps = {
+        (a, b): [abs(cells[a][cell] - cells[b][cell]) for cell in cells[a].keys() & cells[b]]
+        for a, b in combinations(cells, 2)
+    }
     expected = [pair for pair, found in gaps.items() if len(found) >= 12 and np.mean(found) < 1.5]
     rows = [(sensor, *cell, value) for sensor, own in cells.items() for cell, value in own.items()]
     values = small_table(spark, rows, "sensor_id string, location string, hour_start timestamp_ntz, value double")

@@ -11,7 +11,18 @@ from sensorloom.learning.anomaly import MEASURES
 from sensorloom.learning.gas_alarm import GasAlarmModel
 from sensorloom.plans import models
 from sensorloom.sources.tables import read_table
-from tests.support import START, assert_same_rows, at, frame_of, poll, reading, rows_of, table, temperature_profiles, usable_readings
+from tests.support import (
+    START,
+    assert_same_rows,
+    at,
+    frame_of,
+    poll,
+    reading,
+    rows_of,
+    table,
+    temperature_profiles,
+    usable_readings,
+)
 
 
 def test_the_forecast_beats_the_mean_of_earlier_hours(spark, data_dir):
@@ -19,7 +30,8 @@ def test_the_forecast_beats_the_mean_of_earlier_hours(spark, data_dir):
     rows = usable_readings(data_dir).query("topic == 'temperature'")
     hours = rows.groupby(["sensor_id", rows.reading_time.dt.floor("h")]).measure.mean()
     earlier = hours[hours.index.get_level_values(1) < "2025-07-27"].groupby("sensor_id")
-    assert result.groupby("sensor_id").hour_start.nunique().to_dict() == {s: 24 for s, n in earlier.size().items() if n >= 48}
+    well_known = [sensor for sensor, count in earlier.size().items() if count >= 48]
+    assert result.groupby("sensor_id").hour_start.nunique().to_dict() == dict.fromkeys(well_known, 24)
     assert np.allclose(result.baseline, earlier.mean()[result.sensor_id])
     assert np.allclose(result.actual, hours.reindex(list(zip(result.sensor_id, result.hour_start))), equal_nan=True)
     assert np.isfinite(result.forecast).all()
@@ -29,8 +41,8 @@ def test_the_forecast_beats_the_mean_of_earlier_hours(spark, data_dir):
 def test_the_forecast_day_has_no_part_in_its_forecast(spark, data_dir):
     readings = read_table(spark, data_dir, "sensor_readings")
     changed = readings.withColumns(computed(measure="if(reading_time >= '2025-07-27', -measure, measure)"))
-    before, after = (forecast.forecast_hourly_temperature(rows, date(2025, 7, 27)).drop("actual") for rows in (readings, changed))
-    assert_same_rows(after, rows_of(before))
+    before, after = (forecast.forecast_hourly_temperature(rows, date(2025, 7, 27)) for rows in (readings, changed))
+    assert_same_rows(after.drop("actual"), rows_of(before.drop("actual")))
 
 
 def test_gas_alarms_are_ranked_above_calm_polls(spark, data_dir):
@@ -44,7 +56,8 @@ def test_gas_alarms_are_ranked_above_calm_polls(spark, data_dir):
 
 @pytest.mark.parametrize("pins", [[], [1, 1, None]], ids=["no polls", "no alarms"])
 def test_a_gas_model_without_alarms_gives_the_base_rate(spark, folder, pins):
-    GasAlarmModel.fit(table(spark, "device_samples", [poll(n, START, pin=pin) for n, pin in enumerate(pins)])).save(folder)
+    polls = table(spark, "device_samples", [poll(n, START, pin=pin) for n, pin in enumerate(pins)])
+    GasAlarmModel.fit(polls).save(folder)
     unknown = table(spark, "device_samples", [poll(9, START, device=7, temperature=None, sound=float("nan"), pin=0)])
     assert_same_rows(GasAlarmModel.load(spark, folder).score(unknown).select("probability"), [(0.25 if pins else 0.5,)])
 
@@ -54,7 +67,8 @@ def test_hidden_reads_are_estimated_better_than_by_the_device_mean(spark, data_d
     result = models.impute_failed_reads(spark, data_dir).toPandas().set_index("sample_id")
     failed = polls.temperature.isna() | polls.humidity.isna()
     hidden = ~failed & (polls.sample_time.dt.second % 10 == 0)
-    assert result.kind.to_dict() == dict.fromkeys(polls.index[failed], "failed") | dict.fromkeys(polls.index[hidden], "hidden")
+    kinds = dict.fromkeys(polls.index[failed], "failed") | dict.fromkeys(polls.index[hidden], "hidden")
+    assert result.kind.to_dict() == kinds
     for measure in ("temperature", "humidity"):
         truth, estimates = polls[measure][hidden], result[f"est_{measure}"]
         guesses = polls[measure].where(~failed & ~hidden).groupby(polls.device_id).transform("mean")
@@ -81,7 +95,10 @@ def test_faults_are_recognised_on_held_out_sensors(spark, large_data_dir):
 
 def test_without_training_verdicts_every_sensor_is_healthy(spark):
     readings = table(spark, "sensor_readings", [reading(1, START, 1.0), reading(2, START, 1.0, sensor="s2")])
-    verdicts = [(1, "temperature", "s1", date(2025, 7, 1), "noisy"), (2, "temperature", "s1", date(2025, 7, 31), "stuck")]
+    verdicts = [
+        (1, "temperature", "s1", date(2025, 7, 1), "noisy"),
+        (2, "temperature", "s1", date(2025, 7, 31), "stuck"),
+    ]
     result = faults.classify_sensor_faults(readings, table(spark, "sensor_inspections", verdicts), date(2025, 7, 31))
     assert_same_rows(result, [("temperature", "s1", "stuck", "healthy"), ("temperature", "s2", None, "healthy")])
 
@@ -92,13 +109,18 @@ def test_clusters_are_tight_and_distances_true(spark, large_data_dir):
     shapes = curves.sub(curves.mean(axis=1), axis=0)
     assert set(result.cluster_no) <= {0, 1, 2, 3}
     assert np.allclose(result.mean_level, curves.mean(axis=1))
-    assert np.allclose(result.distance, np.linalg.norm(shapes - shapes.groupby(result.cluster_no).transform("mean"), axis=1))
+    centres = shapes.groupby(result.cluster_no).transform("mean")
+    assert np.allclose(result.distance, np.linalg.norm(shapes - centres, axis=1))
     assert (result.distance**2).sum() <= 0.4 * ((shapes - shapes.mean()) ** 2).sum().sum()
 
 
 @pytest.mark.parametrize("n_sensors", [0, 1, 2])
 def test_very_few_profiles_are_no_error(spark, n_sensors):
-    rows = [reading(24 * s + hour, at(hours=hour), float(s * hour), sensor=str(s)) for s in range(n_sensors) for hour in range(24)]
+    rows = [
+        reading(24 * sensor + hour, at(hours=hour), float(sensor * hour), str(sensor))
+        for sensor in range(n_sensors)
+        for hour in range(24)
+    ]
     readings = table(spark, "sensor_readings", rows)
     assert rows_of(profiles.cluster_daily_profiles(readings), "distance") == [(0.0,)] * n_sensors
     assert profiles.similar_sensors(readings).count() == n_sensors * (n_sensors - 1)

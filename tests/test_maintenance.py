@@ -18,7 +18,7 @@ from sensorloom.maintenance.reconcile import RepairableArchive
 from sensorloom.maintenance.registry import StoredRegistry
 from sensorloom.maintenance.retention import TieredReadings
 from sensorloom.model import MEASURE_FIELDS
-from sensorloom.operators.messages import MESSAGE_ID
+from sensorloom.operators.messages import ENVELOPE, MESSAGE_ID
 from sensorloom.plans import archive as archive_jobs
 from sensorloom.plans import warehouse as warehouse_jobs
 from sensorloom.plans.catalog import result_sql
@@ -91,20 +91,24 @@ def test_compaction_keeps_every_line_however_often_it_runs(spark, folder, awkwar
             lines[path.rpartition("/")[0]].append(line.encode())
     n_files = Counter(path.rpartition("/")[0] for (path,) in rows_of(files, "file_path"))
     expected = [
-        (hour, n_files[hour], 1, len(kept), sum(map(len, kept)), sum(map(zlib.crc32, kept))) for hour, kept in lines.items()
+        (hour, n_files[hour], 1, len(kept), sum(map(len, kept)), sum(map(zlib.crc32, kept)))
+        for hour, kept in lines.items()
     ]
     folders.compact_hour_folders(files.limit(30), folder)
     report = rows_of(folders.compact_hour_folders(files, folder))
     assert_same_rows([(f"{topic}/{day}--{hour:02d}", *figures) for topic, day, hour, *figures in report], expected)
 
 
-def test_each_distinct_valid_request_is_answered_as_json(spark, folder, awkward_dir):
+def test_each_distinct_valid_request_is_answered_as_json(spark, folder):
     asked = [("gas", "mañana"), ("pressure", "manana"), ("../sound", "noche")]
-    requests = table(spark, "shift_requests", [(n, START, s, "2025-07-24", shift) for n, (s, shift) in enumerate(asked)])
-    sizes = dict(rows_of(folders.answer_requests(requests, read_table(spark, awkward_dir, "hour_files"), folder), "request_id", "n_rows"))
-    assert {path.parent for path in data_files(folder)} == {Path(folder, "topic=pressure/dt=2025-07-24/shift=manana")}
-    answer = [json.loads(line) for path in data_files(folder) for line in path.read_bytes().splitlines()]
-    assert sizes == {0: len(answer), 1: len(answer), 2: None}
+    requests = [(n, START, sensor, "2025-07-24", shift) for n, (sensor, shift) in enumerate(asked)]
+    alarm = payload(START, 1, topic="pressure")
+    files = [(f"{topic}/2025-07-24--11/part", START, f"{alarm}\n17".encode()) for topic in ("pressure", "sound")]
+    sizes = folders.answer_requests(table(spark, "shift_requests", requests), table(spark, "hour_files", files), folder)
+    assert_same_rows(sizes, [(0, "ok", 2, 1), (1, "ok", 2, 1), (2, "bad_sensor", None, None)])
+    (answer,) = data_files(folder)
+    assert answer.parent == Path(folder, "topic=pressure/dt=2025-07-24/shift=manana")
+    assert [json.loads(line) for line in answer.read_text().splitlines()] == [json.loads(alarm), {}]
 
 
 def test_a_second_backfill_adds_nothing_and_no_file_is_rewritten(spark, folder, awkward_dir):
@@ -132,7 +136,8 @@ def test_groups_get_only_what_is_new_on_later_runs(spark, folder):
     groups = ConsumerGroups(spark, folder, start_at_end=["live"])
 
     def resume(messages):
-        return sorted(rows_of(groups.resume(commits, table(spark, "topic_messages", messages)), "group_name", "msg_value"))
+        delivered = groups.resume(commits, table(spark, "topic_messages", messages))
+        return sorted(rows_of(delivered, "group_name", "msg_value"))
 
     assert resume(sent) == [("live", b"b"), ("reader", b"b"), ("reader", b"c")]
     assert resume(sent) == []
@@ -180,10 +185,10 @@ def test_the_preview_shows_rows_of_the_loaded_tables(spark, data_dir):
 
 
 def test_exported_documents_parse_back_to_their_readings(spark, awkward_dir):
-    expected = []
-    for reading_id, topic, sensor, location, kind, time, measure, _ in rows_of(read_table(spark, awkward_dir, "sensor_readings")):
+    expected, given = [], rows_of(read_table(spark, awkward_dir, "sensor_readings"))
+    for reading_id, topic, *envelope, time, measure, _ in given:
         if topic in MEASURE_FIELDS:
-            members = {"timestamp": time and f"{time.isoformat()}Z", "sensor_id": sensor, "location": location, "device_type": kind}
+            members = {"timestamp": time and f"{time.isoformat()}Z"} | dict(zip(ENVELOPE, envelope))
             members[MEASURE_FIELDS[topic]] = measure if measure is not None and math.isfinite(measure) else None
             present = {name: value for name, value in members.items() if value is not None}
             expected.append((reading_id, topic, ",".join(present), json.dumps(present)))

@@ -16,8 +16,8 @@ from sensorloom.sources.json_export import export_json
 from sensorloom.storage import small_table
 from tests.support import START, assert_same_rows, at, message, payload, rows_of, table
 
-BYTE_PIECES = [b"a", b"~", b"0", b"1", b"\x80", b"\xc0", b"\xc3", b"\xe2\x82", b"\xed\xa0", b"\xf0\x9f", b"\xef\xbf",
-               b"\xbd", b"\xf4\x90", b"\xff", "�".encode(), "é".encode(), "😀".encode()]
+BROKEN = [b"\x80", b"\xc0", b"\xc3", b"\xe2\x82", b"\xed\xa0", b"\xf0\x9f", b"\xef\xbf", b"\xbd", b"\xf4\x90", b"\xff"]
+BYTE_PIECES = BROKEN + [character.encode() for character in "a~01é😀\N{REPLACEMENT CHARACTER}"]
 
 
 def decoded(spark, *bodies, **options):
@@ -40,8 +40,8 @@ def test_strict_decoding_fails_and_blank_bodies_can_be_dropped(spark):
 
 def test_only_whole_strict_json_passes_unchanged(spark):
     valid = ["42", "null", '"x"', "[1,2]", ' {\n"a": 1}\r\n', '{"a":1,"a":2}']
-    invalid = ["", " ", "not json", "{'a':'x'}", '{"a":NaN}', '{"a":1} x', '{"a":1}}', '{"a":1}{"a":2}', "1,2", "017",
-               '{"a":1,}', '{"a":"\\q"}', '{"a":"x\ty"}', '{"a":"cut']
+    other_dialects = ["{'a':'x'}", '{"a":NaN}', '{"a":1,}', "017", '{"a":"\\q"}', '{"a":"x\ty"}']
+    invalid = ["", " ", "not json", '{"a":1} x', '{"a":1}}', '{"a":1}{"a":2}', "1,2", '{"a":"cut', *other_dialects]
     result = rows_of(steps.sanitize_json(decoded(spark, *valid, *invalid)), "is_valid", "payload", "damaged_text")
     assert result == [(True, body, None) for body in valid] + [(False, "{}", body) for body in invalid]
 
@@ -67,7 +67,8 @@ def test_a_sensor_id_must_be_a_json_string(spark):
 
 @pytest.mark.parametrize("zone", ["-05:00", "America/Lima"])
 def test_event_time_corrects_the_mislabelled_zone(spark, zone):
-    unreadable = ["junk", "1753403400", -1, 5e9, "2025-02-30T00:00:00Z", "2025-07-24T24:00:00Z", "2025-07-24T19:30:00Z\n"]
+    near_misses = ["2025-02-30T00:00:00Z", "2025-07-24T24:00:00Z", "2025-07-24T19:30:00Z\n"]
+    unreadable = ["junk", "1753403400", -1, 5e9, *near_misses]
     bodies = [json.dumps({"timestamp": time}) for time in ["2025-07-24T19:30:00Z", 1753403400.2504, *unreadable]]
     timed = steps.parse_event_time(steps.parse_payloads(decoded(spark, *bodies)), zone)
     assert rows_of(timed, "reading_time", "event_time_utc") == [
@@ -80,8 +81,9 @@ def test_event_time_corrects_the_mislabelled_zone(spark, zone):
 def test_a_late_reading_is_filed_by_arrival_or_by_its_own_time(spark):
     late = decoded(spark, payload(at(hours=23, minutes=59), 1), "junk", arrival=at(hours=29, minutes=1))
     by_arrival, by_event = (date(2025, 7, 25), 0, "arrival"), (date(2025, 7, 24), 23, "event")
-    assert rows_of(steps.assign_hour_bucket(late), "dt", "hr", "time_basis") == [by_arrival, by_arrival]
-    assert rows_of(steps.assign_hour_bucket(late, time_basis="event"), "dt", "hr", "time_basis") == [by_event, by_arrival]
+    columns = ("dt", "hr", "time_basis")
+    assert rows_of(steps.assign_hour_bucket(late), *columns) == [by_arrival, by_arrival]
+    assert rows_of(steps.assign_hour_bucket(late, time_basis="event"), *columns) == [by_event, by_arrival]
 
 
 def test_tagging_replaces_the_source_and_keeps_every_other_member(spark):
@@ -116,7 +118,8 @@ def test_any_text_survives_as_a_literal(spark, text):
 
 def test_report_cells_and_headings(spark):
     levels = [0.0, 1234.5, 1.005, -2.675, -0.001, None, float("nan")]
-    report = format_report(small_table(spark, [(None, level) for level in levels], "sensor_id string, sound_level double"))
+    rows = small_table(spark, [(None, level) for level in levels], "sensor_id string, sound_level double")
+    report = format_report(rows)
     assert report.columns == ["Sensor Id", "Sound Level"]
     assert rows_of(report) == [("", cell) for cell in ("0.00", "1234.50", "1.01", "-2.68", "0.00", "", "")]
 

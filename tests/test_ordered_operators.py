@@ -107,8 +107,8 @@ def test_quantiles_are_exact(spark, at_scale):
 
 
 def test_trailing_windows_keep_a_small_spread_on_a_large_level(spark):
-    chance = random.Random(2)
-    rows = [("a", at(seconds=chance.randrange(90)), chance.choice([None, 1e7, 1e7 + 0.25, 1e7 + 1])) for _ in range(200)]
+    chance, values = random.Random(2), [None, 1e7, 1e7 + 0.25, 1e7 + 1]
+    rows = [("a", at(seconds=chance.randrange(90)), chance.choice(values)) for _ in range(200)]
     expected = []
     for time in {row[1] for row in rows}:
         seen = [value for _, when, value in rows if value and 0 < (time - when).total_seconds() <= 10]

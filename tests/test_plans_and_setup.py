@@ -36,7 +36,8 @@ def test_jobs_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark, data_dir
 
 
 def test_a_payload_is_parsed_once(spark, data_dir):
-    assert plan_of(ingest.decode_readings(spark, data_dir).where("measure > 1 AND location > ''")).count('{"body":') == 1
+    filtered = ingest.decode_readings(spark, data_dir).where("measure > 1 AND location > ''")
+    assert plan_of(filtered).count('{"body":') == 1
 
 
 def test_filters_and_projections_reach_the_scan(spark, data_dir):
@@ -46,14 +47,17 @@ def test_filters_and_projections_reach_the_scan(spark, data_dir):
     assert "ReadSchema: struct<topic:string,location:string,reading_time:timestamp_ntz,measure:double>" in plan
 
 
-@pytest.mark.parametrize("job", [dashboards.sample_readings_per_sensor, dashboards.search_readings, dashboards.loudest_locations])
+@pytest.mark.parametrize(
+    "job", [dashboards.sample_readings_per_sensor, dashboards.search_readings, dashboards.loudest_locations]
+)
 def test_top_rows_are_chosen_before_the_shuffle(spark, data_dir, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, data_dir)))
 
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert storage.new_folder(session({"spark.checkpoint.dir": "hdfs:///work/"}), "x").startswith("hdfs:///work/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -63,7 +67,8 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_the_command_line_runs_a_job_with_its_options(spark, data_dir, folder, monkeypatch, capsys):
     monkeypatch.setattr(command_line, "build_session", lambda cores: spark)
     command_line.main(["shift_report", data_dir, "--sensor", "gas", "--shift", "tarde", "--output", f"{folder}/out"])
-    assert_same_rows(spark.read.parquet(f"{folder}/out"), rows_of(shifts.shift_report(spark, data_dir, "gas", shift="tarde")))
+    expected = rows_of(shifts.shift_report(spark, data_dir, "gas", shift="tarde"))
+    assert_same_rows(spark.read.parquet(f"{folder}/out"), expected)
     with pytest.raises(SystemExit):
         command_line.main(["query_shift", data_dir, "--shift", "dawn"])
     assert capsys.readouterr().err.startswith("bad_shift")

@@ -1,21 +1,65 @@
-"""Every job that has SQL returns what its SQL returns."""
+"""Every job that has SQL returns what its SQL returns.
+
+On small tables a job mostly waits for Spark to plan and schedule, so several are run at a time.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
-from sensorloom.plans import steps
+from sensorloom.plans import archive, ingest, steps, warehouse
 from sensorloom.plans.catalog import all_jobs, result_sql
-from tests.support import assert_matches_sql
+from sensorloom.session import with_settings
+from sensorloom.sources.tables import SCHEMAS
+from tests.awkward_fleet import write_table
+from tests.support import TINY_LIMITS, assert_matches_sql
 
 STATED = {name: job for name, job in all_jobs().items() if result_sql(job)}
-WHOLE_JOBS = {name: job for name, job in STATED.items() if job.__module__ != steps.__name__}
+WHOLE_JOBS = [name for name, job in STATED.items() if job.__module__ != steps.__name__]
+
+# These replace tables of the same names, so they take turns.
+IN_CATALOG = {"load_warehouse", "topics_to_warehouse", "save_tables", "scan_table", "list_tables"}
+
+
+def compare_selected(request, spark, data_dir) -> dict[str, Future]:
+    """The outcome for each job that a selected test asks the calling fixture for."""
+    catalog = Lock()
+
+    def compare(name):
+        with catalog if name in IN_CATALOG else nullcontext():
+            assert_matches_sql(STATED[name](spark, data_dir), result_sql(STATED[name]), data_dir)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def fleet_outcomes(request, spark, data_dir):
+    return compare_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_outcomes(request, spark, awkward_dir):
+    return compare_selected(request, with_settings(spark, TINY_LIMITS), awkward_dir)
+
+
+@pytest.mark.parametrize("name", WHOLE_JOBS)
+def test_on_the_fleet_tables(fleet_outcomes, name):
+    fleet_outcomes[name].result()
 
 
-@pytest.mark.parametrize("job", WHOLE_JOBS.values(), ids=WHOLE_JOBS)
-def test_on_the_fleet_tables(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), result_sql(job), data_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables_with_every_key_hot(awkward_outcomes, name):
+    awkward_outcomes[name].result()
 
 
-@pytest.mark.usefixtures("at_scale")
-@pytest.mark.parametrize("job", STATED.values(), ids=STATED)
-def test_on_awkward_tables_with_every_key_hot(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), result_sql(job), awkward_dir)
+@pytest.mark.parametrize(
+    "job", [ingest.log_topics, warehouse.load_warehouse, warehouse.refresh_hourly_rollup, archive.import_hour_folders]
+)
+def test_on_empty_tables(spark, tmp_path, job):
+    for name in SCHEMAS:
+        write_table(tmp_path, name, [])
+    assert_matches_sql(job(spark, str(tmp_path)), result_sql(job), str(tmp_path))

@@ -86,7 +86,8 @@ def test_a_file_read_in_pieces_gives_each_line_once_and_in_order(spark, folder,
     lines = ["abc", "é" * 12, "x", "abc", "last"]
     write_files(folder, {"light/2025-07-24--00/part": "\n".join(lines)})
     pieces = hour_folders.read_files(spark, folder, piece_bytes=piece_bytes)
-    assert [row[-1] for row in sorted(rows_of(hour_folders.hour_payloads(pieces), "first_byte", "line_no", "payload"))] == lines
+    found = rows_of(hour_folders.hour_payloads(pieces), "first_byte", "line_no", "payload")
+    assert [line for *_, line in sorted(found)] == lines
 
 
 def test_restoring_files_never_leaves_the_root(spark, tmp_path):
@@ -98,7 +99,8 @@ def test_restoring_files_never_leaves_the_root(spark, tmp_path):
 @pytest.mark.parametrize("fmt", ["parquet", "text"])
 def test_the_archive_answers_each_shift_from_its_own_folders(spark, folder, fmt):
     edges = [0, 12 * 3600 - 1, 12 * 3600, 18 * 3600 - 1, 18 * 3600, 24 * 3600 - 1]
-    sent = table(spark, "topic_messages", [message(n, sound(n), "sound", at(hours=5, seconds=s)) for n, s in enumerate(edges)])
+    rows = [message(n, sound(n), "sound", at(hours=5, seconds=edge)) for n, edge in enumerate(edges)]
+    sent = table(spark, "topic_messages", rows)
     inbox = Inbox(f"{folder}/inbox", sent)
     inbox.deliver(sent)
     archive_topics(inbox.stream, f"{folder}/archive", f"{folder}/checkpoint", fmt=fmt).awaitTermination()

@@ -9,7 +9,18 @@ from sensorloom.plans.catalog import result_sql
 from sensorloom.sources import hour_folders
 from sensorloom.sources.tables import read_table, table_path
 from sensorloom.streaming import live_tables, monitors
-from tests.support import START, assert_matches_sql, assert_same_rows, at, feed, message, payload, reading, rows_of, table
+from tests.support import (
+    START,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    feed,
+    message,
+    payload,
+    reading,
+    rows_of,
+    table,
+)
 
 
 def in_three(rows):
@@ -69,8 +80,9 @@ def test_sounds_that_can_no_longer_match_are_forgotten(spark, folder):
 
     job = monitors.AlarmNoise(spark, folder)
     first = [heard(1, "sound", 50.0), heard(2, "pressure", 1.0, seconds=60), heard(3, "sound", 60.0, seconds=120)]
-    second = [heard(4, "sound", 70.0, seconds=120), heard(5, "sound", 99.0, seconds=120.001), heard(6, "sound", 1.0, hours=1)]
-    assert rows_of(feed(job, "sensor_readings", first, second), "reading_id", "n_sounds", "peak_sound") == [(2, 3, 70.0)]
+    second = [heard(4, "sound", 70.0, seconds=120), heard(5, "sound", 99.0, seconds=120.001)]
+    alarms = feed(job, "sensor_readings", first, [*second, heard(6, "sound", 1.0, hours=1)])
+    assert rows_of(alarms, "reading_id", "n_sounds", "peak_sound") == [(2, 3, 70.0)]
     assert rows_of(job.waiting.current(), "reading_id") == [(6,)]
 
 
