@@ -35,12 +35,19 @@ def calibrate_sensor_bias(readings: DataFrame, passes: int = 10) -> DataFrame:
     return values.select("sensor_id").distinct().join(biases, "sensor_id", "left").fillna(0)
 
 
+def _as_grid(stays: pa.Table) -> np.ndarray:
+    """One row per stay and one column per hour that two of them share, with NaN for no value."""
+    hours, levels = stays["hours"].combine_chunks(), stays["levels"].combine_chunks().flatten().to_numpy()
+    _, hour, n_stays = np.unique(hours.flatten(), return_inverse=True, return_counts=True)
+    column, is_shared = np.cumsum(n_stays > 1)[hour] - 1, n_stays[hour] > 1
+    grid = np.full((stays.num_rows, np.count_nonzero(n_stays > 1)), np.nan)
+    grid[hours.value_parent_indices().to_numpy()[is_shared], column[is_shared]] = levels[is_shared]
+    return grid
+
+
 def _compare_tile(min_cells: int, max_difference: float, tile: pa.Table) -> pa.Table:
     """Compare the stays of a tile's two blocks hour by hour, and keep the pairs that may be linked."""
-    lengths = np.diff(tile["hours"].combine_chunks().offsets)
-    hours, columns = np.unique(tile["hours"].combine_chunks().flatten(), return_inverse=True)
-    grid = np.full((tile.num_rows, len(hours)), np.nan)
-    grid[np.repeat(np.arange(tile.num_rows), lengths), columns] = tile["levels"].combine_chunks().flatten()
+    grid = _as_grid(tile)
     block, elsewhere = tile["block"].to_numpy(), tile["cells_elsewhere"].to_numpy()
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     right = np.flatnonzero(block == high)

@@ -15,25 +15,35 @@ from sensorloom.sources.broker import PARTITION
 from sensorloom.storage import checkpoint
 
 
+def _resolution(rows: DataFrame, time: str) -> int:
+    """The tick of a clock in microseconds: a second or a millisecond if all its times are whole ones, or 1."""
+    micros = clock.epoch_micros(time)
+    tick = f"CASE 0 WHEN {micros} % {clock.MICROS} THEN {clock.MICROS} WHEN {micros} % 1000 THEN 1000 ELSE 1 END"
+    return rows.selectExpr(f"min({tick})").first()[0] or clock.MICROS
+
+
 def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """How far each group was behind the broker at every commit, and whether it rewound.
 
-    Commits are merged into each partition's timeline, where a running maximum gives the broker's end.
+    Messages are first reduced to one per tick of the commits' clock. Both are then put on each
+    partition's timeline, where a running maximum gives the broker's end.
     """
     consumer = ("group_name", *PARTITION)
     positions = commits.groupBy(*consumer, "commit_time").agg(*named(next_offset="max(next_offset)"))
     steps = Series.of(commits, consumer, ["commit_time"]).over(positions).with_previous(before="next_offset")
-    arrivals = messages.select(*MESSAGE_ID, *named(instant="arrival_time", is_commit="false"))
-    timeline = arrivals.unionByName(
-        steps.withColumns(computed(instant="commit_time", is_commit="true")), allowMissingColumns=True
-    )
-    series = Series.of(arrivals, PARTITION, ["instant", "is_commit", "msg_offset"]).over(timeline)
+    steps = steps.withColumns(computed(instant=clock.epoch_micros("commit_time")))
+    arrival = clock.epoch_micros("arrival_time")
+    next_tick = f"{arrival} + pmod(-{arrival}, {_resolution(commits, 'commit_time')})"
+    arrivals = messages.groupBy(*PARTITION, *named(instant=next_tick)).agg(*named(msg_offset="max(msg_offset)"))
+    # Arrivals have no group name, so they sort before the commits of the same instant.
+    timeline = checkpoint(arrivals.unionByName(steps, allowMissingColumns=True))
+    series = Series.of(timeline, PARTITION, ["instant", "group_name"])
     figures = named(
         end_offset="newest + 1",
         offset_lag="greatest(newest + 1 - next_offset, 0)",
         rewound="coalesce(next_offset < before, false)",
     )
-    measured = series.scan(newest=earlier_max("msg_offset")).rows.where("is_commit")
+    measured = series.scan(newest=earlier_max("msg_offset")).rows.where("group_name IS NOT NULL")
     return measured.select(*consumer, "commit_time", "next_offset", *figures)
 
 

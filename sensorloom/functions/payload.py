@@ -26,9 +26,9 @@ def is_json(text: str) -> str:
     return f"coalesce({_parse_enclosed(text, 'is_whole boolean')}.is_whole, false)"
 
 
-def parse_object(text: str, fields: str) -> str:
-    """A struct of ``body``, the wanted fields, and ``is_whole``, without which they must not be used."""
-    return _parse_enclosed(text, f"body struct<{fields}>, is_whole boolean")
+def parse_object(text: str, body_type: str) -> str:
+    """A struct of ``body``, the object as a struct or map, and ``is_whole``, without which it is unfit."""
+    return _parse_enclosed(text, f"body {body_type}, is_whole boolean")
 
 
 def sent_as_string(text: str, field: str, value: str) -> str:

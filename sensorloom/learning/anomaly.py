@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorloom.functions.sql import computed, named
 from sensorloom.operators.samples import all_finite, distinct_samples
 from sensorloom.operators.skew import lookup_join
+from sensorloom.sources.batch_output import BatchOutput
 from sensorloom.streaming.runner import MicroBatchJob
-from sensorloom.streaming.state import BatchOutput, SeenIds
+from sensorloom.streaming.state import SeenIds
 
 MEASURES = ("temperature", "humidity", "light", "sound")
 

@@ -7,9 +7,9 @@ from sensorloom.functions.sql import named
 from sensorloom.model import LOGGED_TOPICS
 from sensorloom.operators.messages import log_payloads, parse_payloads
 from sensorloom.operators.readings import HOUR_START, IS_COMPLETE, SENSOR, usable
+from sensorloom.sources.batch_output import BatchOutput
 from sensorloom.sources.merged_table import MergedTable, aggregating, by_day
 from sensorloom.sources.tables import SCHEMAS
-from sensorloom.streaming.state import BatchOutput
 
 
 class HourlyRollup:

@@ -57,7 +57,7 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
     string and ``epoch_seconds`` for a number. A missing or unfit field is null and leaves the others
     alone. All are null unless the payload is one whole JSON object.
     """
-    parsed = rows.withColumns(computed(_json=once(parse_object("payload", _PAYLOAD_FIELDS))))
+    parsed = rows.withColumns(computed(_json=once(parse_object("payload", f"struct<{_PAYLOAD_FIELDS}>"))))
     parsed = parsed.withColumns(computed(_body="if(_json.is_whole, _json.body, NULL)"))
     parsed = parsed.withColumns(computed(_text_time=sent_as_string("payload", "timestamp", "_body.timestamp")))
     fields = computed(
@@ -120,14 +120,24 @@ def assign_hour_bucket(messages: DataFrame, zone: str = SITE_ZONE, time_basis: s
 
 
 def tag_source_topic(messages: DataFrame) -> DataFrame:
-    """Add ``doc``, the ``payload`` object with ``source_topic`` set, and a ``doc_id`` for it.
+    """Add ``doc``, the ``payload`` object on one line with ``source_topic`` set, and a ``doc_id`` for it.
 
     The id is the message's place in the broker, so indexing it again adds no document. ``doc`` is null
-    unless the payload is a JSON object.
+    unless the payload is a JSON object without repeated keys. The tag is spliced into the text; only an
+    object that already has one is taken apart and written anew.
     """
-    others = "map_filter(members, (name, value) -> name <> 'source_topic')"
-    tagged = f"map_concat(map('source_topic', cast(topic AS variant)), {others})"
-    return parse_members(messages).withColumns(computed(doc_id=DOC_ID, doc=f"to_json({tagged})")).drop("members")
+    tag = "map('source_topic', cast(topic AS variant))"
+    others = "map_filter(from_json(payload, 'map<string, variant>'), (name, value) -> name <> 'source_topic')"
+    opening = "trim(TRAILING '}' FROM to_json(struct(topic AS source_topic)))"
+    rest = one_line("substr(payload, instr(payload, '{') + 1)")
+    doc = f"""CASE WHEN _names IS NULL OR _names <> array_distinct(_names) THEN NULL
+        WHEN array_contains(_names, 'source_topic') THEN to_json(map_concat({tag}, {others}))
+        ELSE concat({opening}, if(size(_names) > 0, ',', ''), rtrim({rest})) END"""
+    return (
+        messages.withColumns(computed(_json=once(parse_object("payload", "map<string, string>"))))
+        .withColumns(computed(_names="if(_json.is_whole, map_keys(_json.body), NULL)"))
+        .select(*messages.columns, *named(doc_id=DOC_ID, doc=doc))
+    )
 
 
 def format_log(messages: DataFrame, zone: str = SITE_ZONE) -> DataFrame:

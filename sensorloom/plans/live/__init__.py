@@ -17,15 +17,15 @@ from sensorloom.streaming import live_tables, monitors
 from sensorloom.streaming.runner import MicroBatchJob
 
 
-def _result_of(job: MicroBatchJob, data_dir: str, table: str, time: str = "arrival_time") -> DataFrame:
-    replay(read_table(job.spark, data_dir, table), time, job.start)
+def _result_of(job: MicroBatchJob, data_dir: str, table: str, time: str = "arrival_time", parts: int = 2) -> DataFrame:
+    replay(read_table(job.spark, data_dir, table), time, job.start, parts)
     return job.read()
 
 
 def track_last_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each device's last valid poll up to date as polls stream in."""
     job = live_tables.LastValidSamples(spark, new_folder(spark, "last-valid"))
-    return _result_of(job, data_dir, "device_samples", "sample_time")
+    return _result_of(job, data_dir, "device_samples", "sample_time", parts=3)
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,32 +4,41 @@ They show what one step does to real data, which helps when a longer job gives a
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom import storage
 from sensorloom.functions.sql import named
 from sensorloom.model import LOGGED_TOPICS, TOPICS
 from sensorloom.operators import messages, readings, report, samples, shifts
 from sensorloom.operators.messages import MESSAGE_ID
-from sensorloom.sources import archive, broker, hour_folders, json_export, logs, search_index, warehouse
+from sensorloom.sources import archive, broker, hour_folders, json_export, logs, search_index, streams, warehouse
 from sensorloom.sources.replay import replay
 from sensorloom.sources.tables import SCHEMAS, read_table, stream_table, table_path
-from sensorloom.streaming import consumers, runner
+from sensorloom.streaming import consumers
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode_text(read_table(spark, data_dir, "topic_messages"))
 
 
+def _copy(stream: DataFrame, folder: str) -> StreamingQuery:
+    writer = stream.writeStream.format("parquet").option("path", f"{folder}/copy")
+    return streams.resume_ingest(writer, f"{folder}/checkpoint")
+
+
+def _copied(spark: SparkSession, folder: str) -> DataFrame:
+    return storage.read_folder(spark, f"{folder}/copy", SCHEMAS["topic_messages"])
+
+
 def read_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the five topics from their earliest message, and return what the subscription gets."""
     folder = storage.new_folder(spark, "subscription")
     stream = broker.read_topics(spark, broker.FolderBroker(table_path(data_dir, "topic_messages")))
-    runner.resume_ingest(stream.writeStream.option("path", f"{folder}/got"), f"{folder}/checkpoint").awaitTermination()
-    return storage.read_folder(spark, f"{folder}/got", SCHEMAS["topic_messages"]).select(
-        *MESSAGE_ID, "arrival_time", *named(body_md5="md5(msg_value)")
-    )
+    _copy(stream, folder).awaitTermination()
+    return _copied(spark, folder).select(*MESSAGE_ID, "arrival_time", *named(body_md5="md5(msg_value)"))
 
 
 def write_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,13 +51,8 @@ def write_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the topics with a consumer that is restarted twice on the way, losing and doubling nothing."""
     folder = storage.new_folder(spark, "ingest")
-    replay(
-        read_table(spark, data_dir, "topic_messages"),
-        "arrival_time",
-        lambda stream: runner.resume_ingest(stream.writeStream.option("path", f"{folder}/got"), f"{folder}/checkpoint"),
-        parts=3,
-    )
-    return storage.read_folder(spark, f"{folder}/got", SCHEMAS["topic_messages"]).select(*MESSAGE_ID, "arrival_time")
+    replay(read_table(spark, data_dir, "topic_messages"), "arrival_time", partial(_copy, folder=folder), parts=3)
+    return _copied(spark, folder).select(*MESSAGE_ID, "arrival_time")
 
 
 def tail_topics(spark: SparkSession, data_dir: str) -> DataFrame:

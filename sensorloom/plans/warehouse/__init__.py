@@ -94,4 +94,4 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_readings_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the readings as JSON lines in each sensor's schema, leaving out null fields."""
     exported = export_readings(read_table(spark, data_dir, "sensor_readings"), new_folder(spark, "export"))
-    return exported.select("reading_id", "topic", *named(field_names="array_join(json_object_keys(doc), ',')"), "doc")
+    return exported.select("reading_id", "topic", "field_names", "doc")

@@ -8,7 +8,7 @@ from sensorloom.functions.sql import named
 from sensorloom.functions.text import one_line
 from sensorloom.model import ShiftRequest
 from sensorloom.operators.shifts import shift_readings
-from sensorloom.streaming.runner import resume_ingest
+from sensorloom.sources.streams import resume_ingest
 
 HOUR_FOLDER = ("topic", "dt", "hr")
 

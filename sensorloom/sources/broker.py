@@ -16,7 +16,7 @@ from sensorloom.functions.sql import named
 from sensorloom.model import TOPICS
 from sensorloom.operators.messages import MESSAGE_ID, keep_topics
 from sensorloom.operators.skew import lookup_join
-from sensorloom.streaming.runner import resume_ingest
+from sensorloom.sources.streams import resume_ingest, stream_parquet
 
 MESSAGE_COLUMNS = (*MESSAGE_ID, "arrival_time", "msg_key", "msg_value")
 PARTITION = ("topic", "msg_partition")
@@ -48,7 +48,7 @@ class FolderBroker:
         """Stream the topics; see ``read_topics``."""
         if not storage.exists(spark, self.root):
             storage.make_folder(spark, self.root)
-        messages = keep_topics(storage.stream_parquet(spark, self.root, _FOLDER_SCHEMA, **self.options), topics)
+        messages = keep_topics(stream_parquet(spark, self.root, _FOLDER_SCHEMA, **self.options), topics)
         if start == "latest":
             if bookmark is None:
                 raise ValueError("starting a folder at 'latest' needs a bookmark folder")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from sensorloom import storage
 from sensorloom.functions import clock
-from sensorloom.functions.sql import computed, finite_or_null, identifier
+from sensorloom.functions.sql import computed, finite_or_null, identifier, named
 from sensorloom.model import MEASURE_FIELDS
 from sensorloom.operators.messages import ENVELOPE, keep_topics
 
@@ -25,13 +25,13 @@ def export_json(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def with_reading_json(readings: DataFrame) -> DataFrame:
-    """Add ``doc`` to the readings of the five topics: what is known of each, in its sensor's schema."""
-    measures = [
-        f"if(topic = '{topic}', {finite_or_null('measure')}, NULL) AS {field}"
-        for topic, field in MEASURE_FIELDS.items()
-    ]
-    members = [f"{clock.wire_text('reading_time')} AS timestamp", *ENVELOPE, *measures]
-    return keep_topics(readings).withColumns(computed(doc=_json_object(members)))
+    """Add ``doc``, what is known of each reading of the five topics, and the ``field_names`` it has."""
+    members = {"timestamp": clock.wire_text("reading_time")} | {name: name for name in ENVELOPE}
+    for topic, field in MEASURE_FIELDS.items():
+        members[field] = f"if(topic = '{topic}', {finite_or_null('measure')}, NULL)"
+    present = ", ".join(f"nvl2({name}, '{name}', NULL)" for name in members)
+    document = named(field_names=f"concat_ws(',', {present})", doc=_json_object(list(members)))
+    return keep_topics(readings).withColumns(computed(**members)).select(*readings.columns, *document)
 
 
 def export_readings(readings: DataFrame, root: str, folders: Sequence[str] = ("topic",)) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom import storage
 from sensorloom.functions.sql import one_of
-from sensorloom.streaming.runner import resume_ingest
+from sensorloom.sources.streams import resume_ingest
 
 SHARED_LOG = "all"
 

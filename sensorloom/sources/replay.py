@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorloom import storage
 from sensorloom.functions import clock
 from sensorloom.operators.readings import time_span
+from sensorloom.sources.streams import stream_parquet
 
 
 def split_at(rows: DataFrame, column: str, cuts: Sequence[str]) -> list[DataFrame]:
@@ -32,16 +33,14 @@ class Inbox:
     def __init__(self, folder: str, like: DataFrame):
         self._folder = folder
         storage.make_folder(like.sparkSession, folder)
-        self.stream = storage.stream_parquet(like.sparkSession, folder, like.schema)
+        self.stream = stream_parquet(like.sparkSession, folder, like.schema)
 
     def deliver(self, rows: DataFrame) -> None:
         """Add rows. A job that starts afterwards gets all waiting deliveries as one batch."""
         rows.write.parquet(self._folder, "append")
 
 
-def replay(
-    rows: DataFrame, time: str, start: Callable[[DataFrame], StreamingQuery], parts: int = 2
-) -> None:
+def replay(rows: DataFrame, time: str, start: Callable[[DataFrame], StreamingQuery], parts: int = 2) -> None:
     """Run a job over rows in order of ``time``, restarting it from its checkpoint for each instalment."""
     inbox = Inbox(storage.new_folder(rows.sparkSession, "replay"), rows)
     for instalment in instalments(rows, time, parts):

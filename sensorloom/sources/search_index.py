@@ -5,12 +5,14 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from http import HTTPStatus
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom import storage
 from sensorloom.functions.sql import literal, named
+from sensorloom.sources.batch_output import BatchOutput
 
 INDEX_NAME = "iot"
 
@@ -58,21 +60,31 @@ def post_bulk(url: str, body: bytes) -> dict:
 def _send_entries(
     post: Callable[[bytes], dict], size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Post the entries and yield those that the server found unfit. Any other error fails the task."""
     for batch in batches:
         for start in range(0, batch.num_rows, size):
             entries = batch["entry"].slice(start, size).to_pylist()
             answer = post("".join(entry + "\n" for entry in entries).encode())
-            if answer.get("errors"):
-                refused = [item["index"] for item in answer["items"] if "error" in item["index"]]
-                raise RuntimeError(f"the index refused {len(refused)} documents, first {refused[0]}")
-        yield pa.record_batch({"sent": [batch.num_rows]})
+            refused = []
+            for entry, item in zip(entries, answer["items"], strict=True):
+                outcome = item["index"]
+                if outcome["status"] == HTTPStatus.BAD_REQUEST:
+                    refused.append({"entry": entry, "error": json.dumps(outcome["error"])})
+                elif "error" in outcome:
+                    raise RuntimeError(f"the index could not take a document: {outcome}")
+            if refused:
+                yield pa.RecordBatch.from_pylist(refused)
 
 
 @dataclass(frozen=True)
 class HttpIndex:
-    """An Elasticsearch-compatible server, fed by every executor. Replace ``post`` to authenticate."""
+    """An Elasticsearch-compatible server, fed by every executor. Replace ``post`` to authenticate.
+
+    Documents that do not fit its mapping are kept under ``refused_root``, so they cannot stall a stream.
+    """
 
     url: str
+    refused_root: str
     name: str = INDEX_NAME
     documents_per_request: int = 1000
     post: Callable[[str, bytes], dict] = post_bulk
@@ -81,8 +93,8 @@ class HttpIndex:
         """Send one batch. Documents carry their ids, so a retried task or batch adds none."""
         post = partial(self.post, f"{self.url.rstrip('/')}/_bulk")
         send = partial(_send_entries, post, self.documents_per_request)
-        sent = bulk_entries(documents, self.name).mapInArrow(send, "sent bigint")
-        sent.write.format("noop").mode("append").save()
+        refused = BatchOutput(documents.sparkSession, self.refused_root, "entry string, error string")
+        refused.append(bulk_entries(documents, self.name).mapInArrow(send, refused.schema), batch_id)
 
 
 SearchIndex = BulkFileIndex | HttpIndex

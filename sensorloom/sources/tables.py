@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom.storage import stream_parquet
+from sensorloom.sources.streams import stream_parquet
 
 SCHEMAS = {
     "device_samples": """sample_id bigint, device_id bigint, sample_time timestamp_ntz, temperature double,

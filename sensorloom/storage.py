@@ -116,12 +116,9 @@ def read_lines(spark: SparkSession, path: str, schema: str, line_end: str = "\n"
     return lines.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in empty.dtypes))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema, **options) -> DataFrame:
-    """Follow a folder of Parquet files, or read a single file, as a stream."""
-    if is_file(spark, path):
-        # A file stream takes folders and patterns only, so the file is named by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.load(path, "parquet", schema, **options)
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns of a schema, picked by name and cast to its types."""
+    return rows.to(empty_table(rows.sparkSession, schema).schema)
 
 
 def by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,12 +11,16 @@ from sensorloom.model import LOGGED_TOPICS, SITE_ZONE
 from sensorloom.operators import messages as steps
 from sensorloom.operators.samples import samples_to_messages
 from sensorloom.sources.archive import scan_archive, write_archive
+from sensorloom.sources.batch_output import BatchOutput
 from sensorloom.sources.broker import Broker, write_topics
 from sensorloom.sources.logs import scan_log, write_log
 from sensorloom.sources.search_index import BulkFileIndex, SearchIndex, write_index
+from sensorloom.sources.streams import resume_ingest
 from sensorloom.storage import cached
-from sensorloom.streaming.runner import MicroBatchJob, resume_ingest
-from sensorloom.streaming.state import BatchOutput, SeenIds
+from sensorloom.streaming.runner import MicroBatchJob
+from sensorloom.streaming.state import SeenIds
+
+TAIL_SCHEMA = "msg_partition bigint, msg_offset bigint, line_text string"
 
 
 def publish_samples(
@@ -55,9 +59,6 @@ def log_topics(
     return write_log(lines, root, checkpoint, **options)
 
 
-TAIL_SCHEMA = "msg_partition bigint, msg_offset bigint, line_text string"
-
-
 def tail_topics(
     messages: DataFrame, topics: Sequence[str], checkpoint: str, path: str | None = None, every: str | None = None
 ) -> StreamingQuery:

@@ -10,8 +10,9 @@ from sensorloom import storage
 from sensorloom.functions.payload import json_type
 from sensorloom.functions.sql import computed, identifier, literal, named, one_of
 from sensorloom.operators.messages import DOC_ID, MESSAGE_ID, decode_text, keep_topics, parse_members
+from sensorloom.sources.batch_output import BatchOutput
 from sensorloom.streaming.runner import MicroBatchJob
-from sensorloom.streaming.state import BatchOutput, CarriedState, SeenIds
+from sensorloom.streaming.state import CarriedState, SeenIds
 
 _COLUMN_TYPES = {"string": "string", "number": "double", "boolean": "boolean", "array": "string", "object": "string"}
 _OWN_COLUMNS = {"doc_id": "string", "source_topic": "string", "arrival_time": "timestamp_ntz", "unmapped": "string"}

@@ -11,13 +11,14 @@ from sensorloom.functions import clock
 from sensorloom.functions.sql import computed, is_finite, named
 from sensorloom.model import GAS_TOPIC
 from sensorloom.operators.readings import CLOCK_IS_PLAUSIBLE, SENSOR, time_span
-from sensorloom.operators.series import Series, earlier_max, previous, running_sum
+from sensorloom.operators.series import Series, earlier_max, running_sum
 from sensorloom.operators.skew import lookup_join
 from sensorloom.operators.trailing import trailing_stats
+from sensorloom.sources.batch_output import BatchOutput
 from sensorloom.sources.merged_table import newest_rows
 from sensorloom.sources.tables import SCHEMAS
 from sensorloom.streaming.runner import MicroBatchJob
-from sensorloom.streaming.state import BatchOutput, CarriedState
+from sensorloom.streaming.state import CarriedState
 
 ARRIVAL_ORDER = ("arrival_time", "reading_id")
 
@@ -141,9 +142,11 @@ class SilentSensors(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, limit_seconds: int = clock.HOUR):
         super().__init__(spark, folder)
         self._limit = limit_seconds
-        sign = "topic string, sensor_id string, last_heard timestamp_ntz"
-        self._last_signs = CarriedState(spark, f"{folder}/last_signs", sign)
-        self._ended = BatchOutput(spark, f"{folder}/ended", f"{sign}, resumed_at timestamp_ntz, silent_seconds double")
+        schema = """topic string, sensor_id string, last_heard timestamp_ntz, resumed_at timestamp_ntz,
+            silent_seconds double"""
+        self._quiet_since = CarriedState(spark, f"{folder}/quiet_since", schema)
+        self._ended = BatchOutput(spark, f"{folder}/ended", schema)
+        self._is_silence = f"sensor_id IS NOT NULL AND silent_seconds > {limit_seconds}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Rows without a sensor stay, because they too move the clock."""
@@ -154,22 +157,21 @@ class SilentSensors(MicroBatchJob):
         spans = (
             batch.groupBy(*SENSOR, *named(slot=clock.floor_time("arrival_time", self._limit)))
             .agg(*named(first_heard="min(arrival_time)", last_heard="max(arrival_time)"))
-            .unionByName(self._last_signs.before(batch_id), allowMissingColumns=True)
+            .unionByName(self._quiet_since.before(batch_id).select(*SENSOR, "last_heard"), allowMissingColumns=True)
         )
         next_sign = "lead(first_heard) OVER (PARTITION BY topic, sensor_id ORDER BY slot NULLS FIRST)"
         with storage.cached(spans.withColumns(computed(resumed_at=next_sign))) as signs:
-            self._ended.append(self._silences(signs, until="resumed_at"), batch_id)
-            self._last_signs.leave(signs.groupBy(*SENSOR).agg(*named(last_heard="max(last_heard)")), batch_id)
+            until = f"coalesce(resumed_at, {_latest(signs, 'last_heard')})"
+            pauses = signs.withColumns(computed(silent_seconds=clock.seconds_between("last_heard", until)))
+            self._ended.append(pauses.where(f"resumed_at IS NOT NULL AND {self._is_silence}"), batch_id)
+            self._quiet_since.leave(pauses.where("resumed_at IS NULL"), batch_id)
 
-    def _silences(self, signs: DataFrame, until: str) -> DataFrame:
-        measured = signs.withColumns(computed(silent_seconds=clock.seconds_between("last_heard", until)))
-        return measured.where(f"sensor_id IS NOT NULL AND silent_seconds > {self._limit}")
+    def lasting(self) -> DataFrame:
+        """The sensors that are silent now, measured up to the newest arrival."""
+        return self._quiet_since.current().where(self._is_silence)
 
     def read(self) -> DataFrame:
-        """A silence that lasts has no ``resumed_at`` and is measured up to the newest arrival."""
-        signs = self._last_signs.current()
-        lasting = self._silences(signs, until=_latest(signs, "last_heard"))
-        return self._ended.read().unionByName(lasting, allowMissingColumns=True)
+        return self._ended.read().union(self.lasting())
 
 
 class AlarmNoise(MicroBatchJob):

@@ -1,22 +1,14 @@
-"""Starting and resuming streaming queries."""
+"""The base of the streaming jobs that update tables batch by batch."""
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from sensorloom.sources.streams import resume_ingest
 from sensorloom.storage import cached
 
 
-def resume_ingest(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Start a consumer from the position in its checkpoint, or from the beginning if it has none.
-
-    With ``every``, such as ``"1 minute"``, it keeps running. Without, it catches up and stops.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
 class MicroBatchJob(ABC):
     """A streaming job that keeps its checkpoint, state and results in one folder.
 

@@ -12,48 +12,32 @@ from sensorloom.operators.readings import time_span
 
 
 @dataclass(frozen=True)
-class _Folder:
-    spark: SparkSession
-    root: str
-    schema: str
-
-    def _store(self, rows: DataFrame, subfolder: str, split_by: str | None = None) -> None:
-        typed = rows.to(storage.empty_table(self.spark, self.schema).schema)
-        typed.write.parquet(f"{self.root}/{subfolder}", "overwrite", split_by)
-
-
-class BatchOutput(_Folder):
-    """A table that grows by one folder per batch."""
-
-    def append(self, rows: DataFrame, batch_id: int, split_by: str | None = None) -> DataFrame:
-        """Add a batch's rows, in place of an earlier attempt at the same batch, and return them as stored."""
-        self._store(rows, f"batch={batch_id}", split_by)
-        return storage.read_folder(self.spark, f"{self.root}/batch={batch_id}", self.schema)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return storage.read_folder(self.spark, self.root, self.schema)
-
-
-class CarriedState(_Folder):
+class CarriedState:
     """Rows that each batch hands to the next.
 
     Two folders take turns. A batch never writes the one it reads, and forgotten rows take no space.
     """
 
+    spark: SparkSession
+    root: str
+    schema: str
+
+    def _folder_of(self, batch_id: int) -> str:
+        return f"{self.root}/{batch_id % 2}"
+
     def before(self, batch_id: int) -> DataFrame:
         """What the previous batch left; nothing for the first."""
-        return storage.read_folder(self.spark, f"{self.root}/{(batch_id - 1) % 2}", self.schema)
+        return storage.read_folder(self.spark, self._folder_of(batch_id - 1), self.schema)
 
     def leave(self, rows: DataFrame, batch_id: int) -> None:
         """Store what the next batch will start from."""
-        self._store(rows, str(batch_id % 2))
-        storage.make_folder(self.spark, f"{self.root}/{batch_id % 2}/_left_by/{batch_id}")
+        storage.conform(rows, self.schema).write.parquet(self._folder_of(batch_id), "overwrite")
+        storage.make_folder(self.spark, f"{self._folder_of(batch_id)}/_left_by/{batch_id}")
 
     def current(self) -> DataFrame:
         """What the newest batch left."""
-        batches = [int(name) for turn in "01" for name in storage.names_in(self.spark, f"{self.root}/{turn}/_left_by")]
-        return self.before(max(batches, default=-1) + 1)
+        marks = [name for turn in (0, 1) for name in storage.names_in(self.spark, f"{self._folder_of(turn)}/_left_by")]
+        return self.before(max(map(int, marks), default=-1) + 1)
 
 
 @dataclass(frozen=True)

@@ -16,10 +16,10 @@ from sensorloom.sources.broker import FolderBroker, read_topics, write_topics
 from sensorloom.sources.logs import scan_log
 from sensorloom.sources.replay import Inbox
 from sensorloom.sources.search_index import BulkFileIndex, HttpIndex, write_index
+from sensorloom.sources.streams import resume_ingest
 from sensorloom.sources.tables import read_table, stream_table
 from sensorloom.streaming import consumers
 from sensorloom.streaming.document_table import DocumentTable
-from sensorloom.streaming.runner import resume_ingest
 from tests.support import (
     START,
     assert_same_rows,
@@ -140,16 +140,23 @@ def test_redelivered_and_replayed_messages_add_no_document(spark, folder):
     assert (action, doc["text"]) == ({"index": {"_index": "iot", "_id": "temperature-0-0"}}, "a \n")
 
 
-def test_bulk_requests_are_bounded_and_refusals_fail_the_batch(spark, tmp_path):
-    def record(url, body):
-        (tmp_path / json.loads(body.splitlines()[0])["index"]["_id"]).write_bytes(body)
-        return {"errors": not url.endswith("test/_bulk"), "items": [{"index": {"error": "no such index"}}]}
+def test_bulk_requests_are_bounded_and_only_unfit_documents_are_set_aside(spark, tmp_path):
+    def answer_with_the_id_as_status(url, body):
+        statuses = [int(json.loads(action)["index"]["_id"]) for action in body.splitlines()[::2]]
+        assert url == "http://search.test/_bulk" and len(statuses) <= 2
+        (tmp_path / f"request-{statuses[0]}").touch()
+        return {"items": [{"index": {"status": s} | ({"error": "no"} if s >= 400 else {})} for s in statuses]}
 
-    documents = storage.small_table(spark, [(str(n), "{}") for n in range(5)], "doc_id string, doc string")
-    write_index(documents, HttpIndex("http://search.test/", documents_per_request=2, post=record))
-    assert sorted(path.read_text().count("\n") for path in tmp_path.iterdir()) == [2, 4, 4]
-    with pytest.raises(Exception, match="the index refused 1 documents"):
-        write_index(documents, HttpIndex("http://search.test/wrong", post=record))
+    def send(*statuses):
+        documents = storage.small_table(spark, [(str(s), "{}") for s in statuses], "doc_id string, doc string")
+        write_index(documents, HttpIndex("http://search.test/", refused, "iot", 2, answer_with_the_id_as_status))
+
+    refused = f"{tmp_path}/refused"
+    send(200, 400, 201)
+    assert sorted(path.name for path in tmp_path.glob("request-*")) == ["request-200", "request-201"]
+    assert rows_of(spark.read.parquet(refused), "entry") == [('{"index":{"_index":"iot","_id":"400"}}\n{}',)]
+    with pytest.raises(Exception, match="could not take a document"):
+        send(429)
 
 
 def test_the_document_table_gains_columns_and_loses_no_value(spark, folder):

@@ -25,7 +25,7 @@ from sensorloom.plans.catalog import result_sql
 from sensorloom.sources import warehouse
 from sensorloom.sources.logs import restore_logs
 from sensorloom.sources.tables import read_table
-from tests.support import START, assert_same_rows, at, duckdb_over, message, reading, rows_of, table
+from tests.support import START, assert_same_rows, at, duckdb_over, message, payload, reading, rows_of, table
 
 
 def data_files(root, pattern="**/part-*"):
