@@ -59,14 +59,16 @@ def compact_hour_folders(files: DataFrame, target: str) -> DataFrame:
 def replay_to_topics(files: DataFrame, broker: Broker) -> None:
     """Publish every line again, numbered per topic from 0 in order of path and position.
 
-    A running sum of line counts tells each file its first offset, and the file numbers its own lines, so
-    no task sees a whole topic. A message arrives at the start of its folder's hour and is filed there again.
+    Only the files' line counts are put in order. Each file then numbers its own lines, so no task
+    sees a whole topic. A message arrives at the start of its folder's hour and so is filed there again.
     """
-    located = locate_files(files).withColumns(computed(n_lines=f"size({FILE_LINES})"))
-    numbered = Series.of(located, ["topic"], ["file_path", "first_byte"]).scan(end_offset=running_sum("n_lines")).rows
+    located, piece = locate_files(files).where("file_bytes IS NOT NULL"), ["file_path", "first_byte"]
+    counts = storage.checkpoint(located.select("topic", *piece, *named(n_lines=f"size({FILE_LINES})")))
+    ends = Series.of(counts, ["topic"], piece).scan(end_offset=running_sum("n_lines")).rows
+    numbered = located.join(ends.select(*piece, *named(first_offset="end_offset - n_lines")), piece)
     message = named(
         msg_partition="0L",
-        msg_offset="end_offset - n_lines + line_no",
+        msg_offset="first_offset + line_no",
         arrival_time=clock.utc_time("timestampadd(HOUR, hr, CAST(dt AS timestamp_ntz))"),
         msg_key="binary(NULL)",
         msg_value="binary(payload)",

@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, count(*) FILTER (was_read) OVER (PARTITION BY device_id ORDER BY sample_time, sample_id) AS reads_before
+    SELECT *,
+           count(nullif(was_read, false)) OVER (PARTITION BY device_id ORDER BY sample_time, sample_id) AS reads_before
     FROM {{distinct_polls}}),
 streaks AS (
     SELECT device_id, reads_before, count(*) AS size, min(sample_time) AS began

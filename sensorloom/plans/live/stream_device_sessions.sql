@@ -4,5 +4,5 @@ WITH marked AS (
     FROM {{distinct_polls}})
 SELECT device_id, min(sample_time) AS started_at, max(sample_time) AS ended_at, count(*) AS n_samples,
        count(*) FILTER (NOT was_read) AS n_failed, count(*) FILTER (gas_pin = 0) AS n_alarms
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY device_id ORDER BY sample_time) AS run FROM marked)
+FROM (SELECT *, count(nullif(opens, false)) OVER (PARTITION BY device_id ORDER BY sample_time) AS run FROM marked)
 GROUP BY device_id, run

@@ -11,5 +11,5 @@ marked AS (
     FROM alarms a)
 SELECT site, min(began) AS started_at, max(ended) AS ended_at, count(DISTINCT sensor_id) AS n_sensors,
        max(sounding) AS peak_sensors
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY site ORDER BY began, reading_id) AS incident FROM marked)
+FROM (SELECT *, count(nullif(opens, false)) OVER (PARTITION BY site ORDER BY began, reading_id) AS incident FROM marked)
 GROUP BY site, incident
