@@ -68,13 +68,13 @@ class ShiftRequest:
     shift: str
 
     @classmethod
-    def parse(cls, sensor: str | None, day: str | None, shift: str | None) -> "ShiftRequest":
+    def parse(cls, sensor: str | None, day: str | date | None, shift: str | None) -> "ShiftRequest":
         """Reject a missing argument, then an unknown shift, an unknown sensor and a bad date."""
         if not (sensor and day and shift):
             raise BadRequest("missing_parameter", "sensor, day and shift are all required")
         if shift not in SHIFT_NAMES:
             raise BadRequest("bad_shift", f"{shift!r} is not one of {', '.join(SHIFT_NAMES)}")
-        return cls(topic_of(sensor), _day_of(day), SHIFT_NAMES[shift])
+        return cls(topic_of(sensor), _day_of(str(day)), SHIFT_NAMES[shift])
 
     @property
     def folders(self) -> list[str]:

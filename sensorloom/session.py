@@ -1,4 +1,7 @@
-"""A Spark session for the command line and for tests. The jobs themselves run on any session."""
+"""Sessions and their settings. The jobs run on any session; ``build_session`` is a convenience."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +38,17 @@ def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession
         if inherited.get(name) != value:
             sibling.conf.set(name, value)
     return sibling
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one tuning setting while a query is planned. A stream keeps the value it started with."""
+    before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

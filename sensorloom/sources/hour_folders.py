@@ -9,6 +9,7 @@ a file is spread over several rows, ``first_byte`` puts them in order.
 """
 
 import io
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -103,7 +104,8 @@ def _read_piece(filesystem: arrow_fs.FileSystem, path: str, start: int, stop: in
                 file.readline()
             data = file.read(max(stop - file.tell(), 0))
             return data + file.readline() if data and not data.endswith(b"\n") else data
-    except OSError:
+    except OSError as error:
+        logging.getLogger(__name__).warning("skipping unreadable file %s: %s", path, error)
         return None
 
 
@@ -185,8 +187,10 @@ def stream_payloads(spark: SparkSession, root: str) -> DataFrame:
     depth = len(re.findall("[^/]+", storage.full_uri(spark, root)))
     # By default Spark would launch a task for every new file just to look it up.
     lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    reader = with_settings(spark, lookups).readStream
-    lines = reader.options(recursiveFileLookup=True, maxFileAge="36500d").text(root, lineSep="\n")
+    reader = with_settings(spark, lookups).readStream.options(
+        recursiveFileLookup=True, maxFileAge="36500d", ignoreCorruptFiles=True, ignoreMissingFiles=True
+    )
+    lines = reader.text(root, lineSep="\n")
     payloads = lines.select(
         *named(
             file_path=f"regexp_replace(_metadata.file_path, '^([^/]+/+){{{depth}}}', '')",

@@ -93,8 +93,7 @@ class MergedTable:
 
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
         column = self.partitioning.column
-        typed = rows.to(storage.empty_table(self.spark, self.schema).schema)
-        placed = typed.withColumns(computed(**{column: self.partitioning.expression}))
+        placed = storage.conform(rows, self.schema).withColumns(computed(**{column: self.partitioning.expression}))
         storage.by_folder(placed, [column]).write.parquet(f"{self.root}/{folder}", mode, column)
 
     def _read(self, folder: str) -> DataFrame:

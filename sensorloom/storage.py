@@ -3,11 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorloom.session import setting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,7 +42,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand while several outputs are written from them."""
     if not rows.is_cached:
-        rows.persist()
+        with setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+            rows.persist()
     try:
         yield rows
     finally:
@@ -126,19 +129,12 @@ def by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
-@contextmanager
-def many_folders(spark: SparkSession) -> Iterator[None]:
-    """For starting a write that fills hundreds of folders. A stream keeps the setting it started with.
+def many_folders(spark: SparkSession) -> AbstractContextManager:
+    """For starting a write that fills hundreds of folders.
 
     The cost lies in opening files rather than in bytes, so tasks must not be merged for being small.
     """
-    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "4k")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
 
 
 def replace_partitions(

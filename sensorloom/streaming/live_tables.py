@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.functions import clock
 from sensorloom.functions.sql import computed, named
@@ -12,6 +13,7 @@ from sensorloom.operators.readings import CLOCK_IS_PLAUSIBLE, IS_COMPLETE, SENSO
 from sensorloom.operators.samples import PAIR_WAS_READ, last_valid_sample
 from sensorloom.operators.shifts import SLOT
 from sensorloom.operators.skew import lookup_join
+from sensorloom.session import setting
 from sensorloom.sources.merged_table import MergedTable, aggregating, by_day, by_hash, keeping_newest, newest_rows
 from sensorloom.streaming.runner import MicroBatchJob
 from sensorloom.streaming.state import SeenIds
@@ -192,6 +194,11 @@ class ShiftTotals(MicroBatchJob):
         schema = "topic string, dt date, shift string, n_lines bigint, n_measures bigint, mean_measure double"
         self._table = MergedTable(spark, f"{folder}/table", schema, by_day("dt"), keeping_newest(SLOT, ["n_lines"]))
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """The state gains fifteen rows a day whatever the fleet's size, so it needs few partitions."""
+        with setting(stream.sparkSession, "spark.sql.shuffle.partitions", "4"):
+            return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             parse_payloads(stream)
