@@ -50,12 +50,3 @@ def json_type(variant: str) -> str:
     return f"""CASE left(coalesce(schema_of_variant({variant}), 'VOID'), 4)
         WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null'
         WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object' ELSE 'number' END"""
-
-
-def once(expression: str) -> str:
-    """Evaluate a costly expression once per row.
-
-    A filter on a plain projection is pushed below it and repeats the expression for every reference.
-    A filter on the output of a generator stays where it is.
-    """
-    return f"explode(array({expression}))"

@@ -73,3 +73,12 @@ def finite_or_null(number: str) -> str:
 def clamp(number: str, low: float | str, high: float | str) -> str:
     """A non-null number limited to a range."""
     return f"greatest({low}, least({high}, {number}))"
+
+
+def once(expression: str) -> str:
+    """Keep the optimiser from inlining a costly expression.
+
+    A filter or join key on a plain projection is traced below it, which repeats the expression for
+    every mention. One on the output of a generator stays where it is.
+    """
+    return f"explode(array({expression}))"

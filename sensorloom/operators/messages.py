@@ -8,8 +8,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from sensorloom.functions import clock
-from sensorloom.functions.payload import is_json, once, parse_any_object, parse_object, sent_as_string
-from sensorloom.functions.sql import computed, literal, named, one_of, switch, translate
+from sensorloom.functions.payload import is_json, parse_any_object, parse_object, sent_as_string
+from sensorloom.functions.sql import computed, literal, named, once, one_of, switch, translate
 from sensorloom.functions.text import has_content, lenient_utf8, one_line, strict_utf8
 from sensorloom.model import LOG_SEPARATOR, MEASURE_FIELDS, SITE_ZONE, TOPICS, topic_of
 

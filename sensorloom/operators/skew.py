@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.sql import computed, identifier, named
+from sensorloom.functions.sql import computed, identifier, named, once
 from sensorloom.storage import checkpoint
 
 # Session settings, with their defaults.
@@ -47,7 +47,8 @@ class Cuts:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``IS_HOT``, ``IS_CUT`` and ``SLICE``, the number of cuts at or before the row.
 
-        The search is binary, with one projection per bit of the answer.
+        The search is binary, with one projection per bit of the answer. Inlined into each other they
+        would grow exponentially, hence ``once``.
         """
         position = f"struct({', '.join(self.order)})"
         rows = self.attach(rows).withColumns(computed(**{IS_HOT: "_points IS NOT NULL", SLICE: "0"}))
@@ -55,7 +56,7 @@ class Cuts:
             passed = f"get(_points, {SLICE} + {2**bit - 1}) <= {position}"
             rows = rows.withColumn(SLICE, F.expr(f"if({passed}, {SLICE} + {2**bit}, {SLICE})"))
         is_cut = f"{SLICE} > 0 AND get(_points, {SLICE} - 1) <=> {position}"
-        return rows.withColumn(IS_CUT, F.expr(is_cut)).drop("_points")
+        return rows.withColumn(IS_CUT, F.expr(is_cut)).drop("_points").withColumn(SLICE, F.expr(once(SLICE)))
 
 
 def slice_size(rows: DataFrame, total: int) -> int:

@@ -26,6 +26,25 @@ def _decayed_sums(rows: DataFrame, window: str, keep: float, horizon: int) -> Da
     return rows
 
 
+def _correction(keep: float, rows: str, first: str, entering: str) -> str:
+    """What the level that enters a slice still adds after some rows."""
+    return f"pow({keep!r}D, {rows}) * coalesce({entering} - {first}, 0)"
+
+
+def _slice_ends(weighted: Series, keep: float, horizon: int) -> DataFrame:
+    """The position ``last_row`` at which each hot slice ends, and the true ``last_level`` there."""
+    window = weighted.summary_window
+    own_level = f"sum(_level * pow({keep!r}D, _size - seq_no))"
+    within_reach = f"PARTITION BY {', '.join(weighted.keys)} ORDER BY last_row RANGE {horizon} PRECEDING"
+    chained = f"""aggregate(collect_list(struct(length, head, level)) OVER ({within_reach}), double(NULL),
+        (entering, part) -> part.level + {_correction(keep, "part.length", "part.head", "entering")})"""
+    return (
+        weighted.summarise(length="count(*)", head="min(_first)", level=own_level)
+        .withColumns(computed(last_row=f"sum(length) OVER ({window})"))
+        .withColumns(computed(last_level=chained))
+    )
+
+
 def exponential_smoothing(series: Series, value: str, alpha: float) -> DataFrame:
     """Add ``seq_no`` and ``smoothed``: alpha times the value plus the rest of the previous result.
 
@@ -47,22 +66,13 @@ def exponential_smoothing(series: Series, value: str, alpha: float) -> DataFrame
     local = weighted.transform(lambda rows: _decayed_sums(rows, window, keep, horizon))
     if not series.has_hot_keys:
         return local.rows.selectExpr(*series.rows.columns, "seq_no", "_level AS smoothed")
-
-    def corrected(level: str, length: str, first: str, entering: str) -> str:
-        return f"{level} + pow({keep!r}D, {length}) * coalesce({entering} - {first}, 0)"
-
-    def earlier(slices: int | str) -> str:
-        return f"OVER ({series.summary_window} ROWS BETWEEN {slices} PRECEDING AND 1 PRECEDING)"
-
-    last_level = f"sum(_level * pow({keep!r}D, _size - seq_no))"
     informed = local.carry(
-        weighted.summarise(length="count(*)", head="min(_first)", level=last_level),
-        _rows_before=f"sum(length) {earlier('UNBOUNDED')}",
-        _entering=f"""aggregate(collect_list(struct(length, head, level)) {earlier(horizon)},
-            double(NULL), (entering, s) -> {corrected("s.level", "s.length", "s.head", "entering")})""",
+        _slice_ends(weighted, keep, horizon),
+        _rows_before=f"lag(last_row) OVER ({series.summary_window})",
+        _entering=f"lag(last_level) OVER ({series.summary_window})",
     )
     return informed.rows.selectExpr(
         *series.rows.columns,
         "seq_no + coalesce(_rows_before, 0) AS seq_no",
-        f"{corrected('_level', 'seq_no', '_first', '_entering')} AS smoothed",
+        f"_level + {_correction(keep, 'seq_no', '_first', '_entering')} AS smoothed",
     )

@@ -2,12 +2,14 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom.model import MEASURE_FIELDS
@@ -134,3 +136,13 @@ def temperature_profiles(data_dir: str) -> pd.DataFrame:
     """The mean temperature by hour of the day of each sensor that has all 24."""
     rows = usable_readings(data_dir).query("topic == 'temperature'")
     return rows.groupby(["sensor_id", rows.reading_time.dt.hour]).measure.mean().unstack().dropna()
+
+
+def run_selected(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run a check for the ``name`` of every selected test that uses the calling fixture.
+
+    On small tables a job mostly waits for Spark to plan and schedule, so several run at a time.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}

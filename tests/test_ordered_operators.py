@@ -42,6 +42,13 @@ def test_a_key_with_a_third_of_the_rows_is_cut_even_if_its_clock_stands_still(sp
     assert sizes.selectExpr("max(count)").first()[0] < 2 * slice_size(rows, 900_000) < 300_000
 
 
+def test_as_many_cuts_as_a_cluster_makes_can_be_planned_and_run(spark, at_scale):
+    series = Series.of(spark.range(140_000).selectExpr("'hot' AS key", "id", "double(id) AS value"), ["key"], ["id"])
+    assert series.cuts.most_per_key == 20_000
+    smoothed = exponential_smoothing(series, "value", 0.2)
+    assert smoothed.where("seq_no = id + 1 AND abs(smoothed - id + 4 * (1 - pow(0.8, id))) < 1e-6").count() == 140_000
+
+
 def test_scans_and_neighbours_cross_slices(spark, at_scale):
     series = series_of(spark, random_rows([None] * 9 + [1.0, 2.0, 5.0]))
     assert series.has_hot_keys

@@ -1,9 +1,5 @@
-"""Every job that has SQL returns what its SQL returns.
+"""Every job that has SQL returns what its SQL returns."""
 
-On small tables a job mostly waits for Spark to plan and schedule, so several are run at a time.
-"""
-
-from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import nullcontext
 from threading import Lock
 
@@ -14,7 +10,7 @@ from sensorloom.plans.catalog import all_jobs, result_sql
 from sensorloom.session import with_settings
 from sensorloom.sources.tables import SCHEMAS
 from tests.awkward_fleet import write_table
-from tests.support import TINY_LIMITS, assert_matches_sql
+from tests.support import TINY_LIMITS, assert_matches_sql, run_selected
 
 STATED = {name: job for name, job in all_jobs().items() if result_sql(job)}
 WHOLE_JOBS = [name for name, job in STATED.items() if job.__module__ != steps.__name__]
@@ -23,17 +19,14 @@ WHOLE_JOBS = [name for name, job in STATED.items() if job.__module__ != steps.__
 IN_CATALOG = {"load_warehouse", "topics_to_warehouse", "save_tables", "scan_table", "list_tables"}
 
 
-def compare_selected(request, spark, data_dir) -> dict[str, Future]:
-    """The outcome for each job that a selected test asks the calling fixture for."""
+def compare_selected(request, spark, data_dir):
     catalog = Lock()
 
     def compare(name):
         with catalog if name in IN_CATALOG else nullcontext():
             assert_matches_sql(STATED[name](spark, data_dir), result_sql(STATED[name]), data_dir)
 
-    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(compare, name) for name in names}
+    return run_selected(request, compare)
 
 
 @pytest.fixture(scope="module")

@@ -19,51 +19,52 @@ from tests.support import (
     payload,
     reading,
     rows_of,
+    run_selected,
     table,
 )
 
 
-def in_three(rows):
+def in_any_order(frame):
+    rows = rows_of(frame)
+    random.Random(0).shuffle(rows)
+    return rows[::2], rows[1::2]
+
+
+def in_order_of_arrival(frame):
     """Uneven batches, whose borders fall between rows of equal time."""
+    rows = rows_of(frame.orderBy(*monitors.ARRIVAL_ORDER))
     half = len(rows) // 2
     return rows[:half], rows[half : half + 3], rows[half + 3 :]
 
 
-@pytest.mark.parametrize(
-    ("job_type", "name", "stated_by"),
-    [
-        (live_tables.LastValidSamples, "device_samples", live.track_last_valid),
-        (live_tables.DeviceSessions, "device_samples", live.stream_device_sessions),
-        (live_tables.LatestReadings, "topic_messages", live.stream_latest_readings),
-        (live_tables.HourlyStats, "topic_messages", live.stream_hourly_stats),
-    ],
-)
-def test_live_tables_take_rows_in_any_order(spark, folder, awkward_dir, job_type, name, stated_by):
-    rows = rows_of(read_table(spark, awkward_dir, name))
-    random.Random(0).shuffle(rows)
-    result = feed(job_type(spark, folder), name, rows[::2], rows[1::2])
-    assert_matches_sql(result, result_sql(stated_by), awkward_dir)
+STREAMS = {
+    "track_last_valid": (live_tables.LastValidSamples, "device_samples", in_any_order),
+    "stream_device_sessions": (live_tables.DeviceSessions, "device_samples", in_any_order),
+    "stream_latest_readings": (live_tables.LatestReadings, "topic_messages", in_any_order),
+    "stream_hourly_stats": (live_tables.HourlyStats, "topic_messages", in_any_order),
+    "stream_sliding_alarm_rate": (live_tables.SlidingAlarmRate, "sensor_readings", in_any_order, "device_sensors"),
+    "stream_alarm_noise_join": (monitors.AlarmNoise, "sensor_readings", in_order_of_arrival),
+    "stream_heat_alerts": (monitors.HeatAlerts, "sensor_readings", in_order_of_arrival),
+    "stream_silent_sensors": (monitors.SilentSensors, "sensor_readings", in_order_of_arrival),
+}
 
 
-def test_sliding_windows_count_a_late_reading_once(spark, folder, awkward_dir):
-    rows = rows_of(read_table(spark, awkward_dir, "sensor_readings"))
-    job = live_tables.SlidingAlarmRate(spark, folder, table_path(awkward_dir, "device_sensors"))
-    result = feed(job, "sensor_readings", rows[::2], rows[1::2])
-    assert_matches_sql(result, result_sql(live.stream_sliding_alarm_rate), awkward_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
 
+    def compare(name):
+        job_type, source, cut, *lookups = STREAMS[name]
+        job = job_type(spark, f"{root}/{name}", *(table_path(awkward_dir, lookup) for lookup in lookups))
+        result = feed(job, source, *cut(read_table(spark, awkward_dir, source)))
+        assert_matches_sql(result, result_sql(getattr(live, name)), awkward_dir)
 
-@pytest.mark.parametrize(
-    ("job_type", "stated_by"),
-    [
-        (monitors.HeatAlerts, live.stream_heat_alerts),
-        (monitors.SilentSensors, live.stream_silent_sensors),
-        (monitors.AlarmNoise, live.stream_alarm_noise_join),
-    ],
-)
-def test_monitors_do_not_depend_on_where_batches_end(spark, folder, awkward_dir, job_type, stated_by):
-    rows = rows_of(read_table(spark, awkward_dir, "sensor_readings").orderBy(*monitors.ARRIVAL_ORDER))
-    result = feed(job_type(spark, folder), "sensor_readings", *in_three(rows))
-    assert_matches_sql(result, result_sql(stated_by), awkward_dir)
+    return run_selected(request, compare)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_batching_and_crashes_do_not_change_the_result(outcomes, name):
+    outcomes[name].result()
 
 
 def test_a_chain_of_resends_is_dropped_and_old_bodies_are_forgotten(spark, folder):
