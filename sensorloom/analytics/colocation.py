@@ -12,7 +12,7 @@ from sensorloom.operators.components import connected_components
 from sensorloom.operators.readings import hourly_means, temperatures
 from sensorloom.operators.series import Series, series_sum
 from sensorloom.operators.skew import lookup_join
-from sensorloom.storage import checkpoint
+from sensorloom.storage import checkpoint, written
 
 CELL = ("location", "hour_start")
 
@@ -30,7 +30,7 @@ def calibrate_sensor_bias(readings: DataFrame, passes: int = 10) -> DataFrame:
     for _ in range(passes):
         levelled = by_cell.over(cells).scan(total=series_sum("value - bias")).rows
         summed = by_sensor.over(levelled).scan(n_cells=series_sum("1"), excess=series_sum("value - total / n_sensors"))
-        cells = checkpoint(summed.rows.select(*shared.columns, "n_cells", *named(bias="excess / (n_cells + 1)")))
+        cells = written(summed.rows.select(*shared.columns, "n_cells", *named(bias="excess / (n_cells + 1)")))
     biases = cells.select("sensor_id", "n_cells", "bias").dropDuplicates(["sensor_id"])
     return values.select("sensor_id").distinct().join(biases, "sensor_id", "left").fillna(0)
 

@@ -2,39 +2,39 @@
 
 from pyspark.sql import DataFrame
 
-from sensorloom.functions.sql import named
-from sensorloom.operators.skew import lookup_join
-from sensorloom.storage import checkpoint
+from sensorloom.functions.sql import computed, named
+from sensorloom.operators.skew import Lookup
+from sensorloom.storage import written
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
-    joined = lookup_join(rows, leaders.toDF(column, "_leader"), [column])
-    return joined.selectExpr(*(f"coalesce(_leader, {c}) AS {c}" if c == column else c for c in rows.columns))
+    joined = leaders.join(rows.withColumnRenamed(column, "follower"), ["follower"])
+    return joined.withColumns(computed(**{column: "coalesce(leader, follower)"})).select(rows.columns)
+
+
+def _elect_leaders(edges: DataFrame, seed: int) -> Lookup:
+    """For each node, the one among itself and its neighbours that a hash ranks first."""
+    ranks = (f"struct(xxhash64({end}, {seed}) AS rank, {end} AS node)" for end in "ab")
+    votes = edges.select(*named(follower="explode(array(a, b))", best=f"least({', '.join(ranks)})"))
+    return Lookup(written(votes.groupBy("follower").agg(*named(leader="min(best).node"))))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every end of the edges ``(a, b)`` with ``component``, one of the nodes it is connected to.
+    """Label every ``node`` of the stored edges ``(a, b)`` with ``component``, a node it is connected to.
 
-    In each pass a node merges into the neighbour, or stays the node, that a fresh hash ranks first.
-    That removes a constant share of the nodes whatever the graph's shape, so even a long chain takes
-    a logarithmic number of passes, each on a smaller graph.
+    In each pass every node merges into its leader under a fresh hash. That removes a constant share of
+    the nodes whatever the graph's shape, so even a long chain takes a logarithmic number of passes,
+    each on a smaller graph. The merges are then undone from the last to the first.
     """
     merges = []
-    labels = edges.selectExpr("a AS node", "a AS component").limit(0)
-    edges = checkpoint(edges.select("a", "b"))
-    while not edges.isEmpty():
-        ranks = (f"struct(xxhash64({end}, {len(merges)}) AS rank, {end} AS node)" for end in "ab")
-        leaders = checkpoint(
-            edges.select(*named(node="explode(array(a, b))", best=f"least({', '.join(ranks)})"))
-            .groupBy("node")
-            .agg(*named(component="min(best).node"))
-        )
-        merges.append(leaders)
+    edges = edges.select("a", "b")
+    while not merges or not edges.isEmpty():
+        leaders = _elect_leaders(edges, seed=len(merges))
+        merges.append(leaders.table.toDF("node", "component"))
         contracted = _relabel(_relabel(edges, "a", leaders), "b", leaders).where("a <> b")
-        edges = checkpoint(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    if merges:
-        labels = merges.pop()
+        edges = written(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    labels = merges.pop()
     while merges:
-        labels = _relabel(merges.pop(), "component", labels)
+        labels = _relabel(merges.pop(), "component", Lookup(written(labels.toDF("follower", "leader"))))
     return labels

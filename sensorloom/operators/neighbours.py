@@ -83,6 +83,14 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.select("id", *number, "neighbour_id", "distance").where(f"neighbour_no <= {k}")
 
 
+def _draw_pivots(points: DataFrame, shard_size: int) -> np.ndarray:
+    """One random vector per shard. A generous sample comes first, so that few rows are ever sorted."""
+    total = points.count()
+    wanted = min(math.ceil(total / shard_size), MAX_PIVOTS)
+    candidates = points.sample(min((2 * wanted + 100) / max(total, 1), 1.0), seed=0)
+    return np.unique([row.vector for row in candidates.orderBy(F.xxhash64("id")).limit(wanted).collect()], axis=0)
+
+
 def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0, shard_size: int = 1024) -> DataFrame:
     """For every ``id``, the k others whose ``vector`` is nearest, with true Euclidean distances.
 
@@ -90,9 +98,7 @@ def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0, shard_size
     direction of any one border, so a smaller share visits far fewer cells and misses very few.
     """
     points = checkpoint(points.select("id", "vector"))
-    n_pivots = min(math.ceil(points.count() / shard_size), MAX_PIVOTS)
-    drawn = points.orderBy(F.xxhash64("id")).limit(n_pivots).collect()
-    pivots = points.sparkSession.sparkContext.broadcast(np.unique([row.vector for row in drawn], axis=0))
+    pivots = points.sparkSession.sparkContext.broadcast(_draw_pivots(points, shard_size))
 
     @F.arrow_udf("array<int>")
     def cells_within(vectors: pa.Array, reaches: pa.Array) -> pa.Array:

@@ -2,18 +2,30 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.sql import computed, identifier, named, once
 from sensorloom.storage import checkpoint
 
-# Session settings, with their defaults.
-MIN_SLICE_ROWS = ("spark.sensorloom.minSliceRows", "20000")
-MAX_SLICE_ROWS = ("spark.sensorloom.maxSliceRows", "2000000")
-BROADCAST_BYTES = ("spark.sensorloom.broadcastBytes", str(64 * 2**20))
+
+class Limit(NamedTuple):
+    """A number that a session may set."""
+
+    name: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """Its value in a session."""
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+MIN_SLICE_ROWS = Limit("spark.sensorloom.minSliceRows", 20_000)
+MAX_SLICE_ROWS = Limit("spark.sensorloom.maxSliceRows", 2_000_000)
+BROADCAST_BYTES = Limit("spark.sensorloom.broadcastBytes", 64 * 2**20)
 
 SLICE = "_slice"
 IS_HOT = "_is_hot"
@@ -59,11 +71,10 @@ class Cuts:
         return rows.withColumn(IS_CUT, F.expr(is_cut)).drop("_points").withColumn(SLICE, F.expr(once(SLICE)))
 
 
-def slice_size(rows: DataFrame, total: int) -> int:
+def slice_size(spark: SparkSession, total: int) -> int:
     """How many rows of one key a task should take: several slices per core, within the set limits."""
-    spark = rows.sparkSession
     even_share = total // (_SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
-    wanted = min(max(even_share, int(spark.conf.get(*MIN_SLICE_ROWS))), int(spark.conf.get(*MAX_SLICE_ROWS)))
+    wanted = min(max(even_share, MIN_SLICE_ROWS.of(spark)), MAX_SLICE_ROWS.of(spark))
     return max(wanted, total // MAX_CUTS)
 
 
@@ -73,7 +84,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     The sample only decides how work is divided. Any cuts give the same results.
     """
     total = rows.count()
-    size = slice_size(rows, total)
+    size = slice_size(rows.sparkSession, total)
     if total <= size:
         return None
     step = min(_SAMPLES_PER_SLICE, size)
@@ -101,30 +112,36 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     return marked.where("_points IS NULL").drop("_points"), marked.where("_points IS NOT NULL").drop("_points")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table and say whether every executor can hold a copy."""
-    size = rows.selectExpr(f"sum({_ROW_OVERHEAD_BYTES} + octet_length(string(struct(*))))").first()[0]
-    return (size or 0) <= int(rows.sparkSession.conf.get(*BROADCAST_BYTES))
+class Lookup:
+    """A stored table with few rows per key, measured once, for joining to rows that may have hot keys."""
 
+    def __init__(self, table: DataFrame):
+        self.table = table
+        size = table.selectExpr(f"sum({_ROW_OVERHEAD_BYTES} + octet_length(string(struct(*))))").first()[0]
+        self.fits_broadcast = (size or 0) <= BROADCAST_BYTES.of(table.sparkSession)
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Left or inner join of rows that may have hot keys to a table with few rows per key.
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        """Left or inner join, as a broadcast if the table's size allows.
 
-    The lookup is broadcast if its measured size allows. Otherwise the rows of a hot key are salted
-    over several lanes, and only that key's lookup rows are copied to each lane. A stream cannot be
-    sampled, so all of its keys get a fixed number of lanes.
-    """
-    lookup = checkpoint(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.xxhash64(*map(identifier, rows.columns)))
-    if rows.isStreaming:
-        lanes = str(_STREAM_LANES)
-    elif cuts := find_cuts(salted, on, ["_salt"]):
-        lanes = "coalesce(array_size(_points), 0) + 1"
-        salted, lookup = cuts.attach(salted), cuts.attach(lookup)
-    else:
-        return rows.join(lookup, list(on), how)
-    salted = salted.withColumns(computed(_salt=f"int(pmod(_salt, {lanes}))")).drop("_points")
-    copies = lookup.withColumns(computed(_salt=f"explode(sequence(0, {lanes} - 1))")).drop("_points")
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        Otherwise the rows of a hot key are salted over several lanes, and only that key's lookup rows
+        are copied to each lane. A stream cannot be sampled, so all its keys get a fixed number of lanes.
+        """
+        lookup = self.table
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(lookup), list(on), how)
+        salted = rows.withColumn("_salt", F.xxhash64(*map(identifier, rows.columns)))
+        if rows.isStreaming:
+            lanes = str(_STREAM_LANES)
+        elif cuts := find_cuts(salted, on, ["_salt"]):
+            lanes = "coalesce(array_size(_points), 0) + 1"
+            salted, lookup = cuts.attach(salted), cuts.attach(lookup)
+        else:
+            return rows.join(lookup, list(on), how)
+        salted = salted.withColumns(computed(_salt=f"int(pmod(_salt, {lanes}))")).drop("_points")
+        copies = lookup.withColumns(computed(_salt=f"explode(sequence(0, {lanes} - 1))")).drop("_points")
+        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Compute a lookup table, measure it and join it to rows; see ``Lookup``."""
+    return Lookup(checkpoint(lookup)).join(rows, on, how)

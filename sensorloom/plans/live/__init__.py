@@ -56,7 +56,8 @@ def follow_hour_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     job = live_tables.ShiftTotals(spark, new_folder(spark, "shift-totals"))
     for files in instalments(read_table(spark, data_dir, "hour_files"), "modified_time", 2):
         hour_folders.restore_files(files, root)
-        job.start(hour_folders.stream_payloads(spark, root)).awaitTermination()
+        with hour_folders.many_files(spark):
+            job.start(hour_folders.stream_payloads(spark, root)).awaitTermination()
     return job.read()
 
 

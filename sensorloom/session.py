@@ -30,19 +30,9 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
     return builder.config(map=settings or {}).getOrCreate()
 
 
-def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    """A sibling session with the same settings but for some, so that the caller's own stay untouched."""
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for name, value in (spark.conf.getAll | settings).items():
-        if inherited.get(name) != value:
-            sibling.conf.set(name, value)
-    return sibling
-
-
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one tuning setting while a query is planned. A stream keeps the value it started with."""
+    """Change one tuning setting for a while. No result depends on it, so other threads come to no harm."""
     before = spark.conf.get(name)
     if before == value:
         yield

@@ -46,8 +46,6 @@ class FolderBroker:
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str], start: str, bookmark: str | None) -> DataFrame:
         """Stream the topics; see ``read_topics``."""
-        if not storage.exists(spark, self.root):
-            storage.make_folder(spark, self.root)
         messages = keep_topics(stream_parquet(spark, self.root, _FOLDER_SCHEMA, **self.options), topics)
         if start == "latest":
             if bookmark is None:

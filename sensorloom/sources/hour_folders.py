@@ -13,6 +13,7 @@ import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ from sensorloom.functions.sql import computed, literal, matches, named
 from sensorloom.functions.text import content_lines, has_content, lenient_utf8
 from sensorloom.model import DAY_PATTERN, HOUR_PATTERN, TOPICS, ShiftRequest
 from sensorloom.operators.shifts import shift_readings
-from sensorloom.session import with_settings
+from sensorloom.session import setting
 
 PIECE_BYTES = 8 * 2**20
 
@@ -181,13 +182,17 @@ def query_shift(spark: SparkSession, root: str, sensor: str, day: str, shift: st
     return shift_readings(hour_payloads(read_files(spark, root, request.folders)), request, **options)
 
 
+def many_files(spark: SparkSession) -> AbstractContextManager:
+    """For running ``stream_payloads``: look new files up with one task per core, not one per file."""
+    cores = spark.sparkContext.defaultParallelism
+    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
+
+
 def stream_payloads(spark: SparkSession, root: str) -> DataFrame:
     """``hour_payloads`` of the finished files, as they appear in folders of any age."""
     storage.make_folder(spark, root)
     depth = len(re.findall("[^/]+", storage.full_uri(spark, root)))
-    # By default Spark would launch a task for every new file just to look it up.
-    lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    reader = with_settings(spark, lookups).readStream.options(
+    reader = spark.readStream.options(
         recursiveFileLookup=True, maxFileAge="36500d", ignoreCorruptFiles=True, ignoreMissingFiles=True
     )
     lines = reader.text(root, lineSep="\n")

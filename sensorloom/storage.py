@@ -38,6 +38,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, as a Parquet table, for loops that join a result to something derived from it.
+
+    A checkpoint keeps its plan's size estimate. Such a join squares that number in every pass, until
+    computing it takes longer than the job. A table starts again from the size of its files.
+    """
+    folder = new_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand while several outputs are written from them."""
@@ -137,8 +148,6 @@ def many_folders(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, columns: Sequence[str], fmt: str = "parquet", **options
-) -> None:
+def replace_partitions(rows: DataFrame, path: str, columns: Sequence[str], fmt: str = "parquet", **options) -> None:
     """Write the partitions that rows fall in and leave all others, so a repeat changes nothing."""
     rows.write.save(path, fmt, "overwrite", list(columns), partitionOverwriteMode="dynamic", **options)

@@ -6,7 +6,7 @@ import pytest
 
 from sensorloom.session import build_session
 from tests.awkward_fleet import write_awkward_fleet
-from tests.support import TINY_LIMITS
+from tests.support import tiny_limits
 
 
 @pytest.fixture(scope="session")
@@ -50,8 +50,5 @@ def folder(tmp_path):
 
 @pytest.fixture
 def at_scale(spark):
-    for name, value in TINY_LIMITS.items():
-        spark.conf.set(name, value)
-    yield
-    for name in TINY_LIMITS:
-        spark.conf.unset(name)
+    with tiny_limits(spark):
+        yield

@@ -2,8 +2,9 @@
 
 import json
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -21,8 +22,18 @@ from sensorloom.streaming.runner import MicroBatchJob
 
 START = datetime(2025, 7, 24)
 
-# Under these settings small tables take the paths of huge ones: sliced keys and salted joins.
-TINY_LIMITS = {skew.MIN_SLICE_ROWS[0]: "1", skew.MAX_SLICE_ROWS[0]: "7", skew.BROADCAST_BYTES[0]: "0"}
+
+@contextmanager
+def tiny_limits(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of huge ones: sliced keys and salted joins."""
+    limits = {skew.MIN_SLICE_ROWS: 1, skew.MAX_SLICE_ROWS: 7, skew.BROADCAST_BYTES: 0}
+    for limit, value in limits.items():
+        spark.conf.set(limit.name, value)
+    try:
+        yield
+    finally:
+        for limit in limits:
+            spark.conf.unset(limit.name)
 
 
 def at(**offset: float) -> datetime:

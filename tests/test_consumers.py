@@ -70,6 +70,7 @@ def test_a_restarted_publisher_loses_no_poll_even_with_a_huge_registry(spark, fo
 )
 def test_a_consumer_resumes_without_losing_or_rewriting(spark, folder, consume, scan):
     broker, root, checkpoint = FolderBroker(f"{folder}/topics"), f"{folder}/out", f"{folder}/checkpoint"
+    storage.make_folder(spark, broker.root)
     stream, written = read_topics(spark, broker), {}
     for offset in range(2):
         write_topics(table(spark, "topic_messages", [message(offset, "{}")] * 2), broker)

@@ -39,7 +39,7 @@ def series_of(spark, rows):
 def test_a_key_with_a_third_of_the_rows_is_cut_even_if_its_clock_stands_still(spark):
     rows = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "0 AS clock", "id")
     sizes = Series.of(rows, ["key"], ["clock", "id"]).sliced.groupBy("key", SLICE).count()
-    assert sizes.selectExpr("max(count)").first()[0] < 2 * slice_size(rows, 900_000) < 300_000
+    assert sizes.selectExpr("max(count)").first()[0] < 2 * slice_size(spark, 900_000) < 300_000
 
 
 def test_as_many_cuts_as_a_cluster_makes_can_be_planned_and_run(spark, at_scale):

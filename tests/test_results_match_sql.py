@@ -7,10 +7,9 @@ import pytest
 
 from sensorloom.plans import archive, ingest, steps, warehouse
 from sensorloom.plans.catalog import all_jobs, result_sql
-from sensorloom.session import with_settings
 from sensorloom.sources.tables import SCHEMAS
 from tests.awkward_fleet import write_table
-from tests.support import TINY_LIMITS, assert_matches_sql, run_selected
+from tests.support import assert_matches_sql, run_selected, tiny_limits
 
 STATED = {name: job for name, job in all_jobs().items() if result_sql(job)}
 WHOLE_JOBS = [name for name, job in STATED.items() if job.__module__ != steps.__name__]
@@ -36,7 +35,8 @@ def fleet_outcomes(request, spark, data_dir):
 
 @pytest.fixture(scope="module")
 def awkward_outcomes(request, spark, awkward_dir):
-    return compare_selected(request, with_settings(spark, TINY_LIMITS), awkward_dir)
+    with tiny_limits(spark):
+        return compare_selected(request, spark, awkward_dir)
 
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
