@@ -18,7 +18,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sensorloom", description="Sensor telemetry jobs on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         for option in _own_options(job):

@@ -10,20 +10,30 @@ from sensorloom.storage import new_folder
 
 
 def import_hour_folders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Import every hour folder, hidden files too, into one typed and partitioned table of readings."""
+    """Move the JSON-line archive into a typed Parquet table that is quicker to query.
+
+    Every line of every file directly in a real hour's folder gives a row, hidden files included.
+    """
     folder = folder or new_folder(spark, "import")
     restore_files(read_table(spark, data_dir, "hour_files"), f"{folder}/hours")
     return folders.import_hour_folders(read_files(spark, f"{folder}/hours"), f"{folder}/readings")
 
 
 def compact_hour_folders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Rewrite each hour's small and unfinished files as few visible ones, and account for every line."""
+    """Merge the litter of small and hidden files in each hour into files that any reader sees.
+
+    One row per hour, with its files before and after and a count and checksum of the lines that were
+    written.
+    """
     folder = folder or new_folder(spark, "compacted")
     return folders.compact_hour_folders(read_table(spark, data_dir, "hour_files"), folder)
 
 
 def replay_archive_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the whole archive to its topics again, in order, so a new consumer can rebuild its output."""
+    """Refill the topics from the archive, for a consumer that has to start from nothing.
+
+    Each topic's lines are published unchanged and numbered from 0, in order of file path and position.
+    """
     broker = FolderBroker(new_folder(spark, "replayed"))
     folders.replay_to_topics(read_table(spark, data_dir, "hour_files"), broker)
     published = broker.snapshot(spark)
@@ -31,18 +41,29 @@ def replay_archive_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_reading_sources(spark: SparkSession, data_dir: str, sensor: str = "humidity") -> DataFrame:
-    """One sensor kind's readings from the archive, the logs and the live topic, under one schema."""
+    """Everything known about one kind of sensor, whether it lies in the archive, the logs or the broker.
+
+    One typed row per payload, labelled with its origin. A reading that is held in several places appears
+    several times.
+    """
     sources = (read_table(spark, data_dir, name) for name in ("hour_files", "log_lines", "topic_messages"))
     return reconcile.union_sources(sensor, *sources)
 
 
 def reconcile_logs_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that the text logs and the hour folders hold a different number of times."""
+    """Show where the logs or the archive lost or doubled a reading.
+
+    A reading is known by topic, sensor and timestamp text. One row for each whose two counts differ.
+    """
     return reconcile.reconcile(read_table(spark, data_dir, "hour_files"), read_table(spark, data_dir, "log_lines"))
 
 
 def backfill_archive_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the readings that only the text logs hold to a stored archive, and count them per hour."""
+    """Close the archive's holes with readings that survived only in the logs.
+
+    Each is added once, under the hour of its first log line. One row per hour counts the readings before
+    and after.
+    """
     archive = reconcile.RepairableArchive(spark, new_folder(spark, "repaired"))
     archive.create(read_table(spark, data_dir, "hour_files"))
     archive.backfill(read_table(spark, data_dir, "log_lines"))

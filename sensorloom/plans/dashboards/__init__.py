@@ -10,55 +10,92 @@ from sensorloom.storage import new_folder
 
 
 def shift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor by day and shift, beside the same shift a day earlier."""
+    """A handover sheet: how each sensor behaved in each shift.
+
+    Count, mean, spread, extremes and last value, with the mean of the same shift on the day before for
+    comparison.
+    """
     return dashboards.shift_summary(read_table(spark, data_dir, "sensor_readings"))
 
 
 def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings rolled up from room to site to fleet, with spelling variants of a location merged."""
+    """Totals for drilling down from the fleet to its sites and rooms.
+
+    Locations that differ only in case, padding or Unicode form count as one place, and missing ones as
+    ``unknown``.
+    """
     return dashboards.location_rollup(read_table(spark, data_dir, "sensor_readings"))
 
 
 def loudest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten noisiest locations of every day and shift, by energy-averaged sound level."""
+    """A top ten of noise for every shift.
+
+    Locations are ranked by their equivalent continuous sound level, in which loud moments weigh more than
+    in a plain mean.
+    """
     return dashboards.loudest_locations(read_table(spark, data_dir, "sensor_readings"))
 
 
 def measure_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings counted by hour and value band, for a heat map of each topic."""
+    """The cells of a heat map that shows how each topic's values are spread, hour by hour.
+
+    One row per topic, hour and band with readings, with its own and its cumulative share of the hour.
+    """
     return dashboards.measure_heatmap(read_table(spark, data_dir, "sensor_readings"))
 
 
 def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor's series thinned to at most four points an hour, keeping its shape and peaks."""
+    """Pick the few readings that a line chart needs.
+
+    These are the first, last, lowest and highest of each sensor and hour; one reading may be several of
+    them.
+    """
     return dashboards.chart_downsample(read_table(spark, data_dir, "sensor_readings"))
 
 
 def search_readings(
     spark: SparkSession, data_dir: str, word: str = "almacén", start: str = "2025-07-23", end: str = "2025-07-26"
 ) -> DataFrame:
-    """The newest readings of each topic whose location holds a word, within a time range."""
+    """Full-text search over locations, within a span of reading times.
+
+    The 100 newest hits of each topic and its total. Words match whatever their case or Unicode form, but
+    not without their accents.
+    """
     readings = read_table(spark, data_dir, "sensor_readings")
     return dashboards.search_readings(readings, word, datetime.fromisoformat(start), datetime.fromisoformat(end))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of each topic's measures, per day and overall."""
+    """Percentile panels from sketches, without sorting the readings.
+
+    The median, 95th and 99th percentile of each topic for every day, and for the period ``all``.
+    """
     return sketches.approx_measure_quantiles(read_table(spark, data_dir, "sensor_readings"))
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of active sensors per hour, per day and overall, from stored hourly sketches."""
+    """Count the sensors that were heard, at any grain, without going back to the readings.
+
+    Hourly sketches are stored and merged into days and ``all``. Row counts are exact; sensor counts are
+    estimates.
+    """
     active = sketches.ActiveSensors(spark, new_folder(spark, "active-sensors"))
     active.summarise(read_table(spark, data_dir, "sensor_readings"))
     return active.read()
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors that flood the topics, found in bounded memory."""
+    """Name the sensors that send half a percent or more of all rows.
+
+    It takes one pass and fixed memory. Row counts are estimates; the total is exact.
+    """
     return sketches.approx_heavy_senders(read_table(spark, data_dir, "sensor_readings"))
 
 
 def sample_readings_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An equal-sized weighted sample of every sensor, so that quiet ones show up in previews."""
+    """A preview in which a quiet sensor gets as much room as a busy one.
+
+    Up to 20 readings per sensor, always the same for the same table, each weighted by how many it stands
+    for.
+    """
     return sketches.sample_per_sensor(read_table(spark, data_dir, "sensor_readings"))

@@ -7,27 +7,45 @@ from sensorloom.sources.tables import read_table
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer group was behind the broker at every commit, and where it rewound."""
+    """Spot consumers that fall behind or jump back.
+
+    One row per group, partition and commit time, with the broker's end offset at that moment and the
+    distance to it.
+    """
     return delivery.consumer_lag(
         read_table(spark, data_dir, "consumer_commits"), read_table(spark, data_dir, "topic_messages")
     )
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets missing from each partition, to prove or disprove message loss."""
+    """Find out whether the broker's records are complete.
+
+    One row per hole between two offsets of a partition, with the arrival times on both sides of it.
+    """
     return delivery.offset_gaps(read_table(spark, data_dir, "topic_messages"))
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that really arrive on each topic, to catch schema drift early."""
+    """An inventory of what producers put in their messages, as an early warning of format changes.
+
+    One row per topic, top-level field and JSON type, with how often and when it was seen.
+    """
     return delivery.payload_field_profile(read_table(spark, data_dir, "topic_messages"))
 
 
 def misfiled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many readings a shift query by arrival folder wrongly includes or misses."""
+    """The price of filing by arrival: how far each shift's answer is from the truth.
+
+    One row per topic and shift, with the readings filed rightly, those that strayed in, and those that went
+    elsewhere.
+    """
     return delivery.misfiled_readings(read_table(spark, data_dir, "sensor_readings"))
 
 
 def sensor_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's exact delay percentiles, which tell a wrong clock from slow delivery."""
+    """Find the sensors whose clocks need setting.
+
+    One row per sensor with the median, 95th percentile and maximum of its delay. A median beyond a minute
+    marks the clock.
+    """
     return delivery.sensor_clock_offsets(read_table(spark, data_dir, "sensor_readings"))

@@ -10,17 +10,28 @@ from sensorloom.storage import new_folder
 
 
 def last_valid_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's newest poll in which both temperature and humidity were read."""
+    """The last full picture that each device gave.
+
+    All values come from its newest poll with both temperature and humidity. A device that never had one is
+    left out.
+    """
     return samples.last_valid_sample(read_table(spark, data_dir, "device_samples"))
 
 
 def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry against the readings: unlisted, silent, cloned and misplaced sensors."""
+    """Check the registry against reality.
+
+    One row per sensor that is listed or heard. Its status says whether it is unlisted, silent, cloned,
+    misplaced or ok.
+    """
     return audit_registry(read_table(spark, data_dir, "device_sensors"), read_table(spark, data_dir, "sensor_readings"))
 
 
 def upsert_sensor_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge what sensors last said about themselves into a stored copy of the registry."""
+    """Bring the registry's locations and device types up to date from the newest readings.
+
+    Unknown sensors are added and nothing is removed. Every row of the result says what the merge did to it.
+    """
     registry = StoredRegistry(spark, new_folder(spark, "registry"))
     registry.create(read_table(spark, data_dir, "device_sensors"))
     registry.merge(read_table(spark, data_dir, "sensor_readings"), load=1)
@@ -28,54 +39,90 @@ def upsert_sensor_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each sensor stood, as periods of validity."""
+    """Trace each sensor's moves from the locations that it reported.
+
+    One row per unbroken stay, valid until the next one begins. Coming back to a place starts a new stay.
+    """
     return health.sensor_location_history(read_table(spark, data_dir, "sensor_readings"))
 
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a sensor kept sending exactly the same value."""
+    """Catch sensors that froze.
+
+    One row per stretch of 20 or more equal measures in a row. Gas flags are left out, since they rarely
+    change.
+    """
     return health.stuck_sensors(read_table(spark, data_dir, "sensor_readings"))
 
 
 def read_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, and for how long, each device's temperature and humidity read fails."""
+    """Judge the health of each device's temperature and humidity chip.
+
+    One row per device with its failure rate, its longest run of failures and the run that it is in now.
+    """
     return health.read_failure_streaks(read_table(spark, data_dir, "device_samples"))
 
 
 def sensor_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every listed sensor and day, the hours it was heard and its longest outage."""
+    """A daily uptime report for the sensors in the registry.
+
+    It counts the site hours in which anything arrived and the longest run of hours without. A silent day
+    shows as 24 hours out.
+    """
     return health.sensor_availability(
         read_table(spark, data_dir, "device_sensors"), read_table(spark, data_dir, "sensor_readings")
     )
 
 
 def sensor_drift_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's trend net of its daily cycle, to find those that need recalibration."""
+    """Find sensors whose level creeps up or down from day to day.
+
+    One row per sensor with at least 48 hourly means: its slope once the daily cycle is taken out, and the
+    scatter that is left.
+    """
     return health.sensor_drift_trends(read_table(spark, data_dir, "sensor_readings"))
 
 
 def calibrate_sensor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each temperature sensor's constant error, estimated from the sensors that share its room."""
+    """Work out how much each thermometer reads above or below its room-mates.
+
+    One row per temperature sensor. One that never shared a location and hour with another has a bias of 0.
+    """
     return colocation.calibrate_sensor_bias(read_table(spark, data_dir, "sensor_readings"))
 
 
 def redundant_sensor_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of temperature sensors that measure the same air, which shows spare coverage."""
+    """Show which thermometers could cover for each other.
+
+    Two are linked if they shared 12 hours in a location and differed by 1.5 degrees or less on average.
+    Each gets its group of links.
+    """
     return colocation.redundant_sensor_groups(read_table(spark, data_dir, "sensor_readings"))
 
 
 def dew_point_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's daily dew point and how often it came close to condensation."""
+    """Warn of condensation, using each poll's temperature and humidity.
+
+    One row per device and site day, with its dew points and the polls that were within 3 degrees of theirs.
+    """
     return devices.dew_point_risk(read_table(spark, data_dir, "device_samples"))
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the five measures move together on every device."""
+    """See which of a device's measures rise and fall together.
+
+    Ten rows per device, one per pair. The coefficient is null for fewer than three polls or a constant
+    measure.
+    """
     return devices.measure_correlations(read_table(spark, data_dir, "device_samples"))
 
 
 def device_minute_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five topics joined back into one wide row per device and minute."""
+    """Put a device's five sensors side by side again, minute by minute.
+
+    Each column holds the topic's last measure of the minute. Readings of sensors that the registry lacks
+    are left out.
+    """
     return devices.device_minute_table(
         read_table(spark, data_dir, "sensor_readings"), read_table(spark, data_dir, "device_sensors")
     )

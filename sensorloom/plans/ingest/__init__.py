@@ -28,7 +28,11 @@ def _subscribe(spark: SparkSession, data_dir: str, folder: str, start: str = "ea
 
 
 def publish_samples(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Stream the device polls to the five topics as JSON, and return what the topics then hold."""
+    """Send every poll to the broker, one JSON message per measure, as the devices themselves would.
+
+    A poll gives five messages, or three if its temperature and humidity read failed. The result is read
+    back from the topics.
+    """
     folder = folder or new_folder(spark, "publish")
     broker = FolderBroker(f"{folder}/topics")
     samples, devices = stream_table(spark, data_dir, "device_samples"), read_table(spark, data_dir, "device_sensors")
@@ -44,14 +48,22 @@ def _archive(stream: DataFrame, folder: str, time_basis: str) -> DataFrame:
 
 
 def archive_topics(spark: SparkSession, data_dir: str, folder: str | None = None, start: str = "earliest") -> DataFrame:
-    """Clean the five topics, file every message under its hour of arrival, and return the archive."""
+    """Keep a lossless copy of the five topics, filed by site hour of arrival, for shift queries to read.
+
+    One row per archived message, repeats included. A body that is not JSON is stored as an empty object and
+    marked as not valid.
+    """
     folder = folder or new_folder(spark, "archive")
     archive = _archive(_subscribe(spark, data_dir, folder, start), folder, "arrival")
     return archive.select(*HOUR_FOLDER, "msg_partition", "msg_offset", "arrival_time", "is_valid", "payload")
 
 
 def archive_by_event_time(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """File every message under the hour it was measured, and show which ones that moved."""
+    """Archive by the device's own clock, so that a delayed reading still counts for its shift.
+
+    A message without a readable time is filed by arrival. Each row says which clock was used and whether
+    that moved it to another hour.
+    """
     folder = folder or new_folder(spark, "archive")
     archive = _archive(_subscribe(spark, data_dir, folder), folder, "event")
     arrival = clock.site_time("arrival_time")
@@ -62,7 +74,11 @@ def archive_by_event_time(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def log_topics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Append humidity, pressure and temperature to one text log each, and return the logs' lines."""
+    """Write the plain-text logs from which the warehouse is loaded.
+
+    Every humidity, pressure and temperature message, JSON or not, becomes one line of site time, topic and
+    body.
+    """
     folder = folder or new_folder(spark, "logs")
     stream = _subscribe(spark, data_dir, folder)
     consumers.log_topics(stream, f"{folder}/logs", f"{folder}/checkpoint").awaitTermination()
@@ -70,7 +86,11 @@ def log_topics(spark: SparkSession, data_dir: str, folder: str | None = None) ->
 
 
 def index_topics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Tag the messages of the five topics with their source, index them, and return the documents."""
+    """Make the messages searchable: each JSON object becomes one document that names its topic.
+
+    Documents are identified by topic, partition and offset, so redeliveries add none. Other bodies go to a
+    rejects output.
+    """
     folder = folder or new_folder(spark, "index")
     index = BulkFileIndex(f"{folder}/index")
     consumers.IndexTopics(spark, folder, index).start(_subscribe(spark, data_dir, folder)).awaitTermination()
@@ -84,7 +104,10 @@ def index_topics(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 
 def tail_topic(spark: SparkSession, data_dir: str, topic: str = "humidity", folder: str | None = None) -> DataFrame:
-    """Tap one topic from its beginning as readable lines."""
+    """Show what is really being sent on one topic, for debugging.
+
+    Every message becomes a line of the topic in brackets and the untouched body.
+    """
     folder = folder or new_folder(spark, "tail")
     stream = stream_table(spark, data_dir, "topic_messages")
     consumers.tail_topics(stream, [topic], f"{folder}/checkpoint", f"{folder}/lines").awaitTermination()
@@ -92,7 +115,11 @@ def tail_topic(spark: SparkSession, data_dir: str, topic: str = "humidity", fold
 
 
 def fan_out_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the archive, log and index consumers together, restart the last midway, and count their outputs."""
+    """Check that the archive, the logs and the index stay complete when one of their consumers restarts.
+
+    All three run side by side and the indexer is stopped halfway. One row per topic compares what was sent
+    with what each output holds.
+    """
     folder = new_folder(spark, "fan-out")
     sent = read_table(spark, data_dir, "topic_messages")
     inbox = Inbox(f"{folder}/topics", sent)
@@ -109,19 +136,30 @@ def fan_out_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the raw messages by their sensor's schema, and correct their mislabelled time to UTC."""
+    """Turn message bodies into typed columns, with both the site time and the true UTC time.
+
+    One row per message of the five topics. A field that is missing or of the wrong type is null and leaves
+    the others alone.
+    """
     return messages.decode_readings(read_table(spark, data_dir, "topic_messages"))
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the messages into typed readings and a quarantine, and list the latter with reasons."""
+    """Let only flawless messages through, and keep the rest for their producers to look at.
+
+    The result lists each rejected message once, with the first rule that it breaks.
+    """
     quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
     quarantine.sort(read_table(spark, data_dir, "topic_messages"))
     return quarantine.rejected().select(*MESSAGE_ID, "reason", *named(n_bytes=BODY_BYTES))
 
 
 def evolve_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all documents into one table that gains a typed column whenever a new field appears."""
+    """Make every field that devices send queryable, without anyone declaring a schema first.
+
+    One row per distinct object message. Fields get typed columns as they turn up; values that fit no column
+    stay in ``unmapped``.
+    """
     table = DocumentTable(spark, new_folder(spark, "documents"))
     replay(read_table(spark, data_dir, "topic_messages"), "arrival_time", table.start)
     return table.read()
@@ -130,7 +168,11 @@ def evolve_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_consumer_groups(
     spark: SparkSession, data_dir: str, folder: str | None = None, start_at_end: Sequence[str] = ("archive-writer",)
 ) -> DataFrame:
-    """Restart every consumer group from its saved positions and deliver the messages it still owes."""
+    """Catch each consumer group up on the messages behind its last commit.
+
+    Where a group has no commit it starts at the beginning, unless it is in ``start_at_end``. One row per
+    group and delivered message.
+    """
     groups = ConsumerGroups(spark, folder or new_folder(spark, "consumer-groups"), start_at_end)
     commits, sent = read_table(spark, data_dir, "consumer_commits"), read_table(spark, data_dir, "topic_messages")
     return groups.resume(commits, sent).select("group_name", *MESSAGE_ID, "arrival_time", *named(n_bytes=BODY_BYTES))

@@ -23,35 +23,56 @@ def _result_of(job: MicroBatchJob, data_dir: str, table: str, time: str = "arriv
 
 
 def track_last_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each device's last valid poll up to date as polls stream in."""
+    """The live form of ``last_valid_sample``.
+
+    A poll replaces its device's row only if it is valid and newer, so late and repeated polls do no harm.
+    """
     job = live_tables.LastValidSamples(spark, new_folder(spark, "last-valid"))
     return _result_of(job, data_dir, "device_samples", "sample_time", parts=3)
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the raw topics into a table of each sensor's current value."""
+    """Feed a panel that shows what every sensor says right now.
+
+    One row per sensor with its newest complete reading. Readings dated over a day after their arrival are
+    ignored.
+    """
     return _result_of(live_tables.LatestReadings(spark, new_folder(spark, "latest")), data_dir, "topic_messages")
 
 
 def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly figures per sensor from the raw topics, by the readings' own time."""
+    """Hourly count, mean and extremes of every sensor, updated as messages come in.
+
+    Hours follow the device's clock. A redelivered message counts once, and a late one still counts.
+    """
     return _result_of(live_tables.HourlyStats(spark, new_folder(spark, "hourly")), data_dir, "topic_messages")
 
 
 def stream_sliding_alarm_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the share of gas alarms per listed location over sliding windows."""
+    """Track how alarmed each place is, over 15-minute windows that start every 5 minutes.
+
+    Places come from the registry. One row per place and window that holds an alarm.
+    """
     job = live_tables.SlidingAlarmRate(spark, new_folder(spark, "alarm-rate"), table_path(data_dir, "device_sensors"))
     return _result_of(job, data_dir, "sensor_readings")
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each device's polls into the runs during which it was switched on."""
+    """Tell from its polls when each device was running.
+
+    A pause of more than an hour ends a session. One row per session, with its polls, failed reads and
+    alarms.
+    """
     job = live_tables.DeviceSessions(spark, new_folder(spark, "sessions"))
     return _result_of(job, data_dir, "device_samples", "sample_time")
 
 
 def follow_hour_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the hour folders for finished files and keep totals per topic, day and shift."""
+    """Count the archive's lines and measures per shift while its files are still coming in.
+
+    Each finished file is read once, in whichever folder it appears. Hidden files are taken to be
+    unfinished.
+    """
     root = new_folder(spark, "hour-folders")
     job = live_tables.ShiftTotals(spark, new_folder(spark, "shift-totals"))
     for files in instalments(read_table(spark, data_dir, "hour_files"), "modified_time", 2):
@@ -62,27 +83,46 @@ def follow_hour_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop redelivered and resent messages from the live topics."""
+    """Give later consumers a stream without echoes.
+
+    A message is dropped if its topic carried the same bytes within the hour before. One row per message
+    that is passed on.
+    """
     kept = _result_of(monitors.DedupeMessages(spark, new_folder(spark, "dedupe")), data_dir, "topic_messages")
     return kept.select(*MESSAGE_ID, "arrival_time", *named(n_bytes=BODY_BYTES))
 
 
 def stream_alarm_noise_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the gas stream with the sound stream to see whether each alarm was audible."""
+    """Check whether anything was heard when a gas alarm went off.
+
+    One row per alarm, with the number and peak of the sound readings that arrived from its location within
+    a minute of it.
+    """
     return _result_of(monitors.AlarmNoise(spark, new_folder(spark, "alarm-noise")), data_dir, "sensor_readings")
 
 
 def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise and clear overheating alerts per sensor, without flapping around the limit."""
+    """Alert at 30 degrees and give the all-clear at 28.
+
+    One row per change of a sensor's state, with the reading that caused it and the number of the alert.
+    """
     return _result_of(monitors.HeatAlerts(spark, new_folder(spark, "heat-alerts")), data_dir, "sensor_readings")
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notice when a sensor stops sending for more than an hour, and when it comes back."""
+    """A heartbeat monitor for the fleet.
+
+    One row per pause of more than an hour in a sensor's arrivals. One that still lasts has no
+    ``resumed_at``.
+    """
     return _result_of(monitors.SilentSensors(spark, new_folder(spark, "silences")), data_dir, "sensor_readings")
 
 
 def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route readings that arrive far out of order to a side output, and return that output."""
+    """Keep stragglers away from consumers that expect readings in order.
+
+    A reading over ten minutes behind its sensor's newest goes to the side output, which is returned; all
+    others go on.
+    """
     late = _result_of(monitors.LateReadings(spark, new_folder(spark, "late")), data_dir, "sensor_readings")
     return late.select("reading_id", "topic", "sensor_id", "reading_time", "high_mark", "seconds_behind")

@@ -13,22 +13,38 @@ from sensorloom.storage import new_folder
 
 
 def similar_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each temperature sensor, the five with the most similar daily curve, as stand-ins."""
+    """Suggest substitutes for a thermometer that has failed.
+
+    Each sensor heard in all 24 hours of the day gets the five whose mean daily curves lie closest to its
+    own.
+    """
     return profiles.similar_sensors(read_table(spark, data_dir, "sensor_readings"))
 
 
 def cluster_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature sensors in four clusters by the shape of their daily cycle."""
+    """Sort thermometers into four kinds of day, whatever their average warmth.
+
+    One row per sensor heard in all 24 hours, with its cluster and its distance from that cluster's mean
+    curve.
+    """
     return profiles.cluster_daily_profiles(read_table(spark, data_dir, "sensor_readings"))
 
 
 def forecast_hourly_temperature(spark: SparkSession, data_dir: str, day: str = "2025-07-27") -> DataFrame:
-    """Each sensor's hourly temperatures on a day, forecast from the days before it."""
+    """Predict a day's 24 hourly temperatures for each sensor with 48 hours of history.
+
+    Only earlier hours are used. The true value and the sensor's plain mean stand beside each forecast for
+    comparison.
+    """
     return forecast.forecast_hourly_temperature(read_table(spark, data_dir, "sensor_readings"), date.fromisoformat(day))
 
 
 def predict_gas_alarm(spark: SparkSession, data_dir: str, train_before: str = "2025-07-26") -> DataFrame:
-    """Learn gas alarms from the other measures of early polls, and score later ones with the saved model."""
+    """Estimate from sound, light and climate whether a poll is a gas alarm, in case the detector is out.
+
+    A model is trained on early polls and saved. Every later poll gets a probability from it, beside what
+    its pin said.
+    """
     samples = read_table(spark, data_dir, "device_samples")
     is_early = f"sample_time < {time_literal(train_before)}"
     folder = new_folder(spark, "gas-alarm-model")
@@ -38,19 +54,31 @@ def predict_gas_alarm(spark: SparkSession, data_dir: str, train_before: str = "2
 
 
 def impute_failed_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the temperature and humidity of all failed reads, and of good ones hidden as a test."""
+    """Fill the holes that failed temperature and humidity reads leave.
+
+    Good reads at every tenth second of the minute are hidden from the model and estimated too, to show how
+    well it does.
+    """
     held_out = "second(sample_time) IN (0, 10, 20, 30, 40, 50)"
     return imputation.impute_failed_reads(read_table(spark, data_dir, "device_samples"), held_out)
 
 
 def classify_sensor_faults(spark: SparkSession, data_dir: str, train_before: str = "2025-07-31") -> DataFrame:
-    """Learn from early inspections which sensors are healthy, stuck, noisy or drifting; classify the rest."""
+    """Extend the technicians' verdicts to the sensors that they have not seen yet.
+
+    One row per sensor outside the training set, with the predicted fault and any later verdict to check it
+    by.
+    """
     readings, inspections = (read_table(spark, data_dir, name) for name in ("sensor_readings", "sensor_inspections"))
     return faults.classify_sensor_faults(readings, inspections, date.fromisoformat(train_before))
 
 
 def stream_anomaly_scores(spark: SparkSession, data_dir: str, train_before: str = "2025-07-26") -> DataFrame:
-    """Store a model of each device's normal polls, and score later polls against it as they stream in."""
+    """Flag polls whose four measures do not go together as they usually do on that device.
+
+    Models are fitted to early polls and stored. Each later complete poll gets a score, or null if its
+    device has no model.
+    """
     is_early = f"sample_time < {time_literal(train_before)}"
     folder = new_folder(spark, "anomaly")
     models = anomaly.fit_device_models(read_table(spark, data_dir, "device_samples").where(is_early))

@@ -16,7 +16,11 @@ from sensorloom.streaming.consumers import archive_topics, publish_samples
 def query_shift(
     spark: SparkSession, data_dir: str, sensor: str = "sound", day: str = "2025-07-24", shift: str = "noche"
 ) -> DataFrame:
-    """The typed readings of a shift, read from its hour folders after unpacking them from the table."""
+    """What one kind of sensor reported during one shift of one day.
+
+    The shift's hour folders are unpacked from the table and read, hidden files too. Every line gives a row,
+    of nulls if it is damaged.
+    """
     request = ShiftRequest.parse(sensor, day, shift)
     root = new_folder(spark, "hour-folders")
     hour_folders.restore_files(hour_folders.under(read_table(spark, data_dir, "hour_files"), request.folders), root)
@@ -26,7 +30,10 @@ def query_shift(
 def shift_report(
     spark: SparkSession, data_dir: str, sensor: str = "light", day: str = "2025-07-24", shift: str = "noche"
 ) -> DataFrame:
-    """A shift as a display table: one row of headings, two-decimal numbers and blank missing cells."""
+    """A shift's readings as a table of text that is ready to print.
+
+    One row holds the headings. Numbers have two decimals, and a missing value is an empty cell.
+    """
     request = ShiftRequest.parse(sensor, day, shift)
     files = hour_folders.under(read_table(spark, data_dir, "hour_files"), request.folders)
     answer = shift_readings(hour_folders.hour_payloads(files, [request.topic]), request)
@@ -34,7 +41,11 @@ def shift_report(
 
 
 def answer_shift_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate a log of shift requests, write each distinct answer as JSON, and report their sizes."""
+    """Serve a backlog of shift requests in one pass over the archive.
+
+    Each distinct valid request is written once as JSON. Every request gets a row with its status and, if
+    valid, the size of its answer.
+    """
     requests, files = read_table(spark, data_dir, "shift_requests"), read_table(spark, data_dir, "hour_files")
     return answer_requests(requests, files, new_folder(spark, "answers"))
 
@@ -42,7 +53,10 @@ def answer_shift_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def samples_to_shift_answer(
     spark: SparkSession, data_dir: str, sensor: str = "sound", day: str = "2025-07-24", shift: str = "noche"
 ) -> DataFrame:
-    """The main path from end to end: publish all polls, archive the topics, and answer a shift query."""
+    """Follow the polls through broker and archive to a shift query, to show that values survive the trip.
+
+    All polls are published and archived; only the shift's own hours are then read.
+    """
     folder = new_folder(spark, "main-path")
     broker = FolderBroker(f"{folder}/topics")
     samples, devices = read_table(spark, data_dir, "device_samples"), read_table(spark, data_dir, "device_sensors")

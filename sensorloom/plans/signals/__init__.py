@@ -7,50 +7,89 @@ from sensorloom.sources.tables import read_table
 
 
 def gas_alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gas flag as alarm episodes with start, end and duration."""
+    """List each gas alarm as one event rather than as a string of flags.
+
+    An episode lasts from a sensor's first alarm reading to its next clear one, and has no end while that is
+    missing.
+    """
     return alarms.gas_alarm_episodes(read_table(spark, data_dir, "sensor_readings"))
 
 
 def alarm_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each gas alarm with the latest temperature and humidity known at its location."""
+    """Give responders the room's climate at the moment of each gas alarm.
+
+    One row per alarm reading, with the newest temperature and humidity from its location, if at most an
+    hour old.
+    """
     return alarms.alarm_context(read_table(spark, data_dir, "sensor_readings"))
 
 
 def site_alarm_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlapping gas alarms of a site merged into incidents, with how many sounded at once."""
+    """Tell one leak that trips several sensors from separate events.
+
+    Alarms of a site that overlap or touch form one incident, with the sensors involved and the most that
+    sounded together.
+    """
     return alarms.site_alarm_incidents(read_table(spark, data_dir, "sensor_readings"))
 
 
 def resample_quarter_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor on a 15-minute grid, with short gaps filled and outages left empty."""
+    """Line all sensors up on the clock's quarter hours, so that they can be compared.
+
+    Gaps of up to an hour are interpolated, or held for the gas flag. Longer ones get no rows.
+    """
     return signals.resample(read_table(spark, data_dir, "sensor_readings"))
 
 
 def time_weighted_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's daily mean by time, so that bursts of polling do not outweigh slow periods."""
+    """Daily means that do not depend on how often a sensor was polled.
+
+    A measure counts for as long as it stood, an hour at most. For the gas flag this gives the share of time
+    in alarm.
+    """
     return signals.time_weighted_means(read_table(spark, data_dir, "sensor_readings"))
 
 
 def smooth_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor's whole series, smoothed exponentially for trend lines."""
+    """Take the jitter out of each sensor's series.
+
+    Every reading other than a gas flag gets its position and a smoothed value, of which it makes up a
+    fifth.
+    """
     return signals.smooth_readings(read_table(spark, data_dir, "sensor_readings"))
 
 
 def rolling_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that jump far outside their sensor's last six hours."""
+    """Catch sudden jumps.
+
+    One row per reading more than four standard deviations from its sensor's previous six hours, given ten
+    readings there.
+    """
     return outliers.rolling_spikes(read_table(spark, data_dir, "sensor_readings"))
 
 
 def seasonal_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that are unusual for their sensor at that hour of the day."""
+    """Catch values that would be normal at another time of day.
+
+    Each reading is scored against the median and median deviation of its sensor at that hour; scores beyond
+    3.5 are listed.
+    """
     return outliers.seasonal_outliers(read_table(spark, data_dir, "sensor_readings"))
 
 
 def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's normal level and spread, once its outliers are removed."""
+    """Describe what is normal for each sensor, undisturbed by its spikes.
+
+    Readings beyond three standard deviations are removed again and again. One row per sensor describes what
+    is left.
+    """
     return outliers.clipped_baselines(read_table(spark, data_dir, "sensor_readings"))
 
 
 def temperature_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each temperature sensor's history, split where its level changed for good."""
+    """Date the moments at which a thermometer's level stepped up or down and stayed there.
+
+    One row per segment of its hourly means. A cut needs a step of over 2 degrees and 24 values on either
+    side.
+    """
     return outliers.temperature_level_shifts(read_table(spark, data_dir, "sensor_readings"))

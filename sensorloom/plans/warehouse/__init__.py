@@ -21,7 +21,11 @@ from sensorloom.streaming.consumers import log_topics
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the per-topic tables from the text logs, payloads included, and return their rows."""
+    """Replace the warehouse's three tables with the current content of the text logs.
+
+    Each line becomes a row of time, topic and payload, all as text. Torn lines stay, with nulls for what
+    they lack.
+    """
     folder = new_folder(spark, "warehouse")
     restore_logs(read_table(spark, data_dir, "log_lines"), f"{folder}/logs")
     warehouse.load_warehouse(spark, f"{folder}/logs", location=f"{folder}/tables")
@@ -29,13 +33,19 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the warehouse, list its tables from the catalog and show ten rows of each."""
+    """A quick look into a freshly loaded warehouse: up to ten rows from every table in its catalog.
+
+    An empty table appears as a single row numbered 0.
+    """
     load_warehouse(spark, data_dir)
     return warehouse.preview_tables(spark)
 
 
 def topics_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse path from end to end: log the topics, load the tables, and report daily figures."""
+    """Follow the messages through the text logs into the warehouse, and total them there by day.
+
+    One row per table and site day, with its rows, payload bytes and mean measure.
+    """
     folder = new_folder(spark, "warehouse")
     stream = stream_table(spark, data_dir, "topic_messages")
     log_topics(stream, f"{folder}/logs", f"{folder}/checkpoint").awaitTermination()
@@ -53,7 +63,11 @@ def topics_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_warehouse_increments(
     spark: SparkSession, data_dir: str, folder: str | None = None, loads_from: Sequence[str] = ("2025-07-24T18",)
 ) -> DataFrame:
-    """Upsert the text logs into a typed table load by load, so that replayed readings count once."""
+    """Keep a typed table of the logs current without rebuilding it.
+
+    The logs are cut into loads at ``loads_from``. A sensor's second keeps the line written last, and
+    incomplete lines are quarantined.
+    """
     table = LoggedReadings(spark, folder or new_folder(spark, "logged-readings"))
     lines = read_table(spark, data_dir, "log_lines")
     for number, load in enumerate(split_at(lines, "line_text", [literal(text) for text in loads_from]), 1):
@@ -67,7 +81,11 @@ def refresh_hourly_rollup(
     folder: str | None = None,
     loads_from: Sequence[str] = ("2025-07-24", "2025-07-26"),
 ) -> DataFrame:
-    """Build the hourly summary of every sensor load by load, correcting old hours as late readings come."""
+    """Keep each sensor's hourly figures current while reading every load only once.
+
+    The readings are cut into loads by arrival at ``loads_from``. A straggler updates the hour it was
+    measured in, however old.
+    """
     rollup = HourlyRollup(spark, folder or new_folder(spark, "hourly-rollup"))
     readings = read_table(spark, data_dir, "sensor_readings")
     for number, load in enumerate(split_at(readings, "arrival_time", [time_literal(time) for time in loads_from]), 1):
@@ -76,7 +94,11 @@ def refresh_hourly_rollup(
 
 
 def expire_old_readings(spark: SparkSession, data_dir: str, before: str = "2025-07-24") -> DataFrame:
-    """Store the readings, replace old days by hourly summaries, and report every hour from its tier."""
+    """Save space by keeping only hourly figures for the days before a date.
+
+    One row per topic and site hour of arrival. Its figures are the same whether they come from a summary or
+    from raw rows.
+    """
     store = TieredReadings.scratch(spark)
     store.add(read_table(spark, data_dir, "sensor_readings"))
     store.expire(date.fromisoformat(before))
@@ -84,7 +106,11 @@ def expire_old_readings(spark: SparkSession, data_dir: str, before: str = "2025-
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a clean table without resent readings, and flag the seconds that have conflicting values."""
+    """Store each reading once, although devices send some again under new ids.
+
+    The first arrival stays, with its number of copies. It is ``conflicting`` if the sensor sent another
+    value for the same time.
+    """
     table = new_folder(spark, "clean-readings")
     kept = cleaning.dedupe_readings(read_table(spark, data_dir, "sensor_readings"))
     kept.write.parquet(table)
@@ -92,6 +118,9 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_readings_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the readings as JSON lines in each sensor's schema, leaving out null fields."""
+    """Hand the readings to other systems as JSON lines, one folder per topic.
+
+    The measure goes under its topic's own field name. Nulls and numbers that are not finite are left out.
+    """
     exported = export_readings(read_table(spark, data_dir, "sensor_readings"), new_folder(spark, "export"))
     return exported.select("reading_id", "topic", "field_names", "doc")

@@ -25,14 +25,19 @@ class CarriedState:
     def _folder_of(self, batch_id: int) -> str:
         return f"{self.root}/{batch_id % 2}"
 
+    def _mark_of(self, batch_id: int) -> str:
+        return f"{self._folder_of(batch_id)}/_left_by/{batch_id}"
+
     def before(self, batch_id: int) -> DataFrame:
         """What the previous batch left; nothing for the first."""
+        if batch_id and not storage.exists(self.spark, self._mark_of(batch_id - 1)):
+            raise RuntimeError(f"{self.root} does not hold the state that batch {batch_id - 1} left")
         return storage.read_folder(self.spark, self._folder_of(batch_id - 1), self.schema)
 
     def leave(self, rows: DataFrame, batch_id: int) -> None:
         """Store what the next batch will start from."""
         storage.conform(rows, self.schema).write.parquet(self._folder_of(batch_id), "overwrite")
-        storage.make_folder(self.spark, f"{self._folder_of(batch_id)}/_left_by/{batch_id}")
+        storage.make_folder(self.spark, self._mark_of(batch_id))
 
     def current(self) -> DataFrame:
         """What the newest batch left."""

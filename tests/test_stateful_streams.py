@@ -9,6 +9,7 @@ from sensorloom.plans.catalog import result_sql
 from sensorloom.sources import hour_folders
 from sensorloom.sources.tables import read_table, table_path
 from sensorloom.streaming import live_tables, monitors
+from sensorloom.streaming.state import CarriedState
 from tests.support import (
     START,
     assert_matches_sql,
@@ -67,6 +68,14 @@ def test_batching_and_crashes_do_not_change_the_result(outcomes, name):
     outcomes[name].result()
 
 
+def test_lost_state_is_an_error_rather_than_a_fresh_start(spark, folder):
+    state = CarriedState(spark, folder, "id bigint")
+    state.leave(spark.range(3), 0)
+    assert state.before(1).count() == 3
+    with pytest.raises(RuntimeError, match="batch 2"):
+        state.before(3)
+
+
 def test_a_chain_of_resends_is_dropped_and_old_bodies_are_forgotten(spark, folder):
     job = monitors.DedupeMessages(spark, folder)
     first = [message(0, "a"), message(1, None), message(2, ""), message(3, "a", arrival=at(hours=1))]
