@@ -88,7 +88,7 @@ def answer_requests(requests: DataFrame, files: DataFrame, answers_root: str) ->
     located = locate_files(files).withColumns(computed(shift=clock.shift_of("hr")))
     asked_for = storage.by_folder(lookup_join(located, wanted, SLOT, "inner"), SLOT)
     readings = parse_payloads(split_lines(asked_for)).select(*SLOT, *READING)
-    with storage.cached(readings):
+    with storage.many_folders(files.sparkSession), storage.cached(readings):
         export_readings(readings, answers_root, SLOT)
         sizes = readings.groupBy(*SLOT).agg(*named(n_rows="count(*)", n_measures="count(measure)"))
         answered = lookup_join(checked, sizes, SLOT)
