@@ -14,7 +14,7 @@ from sensorloom.operators.shifts import SLOT, validate_requests
 from sensorloom.operators.skew import lookup_join
 from sensorloom.sources.archive import HOUR_FOLDER
 from sensorloom.sources.broker import Broker, write_topics
-from sensorloom.sources.hour_folders import FILE_LINES, locate_files, split_lines
+from sensorloom.sources.hour_folders import FILE_LINES, hour_payloads, locate_files, split_lines
 from sensorloom.sources.json_export import export_readings
 
 _IMPORTED_SCHEMA = """file_path string, topic string, dt date, hr int, reading_time timestamp_ntz,
@@ -26,9 +26,9 @@ def import_hour_folders(files: DataFrame, table_path: str) -> DataFrame:
 
     An imported hour replaces its partition, so importing again adds no rows.
     """
-    readings = parse_payloads(split_lines(storage.by_folder(locate_files(files), HOUR_FOLDER)))
+    readings = parse_payloads(hour_payloads(files)).select("file_path", *HOUR_FOLDER, *READING)
     with storage.many_folders(files.sparkSession):
-        storage.replace_partitions(readings.select("file_path", *HOUR_FOLDER, *READING), table_path, HOUR_FOLDER)
+        storage.replace_partitions(storage.by_folder(readings, HOUR_FOLDER), table_path, HOUR_FOLDER)
     return storage.read_folder(files.sparkSession, table_path, _IMPORTED_SCHEMA)
 
 
@@ -86,9 +86,9 @@ def answer_requests(requests: DataFrame, files: DataFrame, answers_root: str) ->
     checked = validate_requests(requests)
     wanted = checked.where("status = 'ok'").select(*SLOT).distinct()
     located = locate_files(files).withColumns(computed(shift=clock.shift_of("hr")))
-    asked_for = storage.by_folder(lookup_join(located, wanted, SLOT, "inner"), SLOT)
+    asked_for = lookup_join(located, wanted, SLOT, "inner")
     readings = parse_payloads(split_lines(asked_for)).select(*SLOT, *READING)
-    with storage.many_folders(files.sparkSession), storage.cached(readings):
+    with storage.cached(readings):
         export_readings(readings, answers_root, SLOT)
         sizes = readings.groupBy(*SLOT).agg(*named(n_rows="count(*)", n_measures="count(measure)"))
         answered = lookup_join(checked, sizes, SLOT)

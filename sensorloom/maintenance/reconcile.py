@@ -9,7 +9,7 @@ from sensorloom.model import DAY_PATTERN, HOUR_PATTERN, LOGGED_TOPICS, MEASURE_F
 from sensorloom.operators.messages import ENVELOPE, decode_text, keep_topics, log_payloads, parse_payloads
 from sensorloom.operators.readings import union_readings
 from sensorloom.sources.archive import HOUR_FOLDER
-from sensorloom.sources.hour_folders import hour_payloads, locate_files, split_lines
+from sensorloom.sources.hour_folders import hour_payloads
 
 IDENTITY = ("topic", "sensor_id", "wire_time")
 
@@ -61,8 +61,7 @@ class RepairableArchive:
 
     def create(self, files: DataFrame) -> None:
         """Fill a new archive from the hour folders."""
-        located = storage.by_folder(locate_files(files, LOGGED_TOPICS), HOUR_FOLDER)
-        self._write(parse_payloads(split_lines(located)), backfilled=False, mode="errorifexists")
+        self._write(parse_payloads(hour_payloads(files, LOGGED_TOPICS)), backfilled=False, mode="errorifexists")
 
     def backfill(self, lines: DataFrame) -> None:
         """Append each logged reading that is stored nowhere, in the hour of the first line that has it."""
@@ -76,12 +75,12 @@ class RepairableArchive:
             .join(self.read().select(*IDENTITY).distinct(), list(IDENTITY), "left_anti")
             .select(*IDENTITY, "line.*")
         )
-        self._write(storage.by_folder(missing, HOUR_FOLDER), backfilled=True, mode="append")
+        self._write(missing, backfilled=True, mode="append")
 
     def _write(self, rows: DataFrame, backfilled: bool, mode: str) -> None:
         stored = rows.selectExpr(*IDENTITY, "dt", "hr", "payload", f"{backfilled} AS backfilled")
         with storage.many_folders(self._spark):
-            stored.write.parquet(self._root, mode, list(HOUR_FOLDER))
+            storage.by_folder(stored, HOUR_FOLDER).write.parquet(self._root, mode, list(HOUR_FOLDER))
 
     def report(self) -> DataFrame:
         """Per hour, how many identifiable readings were there, were added, and are there now."""
