@@ -9,17 +9,14 @@ from collections.abc import Iterable, Iterator
 from itertools import takewhile
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.sql import computed, named
 from sensorloom.llm.frames import ROW_KEY, fresh_name, join_by_row_key, row_key, stored
+from sensorloom.llm.pre_tokeniser import SPLIT_PATTERN, PreTokeniser
 from sensorloom.llm.vocabulary import Vocabulary
 
-# The pre-tokeniser that goes with the common 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _CHUNK = [*ROW_KEY, "number"]
 
 
@@ -35,7 +32,7 @@ class ByteBpe:
         if not 8 <= overlap_chars <= chunk_chars:
             raise ValueError("overlap_chars must lie between 8 and chunk_chars")
         self.vocabulary = vocabulary
-        self.pattern = regex.compile(pattern)
+        self.pre_tokeniser = PreTokeniser(pattern)
         self.chunk_chars = chunk_chars
         self.overlap_chars = overlap_chars
 
@@ -52,7 +49,7 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def encode_whole(texts: pa.Array) -> pa.Array:
-            return self._encode(map(self.pattern.findall, texts.to_pylist()))
+            return self._encode(map(self.pre_tokeniser.split, texts.to_pylist()))
 
         long = docs.where(is_long)
         long = join_by_row_key(long, key, self._encode_in_chunks(long.select(*key, content.alias("text"))), found)
@@ -109,10 +106,10 @@ class ByteBpe:
 
         Only the first half of an overlap counts. Beyond it, the end of the chunk may have cut a match short.
         """
-        pattern, tail, trusted = self.pattern, self.chunk_chars, self.overlap_chars // 2
+        scan, tail, trusted = self.pre_tokeniser.scan, self.chunk_chars, self.overlap_chars // 2
 
         def zones(text: str) -> dict[str, list[int]]:
-            starts = [match.start() for match in pattern.finditer(text)]
+            starts = [match.start() for match in scan(text)]
             return {
                 "head": [start for start in starts[:trusted] if start < trusted],
                 "tail": [start - tail for start in starts if tail <= start < tail + trusted],
@@ -128,4 +125,4 @@ class ByteBpe:
     def _pieces_between(self, chunk: str, start: int | None, end: int | None) -> list[str]:
         if start is None or end is None:
             return []
-        return [match[0] for match in takewhile(lambda m: m.start() < end, self.pattern.finditer(chunk, start))]
+        return [match[0] for match in takewhile(lambda m: m.start() < end, self.pre_tokeniser.scan(chunk, start))]

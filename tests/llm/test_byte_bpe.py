@@ -12,7 +12,8 @@ import pytest
 import tiktoken
 
 from sensorloom.llm import jobs
-from sensorloom.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
+from sensorloom.llm.byte_bpe import ByteBpe
+from sensorloom.llm.pre_tokeniser import SPLIT_PATTERN
 from sensorloom.llm.vocabulary import Vocabulary
 from tests.llm.support import by_id, documents, kept_clashing_columns, prose, with_clashing_columns
 
@@ -39,7 +40,7 @@ def test_the_job_agrees_with_tiktoken(spark, data_dir, table, expected_ids):
 @pytest.mark.parametrize(("chunk_chars", "overlap_chars"), [(32_768, 256), (61, 40), (9, 8)])
 def test_chunks_do_not_change_the_ids(spark, ranks, expected_ids, chunk_chars, overlap_chars):
     rng = random.Random(0)
-    parts = ["'", "'s", "'ll", "l", "s", " ", "  ", "\n", "\r\n", "\xa0", "\x1c", "a", "the", "é", "語", "😀", "1", "!", "\0"]
+    parts = ["'s", "'ll", "  ", "\r\n", "the", *"'ls \n\xa0\x1caé語😀1!\0"]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 300))) for _ in range(150)]
     texts += [None, "", " ", "<|endoftext|>", prose(1, 12_000), "x " + "a" * 40_000 + " y", "a" + " " * 500 + "b"]
     bpe = ByteBpe(Vocabulary(ranks), chunk_chars=chunk_chars, overlap_chars=overlap_chars)
@@ -50,8 +51,8 @@ def test_chunks_do_not_change_the_ids(spark, ranks, expected_ids, chunk_chars, o
 
 
 def test_every_character_is_classed_as_tiktoken_classes_it(spark, ranks, expected_ids):
-    points = [point for point in range(0x110000) if not 0xD800 <= point < 0xE000]
-    texts = ["".join(f"{chr(point)}'s" for point in points[start : start + 2000]) for start in range(0, len(points), 2000)]
+    probes = [f"{chr(point)}'s" for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(probes[start : start + 2000]) for start in range(0, len(probes), 2000)]
     found = by_id(ByteBpe(Vocabulary(ranks)).encode(documents(spark, texts)).drop("text"))
     assert [doc_id for doc_id, text in enumerate(texts) if found[doc_id].token_ids != expected_ids(text)] == []
 
