@@ -28,7 +28,7 @@ def nest_classes(tokens: Iterable[int], class_of: Mapping[int, int]) -> Iterator
     for token, group in sequence:
         seen[group].append(token)
     orders = {group: own[: len(set(own))] for group, own in seen.items()}
-    orders = {group: order for group, order in orders.items() if seen[group] == order * (len(seen[group]) // len(order))}
+    orders = {group: own for group, own in orders.items() if seen[group] == own * (len(seen[group]) // len(own))}
 
     stack, missing, parents = [NO_CLASS], {}, {}
     for _, group in sequence:
@@ -156,7 +156,8 @@ class Template(NamedTuple):
 
         # Where the pages of a site are copies of one article, that article is no template.
         fixed = sum(len(block.text) for block in blocks if block.token in self.wording)
-        if fixed and (2 * fixed <= sum(len(block.text) for block in blocks) or self.slot_chars.get(main.token, 0) > fixed):
+        variable = sum(len(block.text) for block in blocks) - fixed
+        if fixed <= max(variable, self.slot_chars.get(main.token, 0)):
             blocks = [block for block in blocks if block.token not in self.wording]
         kept = {id(block) for block in (*blocks, *self._headline(page, scope, furniture))}
         return "\n".join(block.text for block in page.blocks if id(block) in kept)
@@ -172,7 +173,8 @@ class Template(NamedTuple):
         marked = _within(page, (slot for slot in prose if slot.name in ("article", "main")))
 
         def richness(slot: Element) -> float:
-            return (prose[slot] + self.slot_chars.get(slot.token, prose[slot])) * (_ARTICLE_BONUS if slot in marked else 1)
+            chars = prose[slot] + self.slot_chars.get(slot.token, prose[slot])
+            return chars * _ARTICLE_BONUS if slot in marked else chars
 
         return max(prose, key=richness)
 
@@ -184,13 +186,10 @@ class Template(NamedTuple):
                 return _within(page, [element])
         parent = main.parent
         is_section = main.signature != main.name or main.name == "section"
-        siblings = (element for element in page.elements if parent and element.parent is parent)
-        akin = (
-            sibling
-            for sibling in siblings
-            if (is_section and sibling.signature == main.signature) or (parent.parent and sibling.name not in CONTAINERS)
-        )
-        return _within(page, [main, *akin])
+        siblings = [element for element in page.elements if parent and element.parent is parent]
+        sections = (sibling for sibling in siblings if is_section and sibling.signature == main.signature)
+        paragraphs = (sibling for sibling in siblings if parent.parent and sibling.name not in CONTAINERS)
+        return _within(page, [main, *sections, *paragraphs])
 
     @staticmethod
     def _menus(page: Page, main: Element, slots: dict[Element, Element]) -> set[Element]:
@@ -198,8 +197,9 @@ class Template(NamedTuple):
         link_excess = Counter()
         for block in page.blocks:
             link_excess[block.element.token] += block.link_chars - _MENU_LINK_SHARE * len(block.text)
-        linked = (block.element for block in page.blocks if link_excess[block.element.token] > 0)
-        return {each for each in linked if not (slots[each] is main and (each.signature == "p" or each.name in HEADINGS))}
+        linked = {block.element for block in page.blocks if link_excess[block.element.token] > 0}
+        own = (each for each in linked if slots[each] is main and (each.signature == "p" or each.name in HEADINGS))
+        return linked - set(own)
 
     def _headline(self, page: Page, scope: set[Element], furniture: set[Element]) -> list[Block]:
         """The top heading within the article, even in its header; or else a variable one that the title repeats."""

@@ -87,8 +87,11 @@ def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a 13-word window of the benchmark, and say whether 5 percent do."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     marked = Decontamination().mark(docs.select("doc_id", "text"), benchmark)
-    digest = named(items_sha256="sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256)")
-    return marked.select("doc_id", "n_words", "n_hit", *named(n_items="bigint(size(item_ids))"), *digest, "contaminated")
+    items = named(
+        n_items="bigint(size(item_ids))",
+        items_sha256="sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256)",
+    )
+    return marked.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
 def label_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,7 +172,7 @@ class _LinkSearch:
     def _remaining_tiles(self, spokes: DataFrame, labels: DataFrame) -> DataFrame:
         """Every block of a bucket's strays, which lack their hub's label, against itself and all later blocks."""
         spokes = spokes.join(labels, "node").join(labels.toDF("hub", "hub_label"), "hub")
-        spokes = self.store(spokes.selectExpr("bucket", "band", "node", "label", "weight", "label <> hub_label AS stray"))
+        spokes = self.store(spokes.withColumns(computed(stray="label <> hub_label")).drop("hub", "hub_label"))
         counts = named(members="count(*)", strays=self._blocks("stray"), settled=self._blocks("NOT stray"))
         blocks = self.store(spokes.groupBy("bucket").agg(*counts).where("strays > 0 AND members > 1"))
         block = "int(if(stray, pmod(xxhash64(node), strays), strays + pmod(xxhash64(node), settled)))"

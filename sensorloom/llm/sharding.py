@@ -21,7 +21,9 @@ def _ranked(rows: DataFrame, order: Sequence[str], store: Store) -> DataFrame:
     ranged = store(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
     sums = ranged.groupBy("part").agg(*named(n="count(*)", mass="sum(weight)"))
     bases = named(
-        rank="sum(n) OVER (ORDER BY part) - n", before="sum(mass) OVER (ORDER BY part) - mass", total="sum(mass) OVER ()"
+        rank="sum(n) OVER (ORDER BY part) - n",
+        before="sum(mass) OVER (ORDER BY part) - mass",
+        total="sum(mass) OVER ()",
     )
     so_far = f"OVER (PARTITION BY part ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
     within = computed(rank=f"rank + count(*) {so_far} - 1", before=f"before + sum(weight) {so_far} - weight")

@@ -86,7 +86,8 @@ class CollisionIndex:
         kth_distance = np.full(len(queries), math.inf)
         searching = np.arange(len(queries))
         for radius in _RADII:
-            frequent = self.collisions(centres[searching], np.minimum(radius, kth_distance[searching])) >= self.threshold
+            radii = np.minimum(radius, kth_distance[searching])
+            frequent = self.collisions(centres[searching], radii) >= self.threshold
             for query, candidates in zip(searching, frequent & ~settled[searching]):
                 rows, _ = best[query] = self._verify(queries[query], np.flatnonzero(candidates), *best[query], k)
                 if len(rows) == k:
@@ -150,7 +151,8 @@ class InnerProductSearch:
             asking = tiles(queries, shard=each_of(n_shards), block=one_of(n_blocks))
             found = indexed.cogroup(asking).applyInArrow(lambda shard, block: self._search_tile(shard, block), _RESULT)
             rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, neighbour_id)"
-            return stored(found.select("query_id", *named(rank=rank), "neighbour_id", "score").where(f"rank <= {self.k}"))
+            ranked = found.select("query_id", *named(rank=rank), "neighbour_id", "score")
+            return stored(ranked.where(f"rank <= {self.k}"))
 
     def _usable(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(F.col(self.id_column).cast("bigint").alias("id"), F.col(self.vector).alias("vector"))

@@ -51,7 +51,8 @@ def test_every_shared_window_is_found(spark, block_bytes):
     rng = random.Random(0)
     passage = prose(1, 40).split()
     items = [(size, prose(100 + size, size)) for size in range(1, 16)]
-    items += [(20, " ".join(passage)), (20, "shared id"), (21, None), (22, "..."), (None, "no id here"), (23, "la " * 30)]
+    items += [(20, " ".join(passage)), (20, "shared id"), (21, None), (22, "...")]
+    items += [(None, "no id here"), (23, "la " * 30)]
     items += [(30 + number, " ".join(rng.choices("ab", k=rng.randint(9, 30)))) for number in range(12)] + items[:2]
     texts = [None, "", "Shared, ID!", "no id here", "la " * 5000, " ".join(passage[:12]), " ".join(passage[12:20])]
     texts += [f"{prose(2, filler)} {'; '.join(passage[3:16]).replace('a', 'A')}" for filler in (247, 248, 150_000)]

@@ -16,7 +16,8 @@ LAYOUTS = {
     "opaque": """<div class=k1>{motto}</div><div class=k2>{links}</div><div class=k3><div class=k4><h1>{title}</h1>
         {paragraphs}<div class=k5>{advert}</div><p>{plea}</p></div><div class=k6>{comments}</div></div>
         <div class=k7><p>{legal}</p></div>""",
-    "bare": "<div>{motto}</div><div>{links}</div><div><h1>{title}</h1>{paragraphs}</div><div>{advert}</div><div>{legal}</div>",
+    "bare": """<div>{motto}</div><div>{links}</div><div><h1>{title}</h1>{paragraphs}</div><div>{advert}</div>
+        <div>{legal}</div>""",
     "nested": "<table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}{comments}<td>{legal}</table>",
     "named": """<header><h1>{motto}</h1><nav>{links}</nav></header><div class="page has-sidebar"><main><article>
         <header><h1>{title}</h1></header><div class=entry>{paragraphs}<div class=ad-slot>{advert}</div></div>
@@ -33,11 +34,12 @@ def site(layout: str, n_pages: int) -> list[tuple[str, str, str]]:
         blocks += ["A line that many articles quote."] * (page % 3 == 0)
         title = prose(9000 + page, 4)
         comment = "<div class=k8><div class=k9>{}</div><p>{}</p><div class=k10>Answer</div></div>"
+        comments = (comment.format(prose(page + n, 1), prose(500 * page + n + 50, 25)) for n in range(page % 7))
         body = LAYOUTS[layout].format(
             title=title,
             paragraphs="".join(f"<p>{block}</p>" for block in blocks),
             links="".join(f"<a href=/{word}>{word}</a> " for word in prose(7000 + page, 12).split()),
-            comments="".join(comment.format(prose(page + n, 1), prose(500 * page + n + 50, 25)) for n in range(page % 7)),
+            comments="".join(comments),
             advert=prose(8000 + page % 3, 15),
             motto="Our site",
             plea="Please support us.",
@@ -78,7 +80,8 @@ def test_odd_pages(spark):
     long = prose(1, 150_000)
     rows = [(None, None, ""), ("http://a/", None, ""), ("http://a/", "", ""), (None, "<p>no address", "no address")]
     rows += [("http://b/", f"<article><p>{long}</p></article>", long), ("http://c/", "<div>" * 20_000 + "deep", "deep")]
-    rows += site("named", 1) * 10 + [("http://d/", "<h1>Same</h1><p>Every page is a copy.", "Same\nEvery page is a copy.")] * 10
+    rows += site("named", 1) * 10
+    rows += [("http://d/", "<h1>Same</h1><p>Every page is a copy.", "Same\nEvery page is a copy.")] * 10
     assert_extracted(spark, rows)
 
 
@@ -92,13 +95,14 @@ def test_no_pages(spark):
         ("<p>a &amp; b&#33; &lt;p&gt; &copy\n\t c</p>", "a & b! <p> © c"),
         ("<p>un<b>bro</b>ken <a href='x>y'>link</a> text<br>next<p>last", "unbroken link text\nnext\nlast"),
         ("<script>if (a<b) w('</p>')</script><style>p{}</style><!-- <p>no</p> --><P>yes</P></div>", "yes"),
-        ("<p>1 < 2 <span hidden>no <span>no</span> no</span>yes<button>no</button><p style='display: none'>no", "1 < 2 yes"),
+        ("<p>1 < 2 <span hidden>no <span>no</span> no</span>yes", "1 < 2 yes"),
+        ("<p>yes<button>no</button><p style='display: none'>no", "yes"),
         ("<ul><li>one<li>two</ul><p>cut <a href=", "one\ntwo\ncut"),
         ("<form><div><h1>Title</h1><p>A page wrapped in a form.</div></form>", "Title\nA page wrapped in a form."),
         ("<nav>menu</nav><article></article><footer>small print</footer>", ""),
         (f"<p>&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_a_page_by_itself(html, text):
     assert Template().article(PageReader().read(html)) == text

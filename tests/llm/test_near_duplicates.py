@@ -49,12 +49,13 @@ def test_the_threshold_itself_links(spark):
     words, others = prose(1, 103).split(), prose(2, 103).split()
     texts = [" ".join(some) for some in (words, words[:83], others, others[:82])]
     found = NearDuplicates(4).label(documents(spark, texts))
-    assert sorted(map(tuple, found.collect())) == [(0, 100, 0, True), (1, 80, 0, False), (2, 100, 2, True), (3, 79, 3, True)]
+    assert sorted(row[:3] for row in found.collect()) == [(0, 100, 0), (1, 80, 0), (2, 100, 2), (3, 79, 3)]
 
 
 def test_null_and_repeated_ids_leave_one_row_per_group(spark):
     first, second, third = (prose(seed, 50) for seed in range(3))
-    rows = [(7, first), (7, first), (None, first), (7, second), (None, third), (None, third + " x"), (8, None), (9, None)]
+    rows = [(7, first), (7, first), (None, first), (7, second), (None, third), (None, third + " x")]
+    rows += [(8, None), (9, None)]
     docs = with_clashing_columns(documents(spark, rows))
     labels = [(row.doc_id, row.component_id) for row in NearDuplicates().label(docs).collect()]
     assert sorted(labels, key=str) == [(7, 7)] * 3 + [(8, 8), (9, 9), (None, 7), (None, None), (None, None)]

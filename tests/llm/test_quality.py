@@ -24,8 +24,9 @@ def test_held_out_documents_are_classified_and_calibrated(spark, large_data_dir)
 
 def test_held_out_labels_and_metadata_have_no_influence(spark, data_dir, folder):
     flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality"
-    spark.read.parquet(f"{data_dir}/labels.parquet").selectExpr("doc_id", flipped).write.parquet(f"{folder}/labels.parquet")
-    spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").write.parquet(f"{folder}/documents.parquet")
+    given_labels, docs = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("labels", "documents"))
+    given_labels.selectExpr("doc_id", flipped).write.parquet(f"{folder}/labels.parquet")
+    docs.select("doc_id", "text").write.parquet(f"{folder}/documents.parquet")
     before, after = (by_id(jobs.score_quality(spark, each)) for each in (data_dir, folder))
     assert [row.score for row in before.values()] == pytest.approx([after[key].score for key in before], abs=1e-6)
     for doc_id, row in before.items():
@@ -55,7 +56,8 @@ def test_isotonic_regression_pools_violators_by_weight():
 def test_odd_rows_and_labels(spark):
     rows = [(number, prose(number, 80) if number % 2 else "BUY!!! " * (20 + number)) for number in range(60)]
     rows += [(60, None), (61, ""), (62, prose(0, 150_000)), (None, "no id"), (1, prose(1, 80))]
-    verdicts = [(number, number % 2) for number in range(60)] + [(1, 1), (3, 0), (None, 1), (60, None), (61, 7), (99, 0)]
+    verdicts = [(number, number % 2) for number in range(60)]
+    verdicts += [(1, 1), (3, 0), (None, 1), (60, None), (61, 7), (99, 0)]
     docs = with_clashing_columns(documents(spark, rows), "score", "quality")
     scored = fit_quality_model(docs, labels(spark, verdicts)).score(docs).collect()
     scores = {row.doc_id: row.score for row in scored}

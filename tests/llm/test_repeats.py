@@ -76,7 +76,8 @@ def test_chance_repeats_in_a_small_alphabet(spark, length, bucket_pieces):
 
 def test_repeated_rows_null_ids_and_cut_characters(spark):
     twice, shared = prose(1, 60), prose(2, 60)
-    rows = [(1, twice), (1, twice), (1, "own"), (None, f"{shared}é first"), (None, f"{shared}è second"), (2, None), (3, " ")]
+    rows = [(1, twice), (1, twice), (1, "own"), (None, f"{shared}é first"), (None, f"{shared}è second")]
+    rows += [(2, None), (3, " ")]
     docs = with_clashing_columns(documents(spark, rows), "kept_bytes")
     left = without_repeats(docs)
     assert left.columns == docs.columns

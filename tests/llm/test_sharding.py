@@ -24,7 +24,8 @@ def runs_of(rows) -> list[list]:
 @pytest.mark.parametrize(("n_axes", "bits"), [(1, 4), (2, 4), (3, 3), (4, 2)])
 def test_the_curve_visits_every_cell_by_single_steps(spark, n_axes, bits):
     axes = [f"x{number}" for number in range(n_axes)]
-    cells = spark.createDataFrame([(*cell, list(cell)) for cell in product(range(2**bits), repeat=n_axes)], [*axes, "cell"])
+    grid = product(range(2**bits), repeat=n_axes)
+    cells = spark.createDataFrame([(*cell, list(cell)) for cell in grid], [*axes, "cell"])
     path = sorted((row.place, row.cell) for row in with_hilbert_index(cells, axes, bits, "place").collect())
     assert [place for place, _ in path] == list(range(2 ** (bits * n_axes)))
     assert all(sum(abs(a - b) for a, b in zip(one, other)) == 1 for (_, one), (_, other) in pairwise(path))
@@ -32,8 +33,9 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, n_axes, bits):
 
 def test_the_job_deals_all_documents_evenly(spark, data_dir, table):
     found = by_id(jobs.shard_documents(spark, data_dir))
-    expected = {doc["doc_id"]: doc["text"].encode() for doc in table("documents")}
-    assert {key: row[1:4] for key, row in found.items()} == {k: (len(v) + 8, crc32(v), "rows") for k, v in expected.items()}
+    for doc in table("documents"):
+        data = doc["text"].encode()
+        assert found[doc["doc_id"]][1:4] == (len(data) + 8, crc32(data), "rows")
     sizes = [len(run) for run in runs_of(found.values())]
     assert {row.shard for row in found.values()} == set(range(24)) and max(sizes) - min(sizes) <= 1
 

@@ -9,7 +9,12 @@ from sensorloom.llm import jobs
 from sensorloom.llm.url_filter import UrlRule, compile_rules, judge_urls, rule_table
 from tests.llm.support import by_id, kept_clashing_columns, with_clashing_columns
 
-SITES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+SITES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def pages(spark, urls):
@@ -49,7 +54,8 @@ def test_the_index_loses_no_match(spark, large, request):
         request.getfixturevalue("at_scale")
     rng, parts = random.Random(0), ["a", "ab", "b", "7", ".", "/", "-", "+"]
     urls = [f"http://{''.join(rng.choices(parts, k=rng.randint(0, 9)))}" for _ in range(300)]
-    patterns = [rng.choice(["", "||"]) + "".join(rng.choices([*parts, "*", "^"], k=rng.randint(3, 6))) for _ in range(200)]
+    bodies = ["".join(rng.choices([*parts, "*", "^"], k=rng.randint(3, 6))) for _ in range(200)]
+    patterns = [rng.choice(["", "||"]) + body for body in bodies]
     rules = [UrlRule(pattern, rng.choice(["allow", "block"]), rng.randint(0, 1)) for pattern in patterns]
     found = by_id(judge_urls(pages(spark, urls), rule_table(spark, rules)), "page_id")
     for page_id, url in enumerate(urls):

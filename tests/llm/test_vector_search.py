@@ -71,4 +71,5 @@ def test_many_copies_tie_to_the_smallest_ids(spark):
 
 def test_empty_tables(spark):
     some, none = embeddings(spark, [(1, [1.0])]), embeddings(spark, [])
-    assert [InnerProductSearch().search(*sides).count() for sides in ((some, none), (none, some), (some, some))] == [0] * 3
+    for vectors, queries in ((some, none), (none, some), (some, some)):
+        assert InnerProductSearch().search(vectors, queries).collect() == []
