@@ -5,7 +5,8 @@ bucket is left undecided, yet pairs are never listed:
 
 1. Every member is compared with its bucket's *hub*, the member that collides most over all bands. That
    settles a group of near copies of any size in linear work.
-2. Members that this did not join to the hub are compared with all others of their bucket.
+2. Members that this did not join to the hub are compared with all others of their bucket. A large bucket,
+   as a common passage makes, is first rid of those that share too few shingles to be linked with anyone.
 
 Both rounds work on *tiles* of two bounded blocks of nodes, so a large bucket is spread over many tasks.
 Texts travel only to tiles where their sketch has found a likely partner, and a tile returns a spanning forest.
@@ -27,13 +28,17 @@ from sensorloom.llm.frames import ROW_KEY, Store, keep_one_per_key, row_key, sto
 from sensorloom.llm.odd_sketch import Sketcher
 from sensorloom.llm.words import BETWEEN_SPACES, shingle_sets, split_words
 from sensorloom.operators.components import connected_components
+from sensorloom.operators.skew import Lookup
 
 # In a tile, left rows meet right rows, and rows of the third kind meet each other.
 _LEFT, _RIGHT, _WITHIN = range(3)
 _ANY_BAND = -1
+_TWO_LABELS = "min(label) <> max(label)"
 _PAIRS_AT_ONCE = 1 << 15
 # A node weighs at least so many shingles, which bounds the number of nodes in a block.
 _LEAST_WEIGHT = 500
+# Up to so many blocks, comparing a bucket's sketches is cheaper than counting its shared shingles.
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -62,6 +67,15 @@ class _Matcher:
         """The size, hash, band keys and odd sketch of each text's set."""
         return arrays.map_slices(self._sketch_slice, texts)
 
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        """Each text's set."""
+
+        def of_slice(some: list[bytes]) -> pa.Array:
+            shingles, offsets = self._sets(some)
+            return arrays.as_lists(offsets, shingles.view(np.int64))
+
+        return arrays.map_slices(of_slice, texts)
+
     def _likely_pairs(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rows not known to be connected whose sketches are close, each pair in the first band it shares."""
         tile, side, band, label, size = (tiles[n].to_numpy() for n in ("tile", "side", "band", "label", "n_shingles"))
@@ -144,7 +158,7 @@ class _LinkSearch:
         hub_links = self._links(self._hub_tiles(spokes), colliding)
         reached = hub_links.join(ranks.toDF("a", "rank"), "a").selectExpr("b AS node", "rank")
         labels = self.store(ranks.union(reached).groupBy("node").agg(*named(label="max(rank).node")))
-        other_links = self._links(self._remaining_tiles(spokes, labels), colliding)
+        other_links = self._links(self._remaining_tiles(spokes, labels, colliding), colliding)
 
         links = hub_links.union(other_links).join(labels.toDF("a", "from"), "a").join(labels.toDF("b", "to"), "b")
         between_labels = self.store(links.select("from", "to").toDF("a", "b").where("a <> b").distinct())
@@ -169,12 +183,16 @@ class _LinkSearch:
         tile = "xxhash64(hub, block) AS tile"
         return hubs.union(others).selectExpr(tile, "side", f"{_ANY_BAND} AS band", "node", "node AS label")
 
-    def _remaining_tiles(self, spokes: DataFrame, labels: DataFrame) -> DataFrame:
+    def _remaining_tiles(self, spokes: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
         """Every block of a bucket's strays, which lack their hub's label, against itself and all later blocks."""
         spokes = spokes.join(labels, "node").join(labels.toDF("hub", "hub_label"), "hub")
         spokes = self.store(spokes.withColumns(computed(stray="label <> hub_label")).drop("hub", "hub_label"))
-        counts = named(members="count(*)", strays=self._blocks("stray"), settled=self._blocks("NOT stray"))
-        blocks = self.store(spokes.groupBy("bucket").agg(*counts).where("strays > 0 AND members > 1"))
+        blocks = self._open_buckets(spokes)
+        crowded = blocks.where(f"strays + settled > {_FEW_BLOCKS}")
+        if not crowded.isEmpty():
+            thinned = self._able_to_link(spokes.join(crowded, "bucket", "semi"), nodes)
+            spokes = self.store(spokes.join(crowded, "bucket", "anti").unionByName(thinned))
+            blocks = self._open_buckets(spokes)
         block = "int(if(stray, pmod(xxhash64(node), strays), strays + pmod(xxhash64(node), settled)))"
         placed = spokes.join(blocks, "bucket").withColumns(computed(block=block))
         paired = placed.withColumns(computed(other="explode(sequence(0, strays + if(stray, settled, 0) - 1))"))
@@ -182,6 +200,34 @@ class _LinkSearch:
         side = f"CASE WHEN block < other THEN {_LEFT} WHEN block > other THEN {_RIGHT} ELSE {_WITHIN} END AS side"
         return paired.selectExpr(tile, side, "band", "node", "label")
 
+    def _open_buckets(self, spokes: DataFrame) -> DataFrame:
+        """The buckets that have undecided pairs, with their numbers of blocks of ``strays`` and ``settled`` nodes."""
+        counts = named(strays=self._blocks("stray"), settled=self._blocks("NOT stray"))
+        return self.store(spokes.groupBy("bucket").agg(*counts, *named(mixed=_TWO_LABELS)).where("mixed"))
+
+    def _able_to_link(self, crowd: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The members of whole buckets that could reach the threshold with a member of another label.
+
+        The bound is exact. An intersection holds only shingles that occur under two labels, and a union
+        holds one node's set and all the other shingles of its partner.
+        """
+        matcher = self.matcher
+
+        @F.arrow_udf("array<bigint>")
+        def shingles(texts: pa.Array) -> pa.Array:
+            return matcher.shingles(texts)
+
+        members = nodes.join(crowd.select("node", "label").distinct(), "node")
+        held = self.store(members.select("node", "label", "n_shingles", F.explode(shingles("bytes")).alias("shingle")))
+        common = held.groupBy("shingle").agg(*named(is_common=_TWO_LABELS)).where("is_common")
+        marked = Lookup(self.store(common)).join(held, ["shingle"])
+        counts = self.store(marked.groupBy("node", "n_shingles").agg(*named(n_common="count(is_common)")))
+        counted = crowd.join(counts, "node")
+        partners = self.store(counted.groupBy("bucket").agg(*named(least_own="min(n_shingles - n_common)")))
+        share = matcher.threshold
+        is_able = f"n_common * {share.denominator} >= (n_shingles + least_own) * {share.numerator}"
+        return counted.join(partners, "bucket").where(is_able).select(crowd.columns)
+
     def _links(self, tiles: DataFrame, nodes: DataFrame) -> DataFrame:
         """The confirmed links ``(a, b)`` of tiles. In a tile with two sides, ``a`` is on the left."""
 

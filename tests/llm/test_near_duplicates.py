@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from sensorloom.llm import jobs
+from sensorloom.llm import jobs, near_duplicates
 from sensorloom.llm.arrays import mix
 from sensorloom.llm.near_duplicates import NearDuplicates
 from sensorloom.llm.odd_sketch import Sketcher
@@ -45,6 +45,20 @@ def test_chains_crowds_and_odd_texts(spark, block_shingles):
     assert set(map(tuple, found.collect())) == brute_force(dict(enumerate(texts)), 4)
 
 
+def test_a_common_passage_does_not_make_the_work_quadratic(spark, monkeypatch):
+    tile_rows, links = [], near_duplicates._LinkSearch._links
+
+    def counting(search, tiles, nodes):
+        tile_rows.append(tiles.count())
+        return links(search, tiles, nodes)
+
+    monkeypatch.setattr(near_duplicates._LinkSearch, "_links", counting)
+    texts = [f"{prose(0, 100)} {prose(seed, 30)}" for seed in range(1, 1500)]
+    found = NearDuplicates(block_shingles=10_000).label(documents(spark, [*texts, texts[7] + " more"]))
+    assert [(row.doc_id, row.component_id) for row in found.where("NOT kept").collect()] == [(1499, 7)]
+    assert tile_rows[-1] < len(texts)
+
+
 def test_the_threshold_itself_links(spark):
     words, others = prose(1, 103).split(), prose(2, 103).split()
     texts = [" ".join(some) for some in (words, words[:83], others, others[:82])]
