@@ -2,11 +2,15 @@
 
 ``from_json`` stops after the first value and may return part of a damaged one. So the text is parsed
 as a member of an outer object with a closing member behind it: only a whole value lets the parser
-reach that member. Of repeated keys the last one counts.
+reach that member. No sender knows its name, and the outer object must have no third member, so a text
+cannot break out of its place. Of repeated keys within the text the last one counts.
 """
 
+import secrets
+
 from sensorloom.functions.sql import matches
 
+_CLOSING_MEMBER = f"end{secrets.token_hex(8)}"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # How a JSON value other than a string looks once it has been read into a string field.
@@ -14,21 +18,31 @@ _NON_STRING_PATTERN = r"(?s)[\[{].*|true|false|[-0-9][-+.0-9eE]*"
 
 
 def _enclose(text: str) -> str:
-    return f"""concat('{{"body":', {text}, ',"is_whole":true}}')"""
+    return f"""concat('{{"body":', {text}, ',"{_CLOSING_MEMBER}":null}}')"""
+
 
+def _is_whole(parsed: str) -> str:
+    return f"map_keys({parsed}) <=> array('body', '{_CLOSING_MEMBER}')"
 
-def _parse_enclosed(text: str, schema: str) -> str:
-    return f"from_json({_enclose(text)}, '{schema}', {_STRICT})"
+
+def parse_object(text: str, body_type: str) -> str:
+    """Parse the text as a struct or map. The result is of use only through ``body_of``."""
+    return f"from_json({_enclose(text)}, 'map<string, {body_type}>', {_STRICT})"
+
+
+def body_of(parsed: str) -> str:
+    """The object in a column of parsed texts, or null unless the text was that object and nothing else."""
+    return f"if({_is_whole(parsed)}, get(map_values({parsed}), 0), NULL)"
 
 
 def is_json(text: str) -> str:
     """Whether the text is one JSON value of any kind."""
-    return f"coalesce({_parse_enclosed(text, 'is_whole boolean')}.is_whole, false)"
+    return _is_whole(parse_object(text, "string"))
 
 
-def parse_object(text: str, body_type: str) -> str:
-    """A struct of ``body``, the object as a struct or map, and ``is_whole``, without which it is unfit."""
-    return _parse_enclosed(text, f"body {body_type}, is_whole boolean")
+def is_json_object(text: str) -> str:
+    """Whether the text is one JSON object."""
+    return rf"({text} RLIKE '\\A\\s*[{{]' AND {is_json(text)})"
 
 
 def sent_as_string(text: str, field: str, value: str) -> str:
@@ -41,8 +55,8 @@ def sent_as_string(text: str, field: str, value: str) -> str:
 
 
 def parse_any_object(text: str) -> str:
-    """Like ``parse_object``, with all members in ``body`` as a map of variants. Keys must not repeat."""
-    return f"try_cast(try_parse_json({_enclose(text)}) AS struct<body: map<string, variant>, is_whole: boolean>)"
+    """Like ``parse_object``, with all members as a map of variants. Keys must not repeat."""
+    return f"try_cast(try_parse_json({_enclose(text)}) AS map<string, map<string, variant>>)"
 
 
 def json_type(variant: str) -> str:

@@ -8,12 +8,13 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from sensorloom.functions import clock
-from sensorloom.functions.payload import is_json, parse_any_object, parse_object, sent_as_string
+from sensorloom.functions.payload import body_of, is_json, parse_any_object, parse_object, sent_as_string
 from sensorloom.functions.sql import computed, literal, named, once, one_of, switch, translate
 from sensorloom.functions.text import has_content, lenient_utf8, one_line, strict_utf8
 from sensorloom.model import LOG_SEPARATOR, MEASURE_FIELDS, SITE_ZONE, TOPICS, topic_of
 
 MESSAGE_ID = ("topic", "msg_partition", "msg_offset")
+MESSAGE_ID_SCHEMA = "topic string, msg_partition bigint, msg_offset bigint"
 DOC_ID = f"concat_ws('-', {', '.join(MESSAGE_ID)})"
 ENVELOPE = ("sensor_id", "location", "device_type")
 READING = ("reading_time", *ENVELOPE, "measure")
@@ -58,7 +59,7 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
     alone. All are null unless the payload is one whole JSON object.
     """
     parsed = rows.withColumns(computed(_json=once(parse_object("payload", f"struct<{_PAYLOAD_FIELDS}>"))))
-    parsed = parsed.withColumns(computed(_body="if(_json.is_whole, _json.body, NULL)"))
+    parsed = parsed.withColumns(computed(_body=body_of("_json")))
     parsed = parsed.withColumns(computed(_text_time=sent_as_string("payload", "timestamp", "_body.timestamp")))
     fields = computed(
         is_object="_body IS NOT NULL",
@@ -76,7 +77,7 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
 def parse_members(rows: DataFrame) -> DataFrame:
     """Add ``members``: a map of everything in the ``payload``, or null unless that is a JSON object."""
     parsed = rows.withColumns(computed(_json=once(parse_any_object("payload"))))
-    return parsed.withColumns(computed(members="if(_json.is_whole, _json.body, NULL)")).drop("_json")
+    return parsed.withColumns(computed(members=body_of("_json"))).drop("_json")
 
 
 def parse_event_time(readings: DataFrame, zone: str = SITE_ZONE) -> DataFrame:
@@ -135,7 +136,7 @@ def tag_source_topic(messages: DataFrame) -> DataFrame:
         ELSE concat({opening}, if(size(_names) > 0, ',', ''), rtrim({rest})) END"""
     return (
         messages.withColumns(computed(_json=once(parse_object("payload", "map<string, string>"))))
-        .withColumns(computed(_names="if(_json.is_whole, map_keys(_json.body), NULL)"))
+        .withColumns(computed(_names=f"map_keys({body_of('_json')})"))
         .select(*messages.columns, *named(doc_id=DOC_ID, doc=doc))
     )
 

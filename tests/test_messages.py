@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -59,6 +60,44 @@ def test_a_damaged_object_gives_no_field_at_all(spark):
     assert set(result) == {(False, None, None, None, None, None)}
 
 
+def test_a_body_cannot_break_out_of_the_text_that_encloses_it(spark):
+    whole = payload(START, 5)
+    crafted = ['{"a":1},"b":2', f'1,"body":{whole}', f'{whole},"body":{whole}', f'{whole},"b":null', whole + ',"b":{}']
+    bodies = decoded(spark, *crafted, whole + ',"is_whole":true}', whole + ',"end":null}')
+    assert set(rows_of(steps.parse_payloads(bodies), "is_object", "measure")) == {(False, None)}
+    assert set(rows_of(steps.sanitize_json(bodies), "is_valid")) == {(False,)}
+    assert set(rows_of(steps.parse_members(bodies), "members IS NULL")) == {(True,)}
+    assert set(rows_of(steps.tag_source_topic(bodies), "doc")) == {(None,)}
+
+
+def object_without_repeated_keys(text):
+    try:
+        pairs = json.loads(text, object_pairs_hook=tuple)
+    except ValueError:
+        return None
+    return json.loads(text) if isinstance(pairs, tuple) and len(dict(pairs)) == len(pairs) else None
+
+
+JSON_PIECES = ["{", "}", "[", "]", ",", '"', "1", "null", " ", '"a":', ',"b":', ',"body":', '{"a":1}', "{}", '{"a":']
+
+
+@settings(max_examples=8, deadline=None, database=None)
+@given(bodies=st.lists(st.lists(st.sampled_from(JSON_PIECES), max_size=7).map("".join), min_size=100, max_size=100))
+def test_every_document_is_json_and_equals_its_body(spark, bodies):
+    objects = map(object_without_repeated_keys, bodies)
+    expected = [None if found is None else found | {"source_topic": "temperature"} for found in objects]
+    docs = rows_of(steps.tag_source_topic(decoded(spark, *bodies)), "doc")
+    assert [doc and json.loads(doc) for (doc,) in docs] == expected
+
+
+def test_every_short_sequence_of_json_pieces_is_judged_as_a_strict_parser_judges_it(spark):
+    bodies = ["{" + "".join(pieces) + "}" for size in range(5) for pieces in product(JSON_PIECES, repeat=size)]
+    judged = steps.tag_source_topic(decoded(spark, *bodies).repartition(4)).where("doc IS NOT NULL")
+    assert {body for (body,) in rows_of(judged, "payload")} == {
+        body for body in bodies if object_without_repeated_keys(body) is not None
+    }
+
+
 def test_a_sensor_id_must_be_a_json_string(spark):
     ids = ["17", 17, "true", True, "[1]", [1], "", -1.5e-9]
     result = rows_of(steps.parse_payloads(decoded(spark, *(payload(START, 1, sensor) for sensor in ids))), "sensor_id")
