@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -32,13 +33,24 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one tuning setting for a while. No result depends on it, so other threads come to no harm."""
-    before = spark.conf.get(name)
-    if before == value:
-        yield
-        return
-    spark.conf.set(name, value)
+    """Change one setting until the last thread that asked for it is done.
+
+    Other queries of the session see it meanwhile. So this is only for tuning that decides neither a result
+    nor anything that a stream records in its checkpoint, such as the number of shuffle partitions.
+    """
+    lock, holders = vars(spark).setdefault("_sensorloom_settings", (Lock(), {}))
+    with lock:
+        count, before = holders.get(name) or (0, spark.conf.get(name, None))
+        holders[name] = (count + 1, before)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with lock:
+            count, before = holders.pop(name)
+            if count > 1:
+                holders[name] = (count - 1, before)
+            elif before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
