@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorloom.functions.sql import computed, named
+from sensorloom.functions.sql import computed, identifier, named
 from sensorloom.operators.skew import IS_CUT, IS_HOT, SLICE, Cuts, find_cuts
 
 _HASH = "_slice_hash"
@@ -64,6 +64,12 @@ def earlier_max(value: str) -> Running:
     return _aggregate("max", value, _BEFORE, _BEFORE, "greatest({own}, {carried})")
 
 
+def later_max(value: str) -> Running:
+    """The greatest value after the row. Spark needs linear time only for a frame that starts at the first row."""
+    backwards = f"max({{value}}) OVER ({{backwards}} {_BEFORE})"
+    return Running(value, backwards, "max({value})", backwards, "greatest({own}, {carried})")
+
+
 def series_sum(value: str) -> Running:
     """The sum over the row's whole series."""
     return _aggregate("sum", value, _WHOLE, _WHOLE, "coalesce({carried}, {own})")
@@ -79,6 +85,11 @@ def series_max(value: str) -> Running:
     return _aggregate("max", value, _WHOLE, _WHOLE, "coalesce({carried}, {own})")
 
 
+def _windows(group: Sequence[str], order: Sequence[str]) -> dict[str, str]:
+    start = f"PARTITION BY {', '.join(group)} ORDER BY "
+    return {"window": start + ", ".join(order), "backwards": start + ", ".join(f"{name} DESC" for name in order)}
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by ``keys`` and ordered by ``order``, which must tell a key's rows apart."""
@@ -87,6 +98,7 @@ class Series:
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Cuts | None
+    is_shuffled: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
@@ -99,8 +111,21 @@ class Series:
         ``with_next`` and ``with_previous`` need every key and position of the original to be left.
         """
         if self.cuts is None:
-            return replace(self, sliced=rows.withColumn(_HASH, F.xxhash64(*self.keys)))
-        return replace(self, sliced=self.cuts.assign(rows).withColumn(_HASH, F.xxhash64(*self.keys, SLICE)))
+            sliced = rows.withColumn(_HASH, F.xxhash64(*self.keys))
+        else:
+            sliced = self.cuts.assign(rows).withColumn(_HASH, F.xxhash64(*self.keys, SLICE))
+        return replace(self, sliced=sliced, is_shuffled=False)
+
+    def shuffled(self) -> "Series":
+        """Gather the slices in an exchange that both the rows and their summaries read, so the input is scanned once.
+
+        Spark reuses an exchange only for equal plans. The filter passes every row, but it mentions all columns
+        and is not deterministic, so neither reader's own filters and column pruning reach the exchange.
+        """
+        if self.is_shuffled or not self.has_hot_keys:
+            return self
+        fence = f"spark_partition_id() >= 0 OR string(struct({', '.join(map(identifier, self.sliced.columns))})) = ''"
+        return replace(self, sliced=self.sliced.repartition(*self._slice_columns).where(fence), is_shuffled=True)
 
     @property
     def has_hot_keys(self) -> bool:
@@ -112,16 +137,19 @@ class Series:
         """The rows without the columns that slice them."""
         return self.sliced.drop(*_SLICING)
 
+    @property
+    def _slice_columns(self) -> list[str]:
+        return [_HASH, *self.keys, SLICE, IS_HOT] if self.has_hot_keys else [_HASH, *self.keys]
+
     @property
     def slice_window(self) -> str:
         """The window over the rows of one slice. The leading hash settles most comparisons of its sort."""
-        group = [_HASH, *self.keys, SLICE, IS_HOT] if self.has_hot_keys else [_HASH, *self.keys]
-        return f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(self.order)}"
+        return _windows(self._slice_columns, self.order)["window"]
 
     @property
     def summary_window(self) -> str:
         """The window over the slice summaries of one key."""
-        return f"PARTITION BY {', '.join(self.keys)} ORDER BY {SLICE}"
+        return _windows(self.keys, [SLICE])["window"]
 
     def with_next(self, **values: str) -> DataFrame:
         """The rows, with each named value taken from the next row of the series."""
@@ -151,7 +179,7 @@ class Series:
 
     def summarise(self, **figures: str) -> DataFrame:
         """One row of aggregates for every slice of a hot key."""
-        return self.sliced.where(IS_HOT).groupBy(*self.keys, SLICE).agg(*named(**figures))
+        return self.sliced.where(IS_HOT).groupBy(*self._slice_columns).agg(*named(**figures)).drop(_HASH, IS_HOT)
 
     def carry(self, summaries: DataFrame, **carried: str) -> "Series":
         """Give the rows of each hot slice some columns that are derived from its summary.
@@ -168,12 +196,13 @@ class Series:
         position = f"struct({', '.join(self.order)})"
         own, figures, carried, combined = {}, {}, {}, {}
         for name, column in columns.items():
-            own[name] = column.within.format(value=column.value, window=self.slice_window)
+            own[name] = column.within.format(value=column.value, **_windows(self._slice_columns, self.order))
             figures[name] = column.summary.format(value=column.value, position=position)
-            carried[f"_carried_{name}"] = column.across.format(value=name, window=self.summary_window)
+            carried[f"_carried_{name}"] = column.across.format(value=name, **_windows(self.keys, [SLICE]))
             combined[name] = column.combine.format(own=name, carried=f"_carried_{name}")
-        local = self.transform(lambda rows: rows.withColumns(computed(**own)))
+        shared = self.shuffled()
+        local = shared.transform(lambda rows: rows.withColumns(computed(**own)))
         if not self.has_hot_keys:
             return local
-        informed = local.carry(self.summarise(**figures), **carried)
+        informed = local.carry(shared.summarise(**figures), **carried)
         return informed.transform(lambda rows: rows.withColumns(computed(**combined)).drop(*carried))

@@ -1,15 +1,15 @@
 """Defences against hot keys: cutting them into slices, and joins that do not pile them up."""
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.sql import computed, identifier, named, once
-from sensorloom.storage import checkpoint
+from sensorloom.storage import cached, checkpoint
 
 
 class Limit(NamedTuple):
@@ -26,6 +26,7 @@ class Limit(NamedTuple):
 MIN_SLICE_ROWS = Limit("spark.sensorloom.minSliceRows", 20_000)
 MAX_SLICE_ROWS = Limit("spark.sensorloom.maxSliceRows", 2_000_000)
 BROADCAST_BYTES = Limit("spark.sensorloom.broadcastBytes", 64 * 2**20)
+STREAM_LANES = Limit("spark.sensorloom.streamLanes", 16)
 
 SLICE = "_slice"
 IS_HOT = "_is_hot"
@@ -34,7 +35,6 @@ IS_CUT = "_is_cut"
 MAX_CUTS = 100_000
 _SAMPLES_PER_SLICE = 24
 _SLICES_PER_CORE = 16
-_STREAM_LANES = 16
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -78,29 +78,33 @@ def slice_size(spark: SparkSession, total: int) -> int:
     return max(wanted, total // MAX_CUTS)
 
 
+def _sampling_rate(size: int) -> float:
+    return min(_SAMPLES_PER_SLICE / size, 1.0)
+
+
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Find the hot keys and their cuts from a sample; None if no key is hot.
+    """Find the hot keys and their cuts in one pass over their columns; None if no key is hot.
 
-    The sample only decides how work is divided. Any cuts give the same results.
+    The sample is dense enough for the smallest slices. Its size tells that of the table, and it is then
+    thinned to suit. It only decides how work is divided: any cuts give the same results.
     """
-    total = rows.count()
-    size = slice_size(rows.sparkSession, total)
-    if total <= size:
-        return None
-    step = min(_SAMPLES_PER_SLICE, size)
-    points = (
-        rows.select(*named(_cut_key=f"struct({', '.join(keys)})", point=f"struct({', '.join(order)})"))
-        .sample(step / size, seed=0)
-        .withColumns(computed(rank="row_number() OVER (PARTITION BY _cut_key ORDER BY point)"))
-        .where(f"rank % {step} = 0")
-        .groupBy("_cut_key")
-        .agg(*named(_points="sort_array(collect_set(point))"))
-        .toArrow()
-    )
-    if points.num_rows == 0:
-        return None
-    most = pc.max(pc.list_value_length(points["_points"])).as_py()
-    return Cuts(keys, order, rows.sparkSession.createDataFrame(points), most)
+    spark = rows.sparkSession
+    densest = _sampling_rate(slice_size(spark, 0))
+    placed = rows.select(*named(_cut_key=f"struct({', '.join(keys)})", point=f"struct({', '.join(order)})"))
+    with cached(placed.sample(densest, seed=0)) as sample:
+        total = round(sample.count() / densest)
+        size = slice_size(spark, total)
+        if total <= size:
+            return None
+        points = checkpoint(
+            sample.sample(_sampling_rate(size) / densest, seed=1)
+            .withColumns(computed(rank="row_number() OVER (PARTITION BY _cut_key ORDER BY point)"))
+            .where(f"rank % {min(_SAMPLES_PER_SLICE, size)} = 0")
+            .groupBy("_cut_key")
+            .agg(*named(_points="sort_array(collect_set(point))"))
+        )
+    most = points.selectExpr("max(size(_points))").first()[0]
+    return Cuts(keys, order, points, most) if most else None
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -120,18 +124,24 @@ class Lookup:
         size = table.selectExpr(f"sum({_ROW_OVERHEAD_BYTES} + octet_length(string(struct(*))))").first()[0]
         self.fits_broadcast = (size or 0) <= BROADCAST_BYTES.of(table.sparkSession)
 
+    def updated(self, table: DataFrame) -> "Lookup":
+        """The lookup of a later version with the same keys and values of fixed width, which need not be measured."""
+        later = copy(self)
+        later.table = table
+        return later
+
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """Left or inner join, as a broadcast if the table's size allows.
 
         Otherwise the rows of a hot key are salted over several lanes, and only that key's lookup rows
-        are copied to each lane. A stream cannot be sampled, so all its keys get a fixed number of lanes.
+        are copied to each lane. A stream cannot be sampled, so all its keys get ``STREAM_LANES`` lanes.
         """
         lookup = self.table
         if self.fits_broadcast:
             return rows.join(F.broadcast(lookup), list(on), how)
         salted = rows.withColumn("_salt", F.xxhash64(*map(identifier, rows.columns)))
         if rows.isStreaming:
-            lanes = str(_STREAM_LANES)
+            lanes = str(STREAM_LANES.of(rows.sparkSession))
         elif cuts := find_cuts(salted, on, ["_salt"]):
             lanes = "coalesce(array_size(_points), 0) + 1"
             salted, lookup = cuts.attach(salted), cuts.attach(lookup)

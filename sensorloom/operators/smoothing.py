@@ -62,7 +62,7 @@ def exponential_smoothing(series: Series, value: str, alpha: float) -> DataFrame
         _first=f"first({value}) OVER ({window} ROWS UNBOUNDED PRECEDING)",
         _level=f"{value} * if(row_number() OVER ({window}) = 1, 1D, {alpha!r}D)",
     )
-    weighted = series.transform(lambda rows: rows.withColumns(start))
+    weighted = series.shuffled().transform(lambda rows: rows.withColumns(start))
     local = weighted.transform(lambda rows: _decayed_sums(rows, window, keep, horizon))
     if not series.has_hot_keys:
         return local.rows.selectExpr(*series.rows.columns, "seq_no", "_level AS smoothed")

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from datetime import datetime, timedelta
 from itertools import groupby
 
 import numpy as np
@@ -49,6 +50,15 @@ def test_as_many_cuts_as_a_cluster_makes_can_be_planned_and_run(spark, at_scale)
     assert smoothed.where("seq_no = id + 1 AND abs(smoothed - id + 4 * (1 - pow(0.8, id))) < 1e-6").count() == 140_000
 
 
+@pytest.mark.parametrize("night", [datetime(2025, 3, 30, 2), datetime(2025, 10, 26, 2)], ids=["skipped", "repeated"])
+def test_a_key_can_be_cut_in_an_hour_that_the_session_zone_skips_or_repeats(spark, at_scale, night):
+    times = [night + timedelta(seconds=18 * step) for step in range(200)]
+    rows = small_table(spark, [("hot", time) for time in times], "key string, time timestamp_ntz")
+    series = Series.of(rows, ["key"], ["time"])
+    assert series.has_hot_keys
+    assert_same_rows(series.with_next(later="time").drop("key"), zip(times, [*times[1:], None]))
+
+
 def test_scans_and_neighbours_cross_slices(spark, at_scale):
     series = series_of(spark, random_rows([None] * 9 + [1.0, 2.0, 5.0]))
     assert series.has_hot_keys
@@ -59,6 +69,7 @@ def test_scans_and_neighbours_cross_slices(spark, at_scale):
         c=ordered.running_sum("step"),
         d=ordered.earlier_max("value"),
         e=ordered.series_sum("value"),
+        f=ordered.later_max("value"),
     )
     plain = (
         f"lag(value) IGNORE NULLS OVER ({window})",
@@ -66,6 +77,7 @@ def test_scans_and_neighbours_cross_slices(spark, at_scale):
         f"sum(step) OVER ({window})",
         f"max(value) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
         "sum(value) OVER (PARTITION BY key)",
+        f"max(value) OVER ({window} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)",
     )
     assert_same_rows(scanned.rows, rows_of(series.rows, "*", *plain))
     assert_same_rows(series.with_next(a="step"), rows_of(series.rows, "*", f"lead(step) OVER ({window})"))

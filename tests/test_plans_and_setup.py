@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on a cluster, the shared folder, and the command line."""
 
 import re
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from sensorloom import __main__ as command_line
 from sensorloom import storage
 from sensorloom.plans import dashboards, fleet, ingest, shifts, signals, steps
+from sensorloom.session import setting
 from tests.support import assert_same_rows, plan_of, rows_of
 
 
@@ -35,6 +37,27 @@ def test_jobs_stay_in_the_jvm_and_shuffle_no_more_than_they_must(spark, data_dir
     assert not [name for name in operators if re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", name)]
 
 
+@pytest.mark.parametrize("job", [signals.alarm_context, signals.smooth_readings])
+def test_with_hot_keys_the_readings_are_sampled_once_then_scanned_and_shuffled_once(spark, data_dir, at_scale, job):
+    result = job(spark, data_dir)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("- Exchange hashpartitioning(_slice_hash") == plan.count("ReusedExchange") == 1
+    # The only other exchange moves one summary per hot slice.
+    assert plan.count("- Exchange ") == 2
+
+
+def test_a_setting_is_restored_when_its_last_holder_leaves(spark):
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    first, second = setting(spark, name, "4k"), setting(spark, name, "4k")
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert spark.conf.get(name, None) is not None
+    assert spark.conf.get(name, None) is None
+
+
 def test_a_payload_is_parsed_once(spark, data_dir):
     filtered = ingest.decode_readings(spark, data_dir).where("measure > 1 AND location > ''")
     assert plan_of(filtered).count('{"body":') == 1
