@@ -13,12 +13,13 @@ from sensorloom.operators.skew import lookup_join
 from sensorloom.storage import checkpoint
 
 DEFAULT_VERDICT = "healthy"
+MAX_CLOCK_ERROR = 3 * clock.DAY
 
 # Symptoms in a topic's own unit. They are divided by the topic's median, so one model serves all topics.
 _SCALED = ("jitter", "wide_jitter", "trend", "daily_step", "scatter")
 
 
-def _symptoms(readings: DataFrame) -> DataFrame:
+def _symptoms(readings: DataFrame, max_clock_error: int) -> DataFrame:
     """Per sensor: how often a value repeats, how far it jumps, and how its level moves over the days."""
     rows = usable(readings)
     steps = sensor_series(rows.select(*SENSOR, *TIME_ORDER, "measure")).with_previous(before="measure")
@@ -30,7 +31,7 @@ def _symptoms(readings: DataFrame) -> DataFrame:
     same_hour = "PARTITION BY topic, sensor_id, hour(hour_start)"
     clock_error = clock.seconds_between("reading_time", "arrival_time")
     hours = (
-        rows.where(f"abs({clock_error}) <= {3 * clock.DAY}")
+        rows.where(f"abs({clock_error}) <= {max_clock_error}")
         .groupBy(*SENSOR, *named(hour_start=HOUR_START))
         .agg(*named(value="avg(measure)"))
         .withColumns(computed(day="unix_date(date(hour_start))"))
@@ -54,9 +55,13 @@ def _symptoms(readings: DataFrame) -> DataFrame:
     return short_term.join(long_term, list(SENSOR), "left")
 
 
-def fault_features(readings: DataFrame) -> DataFrame:
-    """One array of ``symptoms`` per sensor, each measured against the sensor's peers on its topic."""
-    sensors = checkpoint(_symptoms(readings))
+def fault_features(readings: DataFrame, max_clock_error: int = MAX_CLOCK_ERROR) -> DataFrame:
+    """One array of ``symptoms`` per sensor, each measured against the sensor's peers on its topic.
+
+    A reading dated more than ``max_clock_error`` seconds from its arrival counts for jumps and repeats, but
+    not for trends: one clock reset to 1970 would flatten the slope of a whole week.
+    """
+    sensors = checkpoint(_symptoms(readings, max_clock_error))
     typical = {f"typical_{name}": f"percentile_approx(abs({name}), 0.5)" for name in ("repeats", *_SCALED)}
     relative = [
         "repeats - typical_repeats",
@@ -68,18 +73,25 @@ def fault_features(readings: DataFrame) -> DataFrame:
     return compared.select(*SENSOR, *named(symptoms=f"array({symptoms})"))
 
 
-def classify_sensor_faults(readings: DataFrame, inspections: DataFrame, train_before: date, seed: int = 0) -> DataFrame:
+def classify_sensor_faults(
+    readings: DataFrame,
+    inspections: DataFrame,
+    train_before: date,
+    seed: int = 0,
+    max_clock_error: int = MAX_CLOCK_ERROR,
+) -> DataFrame:
     """Train on the sensors last judged before a date and give every other one a ``predicted`` verdict.
 
     A later ``verdict`` is returned beside the prediction and has no part in it. Rare faults weigh as
-    much in training as the healthy majority.
+    much in training as the healthy majority. For ``max_clock_error``, see ``fault_features``.
     """
     labels = (
         inspections.where("verdict IS NOT NULL")
         .groupBy(*SENSOR)
         .agg(*named(verdict="max_by(verdict, struct(inspected_on, inspection_id))", judged_on="max(inspected_on)"))
     )
-    sensors = checkpoint(fault_features(readings).join(labels, list(SENSOR), "left").sortWithinPartitions(*SENSOR))
+    features = fault_features(readings, max_clock_error)
+    sensors = checkpoint(features.join(labels, list(SENSOR), "left").sortWithinPartitions(*SENSOR))
     sensors = sensors.withColumn("features", array_to_vector("symptoms"))
     teaches = f"coalesce(judged_on < DATE '{train_before.isoformat()}', false)"
     training, others = sensors.where(teaches), sensors.where(f"NOT {teaches}")

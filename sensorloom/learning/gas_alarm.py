@@ -15,9 +15,6 @@ MEASURES = ("temperature", "humidity", "light", "sound")
 
 _FEATURES = [f"coalesce(excess_{measure}, 0)" for measure in MEASURES]
 
-# Training polls are counted on a grid this fine, so the optimiser's passes do not grow with the data.
-_GRID = 0.25
-
 
 @dataclass(frozen=True)
 class GasAlarmModel:
@@ -32,14 +29,13 @@ class GasAlarmModel:
         """Learn from the polls whose pin was read. Without both outcomes it predicts the base rate."""
         labelled = storage.checkpoint(samples.where("gas_pin IS NOT NULL"))
         norms = Norms.fit(labelled, MEASURES)
-        point = f"array({', '.join(f'rint({feature} / {_GRID}D) * {_GRID}D' for feature in _FEATURES)})"
-        examples = norms.attach(labelled).select(*named(point=point, label="double(gas_pin = 0)"))
-        grid = storage.checkpoint(examples.groupBy("point", "label").count())
-        outcomes = dict(grid.groupBy("label").sum("count").collect())
+        point = f"array({', '.join(_FEATURES)})"
+        examples = storage.checkpoint(norms.attach(labelled).select(*named(point=point, label="double(gas_pin = 0)")))
+        outcomes = dict(examples.groupBy("label").count().collect())
         if len(outcomes) < 2:
             return cls(norms, [0.0] * len(MEASURES), math.log((outcomes.get(1, 0) + 1) / (outcomes.get(0, 0) + 1)))
-        regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25, tol=1e-4)
-        fitted = regression.fit(grid.withColumn("features", array_to_vector("point")))
+        regression = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4)
+        fitted = regression.fit(examples.withColumn("features", array_to_vector("point")))
         return cls(norms, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def score(self, samples: DataFrame) -> DataFrame:

@@ -162,23 +162,23 @@ def parse_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.parse_log(read_table(spark, data_dir, "log_lines")).drop("line_text")
 
 
-def save_tables(spark: SparkSession, data_dir: str, database: str = "log_headers") -> DataFrame:
-    """Replace one table per log with only the time and topic of its lines, and return their rows."""
-    headers = messages.parse_log(read_table(spark, data_dir, "log_lines"), keep_payload=False)
-    rows = headers.selectExpr("log_name AS table_name", "log_time", "topic")
-    warehouse.save_tables(rows, database, location=storage.new_folder(spark, "log-headers"))
+def save_tables(spark: SparkSession, data_dir: str, database: str = "parsed_logs") -> DataFrame:
+    """Replace one table per log with the time, topic and payload of its lines, and return their rows."""
+    lines = messages.parse_log(read_table(spark, data_dir, "log_lines"))
+    rows = lines.selectExpr("log_name AS table_name", "log_time", "topic", "payload")
+    warehouse.save_tables(rows, database, location=storage.new_folder(spark, "parsed-logs"))
     return warehouse.scan_tables(spark, database=database).select(rows.columns)
 
 
 def scan_table(
-    spark: SparkSession, data_dir: str, table: str = "temperature", database: str = "log_headers"
+    spark: SparkSession, data_dir: str, table: str = "temperature", database: str = "parsed_logs"
 ) -> DataFrame:
     """Save the tables, then read one of them by name."""
     save_tables(spark, data_dir, database)
     return warehouse.scan_table(spark, table, database)
 
 
-def list_tables(spark: SparkSession, data_dir: str, database: str = "log_headers") -> DataFrame:
+def list_tables(spark: SparkSession, data_dir: str, database: str = "parsed_logs") -> DataFrame:
     """Save the tables, then list them from the catalog with their row counts."""
     save_tables(spark, data_dir, database)
     return warehouse.table_sizes(spark, database)
