@@ -3,15 +3,17 @@
 A *cell* is a location during one clock hour, and a sensor's value there is its mean measure.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sensorloom.functions import clock
 from sensorloom.functions.sql import computed, named
 from sensorloom.operators.components import connected_components
 from sensorloom.operators.readings import hourly_means, temperatures
-from sensorloom.operators.series import Series, series_sum
-from sensorloom.operators.skew import lookup_join
+from sensorloom.operators.skew import Lookup, lookup_join
 from sensorloom.storage import checkpoint, written
 
 CELL = ("location", "hour_start")
@@ -21,95 +23,132 @@ def calibrate_sensor_bias(readings: DataFrame, passes: int = 10) -> DataFrame:
     """Each sensor's constant error, by alternately estimating the cells' levels and the sensors' biases.
 
     A bias is averaged over one cell more than the sensor has, which pulls thin evidence towards zero.
+    The cell values are stored once. A pass reduces them by partial aggregates and stores only the biases.
     """
-    values = checkpoint(hourly_means(temperatures(readings), "sensor_id", "location"))
-    by_cell = Series.of(values.where("location IS NOT NULL"), CELL, ["sensor_id"])
-    by_sensor = Series.of(values, ["sensor_id"], CELL)
-    shared = by_cell.scan(n_sensors=series_sum("1")).rows.where("n_sensors > 1")
-    cells = shared.withColumns(computed(n_cells="0L", bias="0D"))
-    for _ in range(passes):
-        levelled = by_cell.over(cells).scan(total=series_sum("value - bias")).rows
-        summed = by_sensor.over(levelled).scan(n_cells=series_sum("1"), excess=series_sum("value - total / n_sensors"))
-        cells = written(summed.rows.select(*shared.columns, "n_cells", *named(bias="excess / (n_cells + 1)")))
-    biases = cells.select("sensor_id", "n_cells", "bias").dropDuplicates(["sensor_id"])
-    return values.select("sensor_id").distinct().join(biases, "sensor_id", "left").fillna(0)
-
-
-def _as_grid(stays: pa.Table) -> np.ndarray:
-    """One row per stay and one column per hour that two of them share, with NaN for no value."""
-    hours, levels = stays["hours"].combine_chunks(), stays["levels"].combine_chunks().flatten().to_numpy()
-    _, hour, n_stays = np.unique(hours.flatten(), return_inverse=True, return_counts=True)
-    column, is_shared = np.cumsum(n_stays > 1)[hour] - 1, n_stays[hour] > 1
+    values = written(hourly_means(temperatures(readings), "sensor_id", "location"))
+    crowds = values.groupBy(*CELL).agg(*named(level="avg(value)", n_sensors="count(*)"))
+    levels = Lookup(written(crowds.where("location IS NOT NULL AND n_sensors > 1").drop("n_sensors")))
+
+    def biases_under(levels: Lookup) -> DataFrame:
+        figures = named(n_cells="count(*)", bias="sum(value - level) / (count(*) + 1)")
+        return written(levels.join(values, CELL, "inner").groupBy("sensor_id").agg(*figures))
+
+    shared = written(levels.join(values, CELL, "inner").drop("level"))
+    biases = Lookup(biases_under(levels))
+    for _ in range(passes - 1):
+        corrected = biases.join(shared, ["sensor_id"]).groupBy(*CELL).agg(*named(level="avg(value - bias)"))
+        biases = biases.updated(biases_under(levels.updated(corrected)))
+    return values.select("sensor_id").distinct().join(biases.table, "sensor_id", "left").fillna(0)
+
+
+def _as_grid(stays: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """One row per stay and one column per cell that two of them share, with NaN for no value; and each cell's room."""
+    lists = stays["cells"].combine_chunks()
+    rooms, hours, levels = (field.to_numpy() for field in lists.flatten().flatten())
+    cells, cell, n_stays = np.unique(np.column_stack([rooms, hours]), axis=0, return_inverse=True, return_counts=True)
+    column, is_shared = np.cumsum(n_stays > 1)[cell] - 1, n_stays[cell] > 1
     grid = np.full((stays.num_rows, np.count_nonzero(n_stays > 1)), np.nan)
-    grid[hours.value_parent_indices().to_numpy()[is_shared], column[is_shared]] = levels[is_shared]
-    return grid
-
-
-def _compare_tile(min_cells: int, max_difference: float, tile: pa.Table) -> pa.Table:
-    """Compare the stays of a tile's two blocks hour by hour, and keep the pairs that may be linked."""
-    grid = _as_grid(tile)
-    block, elsewhere = tile["block"].to_numpy(), tile["cells_elsewhere"].to_numpy()
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    right = np.flatnonzero(block == high)
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for row in np.flatnonzero(block == low):
-        others = right[right > row] if low == high else right
-        gaps = np.abs(grid[others] - grid[row])
-        shared, total = np.count_nonzero(~np.isnan(gaps), axis=1), np.nansum(gaps, axis=1)
-        could_share = np.minimum(elsewhere[others], elsewhere[row])
-        most = shared + could_share
-        keep = (shared > 0) & (most >= min_cells) & ((could_share > 0) | (total < max_difference * shared))
-        found.append((np.full(keep.sum(), row), others[keep], shared[keep], total[keep]))
-    a, b, shared, total = map(np.concatenate, zip(*found))
-    return pa.table({"a": tile["sensor_id"].take(a), "b": tile["sensor_id"].take(b), "shared": shared, "total": total})
-
-
-def sensor_links(values: DataFrame, min_cells: int, max_difference: float, block_size: int = 256) -> DataFrame:
-    """The pairs ``(a, b)`` that share enough cells and differ little over them on average.
-
-    A sensor's hours in one location are packed into one *stay*. A location's stays are dealt into
-    blocks, and each two blocks are compared as a matrix in a task of their own, so a crowded room
-    spreads over the cluster. Only links leave a task, and partial sums for two sensors that both
-    stood elsewhere too.
+    grid[lists.value_parent_indices().to_numpy()[is_shared], column[is_shared]] = levels[is_shared]
+    return grid, cells[n_stays > 1, 0]
+
+
+@dataclass(frozen=True)
+class Redundancy:
+    """Links sensors that share ``min_cells`` cells and differ by less than ``max_difference`` over them on average.
+
+    A sensor in a location is a *stay*. A location's stays are dealt into blocks, and each two blocks are
+    compared as a matrix in a task of their own, so a crowded room spreads over the cluster. A stay brings all
+    of its sensor's cells along, which lets the first room that two sensors share decide their link. So a tile
+    returns one row per sensor. Only a sensor in more than ``max_rooms`` locations, such as a factory default
+    id, brings just the local cells, and its pairs are summed over the rooms.
     """
-    packed = (
-        values.where("location IS NOT NULL")
-        .groupBy("sensor_id", "location")
-        .agg(*named(cells="collect_list(struct(hour_start, value))"))
-    )
-    stay = named(hours="cells.hour_start", levels="cells.value", cells_elsewhere="n_cells - size(cells)")
-    counted = Series.of(checkpoint(packed), ["sensor_id"], ["location"]).scan(n_cells=series_sum("size(cells)")).rows
-    stays = checkpoint(counted.where(f"n_cells >= {min_cells}").select("sensor_id", "location", *stay))
-    rooms = stays.groupBy("location").count().where("count > 1")
-    blocks = rooms.select("location", *named(n_blocks=f"int(ceil(count / {block_size}))"))
-    tiles = (
-        lookup_join(stays, blocks, ["location"], "inner")
-        .withColumns(computed(block="pmod(hash(sensor_id), n_blocks)"))
-        .withColumns(computed(other="explode(sequence(0, n_blocks - 1))"))
-        .withColumns(computed(low="least(block, other)", high="greatest(block, other)"))
-    )
-    compared = tiles.groupBy("location", "low", "high").applyInArrow(
-        lambda tile: _compare_tile(min_cells, max_difference, tile), "a string, b string, shared bigint, total double"
-    )
-    return (
-        compared.select(*named(a="least(a, b)", b="greatest(a, b)"), "shared", "total")
-        .groupBy("a", "b")
-        .agg(*named(shared="sum(shared)", difference="sum(total) / sum(shared)"))
-        .where(f"shared >= {min_cells} AND difference < {max_difference}D")
-    )
-
-
-def redundant_sensor_groups(readings: DataFrame, min_cells: int = 12, max_difference: float = 1.500001) -> DataFrame:
+
+    min_cells: int = 12
+    max_difference: float = 1.500001
+    block_size: int = 256
+    max_rooms: int = 8
+
+    def groups(self, values: DataFrame) -> DataFrame:
+        """For each sensor of the stored cell values: its group of linked sensors, and its own number of links."""
+        compared = written(self.compare(values))
+        summed = compared.where("shared > 0").groupBy(*named(a="least(a, b)", b="greatest(a, b)"))
+        figures = named(shared="sum(shared)", difference="sum(total) / sum(shared)")
+        is_link = f"shared >= {self.min_cells} AND difference < {self.max_difference}D"
+        roaming = written(summed.agg(*figures).where(is_link).select("a", "b"))
+        settled = compared.where("n_links > 0")
+
+        ends = roaming.selectExpr("explode(array(a, b)) AS sensor_id", "1L AS n_links")
+        degrees = ends.union(settled.select("a", "n_links")).groupBy("sensor_id").agg(*named(n_links="sum(n_links)"))
+        components = connected_components(roaming.union(settled.select("a", "b")))
+        members = checkpoint(
+            values.select("sensor_id")
+            .distinct()
+            .join(degrees, "sensor_id", "left")
+            .join(components.toDF("sensor_id", "component"), "sensor_id", "left")
+            .withColumns(computed(component="coalesce(component, sensor_id)", n_links="coalesce(n_links, 0)"))
+        )
+        groups = members.groupBy("component").agg(*named(group_id="min(sensor_id)", group_size="count(*)"))
+        return lookup_join(members, groups, ["component"]).select("sensor_id", "group_id", "group_size", "n_links")
+
+    def compare(self, values: DataFrame) -> DataFrame:
+        """What the tiles return.
+
+        A row with ``n_links`` counts the links of ``a`` in a tile and names a sensor ``b`` that it is connected
+        to. A row with ``shared`` cells and their ``total`` difference is one room's part of an undecided pair.
+        """
+        stays = checkpoint(self._stays(values))
+        rooms = stays.groupBy("room").count().where("count > 1")
+        blocks = rooms.select("room", *named(n_blocks=f"int(ceil(count / {self.block_size}))"))
+        tiles = (
+            lookup_join(stays, blocks, ["room"], "inner")
+            .withColumns(computed(block="pmod(hash(sensor_id), n_blocks)"))
+            .withColumns(computed(other="explode(sequence(0, n_blocks - 1))"))
+            .withColumns(computed(low="least(block, other)", high="greatest(block, other)"))
+        )
+        schema = "a string, b string, n_links bigint, shared bigint, total double"
+        return tiles.groupBy("room", "low", "high").applyInArrow(lambda tile: self._compare_tile(tile), schema)
+
+    def _stays(self, values: DataFrame) -> DataFrame:
+        cell = f"struct(room, {clock.epoch_micros('hour_start')} AS hour, value)"
+        placed = values.where("location IS NOT NULL").withColumns(computed(room="xxhash64(location)"))
+        local = checkpoint(placed.groupBy("sensor_id", "room").agg(*named(cells=f"collect_list({cell})")))
+        sizes = local.groupBy("sensor_id").agg(*named(n_cells="sum(size(cells))", roams=f"count(*) > {self.max_rooms}"))
+        stays = lookup_join(local, sizes.where(f"n_cells >= {self.min_cells}"), ["sensor_id"], "inner")
+        brought = computed(
+            elsewhere="n_cells - size(cells)",
+            cells="flatten(collect_list(cells) OVER (PARTITION BY sensor_id, if(roams, room, 0)))",
+        )
+        return stays.withColumns(brought).drop("n_cells")
+
+    def _compare_tile(self, tile: pa.Table) -> pa.Table:
+        grid, rooms = _as_grid(tile)
+        block, elsewhere, roams = (tile[name].to_numpy() for name in ("block", "elsewhere", "roams"))
+        room, low, high = (tile[name][0].as_py() for name in ("room", "low", "high"))
+        right = np.flatnonzero(block == high)
+        n_links, leader, found = np.zeros(len(grid), np.int64), np.arange(len(grid)), []
+        for row in np.flatnonzero(block == low):
+            others = right[right > row] if low == high else right
+            own = np.flatnonzero(~np.isnan(grid[row]))
+            gaps = np.abs(grid[np.ix_(others, own)] - grid[row, own])
+            both = ~np.isnan(gaps)
+            shared, total = both.sum(axis=1), np.nansum(gaps, axis=1)
+            meet_first_here = both[:, rooms[own] == room].any(axis=1) & ~both[:, rooms[own] < room].any(axis=1)
+            unseen = np.where(roams[others] | roams[row], np.minimum(elsewhere[others], elsewhere[row]), 0)
+            possible = meet_first_here & (shared + unseen >= self.min_cells)
+
+            linked = others[possible & (unseen == 0) & (total < self.max_difference * shared)]
+            n_links[linked] += 1
+            n_links[row] += len(linked)
+            leader[np.isin(leader, leader[linked])] = leader[row]
+            part = possible & (unseen > 0)
+            found.append(np.broadcast_arrays(row, others[part], 0, shared[part], total[part]))
+        linked = np.flatnonzero(n_links)
+        found.append(np.broadcast_arrays(linked, leader[linked], n_links[linked], 0, 0.0))
+        a, b, *figures = map(np.concatenate, zip(*found))
+        ends = [tile["sensor_id"].take(a), tile["sensor_id"].take(b)]
+        return pa.table([*ends, *figures], ["a", "b", "n_links", "shared", "total"])
+
+
+def redundant_sensor_groups(readings: DataFrame, rule: Redundancy = Redundancy()) -> DataFrame:
     """Groups of sensors that measure the same air, directly or through a chain of any length."""
-    values = checkpoint(hourly_means(temperatures(readings), "sensor_id", "location"))
-    links = checkpoint(sensor_links(values, min_cells, max_difference))
-    degrees = links.selectExpr("explode(array(a, b)) AS sensor_id").groupBy("sensor_id").agg(*named(n_links="count(*)"))
-    members = checkpoint(
-        values.select("sensor_id")
-        .distinct()
-        .join(degrees, "sensor_id", "left")
-        .join(connected_components(links).toDF("sensor_id", "component"), "sensor_id", "left")
-        .withColumns(computed(component="coalesce(component, sensor_id)", n_links="coalesce(n_links, 0)"))
-    )
-    groups = members.groupBy("component").agg(*named(group_id="min(sensor_id)", group_size="count(*)"))
-    return lookup_join(members, groups, ["component"]).select("sensor_id", "group_id", "group_size", "n_links")
+    return rule.groups(checkpoint(hourly_means(temperatures(readings), "sensor_id", "location")))

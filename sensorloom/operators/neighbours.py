@@ -114,11 +114,12 @@ def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0, shard_size
     radii = at_home.where(f"neighbour_no = {k}").select("id", *named(radius=f"distance * {reach}D"))
     seekers = members.withColumnsRenamed({"cell": "home_cell", "shard": "home_shard"}).join(radii, "id", "left")
     seekers = seekers.withColumns(computed(radius="coalesce(radius, 1e150)")).where("radius > 0")
-    wanted = seekers.withColumn("cell", F.explode(cells_within("vector", "radius")))
+    routes = checkpoint(seekers.withColumn("cells", cells_within("vector", "radius")))
+    wanted = routes.withColumn("cell", F.explode("cells")).drop("cells")
     visits = (
         lookup_join(wanted, shards, ["cell"], "inner")
         .withColumns(computed(shard="explode(sequence(0, n_shards - 1))"))
         .where("cell <> home_cell OR shard <> home_shard")
     )
-    abroad = _search(checkpoint(visits.select(members.columns)), members, k)
+    abroad = _search(visits.select(members.columns), members, k)
     return _best(at_home.drop("neighbour_no").unionByName(abroad), k)

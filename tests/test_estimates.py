@@ -95,11 +95,15 @@ def test_level_shifts_are_the_best_cuts(spark, large_data_dir):
     assert_same_rows(signals.temperature_level_shifts(spark, large_data_dir), expected)
 
 
-def test_links_in_crowded_rooms_between_which_sensors_move(spark):
-    chance = np.random.default_rng(4)
+CELL_VALUES = "sensor_id string, location string, hour_start timestamp_ntz, value double"
+
+
+@pytest.mark.parametrize("max_rooms", [1, 2, 8])
+def test_links_in_crowded_rooms_between_which_sensors_move(spark, max_rooms):
+    chance, rooms = np.random.default_rng(4), ["hall", "yard", "loft"]
     cells = {
         f"s{sensor:02d}": {
-            ("hall" if hour < 8 or sensor % 2 else "yard", at(hours=hour)): sensor / 10 + chance.normal()
+            (rooms[min(hour // 7, sensor % 3)], at(hours=hour)): sensor / 10 + chance.normal()
             for hour in range(18)
             if chance.random() < 0.85
         }
@@ -111,5 +115,16 @@ def test_links_in_crowded_rooms_between_which_sensors_move(spark):
     }
     expected = [pair for pair, found in gaps.items() if len(found) >= 12 and np.mean(found) < 1.5]
     rows = [(sensor, *cell, value) for sensor, own in cells.items() for cell, value in own.items()]
-    values = small_table(spark, rows, "sensor_id string, location string, hour_start timestamp_ntz, value double")
-    assert_same_rows(colocation.sensor_links(values, 12, 1.5, block_size=6).select("a", "b"), expected)
+    groups = {sensor: {sensor} for sensor in cells}
+    for a, b in expected:
+        groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
+    found = colocation.Redundancy(12, 1.5, 6, max_rooms).groups(small_table(spark, rows, CELL_VALUES))
+    assert_same_rows(found, [(s, min(own), len(own), sum(s in pair for pair in expected)) for s, own in groups.items()])
+
+
+def test_a_tile_of_a_room_where_all_agree_returns_one_row_per_sensor(spark):
+    cells = [("hall" if hour < 9 else "yard", at(hours=hour)) for hour in range(12)]
+    rows = [(f"s{n:04d}", *cell, 20.0) for n in range(2000) for cell in cells]
+    values, rule = small_table(spark, rows, CELL_VALUES), colocation.Redundancy(block_size=500)
+    assert rule.compare(values).count() <= 4 * 2000
+    assert set(rows_of(rule.groups(values).drop("sensor_id"))) == {("s0000", 2000, 1999)}
