@@ -5,6 +5,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A row's number within its task, from 0.
+ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
+
 
 def named(**expressions: str) -> list[Column]:
     """Aliased columns for ``select``, ``groupBy`` and ``agg``."""

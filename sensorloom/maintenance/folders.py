@@ -4,17 +4,17 @@ Each takes a files table, either from ``hour_folders.read_files`` or from a stor
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorloom import storage
 from sensorloom.functions import clock
-from sensorloom.functions.sql import computed, named
+from sensorloom.functions.sql import ROW_IN_PARTITION, computed, named
 from sensorloom.operators.messages import READING, parse_payloads
-from sensorloom.operators.series import Series, running_sum
 from sensorloom.operators.shifts import SLOT, validate_requests
 from sensorloom.operators.skew import lookup_join
 from sensorloom.sources.archive import HOUR_FOLDER
 from sensorloom.sources.broker import Broker, write_topics
-from sensorloom.sources.hour_folders import FILE_LINES, hour_payloads, locate_files, split_lines
+from sensorloom.sources.hour_folders import hour_payloads, locate_files, split_lines
 from sensorloom.sources.json_export import export_readings
 
 _IMPORTED_SCHEMA = """file_path string, topic string, dt date, hr int, reading_time timestamp_ntz,
@@ -59,22 +59,26 @@ def compact_hour_folders(files: DataFrame, target: str) -> DataFrame:
 def replay_to_topics(files: DataFrame, broker: Broker) -> None:
     """Publish every line again, numbered per topic from 0 in order of path and position.
 
-    Only the files' line counts are put in order. Each file then numbers its own lines, so no task
-    sees a whole topic. A message arrives at the start of its folder's hour and so is filed there again.
+    Each task splits a range of the files and numbers its lines. One count per range and topic then gives
+    the offsets, so no task sees a whole topic. A message arrives at the start of its folder's hour and so
+    is filed there again.
     """
-    located, piece = locate_files(files).where("file_bytes IS NOT NULL"), ["file_path", "first_byte"]
-    counts = storage.checkpoint(located.select("topic", *piece, *named(n_lines=f"size({FILE_LINES})")))
-    ends = Series.of(counts, ["topic"], piece).scan(end_offset=running_sum("n_lines")).rows
-    numbered = located.join(ends.select(*piece, *named(first_offset="end_offset - n_lines")), piece)
+    in_order = ["file_path", "first_byte"]
+    ranges = locate_files(files).repartitionByRange(*in_order).sortWithinPartitions(*in_order)
+    lines = split_lines(ranges).select("file_path", *HOUR_FOLDER, "payload")
+    lines = storage.written(lines.withColumns(computed(task="spark_partition_id()", place=ROW_IN_PARTITION)))
+    counts = lines.groupBy("topic", "task").agg(*named(n_lines="count(*)", first_place="min(place)"))
+    shift = "sum(n_lines) OVER (PARTITION BY topic ORDER BY task) - n_lines - first_place"
+    numbered = lines.join(F.broadcast(counts.select("topic", "task", *named(shift=shift))), ["topic", "task"])
     message = named(
         msg_partition="0L",
-        msg_offset="first_offset + line_no",
+        msg_offset="place + shift",
         arrival_time=clock.utc_time("timestampadd(HOUR, hr, CAST(dt AS timestamp_ntz))"),
         msg_key="binary(NULL)",
         msg_value="binary(payload)",
         origin="file_path",
     )
-    write_topics(split_lines(numbered).select("topic", *message), broker)
+    write_topics(numbered.select("topic", *message), broker)
 
 
 def answer_requests(requests: DataFrame, files: DataFrame, answers_root: str) -> DataFrame:

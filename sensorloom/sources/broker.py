@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom import storage
 from sensorloom.functions import clock
-from sensorloom.functions.sql import named
+from sensorloom.functions.sql import ROW_IN_PARTITION, computed, named
 from sensorloom.model import TOPICS
 from sensorloom.operators.messages import MESSAGE_ID, keep_topics
 from sensorloom.operators.skew import lookup_join
@@ -26,6 +26,7 @@ BODY_BYTES = "bigint(coalesce(length(msg_value), 0))"
 _FOLDER_SCHEMA = """msg_partition bigint, msg_offset bigint, arrival_time timestamp_ntz, msg_key binary,
     msg_value binary, origin string, topic string"""
 _COMMIT_LOG = "_spark_metadata"
+_RUN_OF_OFFSETS = 10_000
 
 
 def end_offsets(messages: DataFrame) -> DataFrame:
@@ -71,6 +72,15 @@ class FolderBroker:
         return resume_ingest(writer, checkpoint, every)
 
 
+def numbered_anew(messages: DataFrame, broker: "Broker") -> DataFrame:
+    """Give each row of a table a place of its own after all that a folder holds, as Kafka does by itself."""
+    if isinstance(broker, KafkaBroker):
+        return messages
+    end = broker.snapshot(messages.sparkSession).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
+    place = computed(msg_partition="bigint(spark_partition_id())", msg_offset=f"{end} + {ROW_IN_PARTITION}")
+    return messages.withColumns(place)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""
     return records.select(
@@ -85,20 +95,32 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as rows for Spark's Kafka sink. The broker assigns partitions, offsets and times."""
+def to_kafka_records(messages: DataFrame, ordered_partitions: int | None = None) -> DataFrame:
+    """Messages as rows for Spark's Kafka sink. The broker assigns offsets and times.
+
+    With ``ordered_partitions``, runs of offsets are dealt to so many partitions of each topic, and one task
+    sends each partition's messages in order of offset. Without, tasks send side by side in any order.
+    """
     columns = {"key": "msg_key", "value": "msg_value"}
     if "origin" in messages.columns:
         columns["headers"] = "array(struct('origin' AS key, binary(origin) AS value))"
+    if ordered_partitions:
+        lane = f"int(pmod(msg_partition + msg_offset div {_RUN_OF_OFFSETS}, {ordered_partitions}))"
+        dealt = messages.withColumns(computed(lane=lane)).repartition("topic", "lane")
+        messages, columns["partition"] = dealt.sortWithinPartitions("topic", "lane", "msg_offset"), "lane"
     return messages.select("topic", *named(**columns))
 
 
 @dataclass(frozen=True)
 class KafkaBroker:
-    """A Kafka cluster. The session needs Spark's ``spark-sql-kafka-0-10`` package."""
+    """A Kafka cluster. The session needs Spark's ``spark-sql-kafka-0-10`` package.
+
+    Give the topics' number of ``partitions`` to have tables, such as a replayed archive, published in order.
+    """
 
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int | None = None
 
     def _connect(self, endpoint):
         return endpoint.format("kafka").options(**{"kafka.bootstrap.servers": self.bootstrap_servers, **self.options})
@@ -110,15 +132,23 @@ class KafkaBroker:
 
     def publish(self, messages: DataFrame, checkpoint: str | None, every: str | None) -> StreamingQuery | None:
         """Send the messages at least once."""
-        records = to_kafka_records(messages)
-        if not records.isStreaming:
-            return self._connect(records.write).save()
-        return resume_ingest(self._connect(records.writeStream), checkpoint, every)
+        if not messages.isStreaming:
+            return self._connect(to_kafka_records(messages, self.partitions).write).save()
+        return resume_ingest(self._connect(to_kafka_records(messages).writeStream), checkpoint, every)
 
 
 Broker = FolderBroker | KafkaBroker
 
 
+def open_broker(spark: SparkSession, address: str) -> Broker:
+    """The cluster at ``kafka://host:port,...``, or else a folder, which is created if nothing was published yet."""
+    if address.startswith("kafka://"):
+        return KafkaBroker(address.removeprefix("kafka://"))
+    if not storage.exists(spark, address):
+        storage.make_folder(spark, address)
+    return FolderBroker(address)
+
+
 def read_topics(
     spark: SparkSession,
     broker: Broker,

@@ -29,6 +29,11 @@ from sensorloom.operators.shifts import shift_readings
 from sensorloom.session import setting
 
 PIECE_BYTES = 8 * 2**20
+TASK_BYTES = 128 * 2**20
+
+# Opening a file takes about as long as reading so much.
+_OPENING_BYTES = 2**16
+_IS_FINISHED = "left(substring_index(file_path, '/', -1), 1) NOT IN ('.', '_')"
 
 _HOUR_FILE_PATTERN = f"(?:{'|'.join(TOPICS)})/{DAY_PATTERN}--{HOUR_PATTERN}/[^/]+"
 _ESCAPING_PATH_PATTERN = r"(^|/)\.{0,2}(/|\z)"
@@ -130,10 +135,12 @@ def read_files(
     folders: Sequence[str] | None = None,
     include_hidden: bool = True,
     piece_bytes: int = PIECE_BYTES,
+    task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """A files table of some hour folders, or of all. Missing folders add nothing.
 
-    A large file gives several rows, cut at line ends, so it is read by several tasks.
+    A large file gives several rows, cut at line ends, so it is read by several tasks. There is a task for
+    about every ``task_bytes``, and at least one for each core.
     """
     uri = storage.full_uri(spark, root)
     if folders is None:
@@ -142,9 +149,10 @@ def read_files(
     pieces = spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())})).mapInArrow(
         partial(_list_pieces, uri, piece_bytes), "file_path string, first_byte bigint, stop bigint"
     )
-    if not include_hidden:
-        pieces = pieces.where("left(substring_index(file_path, '/', -1), 1) NOT IN ('.', '_')")
-    spread = pieces.repartition(spark.sparkContext.defaultParallelism, "file_path", "first_byte")
+    pieces = storage.checkpoint(pieces if include_hidden else pieces.where(_IS_FINISHED))
+    work = pieces.selectExpr(f"sum(stop - first_byte + {_OPENING_BYTES})").first()[0] or 0
+    n_tasks = max(work // task_bytes + 1, spark.sparkContext.defaultParallelism)
+    spread = pieces.repartition(n_tasks, "file_path", "first_byte")
     return spread.mapInArrow(partial(_read_pieces, uri), "file_path string, first_byte bigint, file_bytes binary")
 
 
@@ -189,7 +197,10 @@ def many_files(spark: SparkSession) -> AbstractContextManager:
 
 
 def stream_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """``hour_payloads`` of the finished files, as they appear in folders of any age."""
+    """``hour_payloads`` of the finished files, as they appear in folders of any age.
+
+    Spark does not list a name that ends in ``._COPYING_``; such a file is read once its upload renames it.
+    """
     storage.make_folder(spark, root)
     depth = len(re.findall("[^/]+", storage.full_uri(spark, root)))
     reader = spark.readStream.options(
@@ -202,4 +213,4 @@ def stream_payloads(spark: SparkSession, root: str) -> DataFrame:
             payload=lenient_utf8("value"),
         )
     )
-    return locate_files(payloads).where(has_content("payload"))
+    return locate_files(payloads).where(_IS_FINISHED).where(has_content("payload"))
