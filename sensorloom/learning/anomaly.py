@@ -11,7 +11,7 @@ from sensorloom.operators.samples import all_finite, distinct_samples
 from sensorloom.operators.skew import lookup_join
 from sensorloom.sources.batch_output import BatchOutput
 from sensorloom.streaming.runner import MicroBatchJob
-from sensorloom.streaming.state import SeenIds
+from sensorloom.streaming.state import SeenIds, by_hour
 
 MEASURES = ("temperature", "humidity", "light", "sound")
 
@@ -58,13 +58,13 @@ class AnomalyScores(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, models_path: str):
         super().__init__(spark, folder)
         self._models_path = models_path
-        self._seen = SeenIds(spark, f"{folder}/seen", ["sample_id"], "sample_time")
+        self._seen = SeenIds(spark, f"{folder}/seen", "sample_id bigint", by_hour("sample_time"))
         schema = "sample_id bigint, device_id bigint, score double, is_anomaly boolean"
         self._scores = BatchOutput(spark, f"{folder}/scores", schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._seen.first_deliveries(batch, batch_id)
-        self._scores.append(score_samples(fresh, self.spark.read.parquet(self._models_path)), batch_id)
+        with self._seen.first_deliveries(batch, batch_id) as fresh:
+            self._scores.append(score_samples(fresh, self.spark.read.parquet(self._models_path)), batch_id)
 
     def read(self) -> DataFrame:
         return self._scores.read()

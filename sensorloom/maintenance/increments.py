@@ -3,56 +3,65 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom import storage
-from sensorloom.functions.sql import named
+from sensorloom.functions.sql import computed, named
 from sensorloom.model import LOGGED_TOPICS
 from sensorloom.operators.messages import log_payloads, parse_payloads
 from sensorloom.operators.readings import HOUR_START, IS_COMPLETE, SENSOR, usable
 from sensorloom.sources.batch_output import BatchOutput
 from sensorloom.sources.merged_table import MergedTable, aggregating, by_day
 from sensorloom.sources.tables import SCHEMAS
+from sensorloom.streaming.state import SeenIds, by_hour
+
+HOUR_KEY = (*SENSOR, "hour_start")
+HOUR_SCHEMA = """topic string, sensor_id string, hour_start timestamp_ntz, n_readings bigint, total double,
+    min_measure double, max_measure double, first_load int, last_load int"""
+HOUR_FIGURES = {
+    "n_readings": "sum(n_readings)",
+    "total": "sum(total)",
+    "min_measure": "min(min_measure)",
+    "max_measure": "max(max_measure)",
+    "first_load": "min(first_load)",
+    "last_load": "max(last_load)",
+}
+
+_LINES_PER_STRETCH = 2**24
+
+
+def hourly_sums(readings: DataFrame, load_no: int) -> DataFrame:
+    """The usable readings as rows of ``HOUR_SCHEMA``, which ``HOUR_FIGURES`` can merge with others."""
+    figures = named(
+        n_readings="count(*)",
+        total="sum(measure)",
+        min_measure="min(measure)",
+        max_measure="max(measure)",
+        first_load=str(load_no),
+        last_load=str(load_no),
+    )
+    return usable(readings).groupBy(*SENSOR, *named(hour_start=HOUR_START)).agg(*figures)
+
+
+def with_means(sums: DataFrame) -> DataFrame:
+    """Rows of ``HOUR_SCHEMA`` with ``mean_measure`` in place of the total."""
+    return sums.withColumns(computed(total="total / n_readings")).withColumnRenamed("total", "mean_measure")
 
 
 class HourlyRollup:
     """Figures per sensor and hour. A late reading corrects its hour without earlier loads being reread."""
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = """topic string, sensor_id string, hour_start timestamp_ntz, n_readings bigint, total double,
-            min_measure double, max_measure double, first_load int, last_load int"""
-        combine = aggregating(
-            [*SENSOR, "hour_start"],
-            n_readings="sum(n_readings)",
-            total="sum(total)",
-            min_measure="min(min_measure)",
-            max_measure="max(max_measure)",
-            first_load="min(first_load)",
-            last_load="max(last_load)",
-        )
-        self._table = MergedTable(spark, root, schema, by_day("hour_start"), combine)
+        self._table = MergedTable(spark, root, HOUR_SCHEMA, by_day("hour_start"), aggregating(HOUR_KEY, **HOUR_FIGURES))
+        self._seen = SeenIds(spark, f"{root}/seen", "reading_id bigint", by_hour("arrival_time"))
 
     def load(self, readings: DataFrame, load_no: int) -> None:
-        """Add the usable readings of a load. A number that was loaded before is ignored."""
-        figures = named(
-            n_readings="count(*)",
-            total="sum(measure)",
-            min_measure="min(measure)",
-            max_measure="max(measure)",
-            first_load=str(load_no),
-            last_load=str(load_no),
-        )
-        self._table.merge(usable(readings).groupBy(*SENSOR, *named(hour_start=HOUR_START)).agg(*figures), load_no)
+        """Add the usable readings whose ids no earlier call brought. So a load may be repeated, or grow."""
+        turn = self._table.n_loads()
+        columns = ("reading_id", *SENSOR, "reading_time", "measure", "arrival_time")
+        with self._seen.first_deliveries(usable(readings).select(*columns), turn) as fresh:
+            self._table.merge(hourly_sums(fresh, load_no), turn)
 
     def read(self) -> DataFrame:
         """One row per sensor and hour, with the first and the last load that contributed to it."""
-        return self._table.read().selectExpr(
-            *SENSOR,
-            "hour_start",
-            "n_readings",
-            "total / n_readings AS mean_measure",
-            "min_measure",
-            "max_measure",
-            "first_load",
-            "last_load",
-        )
+        return with_means(self._table.read())
 
 
 class LoggedReadings:
@@ -71,18 +80,20 @@ class LoggedReadings:
             location string, measure double, n_lines bigint"""
         combine = aggregating(self._KEY, **self._FIGURES)
         self._table = MergedTable(spark, f"{root}/table", schema, by_day("reading_time"), combine)
+        self._seen = SeenIds(spark, f"{root}/seen", "line_id bigint", f"line_id div {_LINES_PER_STRETCH}")
         self.quarantine = BatchOutput(spark, f"{root}/quarantine", SCHEMAS["log_lines"])
 
-    def load(self, lines: DataFrame, load_no: int) -> None:
-        """Upsert the lines that hold a complete reading and quarantine the others."""
-        parsed = parse_payloads(log_payloads(lines, LOGGED_TOPICS)).selectExpr(
-            *self._KEY, "line_id", "location", "measure", f"if({IS_COMPLETE}, NULL, line_text) AS line_text"
-        )
-        with storage.cached(parsed):
-            rejected = parsed.where("line_text IS NOT NULL")
-            self.quarantine.append(rejected.withColumnRenamed("topic", "log_name"), load_no)
+    def load(self, lines: DataFrame) -> None:
+        """Of the lines whose ids no earlier call brought, upsert complete readings and quarantine the others."""
+        turn = self._table.n_loads()
+        columns = (*self._KEY, "line_id", "location", "measure", f"if({IS_COMPLETE}, NULL, line_text) AS line_text")
+        with (
+            self._seen.first_deliveries(lines, turn) as fresh,
+            storage.cached(parse_payloads(log_payloads(fresh, LOGGED_TOPICS)).selectExpr(*columns)) as parsed,
+        ):
+            self.quarantine.append(parsed.where("line_text IS NOT NULL").withColumnRenamed("topic", "log_name"), turn)
             accepted = parsed.where("line_text IS NULL").selectExpr("*", "1 AS n_lines")
-            self._table.merge(accepted.groupBy(*self._KEY).agg(*named(**self._FIGURES)), load_no)
+            self._table.merge(accepted.groupBy(*self._KEY).agg(*named(**self._FIGURES)), turn)
 
     def read(self) -> DataFrame:
         """The readings, each with the number of lines that reported it."""

@@ -46,10 +46,15 @@ class TieredReadings:
         return store
 
     def add(self, readings: DataFrame) -> None:
-        """Store readings by the site day, topic and hour of their arrival."""
+        """Store readings by the site day, topic and hour of their arrival.
+
+        A day that has a summary is closed. If any reading arrived on such a day, none are stored.
+        """
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {literal(self._folder)}")
         arrival = clock.site_time("arrival_time")
         filed = readings.withColumns(computed(hr=f"hour({arrival})", dt=f"date({arrival})"))
+        if (closed := self._summarised_days()) and (late := filed.where(filed.dt.isin(closed)).first()):
+            raise ValueError(f"{late.dt} has expired and takes no more readings")
         laid_out = storage.by_folder(filed, ["dt", "topic"]).sortWithinPartitions("dt", "topic", "hr")
         laid_out.write.saveAsTable(self._table, "parquet", "append", "dt", **self._table_options)
 
@@ -61,11 +66,12 @@ class TieredReadings:
         partitions = self._spark.sql(f"SHOW PARTITIONS {self._table}").collect()
         return [date.fromisoformat(row[0].removeprefix("dt=")) for row in partitions]
 
-    def expire(self, before: date) -> None:
-        """Summarise the days before a date and, only once the summaries are stored, drop them.
+    def _summarised_days(self) -> list[date]:
+        names = storage.names_in(self._spark, f"{self._folder}/summaries")
+        return [date.fromisoformat(name.removeprefix("dt=")) for name in names if name.startswith("dt=")]
 
-        Expire a day when no more of its rows can be added: its summary is written once.
-        """
+    def expire(self, before: date) -> None:
+        """Summarise the days before a date and, only once the summaries are stored, drop them."""
         expired = [day for day in self._raw_days() if day < before]
         if not expired:
             return

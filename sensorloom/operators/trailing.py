@@ -2,7 +2,8 @@
 
 Spark recomputes a sliding frame for every row, and a range join emits every pair. Here time is cut
 into blocks as long as the window, so that any window is the head of one block plus the tail of the
-block before. Both are running aggregates, and no task sees more than two blocks of a key.
+block before. Both are running aggregates, and no task sees more than two blocks of a key. Rows of
+one instant are merged first, so a block is bounded wherever the clock is coarse, such as whole seconds.
 """
 
 from collections.abc import Sequence
@@ -44,13 +45,11 @@ def trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, value: str,
     """Describe, for each key and instant t, the values from t - ``micros`` up to but excluding t.
 
     The columns are ``window_n``, ``window_mean``, ``window_sd``, ``window_min`` and ``window_max``,
-    beside ``own_min`` and ``own_max`` of the instant itself. A row with a null value asks for a
-    window without taking part in any; ``n_asking`` counts those.
+    beside ``own_min`` and ``own_max`` of the instant itself. Null values take part in no window.
     """
     instants = rows.groupBy(*keys, time).agg(
         *named(
             n=f"count({value})",
-            n_asking=f"count_if({value} IS NULL)",
             mean=f"avg({value})",
             m2=f"var_pop({value}) * count({value})",
             own_min=f"min({value})",
@@ -76,7 +75,6 @@ def trailing_stats(rows: DataFrame, keys: Sequence[str], time: str, value: str,
         time,
         "own_min",
         "own_max",
-        "n_asking",
         *named(
             window_n=count,
             window_mean=f"coalesce(head.mean, tail.mean) + {step} * {tail_share}",

@@ -157,8 +157,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make every field that devices send queryable, without anyone declaring a schema first.
 
-    One row per distinct object message. Fields get typed columns as they turn up; values that fit no column
-    stay in ``unmapped``.
+    One row per distinct object message. Every path, at any depth, gets a column for each type it is sent with.
     """
     table = DocumentTable(spark, new_folder(spark, "documents"))
     replay(read_table(spark, data_dir, "topic_messages"), "arrival_time", table.start)

@@ -44,11 +44,6 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return newest.select(*keys, "newest.*")
 
 
-def keeping_newest(keys: Sequence[str], order: Sequence[str]) -> Combine:
-    """Let a new row replace the stored row of its key only if it is later by ``order``."""
-    return lambda stored, changes: newest_rows(stored.unionByName(changes), keys, order)
-
-
 @dataclass(frozen=True)
 class MergedTable:
     """A table under ``root/current`` with one writer. ``combine(stored, changes)`` gives its new rows.
@@ -72,6 +67,11 @@ class MergedTable:
         """Start a new table from existing rows. Without this, the first merge starts from none."""
         self._write(rows, "current", "errorifexists")
 
+    def n_loads(self) -> int:
+        """How many loads have been applied, once an interrupted one is finished."""
+        self._publish_staged()
+        return len(storage.names_in(self.spark, f"{self.root}/applied"))
+
     def merge(self, changes: DataFrame, load: int | str) -> None:
         """Apply the changes of a load, unless a load of that name was applied before."""
         if not re.fullmatch(r"[\w-]+", str(load)):

@@ -1,11 +1,14 @@
 """The search index: documents sent in bulk format to a server, or to files that stand in for one."""
 
 import json
+import random
+import time
+import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from http import HTTPStatus
+from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +36,7 @@ class BulkFileIndex:
 
     root: str
     name: str = INDEX_NAME
+    replaces_by_id: ClassVar[bool] = False
 
     def write(self, documents: DataFrame, batch_id: int) -> None:
         """Store one batch of documents, in place of an earlier attempt at the same batch."""
@@ -57,30 +61,12 @@ def post_bulk(url: str, body: bytes) -> dict:
         return json.load(response)
 
 
-def _send_entries(
-    post: Callable[[bytes], dict], size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Post the entries and yield those that the server found unfit. Any other error fails the task."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, size):
-            entries = batch["entry"].slice(start, size).to_pylist()
-            answer = post("".join(entry + "\n" for entry in entries).encode())
-            refused = []
-            for entry, item in zip(entries, answer["items"], strict=True):
-                outcome = item["index"]
-                if outcome["status"] == HTTPStatus.BAD_REQUEST:
-                    refused.append({"entry": entry, "error": json.dumps(outcome["error"])})
-                elif "error" in outcome:
-                    raise RuntimeError(f"the index could not take a document: {outcome}")
-            if refused:
-                yield pa.RecordBatch.from_pylist(refused)
-
-
 @dataclass(frozen=True)
 class HttpIndex:
     """An Elasticsearch-compatible server, fed by every executor. Replace ``post`` to authenticate.
 
     Documents that do not fit its mapping are kept under ``refused_root``, so they cannot stall a stream.
+    What it is too busy for is sent again up to ``retries`` times, after pauses that double from ``first_pause``.
     """
 
     url: str
@@ -88,18 +74,54 @@ class HttpIndex:
     name: str = INDEX_NAME
     documents_per_request: int = 1000
     post: Callable[[str, bytes], dict] = post_bulk
+    retries: int = 8
+    first_pause: float = 0.25
+    replaces_by_id: ClassVar[bool] = True
 
     def write(self, documents: DataFrame, batch_id: int) -> None:
         """Send one batch. Documents carry their ids, so a retried task or batch adds none."""
-        post = partial(self.post, f"{self.url.rstrip('/')}/_bulk")
-        send = partial(_send_entries, post, self.documents_per_request)
         refused = BatchOutput(documents.sparkSession, self.refused_root, "entry string, error string")
-        refused.append(bulk_entries(documents, self.name).mapInArrow(send, refused.schema), batch_id)
+        refused.append(bulk_entries(documents, self.name).mapInArrow(self._send_all, refused.schema), batch_id)
+
+    def _send_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, self.documents_per_request):
+                if refused := list(self._send(batch["entry"].slice(start, self.documents_per_request).to_pylist())):
+                    yield pa.RecordBatch.from_pylist(refused)
+
+    def _send(self, entries: list[str]) -> Iterator[dict]:
+        """Post the entries and yield those that the server found unfit. Any other lasting error fails the task."""
+        for attempt in range(self.retries + 1):
+            waiting = []
+            for entry, outcome in zip(entries, self._outcomes(entries), strict=True):
+                if outcome["status"] == HTTPStatus.TOO_MANY_REQUESTS and attempt < self.retries:
+                    waiting.append(entry)
+                elif outcome["status"] == HTTPStatus.BAD_REQUEST:
+                    yield {"entry": entry, "error": json.dumps(outcome["error"])}
+                elif "error" in outcome:
+                    raise RuntimeError(f"the index could not take a document: {outcome}")
+            if not (entries := waiting):
+                return
+            time.sleep(self.first_pause * 2**attempt * random.uniform(0.5, 1.5))
+
+    def _outcomes(self, entries: list[str]) -> list[dict]:
+        try:
+            answer = self.post(f"{self.url.rstrip('/')}/_bulk", "".join(entry + "\n" for entry in entries).encode())
+        except urllib.error.HTTPError as error:
+            if error.code != HTTPStatus.TOO_MANY_REQUESTS:
+                raise
+            return [{"status": error.code, "error": error.reason}] * len(entries)
+        return [item["index"] for item in answer["items"]]
 
 
 SearchIndex = BulkFileIndex | HttpIndex
 
 
+def open_index(address: str, refused_root: str) -> SearchIndex:
+    """The server at an ``http://`` or ``https://`` address, or else a folder of bulk files."""
+    return HttpIndex(address, refused_root) if address.startswith(("http://", "https://")) else BulkFileIndex(address)
+
+
 def write_index(documents: DataFrame, index: SearchIndex, batch_id: int = 0) -> None:
     """Load the rows that have a ``doc`` into the index. Repeating a batch adds nothing."""
     index.write(documents.where("doc IS NOT NULL"), batch_id)

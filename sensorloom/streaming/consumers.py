@@ -18,7 +18,7 @@ from sensorloom.sources.search_index import BulkFileIndex, SearchIndex, write_in
 from sensorloom.sources.streams import resume_ingest
 from sensorloom.storage import cached
 from sensorloom.streaming.runner import MicroBatchJob
-from sensorloom.streaming.state import SeenIds
+from sensorloom.streaming.state import SeenIds, by_hour
 
 TAIL_SCHEMA = "msg_partition bigint, msg_offset bigint, line_text string"
 
@@ -77,16 +77,21 @@ class IndexTopics(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, index: SearchIndex):
         super().__init__(spark, folder)
         self._index = index
-        self._seen = SeenIds(spark, f"{folder}/seen", steps.MESSAGE_ID, "arrival_time")
-        self._rejects = BatchOutput(
-            spark, f"{folder}/rejects", "topic string, msg_partition bigint, msg_offset bigint, msg_value binary"
-        )
+        self._seen = SeenIds(spark, f"{folder}/seen", steps.MESSAGE_ID_SCHEMA, by_hour("arrival_time"))
+        self._rejects = BatchOutput(spark, f"{folder}/rejects", f"{steps.MESSAGE_ID_SCHEMA}, msg_value binary")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return steps.keep_topics(stream).select(*steps.MESSAGE_ID, "arrival_time", "msg_value")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        tagged = steps.tag_source_topic(steps.decode_text(self._seen.first_deliveries(batch, batch_id)))
+        if self._index.replaces_by_id:
+            self._send(batch, batch_id)
+            return
+        with self._seen.first_deliveries(batch, batch_id) as fresh:
+            self._send(fresh, batch_id)
+
+    def _send(self, messages: DataFrame, batch_id: int) -> None:
+        tagged = steps.tag_source_topic(steps.decode_text(messages))
         outcomes = tagged.select(*steps.MESSAGE_ID, "doc_id", "doc", *named(msg_value="nvl2(doc, NULL, msg_value)"))
         with cached(outcomes) as documents:
             write_index(documents, self._index, batch_id)
@@ -94,7 +99,8 @@ class IndexTopics(MicroBatchJob):
 
     def read(self) -> DataFrame:
         """The rejected messages with their original bytes. The documents are in the index."""
-        return self._rejects.read()
+        rejects = self._rejects.read()
+        return rejects.distinct() if self._index.replaces_by_id else rejects
 
 
 class FanOut:

@@ -1,139 +1,112 @@
 """A table of the topics' documents that needs no declared schema, mapped the way a search index is."""
 
-import hashlib
-import re
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorloom import storage
 from sensorloom.functions.payload import json_type
-from sensorloom.functions.sql import computed, identifier, literal, named, one_of
-from sensorloom.operators.messages import DOC_ID, MESSAGE_ID, decode_text, keep_topics, parse_members
+from sensorloom.functions.sql import computed, identifier, literal, named, once, one_of
+from sensorloom.operators.messages import DOC_ID, MESSAGE_ID, MESSAGE_ID_SCHEMA, decode_text, parse_members
 from sensorloom.sources.batch_output import BatchOutput
 from sensorloom.streaming.runner import MicroBatchJob
-from sensorloom.streaming.state import CarriedState, SeenIds
-
-_COLUMN_TYPES = {"string": "string", "number": "double", "boolean": "boolean", "array": "string", "object": "string"}
-_OWN_COLUMNS = {"doc_id": "string", "source_topic": "string", "arrival_time": "timestamp_ntz", "unmapped": "string"}
-_MAPPING_SCHEMA = "position int, path string, json_type string, column_name string"
-
-
-class MappedField(NamedTuple):
-    """A column of the table, and the field and JSON type that it holds."""
-
-    position: int
-    path: str
-    json_type: str
-    column_name: str
-
-    @property
-    def column_type(self) -> str:
-        """The Spark type of the column."""
-        return _COLUMN_TYPES[self.json_type]
-
-
-def _fields_of(mapping: DataFrame) -> list[MappedField]:
-    return sorted(MappedField(*row) for row in mapping.collect())
-
-
-def _leaves(members: str, prefix: str, depth: int) -> str:
-    """An array of the path and value of every member, with objects opened up to ``depth`` levels."""
-    entry = f"entry{depth}"
-    path = rf"concat({prefix}, replace(replace({entry}.key, '\\', '\\\\'), '.', '\\.'))"
-    found = f"array(struct({path} AS path, {entry}.value AS value))"
-    if depth > 1:
-        inner = f"try_cast({entry}.value AS map<string, variant>)"
-        is_filled_object = f"{json_type(f'{entry}.value')} = 'object' AND cardinality({inner}) > 0"
-        deeper = _leaves(inner, f"concat({path}, '.')", depth - 1)
-        found = f"if({is_filled_object}, {deeper}, {found})"
-    return f"flatten(transform(map_entries({members}), {entry} -> {found}))"
-
-
-def _column_name(path: str, taken: set[str]) -> str:
-    """A plain column name for a path. Paths that would share one are told apart by a digest."""
-    name = re.sub(r"[^a-z0-9]+", "_", path.lower()).strip("_")
-    if name and name not in taken:
-        return name
-    return f"{name or 'field'}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
-
-
-def _typed(documents: DataFrame, fields: list[MappedField]) -> DataFrame:
-    """Move each leaf into its column, or into ``unmapped`` if none has its path and type."""
-    tag = "concat(leaf.kind, ':', leaf.path)"
-    tags = {field: f"{field.json_type}:{field.path}" for field in fields}
-    values = {
-        field.column_name: f"cast(try_element_at(texts, {literal(tags[field])}) AS {field.column_type})"
-        for field in fields
-    }
-    as_sent = "coalesce(if(leaf.kind = 'string', NULL, try_parse_json(leaf.text)), cast(leaf.text AS variant))"
-    leftovers = f"to_json(map_from_entries(transform(rest, leaf -> struct(leaf.path, {as_sent}))))"
-    split = computed(
-        texts=f"map_from_entries(transform(leaves, leaf -> struct({tag}, leaf.text)))",
-        rest=f"filter(leaves, leaf -> NOT {one_of(tag, tags.values())})",
-    )
-    columns = named(unmapped=f"if(size(rest) > 0, {leftovers}, NULL)", **values)
-    return documents.withColumns(split).select("doc_id", "source_topic", "arrival_time", *columns)
+from sensorloom.streaming.state import FoldedBatches, SeenIds, by_hour
+
+# Each JSON type with the Spark type that holds it. Arrays and empty objects are kept as JSON text.
+_VALUE_TYPES = {"string": "string", "number": "double", "boolean": "boolean", "array": "string", "object": "string"}
+_OWN_COLUMNS = ("doc_id", "source_topic", "arrival_time")
+
+
+def _children(members: str, prefix: str) -> str:
+    """An array with the ``path``, ``kind`` and ``text`` of each member, and the ``members`` of those that have any."""
+    path = rf"concat({prefix}, replace(replace(entry.key, '\\', '\\\\'), '.', '\\.'))"
+    described = f"struct({path} AS path, {json_type('entry.value')} AS kind, entry.value AS value)"
+    opens = "child.kind = 'object' AND string(child.value) <> '{}'"
+    child = f"""struct(child.path, child.kind, if({opens}, NULL, string(child.value)) AS text,
+        if({opens}, cast(child.value AS map<string, variant>), NULL) AS members)"""
+    return f"transform(transform(map_entries({members}), entry -> {described}), child -> {child})"
+
+
+def _leaves(members: str, payload: str) -> str:
+    """``_children`` at any depth. Each step opens one level, and a text cannot be deeper than it has braces."""
+    deeper = _children("node.members", "concat(node.path, '.')")
+    opened = f"flatten(transform(nodes, node -> if(node.members IS NULL, array(node), {deeper})))"
+    step = f"if(exists(nodes, node -> node.members IS NOT NULL), {opened}, nodes)"
+    braces = f"octet_length({payload}) - octet_length(replace({payload}, '{{'))"
+    return f"""aggregate(array_repeat(0, {braces} - 1), {_children(members, "''")}, (nodes, level) -> {step})"""
+
+
+def _first_seen(fields: DataFrame) -> DataFrame:
+    first = named(first_batch="min(first_batch)", n_at_first="min_by(n_at_first, first_batch)")
+    return fields.groupBy("path", "json_type").agg(*first)
 
 
 class DocumentTable(MicroBatchJob):
-    """One row per distinct message that is a JSON object, with a typed column for each field seen.
+    """One row per distinct message that is a JSON object, on any topic, with every value typed.
 
-    A new field gets a column of the type it most often has in the batch that brings it. Nested fields
-    get columns of their own, and arrays are kept as JSON text. Earlier files are not rewritten: they
-    read as null in later columns. Values of another type, and fields beyond ``max_fields``, go to the
-    JSON column ``unmapped``, so a producer that invents field names can neither lose data nor widen
-    the table without limit.
+    A *field* is the path of a value at any depth together with its JSON type. A stored row has one map from
+    path to value for each type, so a new field rewrites nothing, and a producer that invents field names
+    widens no file. ``read`` shows the fields as columns and ``leaves`` as rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_fields: int = 1000, max_depth: int = 3):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._max_fields, self._max_depth = max_fields, max_depth
-        self._seen = SeenIds(spark, f"{folder}/seen", MESSAGE_ID, "arrival_time")
-        self._mapping = CarriedState(spark, f"{folder}/mapping", _MAPPING_SCHEMA)
+        self._seen = SeenIds(spark, f"{folder}/seen", MESSAGE_ID_SCHEMA, by_hour("arrival_time"))
+        maps = ", ".join(f"{kind}s map<string, {holder}>" for kind, holder in _VALUE_TYPES.items())
+        schema = f"doc_id string, source_topic string, arrival_time timestamp_ntz, {maps}"
+        self._rows = BatchOutput(spark, f"{folder}/rows", schema)
+        field = "path string, json_type string, first_batch bigint, n_at_first bigint"
+        self._fields = FoldedBatches(spark, f"{folder}/fields", field, _first_seen)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return keep_topics(stream).select(*MESSAGE_ID, "arrival_time", "msg_value")
+        return stream.select(*MESSAGE_ID, "arrival_time", "msg_value")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        known = _fields_of(self._mapping.before(batch_id))
-        with storage.cached(self._open(self._seen.first_deliveries(batch, batch_id))) as documents:
-            fields = known + self._new_fields(documents, known)
-            self._rows(fields).append(_typed(documents, fields), batch_id)
-        self._mapping.leave(storage.small_table(self.spark, fields, _MAPPING_SCHEMA), batch_id)
+        with self._seen.first_deliveries(batch, batch_id) as fresh:
+            added = self._rows.append(self._typed(fresh), batch_id)
+        seen = named(first_batch=str(batch_id), n_at_first="count(*)")
+        self._fields.add(self._as_leaves(added).groupBy("path", "json_type").agg(*seen), batch_id)
+
+    def leaves(self) -> DataFrame:
+        """One row per document and field, with its value in the column of its type, such as ``number_value``."""
+        return self._as_leaves(self._rows.read())
 
     def mapping(self) -> DataFrame:
-        """Which field, of which JSON type, each column holds."""
-        return self._mapping.current()
-
-    def read(self) -> DataFrame:
-        return self._rows(_fields_of(self.mapping())).read()
-
-    def _rows(self, fields: list[MappedField]) -> BatchOutput:
-        types = _OWN_COLUMNS | {field.column_name: field.column_type for field in fields}
-        schema = ", ".join(f"{identifier(column)} {kind}" for column, kind in types.items())
-        return BatchOutput(self.spark, f"{self.folder}/rows", schema)
-
-    def _open(self, messages: DataFrame) -> DataFrame:
-        """The object messages, each with its non-null ``leaves`` as path, JSON type and text."""
-        found = _leaves("map_filter(members, (name, value) -> name <> 'source_topic')", "''", self._max_depth)
-        described = f"struct(leaf.path, {json_type('leaf.value')} AS kind, string(leaf.value) AS text)"
-        leaves = f"filter(transform({found}, leaf -> {described}), leaf -> leaf.kind <> 'null')"
+        """The ``column_name`` of every field. The first to claim a plain name keeps it; others get a digest."""
+        plain = "coalesce(nullif(trim(BOTH '_' FROM regexp_replace(lower(path), '[^a-z0-9]+', '_')), ''), 'field')"
+        claim = "struct(first_batch, -n_at_first AS rarity, path, json_type)"
+        fields = self._fields.read().withColumns(computed(plain=plain, claim=claim))
+        claimed = fields.join(fields.groupBy("plain").agg(*named(first_claim="min(claim)")), "plain")
+        told_apart = "concat_ws('_', plain, json_type, left(sha2(path, 256), 12))"
+        name = f"if(claim = first_claim AND NOT {one_of('plain', _OWN_COLUMNS)}, plain, {told_apart})"
+        return claimed.orderBy("claim").select("path", "json_type", *named(column_name=name))
+
+    def read(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The documents with a column for each field, or for those with the given paths, in order of appearance."""
+        mapping = self.mapping()
+        fields = (mapping if paths is None else mapping.where(mapping.path.isin(list(paths)))).collect()
+        columns = (f"try_element_at({kind}s, {literal(path)}) AS {identifier(name)}" for path, kind, name in fields)
+        return self._rows.read().selectExpr(*_OWN_COLUMNS, *columns)
+
+    @staticmethod
+    def _typed(messages: DataFrame) -> DataFrame:
+        members = "map_filter(members, (name, value) -> name <> 'source_topic')"
         objects = parse_members(decode_text(messages)).where("members IS NOT NULL")
-        return objects.select("arrival_time", *named(doc_id=DOC_ID, source_topic="topic", leaves=leaves))
-
-    def _new_fields(self, documents: DataFrame, known: list[MappedField]) -> list[MappedField]:
-        counts = documents.selectExpr("inline(leaves)").groupBy("path", "kind").count()
-        commonest = (
-            counts.where(~counts.path.isin([field.path for field in known]))
-            .groupBy("path")
-            .agg(*named(kind="max_by(kind, struct(count, kind))", n="sum(count)"))
-            .orderBy(["n", "path"], ascending=[False, True])
-            .limit(max(self._max_fields - len(known), 0))
-        )
-        taken = {*_OWN_COLUMNS, "batch", *(field.column_name for field in known)}
-        added = []
-        for position, (path, kind, _) in enumerate(commonest.collect(), len(known)):
-            added.append(MappedField(position, path, kind, _column_name(path, taken)))
-            taken.add(added[-1].column_name)
-        return added
+        maps = {
+            f"{kind}s": f"""map_from_entries(transform(filter(leaves, leaf -> leaf.kind = '{kind}'),
+                leaf -> struct(leaf.path, try_cast(leaf.text AS {holder}))))"""
+            for kind, holder in _VALUE_TYPES.items()
+        }
+        opened = objects.withColumns(computed(leaves=once(_leaves(members, "payload"))))
+        return opened.select("arrival_time", *named(doc_id=DOC_ID, source_topic="topic", **maps))
+
+    @staticmethod
+    def _as_leaves(rows: DataFrame) -> DataFrame:
+        def of_type(kind: str) -> str:
+            values = (
+                f"{'entry.value' if other == kind else f'cast(NULL AS {holder})'} AS {other}_value"
+                for other, holder in _VALUE_TYPES.items()
+            )
+            leaf = f"struct(entry.key AS path, '{kind}' AS json_type, {', '.join(values)})"
+            return f"transform(map_entries({kind}s), entry -> {leaf})"
+
+        return rows.selectExpr("doc_id", f"inline(concat({', '.join(map(of_type, _VALUE_TYPES))}))")

@@ -1,45 +1,48 @@
-"""Tables for live panels, upserted as data streams in. Rows may come in any order; none is dropped."""
+"""Tables for live panels, updated as data streams in. Rows may come in any order; none is dropped.
+
+Each batch is reduced to one row per key and added to a ``FoldedBatches``, so it costs what it holds.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.functions import clock
 from sensorloom.functions.sql import computed, named
-from sensorloom.maintenance.increments import HourlyRollup
+from sensorloom.maintenance.increments import HOUR_FIGURES, HOUR_KEY, HOUR_SCHEMA, hourly_sums, with_means
 from sensorloom.model import GAS_TOPIC
-from sensorloom.operators.messages import MESSAGE_ID, decode_text, keep_topics, parse_payloads
+from sensorloom.operators.messages import MESSAGE_ID, MESSAGE_ID_SCHEMA, decode_text, keep_topics, parse_payloads
 from sensorloom.operators.readings import CLOCK_IS_PLAUSIBLE, IS_COMPLETE, SENSOR
 from sensorloom.operators.samples import PAIR_WAS_READ, last_valid_sample
 from sensorloom.operators.shifts import SLOT
 from sensorloom.operators.skew import lookup_join
-from sensorloom.session import setting
-from sensorloom.sources.merged_table import MergedTable, aggregating, by_day, by_hash, keeping_newest, newest_rows
+from sensorloom.sources.merged_table import newest_rows
 from sensorloom.streaming.runner import MicroBatchJob
-from sensorloom.streaming.state import SeenIds
+from sensorloom.streaming.state import FoldedBatches, SeenIds, by_hour
 
 
 def _complete_readings(messages: DataFrame) -> DataFrame:
     return parse_payloads(decode_text(keep_topics(messages))).where(IS_COMPLETE)
 
 
-class LastValidSamples(MicroBatchJob):
-    """Each device's newest valid poll, from a stream of polls. Spark's state holds one row per device."""
+def _merging(keys: Sequence[str], **figures: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(*keys).agg(*named(**figures))
 
-    output_mode = "update"
+
+class LastValidSamples(MicroBatchJob):
+    """Each device's newest valid poll, from a stream of polls."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = """device_id bigint, sample_id bigint, sample_time timestamp_ntz, temperature double,
             humidity double, gas_status int, light double, sound double"""
-        newest = keeping_newest(["device_id"], ["sample_time", "sample_id"])
-        self._table = MergedTable(spark, f"{folder}/table", schema, by_hash(["device_id"]), newest)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return last_valid_sample(stream)
+        newest = partial(newest_rows, keys=["device_id"], order=["sample_time", "sample_id"])
+        self._table = FoldedBatches(spark, f"{folder}/table", schema, newest)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch, batch_id)
+        self._table.add(last_valid_sample(batch), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -54,15 +57,15 @@ class LatestReadings(MicroBatchJob):
         super().__init__(spark, folder)
         schema = """topic string, sensor_id string, reading_time timestamp_ntz, measure double,
             location string, arrival_time timestamp_ntz, msg_partition bigint, msg_offset bigint"""
-        newest = keeping_newest(SENSOR, self._ORDER)
-        self._table = MergedTable(spark, f"{folder}/table", schema, by_hash(SENSOR), newest)
+        newest = partial(newest_rows, keys=SENSOR, order=self._ORDER)
+        self._table = FoldedBatches(spark, f"{folder}/table", schema, newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = _complete_readings(stream).where(CLOCK_IS_PLAUSIBLE)
         return readings.select(*SENSOR, *self._ORDER, "measure", "location")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(newest_rows(batch, SENSOR, self._ORDER), batch_id)
+        self._table.add(newest_rows(batch, SENSOR, self._ORDER), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("msg_partition", "msg_offset")
@@ -73,17 +76,18 @@ class HourlyStats(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seen = SeenIds(spark, f"{folder}/seen", MESSAGE_ID, "arrival_time")
-        self._rollup = HourlyRollup(spark, f"{folder}/table")
+        self._seen = SeenIds(spark, f"{folder}/seen", MESSAGE_ID_SCHEMA, by_hour("arrival_time"))
+        self._table = FoldedBatches(spark, f"{folder}/table", HOUR_SCHEMA, _merging(HOUR_KEY, **HOUR_FIGURES))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return keep_topics(stream).select(*MESSAGE_ID, "arrival_time", "msg_value")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._rollup.load(_complete_readings(self._seen.first_deliveries(batch, batch_id)), batch_id)
+        with self._seen.first_deliveries(batch, batch_id) as fresh:
+            self._table.add(hourly_sums(_complete_readings(fresh), batch_id), batch_id)
 
     def read(self) -> DataFrame:
-        return self._rollup.read().drop("first_load", "last_load")
+        return with_means(self._table.read()).drop("first_load", "last_load")
 
 
 class SlidingAlarmRate(MicroBatchJob):
@@ -105,8 +109,8 @@ class SlidingAlarmRate(MicroBatchJob):
         schema = """listed_location string, window_start timestamp_ntz, window_end timestamp_ntz,
             n_readings bigint, n_alarms bigint"""
         keys = ["listed_location", "window_start", "window_end"]
-        add_up = aggregating(keys, n_readings="sum(n_readings)", n_alarms="sum(n_alarms)")
-        self._table = MergedTable(spark, f"{folder}/table", schema, by_day("window_start"), add_up)
+        add_up = _merging(keys, n_readings="sum(n_readings)", n_alarms="sum(n_alarms)")
+        self._table = FoldedBatches(spark, f"{folder}/table", schema, add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         flags = stream.where(f"topic = '{GAS_TOPIC}' AND reading_time IS NOT NULL AND measure IN (0, 1)")
@@ -122,7 +126,7 @@ class SlidingAlarmRate(MicroBatchJob):
             .agg(*named(n_readings="count(*)", n_alarms="count_if(measure = 1)"))
             .withColumns(computed(window_start="window.start", window_end="window.end"))
         )
-        self._table.merge(counts.drop("window"), batch_id)
+        self._table.add(counts.drop("window"), batch_id)
 
     def read(self) -> DataFrame:
         """The windows that hold an alarm."""
@@ -147,10 +151,10 @@ class DeviceSessions(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = clock.HOUR):
         super().__init__(spark, folder)
         self._gap = gap_seconds
-        self._seen = SeenIds(spark, f"{folder}/seen", ["sample_id"], "sample_time")
+        self._seen = SeenIds(spark, f"{folder}/seen", "sample_id bigint", by_hour("sample_time"))
         schema = """device_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_samples bigint,
             n_failed bigint, n_alarms bigint"""
-        self._table = MergedTable(spark, f"{folder}/table", schema, by_hash(["device_id"]), self._join_spans)
+        self._table = FoldedBatches(spark, f"{folder}/table", schema, self._join_spans)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         flags = named(failed=f"NOT {PAIR_WAS_READ}", alarm="gas_pin = 0")
@@ -164,16 +168,15 @@ class DeviceSessions(MicroBatchJob):
             n_failed="count_if(failed)",
             n_alarms="count_if(alarm)",
         )
-        fresh = self._seen.first_deliveries(batch, batch_id)
-        spans = fresh.groupBy("device_id", *named(slot=clock.floor_time("sample_time", self._gap))).agg(*span)
-        self._table.merge(spans.drop("slot"), batch_id)
+        with self._seen.first_deliveries(batch, batch_id) as fresh:
+            spans = fresh.groupBy("device_id", *named(slot=clock.floor_time("sample_time", self._gap))).agg(*span)
+            self._table.add(spans, batch_id)
 
-    def _join_spans(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    def _join_spans(self, spans: DataFrame) -> DataFrame:
         window = "PARTITION BY device_id ORDER BY started_at, ended_at"
         reached = f"max(ended_at) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         return (
-            stored.unionByName(changes)
-            .withColumns(computed(opens=f"started_at > {clock.plus_seconds(reached, self._gap)}"))
+            spans.withColumns(computed(opens=f"started_at > {clock.plus_seconds(reached, self._gap)}"))
             .withColumns(computed(session=f"count_if(opens) OVER ({window})"))
             .groupBy("device_id", "session")
             .agg(*named(**self._SPAN))
@@ -187,27 +190,18 @@ class DeviceSessions(MicroBatchJob):
 class ShiftTotals(MicroBatchJob):
     """Running totals per topic, day and shift, from a stream of filed payloads."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "topic string, dt date, shift string, n_lines bigint, n_measures bigint, mean_measure double"
-        self._table = MergedTable(spark, f"{folder}/table", schema, by_day("dt"), keeping_newest(SLOT, ["n_lines"]))
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """The state gains fifteen rows a day whatever the fleet's size, so it needs few partitions."""
-        with setting(stream.sparkSession, "spark.sql.shuffle.partitions", "4"):
-            return super().start(stream, every)
+        schema = "topic string, dt date, shift string, n_lines bigint, n_measures bigint, total double"
+        add_up = _merging(SLOT, n_lines="sum(n_lines)", n_measures="sum(n_measures)", total="sum(total)")
+        self._table = FoldedBatches(spark, f"{folder}/table", schema, add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            parse_payloads(stream)
-            .groupBy("topic", "dt", *named(shift=clock.shift_of("hr")))
-            .agg(*named(n_lines="count(*)", n_measures="count(measure)", mean_measure="avg(measure)"))
-        )
+        return parse_payloads(stream).select("topic", "dt", *named(shift=clock.shift_of("hr")), "measure")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch, batch_id)
+        figures = named(n_lines="count(*)", n_measures="count(measure)", total="sum(measure)")
+        self._table.add(batch.groupBy(*SLOT).agg(*figures), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().withColumns(computed(mean_measure="try_divide(total, n_measures)")).drop("total")

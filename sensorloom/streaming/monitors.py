@@ -4,6 +4,8 @@ Within a batch rows may lie in any order. Each monitor puts its carried state in
 ordinary rows and treats both alike, so the result does not depend on where the batches were cut.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom import storage
@@ -11,9 +13,7 @@ from sensorloom.functions import clock
 from sensorloom.functions.sql import computed, is_finite, named
 from sensorloom.model import GAS_TOPIC
 from sensorloom.operators.readings import CLOCK_IS_PLAUSIBLE, SENSOR, time_span
-from sensorloom.operators.series import Series, earlier_max, running_sum
-from sensorloom.operators.skew import lookup_join
-from sensorloom.operators.trailing import trailing_stats
+from sensorloom.operators.series import Series, earlier_max, later_max, running_sum, series_sum
 from sensorloom.sources.batch_output import BatchOutput
 from sensorloom.sources.merged_table import newest_rows
 from sensorloom.sources.tables import SCHEMAS
@@ -28,7 +28,32 @@ def _latest(rows: DataFrame, time: str) -> str:
     return clock.time_literal(time_span(rows, time)[1])
 
 
-class DedupeMessages(MicroBatchJob):
+class OutOfOrder(RuntimeError):
+    """A batch holds a row that arrived before one of an earlier batch."""
+
+
+class OrderedMonitor(MicroBatchJob):
+    """A job that stops, with its state untouched, rather than give a wrong answer for batches out of order."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._reached = CarriedState(spark, f"{folder}/reached", "newest timestamp_ntz")
+
+    @abstractmethod
+    def advance(self, batch: DataFrame, batch_id: int) -> None:
+        """``apply`` for a batch that is known to be in order."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        reached = [row.newest for row in self._reached.before(batch_id).collect()]
+        first, last = time_span(batch, "arrival_time")
+        if first and reached and first < reached[0]:
+            raise OutOfOrder(f"batch {batch_id} goes back to {first}, but arrivals had reached {reached[0]}")
+        self.advance(batch, batch_id)
+        newest = [(time,) for time in ([last] if last else reached)]
+        self._reached.leave(storage.small_table(self.spark, newest, self._reached.schema), batch_id)
+
+
+class DedupeMessages(OrderedMonitor):
     """Pass on each message unless its topic had the same body at most ``horizon_seconds`` earlier.
 
     Of equal bodies within one clock interval of that length only the first can be new, so a flood of
@@ -45,7 +70,7 @@ class DedupeMessages(MicroBatchJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("msg_key").withColumns(computed(digest="unhex(sha2(msg_value, 256))"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def advance(self, batch: DataFrame, batch_id: int) -> None:
         first = "min(struct(arrival_time, msg_partition, msg_offset, msg_value))"
         bursts = (
             batch.groupBy("topic", "digest", *named(slot=clock.floor_time("arrival_time", self._horizon)))
@@ -64,7 +89,7 @@ class DedupeMessages(MicroBatchJob):
         return self._kept.read()
 
 
-class HeatAlerts(MicroBatchJob):
+class HeatAlerts(OrderedMonitor):
     """Raise a sensor's alert at one temperature and clear it only at a lower one, so it cannot flap."""
 
     def __init__(self, spark: SparkSession, folder: str, raise_at: float = 30.0, clear_at: float = 28.0):
@@ -86,7 +111,7 @@ class HeatAlerts(MicroBatchJob):
             .where("transition IS NOT NULL")
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def advance(self, batch: DataFrame, batch_id: int) -> None:
         last_change = self._last_change.before(batch_id)
         rows = batch.unionByName(last_change, allowMissingColumns=True).withColumns(computed(is_new="alert_no IS NULL"))
         order = ["is_new", *ARRIVAL_ORDER]
@@ -102,7 +127,7 @@ class HeatAlerts(MicroBatchJob):
         return self._changes.read()
 
 
-class LateReadings(MicroBatchJob):
+class LateReadings(OrderedMonitor):
     """Send readings that are far behind their sensor's newest time to a side output, the rest onward."""
 
     def __init__(self, spark: SparkSession, folder: str, tolerance_seconds: int = 10 * clock.MINUTE):
@@ -112,7 +137,7 @@ class LateReadings(MicroBatchJob):
         schema = f"{SCHEMAS['sensor_readings']}, high_mark timestamp_ntz, seconds_behind double, output string"
         self._routed = BatchOutput(spark, f"{folder}/routed", schema)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def advance(self, batch: DataFrame, batch_id: int) -> None:
         marks = self._marks.before(batch_id)
         mark = computed(mark=f"if(sensor_id IS NOT NULL AND {CLOCK_IS_PLAUSIBLE}, reading_time, NULL)")
         rows = batch.withColumns(mark).unionByName(marks, allowMissingColumns=True)
@@ -136,7 +161,7 @@ class LateReadings(MicroBatchJob):
         return self._routed.read().where("output = 'main'").drop("output", "high_mark", "seconds_behind")
 
 
-class SilentSensors(MicroBatchJob):
+class SilentSensors(OrderedMonitor):
     """Silences longer than ``limit_seconds``, both those that ended and those that still last."""
 
     def __init__(self, spark: SparkSession, folder: str, limit_seconds: int = clock.HOUR):
@@ -152,7 +177,7 @@ class SilentSensors(MicroBatchJob):
         """Rows without a sensor stay, because they too move the clock."""
         return stream.select(*SENSOR, "arrival_time")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def advance(self, batch: DataFrame, batch_id: int) -> None:
         # No silence fits inside one clock interval of the limit's length, so only its ends matter.
         spans = (
             batch.groupBy(*SENSOR, *named(slot=clock.floor_time("arrival_time", self._limit)))
@@ -174,10 +199,10 @@ class SilentSensors(MicroBatchJob):
         return self._ended.read().union(self.lasting())
 
 
-class AlarmNoise(MicroBatchJob):
+class AlarmNoise(OrderedMonitor):
     """For each gas alarm, the sounds that arrived from its location within ``reach_seconds`` of it.
 
-    A stream-stream join would emit every pair of a busy location. This counts through trailing windows
+    A stream-stream join would emit every pair of a busy location. This keeps running counts
     instead, and carries only the alarms that are still open and the sounds that one could yet match.
     """
 
@@ -196,7 +221,7 @@ class AlarmNoise(MicroBatchJob):
         sounds = placed.where("topic = 'sound'").selectExpr(*columns, "measure AS level")
         return alarms.union(sounds)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def advance(self, batch: DataFrame, batch_id: int) -> None:
         with storage.cached(batch.unionByName(self.waiting.before(batch_id))) as rows:
             now = _latest(rows, "arrival_time")
             is_open = f"arrival_time >= {clock.plus_seconds(now, -self._reach)}"
@@ -205,15 +230,26 @@ class AlarmNoise(MicroBatchJob):
             self.waiting.leave(rows.where(f"if(level IS NULL, {is_open}, {can_match})"), batch_id)
 
     def _match(self, rows: DataFrame) -> DataFrame:
-        just_after_reach = f"{clock.epoch_micros('arrival_time')} + {self._reach * clock.MICROS + 1}"
-        instant = f"if(level IS NULL, {clock.from_epoch_micros(just_after_reach)}, arrival_time)"
-        timed = rows.withColumns(computed(instant=instant))
-        windows = trailing_stats(timed, ["location"], "instant", "level", 2 * self._reach * clock.MICROS + 1)
-        heard = windows.where("n_asking > 0").select(
-            "location", "instant", *named(n_sounds="window_n", peak_sound="window_max")
+        """Cut time into blocks as long as an alarm's window, and put each alarm at the end of its window.
+
+        The window is then the block up to the alarm, and the rest of the block before, whose sounds are ``lent``.
+        """
+        reach = self._reach * clock.MICROS
+        instant = f"({clock.epoch_micros('arrival_time')} + if(is_alarm, {reach}, 0))"
+        placed = (
+            rows.withColumns(computed(is_alarm="level IS NULL"))
+            .withColumns(computed(offset=f"pmod({instant}, {2 * reach + 1})"))
+            .withColumns(computed(lent="explode(if(is_alarm, array(false), array(false, true)))"))
+            .withColumns(computed(block=f"({instant} - offset) div {2 * reach + 1} + int(lent)"))
+        )
+        swept = Series.of(placed, ["location", "block"], ["offset", "is_alarm", "reading_id"]).scan(
+            n_lent=series_sum("int(lent)"),
+            gained=running_sum("CASE WHEN is_alarm THEN 0 WHEN lent THEN -1 ELSE 1 END"),
+            own_peak=earlier_max("if(lent, NULL, level)"),
+            lent_peak=later_max("if(lent, level, NULL)"),
         )
-        matched = lookup_join(timed.where("level IS NULL"), heard, ["location", "instant"])
-        return matched.select("reading_id", "location", "arrival_time", "n_sounds", "peak_sound")
+        heard = named(n_sounds="n_lent + gained", peak_sound="greatest(own_peak, lent_peak)")
+        return swept.rows.where("is_alarm").select("reading_id", "location", "arrival_time", *heard)
 
     def read(self) -> DataFrame:
         """The settled alarms, and the open ones with the sounds heard so far."""

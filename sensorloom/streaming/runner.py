@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.sources.streams import resume_ingest
-from sensorloom.storage import cached
 
 
 class MicroBatchJob(ABC):
@@ -16,8 +15,6 @@ class MicroBatchJob(ABC):
     function, those can pre-aggregate or slice a sensor that floods the stream.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -36,15 +33,5 @@ class MicroBatchJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job; see ``resume_ingest``."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        writer = self.prepare(stream).writeStream.foreachBatch(self.apply)
         return resume_ingest(writer, f"{self.folder}/checkpoint", every)
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.output_mode == "append":
-            self.apply(batch, batch_id)
-            return
-        # A streaming aggregate saves its state only as its batch is read, even if ``apply`` skips it.
-        # The shuffle sheds the batch's sort order, which Spark's cache cannot carry into a write.
-        with cached(batch.repartition(self.spark.sparkContext.defaultParallelism)) as changes:
-            changes.count()
-            self.apply(changes, batch_id)

@@ -1,14 +1,16 @@
 """What micro-batch jobs keep between batches. All of it tolerates a batch being run twice."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom import storage
 from sensorloom.functions import clock
-from sensorloom.functions.sql import computed
-from sensorloom.operators.readings import time_span
+from sensorloom.functions.sql import named
+
+_FOLD_EVERY = 8
 
 
 @dataclass(frozen=True)
@@ -46,30 +48,85 @@ class CarriedState:
 
 
 @dataclass(frozen=True)
-class SeenIds:
-    """A ledger that lets every id through once, however late its copies come.
+class FoldedBatches:
+    """Rows that batches add to, where ``fold`` reduces any part of them to one row per key.
 
-    Copies agree in ``time``, so ids are filed by day and a batch consults only the stretch of time it
-    covers. Nothing is held in executor memory and no watermark has to drop a row.
+    A batch writes only its own rows. Every 8th folds the seven before it into its folder, every 64th the
+    seven such folders before, and so on. The live folders are thus the octal digits of the number of batches:
+    a reader opens few, and a row is rewritten a logarithmic number of times. A batch never writes a folder
+    that is live, and those that no longer are get reused.
     """
 
     spark: SparkSession
     root: str
-    ids: Sequence[str]
-    time: str
-
-    def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Note the batch's ids, and return it without copies and without rows of earlier batches."""
-        filed = [name for name in storage.names_in(self.spark, self.root) if name.startswith("day=")]
-        entries = batch.select(*self.ids, self.time)
-        placed = entries.withColumns(computed(day=f"date({self.time})", batch=str(batch_id)))
-        storage.replace_partitions(placed, self.root, ["day", "batch"])
-        first, last = time_span(batch, self.time) if filed else (None, None)
-        days = [name for name in filed if first and f"day={first.date()}" <= name <= f"day={last.date()}"]
-        if not days:
-            return batch.distinct()
-        reader = self.spark.read.schema(entries.schema).option("basePath", self.root)
-        ledger = reader.parquet(*(f"{self.root}/{day}" for day in days))
-        in_span = f"{self.time} BETWEEN {clock.time_literal(first)} AND {clock.time_literal(last)}"
-        earlier = ledger.where(f"batch < {batch_id} AND {in_span}").select(*self.ids).distinct()
-        return batch.distinct().join(earlier, list(self.ids), "left_anti")
+    schema: str
+    fold: Callable[[DataFrame], DataFrame]
+
+    def _live_folders(self, n_batches: int) -> list[str]:
+        """The folders that hold the first so many batches, the newest first."""
+        folders, level = [], 0
+        while n_batches:
+            n_batches, filled = divmod(n_batches, _FOLD_EVERY)
+            folders += [f"{self.root}/{level}-{slot}" for slot in reversed(range(filled))]
+            level += 1
+        return folders
+
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def n_batches(self) -> int:
+        """How many batches have been added."""
+        folders = storage.names_in(self.spark, self.root)
+        marks = (mark for folder in folders for mark in storage.names_in(self.spark, f"{self.root}/{folder}/_through"))
+        return max(map(int, marks), default=-1) + 1
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows, in place of an earlier attempt at the same batch."""
+        earlier = self._live_folders(batch_id)
+        if earlier and not storage.exists(self.spark, f"{earlier[0]}/_through/{batch_id - 1}"):
+            raise RuntimeError(f"{self.root} does not hold the rows that batch {batch_id - 1} left")
+        target, *staying = self._live_folders(batch_id + 1)
+        rows = storage.conform(rows, self.schema)
+        if absorbed := [folder for folder in earlier if folder not in staying]:
+            rows = storage.conform(self.fold(rows.union(self._rows_in(absorbed))), self.schema)
+        rows.write.parquet(target, "overwrite")
+        storage.make_folder(self.spark, f"{target}/_through/{batch_id}")
+
+    def before(self, batch_id: int) -> DataFrame:
+        """What the earlier batches added, not yet folded."""
+        return self._rows_in(self._live_folders(batch_id))
+
+    def read(self) -> DataFrame:
+        """One row per key, as of now. Take a new one once further batches have run."""
+        return storage.conform(self.fold(self.before(self.n_batches())), self.schema)
+
+
+def by_hour(time: str) -> str:
+    """A ``SeenIds`` stretch for rows whose copies agree in a time."""
+    return f"{clock.epoch_micros(time)} div {clock.HOUR * clock.MICROS}"
+
+
+class SeenIds:
+    """A ledger that lets every id through once, however late its copies come.
+
+    ``ids`` is the schema of the id columns, and ``stretch`` a number that copies share, such as their hour.
+    The ledger is folded in order of that number, and a batch consults only the stretches it holds rows of.
+    Nothing stays in executor memory and no watermark has to drop a row.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, ids: str, stretch: str):
+        self._ids, self._stretch = storage.empty_table(spark, ids).columns, stretch
+        self._ledger = FoldedBatches(spark, root, f"{ids}, stretch bigint", lambda rows: rows.orderBy("stretch"))
+
+    @contextmanager
+    def first_deliveries(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Note the batch's ids, and give it without copies and without rows of earlier batches. It is read once."""
+        with storage.cached(batch.dropDuplicates(self._ids)) as distinct:
+            entries = distinct.select(*self._ids, *named(stretch=self._stretch))
+            self._ledger.add(entries, batch_id)
+            if batch_id == 0:
+                yield distinct
+                return
+            held = [row.stretch for row in entries.select("stretch").distinct().collect()]
+            earlier = self._ledger.before(batch_id)
+            yield distinct.join(earlier.where(earlier.stretch.isin(held)), self._ids, "left_anti")

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
 
@@ -111,13 +112,21 @@ def test_messages_map_to_and_from_kafka_records(spark):
     assert rows_of(sent) == [("sound", None, b"x", [{"key": "origin", "value": b"a/b"}])]
 
 
-def objects_in(spark, data_dir):
+def test_a_table_reaches_each_kafka_partition_from_one_task_in_order(spark):
+    offsets = spark.range(60_000).selectExpr("id * 7919 % 60000 AS msg_offset")
+    columns = ("'sound' AS topic", "0L AS msg_partition", "NULL AS msg_key", "msg_offset AS msg_value")
+    records = brokers.to_kafka_records(offsets.selectExpr("*", *columns), ordered_partitions=4)
+    sent = records.selectExpr("*", "spark_partition_id() AS task").toPandas().groupby("partition")
+    assert len(sent) == 4 and (sent.task.nunique() == 1).all() and sent.value.is_monotonic_increasing.all()
+
+
+def objects_in(spark, data_dir, every_topic=False):
     for offset, topic, partition, _, _, body in rows_of(read_table(spark, data_dir, "topic_messages").distinct()):
         try:
             document = json.loads((body or b"").decode(errors="ignore"))
         except ValueError:
             continue
-        if topic in TOPICS and isinstance(document, dict):
+        if (every_topic or topic in TOPICS) and isinstance(document, dict):
             yield f"{topic}-{partition}-{offset}", document | {"source_topic": topic}
 
 
@@ -150,7 +159,8 @@ def test_bulk_requests_are_bounded_and_only_unfit_documents_are_set_aside(spark,
 
     def send(*statuses):
         documents = storage.small_table(spark, [(str(s), "{}") for s in statuses], "doc_id string, doc string")
-        write_index(documents, HttpIndex("http://search.test/", refused, "iot", 2, answer_with_the_id_as_status))
+        index = HttpIndex("http://search.test/", refused, "iot", 2, answer_with_the_id_as_status, first_pause=0)
+        write_index(documents, index)
 
     refused = f"{tmp_path}/refused"
     send(200, 400, 201)
@@ -160,26 +170,53 @@ def test_bulk_requests_are_bounded_and_only_unfit_documents_are_set_aside(spark,
         send(429)
 
 
-def test_the_document_table_gains_columns_and_loses_no_value(spark, folder):
+def test_what_a_busy_server_turns_away_is_sent_again(spark, tmp_path):
+    def busy_at_first(url, body):
+        ids = [json.loads(action)["index"]["_id"] for action in body.splitlines()[::2]]
+        attempt = len(list(tmp_path.glob("request-*")))
+        (tmp_path / f"request-{attempt}-{''.join(ids)}").touch()
+        if attempt == 0:
+            raise HTTPError(url, 429, "Too Many Requests", None, None)
+        outcomes = [{"status": 429, "error": "busy"} if (attempt, i) == (1, "b") else {"status": 201} for i in ids]
+        return {"items": [{"index": outcome} for outcome in outcomes]}
+
+    documents = storage.small_table(spark, [("a", "{}"), ("b", "{}")], "doc_id string, doc string")
+    write_index(documents, HttpIndex("http://search.test", f"{tmp_path}/refused", post=busy_at_first, first_pause=0))
+    assert sorted(path.name for path in tmp_path.glob("request-*")) == ["request-0-ab", "request-1-ab", "request-2-b"]
+
+
+def test_the_document_table_gains_columns_and_types_every_value(spark, folder):
     documents = [
         {"level": 1, "gone": None},
         {"level": "high", "link": {"up": True}, "link.up": 2, "Level": [1, "a"]},
         {"link": {"up": False}, "link.up": 3, "Level": [], "doc_id": "mine", "zzz": {}},
     ]
     sent = [message(offset, json.dumps(document)) for offset, document in enumerate(documents)]
-    job = DocumentTable(spark, folder, max_fields=5)
+    job = DocumentTable(spark, folder)
     result = feed(job, "topic_messages", sent[:1], [*sent, message(9, "[1]")]).orderBy("doc_id")
-    columns = dict(rows_of(job.mapping(), "path", "column_name"))
-    paths = ("level", "link.up", "link\\.up", "Level", "doc_id")
-    assert rows_of(result, *(columns[path] for path in paths), "unmapped") == [
-        (1.0, None, None, None, None, None),
-        (None, True, 2.0, '[1,"a"]', None, '{"level":"high"}'),
-        (None, False, 3.0, "[]", "mine", '{"zzz":{}}'),
+    columns = dict(rows_of(job.mapping(), "concat(path, ':', json_type)", "column_name"))
+    fields = r"level:number level:string link.up:boolean link\.up:number Level:array doc_id:string zzz:object".split()
+    assert sorted(columns) == sorted(fields) and columns["level:number"] == "level"
+    assert rows_of(result, *(columns[field] for field in fields)) == [
+        (1.0, None, None, None, None, None, None),
+        (None, "high", True, 2.0, '[1,"a"]', None, None),
+        (None, None, False, 3.0, "[]", "mine", "{}"),
     ]
 
 
+def test_neither_depth_nor_a_flood_of_names_ends_the_typing(spark, folder):
+    noisy = message(0, json.dumps({f"noise{n}": n for n in range(1000)}))
+    deep = message(1, '{"a": {"b": {"c": {"d": {"e": 1.5}}}}, "late": true}', topic="foreign")
+    job = DocumentTable(spark, folder)
+    for batch_id, sent in enumerate([noisy, deep]):
+        job.apply(table(spark, "topic_messages", [sent]), batch_id)
+    assert len(job.read().columns) == 3 + 1002
+    assert rows_of(job.read(["a.b.c.d.e", "late"]).where("late"), "source_topic", "a_b_c_d_e") == [("foreign", 1.5)]
+    assert rows_of(job.leaves(), "sum(number_value)") == [(sum(range(1000)) + 1.5,)]
+
+
 def test_the_document_table_types_the_fleets_fields(spark, data_dir):
     result = ingest.evolve_document_table(spark, data_dir)
-    expected = [(doc_id, document.get("sensor_id")) for doc_id, document in objects_in(spark, data_dir)]
+    expected = [(doc_id, document.get("sensor_id")) for doc_id, document in objects_in(spark, data_dir, True)]
     assert_same_rows(result.select("doc_id", "sensor_id"), expected)
     assert {dict(result.dtypes)[field] for field in MEASURE_FIELDS.values()} == {"double"}

@@ -25,15 +25,27 @@ from sensorloom.plans.catalog import result_sql
 from sensorloom.sources import warehouse
 from sensorloom.sources.logs import restore_logs
 from sensorloom.sources.tables import read_table
-from tests.support import START, assert_same_rows, at, duckdb_over, message, payload, reading, rows_of, table
+from tests.awkward_fleet import write_table
+from tests.support import (
+    START,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    duckdb_over,
+    message,
+    payload,
+    reading,
+    rows_of,
+    table,
+)
 
 
 def data_files(root, pattern="**/part-*"):
     return {path: path.stat().st_mtime_ns for path in Path(root).glob(pattern)}
 
 
-def readings(spark, *times):
-    return table(spark, "sensor_readings", [reading(n, time, 10.0) for n, time in enumerate(times)])
+def readings(spark, *times, first_id=0):
+    return table(spark, "sensor_readings", [reading(n, time, 10.0) for n, time in enumerate(times, first_id)])
 
 
 def test_a_load_counts_once_and_rewrites_only_its_days(spark, folder):
@@ -41,14 +53,14 @@ def test_a_load_counts_once_and_rewrites_only_its_days(spark, folder):
     rollup.load(readings(spark, START, at(days=1)), 1)
     other_day = data_files(folder, "current/day=2025-07-25/part-*")
     for number in (2, 2, 1):
-        rollup.load(readings(spark, START), number)
+        rollup.load(readings(spark, START, first_id=2), number)
     assert_same_rows(rollup.read().select("n_readings", "first_load", "last_load"), [(2, 1, 2), (1, 1, 1)])
     assert other_day and other_day == data_files(folder, "current/day=2025-07-25/part-*")
 
 
 def test_a_load_that_broke_off_half_published_is_finished_and_not_doubled(spark, folder, monkeypatch):
     rollup, both_days = HourlyRollup(spark, folder), readings(spark, START, at(days=1))
-    rollup.load(both_days, 1)
+    rollup.load(readings(spark, START, at(days=1), first_id=2), 1)
     publish = storage.replace_partitions
 
     def publish_one_day_and_fail(rows, *arguments):
@@ -62,10 +74,23 @@ def test_a_load_that_broke_off_half_published_is_finished_and_not_doubled(spark,
     assert rows_of(rollup.read(), "n_readings") == [(2,), (2,)]
 
 
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (warehouse_jobs.refresh_hourly_rollup, "sensor_readings"),
+        (warehouse_jobs.merge_warehouse_increments, "log_lines"),
+    ],
+)
+def test_a_second_run_over_more_rows_equals_one_run_over_all(spark, tmp_path, awkward_dir, job, name):
+    write_table(tmp_path, name, rows_of(read_table(spark, awkward_dir, name))[::2])
+    job(spark, str(tmp_path), f"{tmp_path}/kept")
+    assert_matches_sql(job(spark, awkward_dir, f"{tmp_path}/kept"), result_sql(job), awkward_dir)
+
+
 def test_every_log_line_is_loaded_or_quarantined_once(spark, folder, awkward_dir):
     lines, loaded = read_table(spark, awkward_dir, "log_lines"), LoggedReadings(spark, folder)
-    loaded.load(lines, 1)
-    loaded.load(lines, 1)
+    loaded.load(lines)
+    loaded.load(lines)
     accepted = rows_of(loaded.read(), "sum(n_lines)")[0][0]
     assert accepted + loaded.quarantine.read().count() == lines.where("log_name <> 'light'").count()
 
@@ -157,6 +182,17 @@ def test_expiry_frees_old_days_of_its_own_store_and_keeps_the_figures(spark):
     assert new_file.exists() and not old_file.exists()
 
 
+def test_an_expired_day_refuses_further_readings_and_keeps_its_summary(spark):
+    store = TieredReadings.scratch(spark)
+    store.add(readings(spark, *[at(days=-1)] * 5))
+    store.expire(date(2025, 7, 24))
+    with pytest.raises(ValueError, match="2025-07-23 has expired"):
+        store.add(readings(spark, START, at(days=-1)))
+    store.add(readings(spark, at(days=-2)))
+    store.expire(date(2025, 7, 24))
+    assert_same_rows(store.hourly().select("tier", "n_rows"), [("summary", 5), ("summary", 1)])
+
+
 def test_expiry_deletes_nothing_in_a_folder_it_was_given(spark, folder):
     store = TieredReadings(spark, "given_folder", folder)
     store.add(readings(spark, at(days=-1), START))

@@ -1,6 +1,7 @@
 """Stateful jobs give the same result however their input is cut into batches, and whenever they crash."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from sensorloom.plans.catalog import result_sql
 from sensorloom.sources import hour_folders
 from sensorloom.sources.tables import read_table, table_path
 from sensorloom.streaming import live_tables, monitors
-from sensorloom.streaming.state import CarriedState
+from sensorloom.streaming.state import CarriedState, FoldedBatches, SeenIds
 from tests.support import (
     START,
     assert_matches_sql,
@@ -18,6 +19,7 @@ from tests.support import (
     feed,
     message,
     payload,
+    poll,
     reading,
     rows_of,
     run_selected,
@@ -76,6 +78,51 @@ def test_lost_state_is_an_error_rather_than_a_fresh_start(spark, folder):
         state.before(3)
 
 
+def test_a_small_batch_writes_little_however_large_the_table(spark, folder):
+    def bytes_written(batch_id, devices):
+        before = set(Path(folder).rglob("part-*"))
+        job.apply(table(spark, "device_samples", [poll(n, at(hours=batch_id), n, n / 7) for n in devices]), batch_id)
+        assert all(path.exists() for path in before)
+        return sum(path.stat().st_size for path in set(Path(folder).rglob("part-*")) - before)
+
+    job = live_tables.LastValidSamples(spark, folder)
+    assert bytes_written(0, range(100_000)) > 100 * bytes_written(1, range(0, 100_000, 997))
+    assert rows_of(job.read(), "count(*)", "count_if(hour(sample_time) = 1)") == [(100_000, 101)]
+
+
+def test_batches_are_folded_into_few_folders_and_may_each_come_twice(spark, folder, monkeypatch):
+    monkeypatch.setattr("sensorloom.streaming.state._FOLD_EVERY", 3)
+    sums = FoldedBatches(spark, folder, "n bigint", lambda rows: rows.selectExpr("sum(n) AS n"))
+    for batch_id in sorted([*range(11), 2, 8, 9]):
+        sums.add(spark.sql(f"SELECT {2**batch_id} AS n"), batch_id)
+        assert sums.n_batches() == batch_id + 1
+    assert (rows_of(sums.read()), sums.before(11).count()) == ([(2**11 - 1,)], 3)
+    with pytest.raises(RuntimeError, match="batch 12"):
+        sums.add(sums.read(), 13)
+
+
+def test_the_ledger_knows_old_ids_after_it_is_folded(spark, folder, monkeypatch):
+    monkeypatch.setattr("sensorloom.streaming.state._FOLD_EVERY", 2)
+    seen = SeenIds(spark, folder, "id bigint", "id div 2")
+    for batch_id in range(5):
+        with seen.first_deliveries(spark.range(batch_id + 1).union(spark.range(batch_id + 1)), batch_id) as fresh:
+            assert rows_of(fresh) == [(batch_id,)]
+    assert len(list(Path(folder).iterdir())) == 3
+
+
+def test_a_monitor_refuses_a_batch_from_the_past_and_keeps_its_answer(spark, folder):
+    def heard(*minutes):
+        return job.prepare(table(spark, "sensor_readings", [reading(n, at(minutes=n), 1.0) for n in minutes]))
+
+    job = monitors.SilentSensors(spark, folder)
+    job.apply(heard(0, 50, 100), 0)
+    job.apply(heard(), 1)
+    with pytest.raises(monitors.OutOfOrder):
+        job.apply(heard(10), 2)
+    job.apply(heard(100, 120), 2)
+    assert rows_of(job.read()) == []
+
+
 def test_a_chain_of_resends_is_dropped_and_old_bodies_are_forgotten(spark, folder):
     job = monitors.DedupeMessages(spark, folder)
     first = [message(0, "a"), message(1, None), message(2, ""), message(3, "a", arrival=at(hours=1))]
@@ -107,7 +154,7 @@ def test_every_reading_goes_to_exactly_one_output(spark, folder):
 
 def test_following_folders_picks_up_each_finished_file_once(spark, folder):
     job, root = live_tables.ShiftTotals(spark, f"{folder}/job"), f"{folder}/hours é"
-    for name, level in (("a", 10), (".unfinished", 99), ("b", 20)):
+    for name, level in (("a", 10), (".unfinished", 99), ("_tmp=1", 99), ("b", 20)):
         file = f"sound/2025-07-24--18/{name}", START, payload(START, level, topic="sound").encode()
         hour_folders.restore_files(table(spark, "hour_files", [file]), root)
         job.start(hour_folders.stream_payloads(spark, root)).awaitTermination()
