@@ -1,51 +1,58 @@
-"""The command line: list the jobs, or run one and show, explain or store its result."""
+"""The command line: list the jobs and services, or run one and show, explain or store its result."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.model import BadRequest
-from sensorloom.plans.catalog import Job, all_jobs
+from sensorloom.plans.catalog import all_jobs
+from sensorloom.services import SERVICES
 from sensorloom.session import build_session
 
 
-def _own_options(job: Job) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[2:]
+def _parameters(command: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(command).parameters.values())[1:]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of the job's own parameters."""
-    parser = argparse.ArgumentParser(prog="sensorloom", description="Sensor telemetry jobs on Spark.")
-    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+def build_parser(commands: Iterable[Callable]) -> argparse.ArgumentParser:
+    """One subcommand per function of a session. Its required parameters are positional, the others options."""
+    parser = argparse.ArgumentParser(prog="sensorloom", description="Data jobs on Spark.")
+    choices = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
+    for job in commands:
+        command = choices.add_parser(job.__name__, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
-        for option in _own_options(job):
+        for parameter in _parameters(job):
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name)
+                continue
             command.add_argument(
-                f"--{option.name.replace('_', '-')}",
-                default=option.default,
-                nargs="*" if isinstance(option.default, tuple) else None,
+                f"--{parameter.name.replace('_', '-')}",
+                default=parameter.default,
+                nargs="*" if isinstance(parameter.default, tuple) else None,
                 help="default: %(default)s",
             )
         command.add_argument("--cores", type=int, help="run locally on so many cores")
         command.add_argument("--output", help="store the whole result in this new folder")
         command.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"], help="of the output")
-        command.add_argument("--show", type=int, default=20, help="rows to print if there is no output folder")
+        command.add_argument("--show", type=int, default=30, help="rows to print if there is no output folder")
         command.add_argument("--explain", action="store_true", help="print the result's plan instead of its rows")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, commands: Iterable[Callable] | None = None) -> None:
+    """Run the command that the arguments name. A consumer runs until the process is interrupted."""
+    parser = build_parser(commands or [*SERVICES, *all_jobs().values()])
     chosen = parser.parse_args(arguments)
-    options = {option.name: getattr(chosen, option.name) for option in _own_options(chosen.job)}
+    given = {parameter.name: getattr(chosen, parameter.name) for parameter in _parameters(chosen.job)}
     try:
-        result = chosen.job(build_session(chosen.cores), chosen.data_dir, **options)
+        result = chosen.job(build_session(chosen.cores), **given)
     except BadRequest as error:
         parser.exit(2, f"{error}\n")
-    if chosen.output:
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif chosen.output:
         result.write.save(chosen.output, chosen.format, header=True)
     elif chosen.explain:
         result.explain("formatted")

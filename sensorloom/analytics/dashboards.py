@@ -8,6 +8,7 @@ from sensorloom.functions.clock import time_literal
 from sensorloom.functions.sql import clamp, computed, is_finite, literal, named, switch
 from sensorloom.functions.text import fold_spelling, folded
 from sensorloom.operators.messages import keep_topics
+from sensorloom.operators.messages import parse_payloads
 from sensorloom.operators.readings import HOUR_START, SENSOR, SHIFT, usable
 from sensorloom.operators.skew import lookup_join
 from sensorloom.storage import checkpoint
@@ -116,3 +117,16 @@ def search_readings(readings: DataFrame, word: str, start: datetime, end: dateti
         .where(f"hit_no <= {top}")
     )
     return newest.join(matching.groupBy("topic").agg(*named(total_hits="sum(count)")), "topic")
+
+
+def hourly_index_panel(documents: DataFrame) -> DataFrame:
+    """The documents, sensors and measures that a search index holds for each source topic and site hour."""
+    readings = parse_payloads(documents.select(*named(topic="get_json_object(doc, '$.source_topic')", payload="doc")))
+    figures = named(
+        n_docs="count(*)",
+        n_sensors="count(DISTINCT sensor_id)",
+        mean_measure="avg(measure)",
+        min_measure="min(measure)",
+        max_measure="max(measure)",
+    )
+    return readings.groupBy(*named(source_topic="topic", hour_start=HOUR_START)).agg(*figures)

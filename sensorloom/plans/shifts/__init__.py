@@ -6,6 +6,7 @@ from sensorloom.maintenance.folders import answer_requests
 from sensorloom.model import ShiftRequest
 from sensorloom.operators.report import with_header_row
 from sensorloom.operators.shifts import shift_readings, shift_table
+from sensorloom.services import ask_archive
 from sensorloom.sources import archive, hour_folders
 from sensorloom.sources.broker import FolderBroker, read_topics
 from sensorloom.sources.tables import read_table
@@ -14,13 +15,20 @@ from sensorloom.streaming.consumers import archive_topics, publish_samples
 
 
 def query_shift(
-    spark: SparkSession, data_dir: str, sensor: str = "sound", day: str = "2025-07-24", shift: str = "noche"
+    spark: SparkSession,
+    data_dir: str,
+    sensor: str = "sound",
+    day: str = "2025-07-24",
+    shift: str = "noche",
+    root: str | None = None,
 ) -> DataFrame:
     """What one kind of sensor reported during one shift of one day.
 
-    The shift's hour folders are unpacked from the table and read, hidden files too. Every line gives a row,
-    of nulls if it is damaged.
+    An existing ``root`` is read in place. Without one, the shift's hour folders are first unpacked from the
+    table. Hidden files count too, and every line gives a row, of nulls if it is damaged.
     """
+    if root:
+        return ask_archive(spark, root, sensor, day, shift)
     request = ShiftRequest.parse(sensor, day, shift)
     root = new_folder(spark, "hour-folders")
     hour_folders.restore_files(hour_folders.under(read_table(spark, data_dir, "hour_files"), request.folders), root)

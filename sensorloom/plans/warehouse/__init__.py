@@ -9,6 +9,7 @@ from sensorloom.functions.clock import time_literal
 from sensorloom.functions.sql import literal, named
 from sensorloom.maintenance import cleaning
 from sensorloom.maintenance.increments import HourlyRollup, LoggedReadings
+from sensorloom.maintenance.log_repair import RepairedLogs
 from sensorloom.maintenance.retention import TieredReadings
 from sensorloom.operators.messages import parse_payloads
 from sensorloom.sources import warehouse
@@ -20,28 +21,30 @@ from sensorloom.storage import new_folder
 from sensorloom.streaming.consumers import log_topics
 
 
-def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Replace the warehouse's three tables with the current content of the text logs.
 
     Each line becomes a row of time, topic and payload, all as text. Torn lines stay, with nulls for what
-    they lack.
+    they lack. Give the ``location`` of the tables unless this is a trial, whose tables go to scratch space.
     """
     folder = new_folder(spark, "warehouse")
     restore_logs(read_table(spark, data_dir, "log_lines"), f"{folder}/logs")
-    warehouse.load_warehouse(spark, f"{folder}/logs", location=f"{folder}/tables")
+    warehouse.load_warehouse(spark, f"{folder}/logs", location=location or f"{folder}/tables")
     return warehouse.scan_tables(spark)
 
 
-def preview_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick look into a freshly loaded warehouse: up to ten rows from every table in its catalog.
+def preview_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """A quick look into the warehouse at a location, or else into a freshly loaded one: ten rows of every table.
 
     An empty table appears as a single row numbered 0.
     """
+    if location:
+        return warehouse.StoredWarehouse(spark, location).preview()
     load_warehouse(spark, data_dir)
     return warehouse.preview_tables(spark)
 
 
-def topics_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def topics_to_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Follow the messages through the text logs into the warehouse, and total them there by day.
 
     One row per table and site day, with its rows, payload bytes and mean measure.
@@ -49,7 +52,7 @@ def topics_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "warehouse")
     stream = stream_table(spark, data_dir, "topic_messages")
     log_topics(stream, f"{folder}/logs", f"{folder}/checkpoint").awaitTermination()
-    warehouse.load_warehouse(spark, f"{folder}/logs", location=f"{folder}/tables")
+    warehouse.load_warehouse(spark, f"{folder}/logs", location=location or f"{folder}/tables")
     figures = named(
         n_rows="count(*)",
         payload_bytes="sum(octet_length(payload))",
@@ -60,18 +63,28 @@ def topics_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("table_name", *named(dt="date(left(log_time, 10))")).agg(*figures)
 
 
+def recover_log_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Turn the text logs back into whole messages, rejoining bodies that line breaks have split.
+
+    One row per message, and one for each stray line that belongs to none. Both are stored in a new folder.
+    """
+    repaired = RepairedLogs(spark, folder or new_folder(spark, "repaired-logs"))
+    repaired.create(read_table(spark, data_dir, "log_lines"))
+    return repaired.records().union(repaired.strays())
+
+
 def merge_warehouse_increments(
     spark: SparkSession, data_dir: str, folder: str | None = None, loads_from: Sequence[str] = ("2025-07-24T18",)
 ) -> DataFrame:
     """Keep a typed table of the logs current without rebuilding it.
 
     The logs are cut into loads at ``loads_from``. A sensor's second keeps the line written last, and
-    incomplete lines are quarantined.
+    incomplete lines are quarantined. Run again on its folder, it merges the lines that are new.
     """
     table = LoggedReadings(spark, folder or new_folder(spark, "logged-readings"))
     lines = read_table(spark, data_dir, "log_lines")
-    for number, load in enumerate(split_at(lines, "line_text", [literal(text) for text in loads_from]), 1):
-        table.load(load, number)
+    for load in split_at(lines, "line_text", [literal(text) for text in loads_from]):
+        table.load(load)
     return table.read()
 
 
@@ -84,7 +97,7 @@ def refresh_hourly_rollup(
     """Keep each sensor's hourly figures current while reading every load only once.
 
     The readings are cut into loads by arrival at ``loads_from``. A straggler updates the hour it was
-    measured in, however old.
+    measured in, however old. Run again on its folder, it merges the readings that are new.
     """
     rollup = HourlyRollup(spark, folder or new_folder(spark, "hourly-rollup"))
     readings = read_table(spark, data_dir, "sensor_readings")

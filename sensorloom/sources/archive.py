@@ -45,6 +45,18 @@ def write_archive(
         return resume_ingest(writer.options(path=root, maxRecordsPerFile=max_records), checkpoint, every)
 
 
+def format_of(spark: SparkSession, root: str) -> str | None:
+    """The format of the archive at a root, judged by one of its files; None if no archiver wrote that root."""
+    folder = root
+    for column in HOUR_FOLDER:
+        names = storage.names_in(spark, folder)
+        below = [name for name in names if name.startswith(f"{column}=")]
+        if not below:
+            return "parquet" if folder != root or "_spark_metadata" in names else None
+        folder = f"{folder}/{below[0]}"
+    return "text" if any(name.endswith(".txt") for name in storage.names_in(spark, folder)) else "parquet"
+
+
 def scan_archive(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """The committed rows. Filters on ``topic``, ``dt`` and ``hr`` skip whole folders."""
     _check_format(fmt)

@@ -1,13 +1,14 @@
 """The warehouse: a catalog database with one table per text log."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorloom import storage
-from sensorloom.functions.sql import computed, identifier, literal
-from sensorloom.model import LOGGED_TOPICS
+from sensorloom.functions.sql import computed, identifier, literal, named
+from sensorloom.model import LOGGED_TOPICS, BadRequest
 from sensorloom.operators.messages import parse_log
 from sensorloom.operators.report import preview
 from sensorloom.sources.logs import scan_log
@@ -79,9 +80,51 @@ def table_sizes(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     return _stack(storage.empty_table(spark, "table_name string, n_rows bigint"), sizes)
 
 
-def preview_tables(spark: SparkSession, database: str = DATABASE, n: int = 10) -> DataFrame:
-    """Up to ``n`` rows of every table. An empty table shows as one row of nulls with ``row_no`` 0."""
+def _previews(spark: SparkSession, tables: dict[str, DataFrame], n: int) -> DataFrame:
     placeholder = spark.range(0, 1, 1, 1).selectExpr("0 AS row_no")
-    tables = {table: scan_table(spark, table, database) for table in list_tables(spark, database)}
     previews = {table: placeholder if rows.isEmpty() else preview(rows, n) for table, rows in tables.items()}
     return _stack(storage.empty_table(spark, f"table_name string, row_no int, {_COLUMNS}"), previews)
+
+
+def preview_tables(spark: SparkSession, database: str = DATABASE, n: int = 10) -> DataFrame:
+    """Up to ``n`` rows of every table. An empty table shows as one row of nulls with ``row_no`` 0."""
+    return _previews(spark, {table: scan_table(spark, table, database) for table in list_tables(spark, database)}, n)
+
+
+@dataclass(frozen=True)
+class StoredWarehouse:
+    """The tables that a load left at a location. Any process can open them, without a catalog or a server."""
+
+    spark: SparkSession
+    location: str
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Every table by name."""
+        if not storage.exists(self.spark, self.location):
+            raise BadRequest("bad_location", f"no warehouse was loaded at {self.location}")
+        names = (name for name in storage.names_in(self.spark, self.location) if name[0] not in "._")
+        return {name: storage.read_folder(self.spark, f"{self.location}/{name}", _COLUMNS) for name in names}
+
+    def preview(self, n: int = 10) -> DataFrame:
+        """Like ``preview_tables``."""
+        return _previews(self.spark, self.tables(), n)
+
+    def lag_behind(self, log_root: str) -> DataFrame:
+        """For each table its rows, payload bytes and newest time, beside the lines and newest time of its log."""
+        time = "try_cast(log_time AS timestamp_ntz)"
+        figures = named(
+            n_rows="count_if(is_loaded)",
+            payload_bytes="coalesce(sum(if(is_loaded, octet_length(payload), 0)), 0)",
+            loaded_until=f"max(if(is_loaded, {time}, NULL))",
+            n_unloaded="count_if(NOT is_loaded) - count_if(is_loaded)",
+            logged_until=f"max(if(is_loaded, NULL, {time}))",
+        )
+
+        def compare(name: str, rows: DataFrame) -> DataFrame:
+            logged = parse_log(scan_log(self.spark, log_root, [name])).selectExpr("log_time", "payload", "false")
+            return rows.selectExpr("log_time", "payload", "true AS is_loaded").union(logged).agg(*figures)
+
+        columns = """table_name string, n_rows bigint, payload_bytes bigint, loaded_until timestamp_ntz,
+            n_unloaded bigint, logged_until timestamp_ntz"""
+        compared = {name: compare(name, rows) for name, rows in self.tables().items()}
+        return _stack(storage.empty_table(self.spark, columns), compared)

@@ -5,7 +5,7 @@ from threading import Lock
 
 import pytest
 
-from sensorloom.plans import archive, ingest, steps, warehouse
+from sensorloom.plans import archive, ingest, standing, steps, warehouse
 from sensorloom.plans.catalog import all_jobs, result_sql
 from sensorloom.sources.tables import SCHEMAS
 from tests.awkward_fleet import write_table
@@ -15,7 +15,14 @@ STATED = {name: job for name, job in all_jobs().items() if result_sql(job)}
 WHOLE_JOBS = [name for name, job in STATED.items() if job.__module__ != steps.__name__]
 
 # These replace tables of the same names, so they take turns.
-IN_CATALOG = {"load_warehouse", "topics_to_warehouse", "save_tables", "scan_table", "list_tables"}
+IN_CATALOG = {
+    "load_warehouse",
+    "topics_to_warehouse",
+    "inspect_standing_warehouse",
+    "save_tables",
+    "scan_table",
+    "list_tables",
+}
 
 
 def compare_selected(request, spark, data_dir):
@@ -50,7 +57,16 @@ def test_on_awkward_tables_with_every_key_hot(awkward_outcomes, name):
 
 
 @pytest.mark.parametrize(
-    "job", [ingest.log_topics, warehouse.load_warehouse, warehouse.refresh_hourly_rollup, archive.import_hour_folders]
+    "job",
+    [
+        ingest.log_topics,
+        warehouse.load_warehouse,
+        warehouse.refresh_hourly_rollup,
+        archive.import_hour_folders,
+        standing.query_standing_archive,
+        standing.inspect_standing_warehouse,
+        standing.samples_to_live_dashboard,
+    ],
 )
 def test_on_empty_tables(spark, tmp_path, job):
     for name in SCHEMAS:
