@@ -87,7 +87,7 @@ def _draw_pivots(points: DataFrame, shard_size: int) -> np.ndarray:
     """One random vector per shard. A generous sample comes first, so that few rows are ever sorted."""
     total = points.count()
     wanted = min(math.ceil(total / shard_size), MAX_PIVOTS)
-    candidates = points.sample(min((2 * wanted + 100) / max(total, 1), 1.0), seed=0)
+    candidates = points.sample(fraction=min((2 * wanted + 100) / max(total, 1), 1.0), seed=0)
     return np.unique([row.vector for row in candidates.orderBy(F.xxhash64("id")).limit(wanted).collect()], axis=0)
 
 

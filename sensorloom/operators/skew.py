@@ -91,13 +91,13 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     spark = rows.sparkSession
     densest = _sampling_rate(slice_size(spark, 0))
     placed = rows.select(*named(_cut_key=f"struct({', '.join(keys)})", point=f"struct({', '.join(order)})"))
-    with cached(placed.sample(densest, seed=0)) as sample:
+    with cached(placed.sample(fraction=densest, seed=0)) as sample:
         total = round(sample.count() / densest)
         size = slice_size(spark, total)
         if total <= size:
             return None
         points = checkpoint(
-            sample.sample(_sampling_rate(size) / densest, seed=1)
+            sample.sample(fraction=_sampling_rate(size) / densest, seed=1)
             .withColumns(computed(rank="row_number() OVER (PARTITION BY _cut_key ORDER BY point)"))
             .where(f"rank % {min(_SAMPLES_PER_SLICE, size)} = 0")
             .groupBy("_cut_key")
