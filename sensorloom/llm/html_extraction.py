@@ -30,7 +30,7 @@ from sensorloom.operators.skew import Lookup
 _TOKEN = pa.struct(
     {"token": pa.int64(), "name": pa.string()} | dict.fromkeys(["slot", "element", "count", "chars"], pa.int64())
 )
-_SURVEY = pa.struct({"sequence": pa.binary(), "tokens": pa.list_(_TOKEN)})
+_TOKENISED = pa.struct({"sequence": pa.binary(), "tokens": pa.list_(_TOKEN)})
 _NESTING = pa.schema({"host": pa.string()} | dict.fromkeys(["class", "order", "parent", "pages"], pa.int64()))
 # A few broken pages do not make a class invalid.
 _VALID_SHARE = 0.9
@@ -50,11 +50,11 @@ def _distinct_tokens(page: Page) -> list[tuple]:
     return [(*row, counts[token], chars[token]) for token, row in rows.items()]
 
 
-def _survey(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _tokenise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     reader = PageReader()
     for batch in batches:
         pages = map(reader.read, batch.to_pylist())
-        yield pa.array([(array("q", page.tokens).tobytes(), _distinct_tokens(page)) for page in pages], _SURVEY)
+        yield pa.array([(array("q", page.tokens).tobytes(), _distinct_tokens(page)) for page in pages], _TOKENISED)
 
 
 def _nestings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,24 +82,25 @@ def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         yield pa.array([template(site).article(reader.read(html)) for html, site in pairs], pa.string())
 
 
-def _frequent_tokens(surveyed: DataFrame, min_pages: int, min_share: float, store: Store) -> DataFrame:
+def _frequent_tokens(tokenised: DataFrame, min_pages: int, min_share: float, store: Store) -> DataFrame:
     """Each host's frequent tokens with their ``class``. They number at most ``1 / min_share`` mean pages' worth."""
-    occurrences = surveyed.select("host", "page", F.inline("tokens"))
+    occurrences = tokenised.select("host", "page", F.inline("tokens"))
     totals = named(
         support="count(*)",
         occurrences="sum(count)",
+        varies="min(count) < max(count)",
         chars="sum(chars)",
         slot="min(slot)",
         element="min(element)",
         vector="sum(hash(page, count))",
     )
     common = occurrences.groupBy("host", "token", "name").agg(*totals).where(F.col("support") >= min_pages)
-    sizes = store(surveyed.groupBy("host").agg(*named(host_pages="count(*)")))
+    sizes = store(tokenised.groupBy("host").agg(*named(host_pages="count(*)")))
     frequent = store(common).join(sizes, "host").where(F.col("support") >= F.col("host_pages") * min_share)
     return store(frequent.withColumn("class", F.xxhash64("vector", "support")).drop("vector", "host_pages"))
 
 
-def _templates(surveyed: DataFrame, frequent: DataFrame, store: Store) -> DataFrame:
+def _templates(tokenised: DataFrame, frequent: DataFrame, store: Store) -> DataFrame:
     """Check the classes on every page, and build each host's template from the valid ones.
 
     A text that stands in an element of another class would seem to cross that class, so it is not checked.
@@ -107,7 +108,7 @@ def _templates(surveyed: DataFrame, frequent: DataFrame, store: Store) -> DataFr
     placed = frequent.withColumn("element", F.coalesce("element", "token"))
     with_markup = placed.join(frequent.selectExpr("host", "class", "token AS element"), ["host", "class", "element"])
     candidates = with_markup.groupBy("host").agg(*named(classes="to_json(collect_list(struct(token, class)))"))
-    checked = Lookup(store(candidates)).join(surveyed.select("host", "sequence"), ["host"], "inner")
+    checked = Lookup(store(candidates)).join(tokenised.select("host", "sequence"), ["host"], "inner")
     nestings = checked.mapInArrow(_nestings, from_arrow_schema(_NESTING))
     agreeing = nestings.groupBy("host", "class", "order", "parent").agg(*named(pages="sum(pages)"))
     usual = agreeing.groupBy("host", "class").agg(*named(usual="max(struct(pages, parent))"))
@@ -129,12 +130,12 @@ def extract_main_text(
     no rows.
     """
     host, markup = url_parts(url)[0], F.make_valid_utf8(F.coalesce(F.col(html).cast("string"), F.lit("")))
-    survey = F.arrow_udf(_survey, from_arrow_type(_SURVEY))
-    hosted = pages.where(host != "").select(host, F.xxhash64(F.col(url), markup), survey(markup))
+    tokenise = F.arrow_udf(_tokenise, from_arrow_type(_TOKENISED))
+    hosted = pages.where(host != "").select(host, F.xxhash64(F.col(url), markup), tokenise(markup))
     with workspace(pages.sparkSession, "html-extraction") as store:
-        surveyed = store(hosted.toDF("host", "page", "survey").select("host", "page", "survey.*"))
+        tokenised = store(hosted.toDF("host", "page", "read").select("host", "page", "read.*"))
         key, template = fresh_name(), fresh_name()
-        frequent = _frequent_tokens(surveyed, min_pages, min_share, store)
-        templates = stored(_templates(surveyed, frequent, store).toDF(key, template))
+        frequent = _frequent_tokens(tokenised, min_pages, min_share, store)
+        templates = stored(_templates(tokenised, frequent, store).toDF(key, template))
     fitted = Lookup(templates).join(pages.withColumn(key, host), [key])
     return fitted.withColumn("text", F.arrow_udf(_extract, "string")(markup, template)).drop(key, template)

@@ -11,9 +11,11 @@ NO_CLASS = 0
 
 _RECORD_ROOTS = ("article", "div", "li")
 _RECORD_ELEMENTS = 3
-# A text among the variable ones of its element is taken for fixed wording only on so many pages.
-_PAGES_FOR_LOOSE_WORDING = 8
-_ARTICLE_BONUS = 4
+# On fewer pages, articles may well share a paragraph or a number of sections by chance.
+_MANY_PAGES = 8
+# A slot counts so many times over if the markup calls it the article, and again if it follows the headline.
+_BONUS = 4
+_LEAD_CHARS = 80
 _MENU_LINK_SHARE = 0.7
 
 
@@ -61,6 +63,10 @@ def _within(page: Page, roots: Iterable[Element]) -> set[Element]:
     return inside
 
 
+def _chars(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
 def _lineage(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
@@ -82,114 +88,141 @@ def _furniture(page: Page) -> set[Element]:
     return _within(page, (element for element in page.elements if element.is_furniture and element not in wrappers))
 
 
+def _wording(texts: list[dict], elements: dict[int, dict]) -> list[dict]:
+    """The texts that the template writes: those of their element's own class, or on many pages of any markup's."""
+    markup_classes = {element["class"] for element in elements.values()}
+    return [
+        text
+        for text in texts
+        if elements.get(text["element"], {}).get("class") == text["class"]
+        or (text["class"] in markup_classes and text["support"] >= _MANY_PAGES)
+    ]
+
+
+def _records(elements: dict[int, dict], wording: list[dict]) -> frozenset[int]:
+    """The elements of classes that repeat in varying number and have several parts, or wording nested in them."""
+    worded = {text[key] for text in wording for key in ("class", "parent")}
+    parts = Counter(element["class"] for element in elements.values())
+    return frozenset(
+        token
+        for token, element in elements.items()
+        if element["name"] in _RECORD_ROOTS and element["varies"]
+        if element["class"] in worded or parts[element["class"]] >= _RECORD_ELEMENTS
+    )
+
+
+def _chars_besides(texts: list[dict], elements: dict[int, dict]) -> Counter:
+    chars = Counter({token: element["chars"] for token, element in elements.items()})
+    for text in texts:
+        chars[text["element"]] -= text["chars"]
+    return chars
+
+
 class Template(NamedTuple):
     """What a site repeats. The empty template stands for a site with too few pages to tell.
 
-    ``wording`` are its fixed texts, ``widgets`` the elements of its lists of records (comments, teasers) and of
-    its rotating texts, and ``slot_chars`` the mean length of the variable text in each of its containers.
+    ``wording`` has its fixed texts and the containers that rotate through a few, as adverts do. ``records`` are
+    the items of its lists, such as comments. ``columns`` are siblings that look alike but always come in the same
+    number, so each has a role of its own. ``slot_chars`` is the mean length of each container's variable text.
     """
 
     wording: frozenset[int] = frozenset()
-    widgets: frozenset[int] = frozenset()
+    records: frozenset[int] = frozenset()
+    columns: frozenset[int] = frozenset()
     slot_chars: Mapping[int, float] = {}
 
     @classmethod
     def deduce(cls, tokens: list[dict]) -> "Template":
         """From a site's frequent tokens. Each has its ``class`` and, if that is valid, the ``parent`` class."""
         elements = {token["token"]: token for token in tokens if token["name"] and token["parent"] is not None}
-        markup = defaultdict(list)
-        for element in elements.values():
-            markup[element["class"]].append(element)
         texts = [token for token in tokens if not token["name"]]
-
-        def is_fixed(text: dict) -> bool:
-            fills_its_element = elements.get(text["element"], {}).get("class") == text["class"]
-            return fills_its_element or (text["class"] in markup and text["support"] >= _PAGES_FOR_LOOSE_WORDING)
-
-        wording = list(filter(is_fixed, texts))
-        worded = {text[key] for text in wording for key in ("class", "parent")}
-        records = {
-            element["token"]
-            for group, members in markup.items()
-            for element in members
-            if element["name"] in _RECORD_ROOTS
-            and element["occurrences"] > element["support"]
-            and (group in worded or len(members) >= _RECORD_ELEMENTS)
-        }
-
-        variable = {token: element["chars"] for token, element in elements.items()}
-        rare = dict(variable)
-        for text in texts:
-            if text["element"] in elements:
-                rare[text["element"]] -= text["chars"]
-                variable[text["element"]] -= text["chars"] * is_fixed(text)
-        rotating = {
-            token
-            for token, element in elements.items()
-            if element["name"] in CONTAINERS and 2 * rare[token] < element["chars"]
-        }
-        slot_chars = Counter()
+        wording = _wording(texts, elements)
+        variable, rare = _chars_besides(wording, elements), _chars_besides(texts, elements)
+        fixed, columns, slot_chars = {text["token"] for text in wording}, set(), Counter()
         for token, element in elements.items():
+            if element["name"] in CONTAINERS and 2 * rare[token] < element["chars"]:
+                fixed.add(token)
+            if element["occurrences"] > element["support"] >= _MANY_PAGES and not element["varies"]:
+                columns.add(token)
             if slot := elements.get(element["slot"]):
                 slot_chars[slot["token"]] += variable[token] / slot["occurrences"]
-        return cls(frozenset(text["token"] for text in wording), frozenset(records | rotating), slot_chars)
+        return cls(frozenset(fixed), _records(elements, wording), frozenset(columns), slot_chars)
 
     def to_json(self) -> str:
         """A form that fits a table cell."""
-        return json.dumps([sorted(self.wording), sorted(self.widgets), sorted(self.slot_chars.items())])
+        return json.dumps([sorted(part) for part in (*self[:-1], self.slot_chars.items())])
 
     @classmethod
     def from_json(cls, text: str | None) -> "Template":
         """Undo ``to_json``. Null gives the empty template."""
-        wording, widgets, slot_chars = json.loads(text or "[[], [], []]")
-        return cls(frozenset(wording), frozenset(widgets), dict(slot_chars))
+        if text is None:
+            return cls()
+        *token_sets, slot_chars = json.loads(text)
+        return cls(*map(frozenset, token_sets), dict(slot_chars))
 
     def article(self, page: Page) -> str:
         """The blocks of the page's richest slot that are not part of the template, one on each line."""
         slots, furniture = slots_of(page), _furniture(page)
         main = self._main_slot(page, slots, furniture)
         scope = self._widen(page, main)
-        lineage = {element.token for element in _lineage(main)}
-        widgets = _within(page, (each for each in scope if each.token in self.widgets and each.token not in lineage))
-        unwanted = furniture | widgets | self._menus(page, main, slots)
+        foreign = self.records - {element.token for element in _lineage(main)}
+        records = _within(page, (element for element in scope if element.token in foreign))
+        unwanted = furniture | records | self._menus(page, main, slots)
         blocks = [block for block in page.blocks if block.element in scope and block.element not in unwanted]
 
         # Where the pages of a site are copies of one article, that article is no template.
-        fixed = sum(len(block.text) for block in blocks if block.token in self.wording)
-        variable = sum(len(block.text) for block in blocks) - fixed
-        if fixed <= max(variable, self.slot_chars.get(main.token, 0)):
-            blocks = [block for block in blocks if block.token not in self.wording]
+        variable = [block for block in blocks if not self._writes(block)]
+        if _chars(blocks) - _chars(variable) <= max(_chars(variable), self.slot_chars.get(main.token, 0) / 2):
+            blocks = variable
         kept = {id(block) for block in (*blocks, *self._headline(page, scope, furniture))}
         return "\n".join(block.text for block in page.blocks if id(block) in kept)
 
+    def _writes(self, block: Block) -> bool:
+        return block.token in self.wording or block.element.token in self.wording
+
     def _main_slot(self, page: Page, slots: dict[Element, Element], furniture: set[Element]) -> Element:
         """The container with the most variable prose, on this page and on the site as a whole."""
         prose = {slot: 0 for slot in slots.values() if slot not in furniture}
+        lead, after_headline = None, False
         for block in page.blocks:
-            if block.element not in furniture:
-                chars = len(block.text) - block.link_chars
+            if block.element in furniture:
+                continue
+            slot, chars = slots[block.element], len(block.text) - block.link_chars
+            if self._writes(block):
                 # Fixed wording decides only among slots that have nothing else.
-                prose[slots[block.element]] += chars / 1000 if block.token in self.wording else chars
+                prose[slot] += chars / 1000
+                continue
+            prose[slot] += chars
+            if block.element.name == "h1":
+                lead, after_headline = slot, True
+            elif after_headline and (slot is lead or chars >= _LEAD_CHARS):
+                lead, after_headline = slot, False
         marked = _within(page, (slot for slot in prose if slot.name in ("article", "main")))
 
         def richness(slot: Element) -> float:
             chars = prose[slot] + self.slot_chars.get(slot.token, prose[slot])
-            return chars * _ARTICLE_BONUS if slot in marked else chars
+            return chars * _BONUS ** ((slot in marked) + (slot is lead))
 
         return max(prose, key=richness)
 
-    @staticmethod
-    def _widen(page: Page, main: Element) -> set[Element]:
-        """The article element around the main slot; failing that, the slot with its sibling sections and paragraphs."""
+    def _widen(self, page: Page, main: Element) -> set[Element]:
+        """The article element around the main slot, or else all sections like it with the paragraphs between them."""
         for element in _lineage(main):
             if element.name == "article":
                 return _within(page, [element])
-        parent = main.parent
-        is_section = main.signature != main.name or main.name == "section"
-        siblings = [element for element in page.elements if parent and element.parent is parent]
-        sections = (sibling for sibling in siblings if is_section and sibling.signature == main.signature)
-        paragraphs = (sibling for sibling in siblings if parent.parent and sibling.name not in CONTAINERS)
-        return _within(page, [main, *sections, *paragraphs])
+        is_section = main.name == "section"
+        parts = {main} | {
+            element
+            for element in page.elements
+            if (element.token == main.token and main.token not in self.columns)
+            or (is_section and element.signature == main.signature and element.parent is main.parent)
+        }
+        while len(parents := {part.parent for part in parts}) > 1:
+            parts = parents
+        (parent,) = parents
+        if parent and parent.parent:
+            parts |= {each for each in page.elements if each.parent is parent and each.name not in CONTAINERS}
+        return _within(page, parts)
 
     @staticmethod
     def _menus(page: Page, main: Element, slots: dict[Element, Element]) -> set[Element]:

@@ -8,7 +8,7 @@ bucket is left undecided, yet pairs are never listed:
 2. Members that this did not join to the hub are compared with all others of their bucket. A large bucket,
    as a common passage makes, is first rid of those that share too few shingles to be linked with anyone.
 
-Both rounds work on *tiles* of two bounded blocks of nodes, so a large bucket is spread over many tasks.
+Both steps work on *tiles* of two bounded blocks of nodes, so a large bucket is spread over many tasks.
 Texts travel only to tiles where their sketch has found a likely partner, and a tile returns a spanning forest.
 """
 

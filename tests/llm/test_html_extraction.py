@@ -11,7 +11,7 @@ from sensorloom.llm.html_page import PageReader
 from sensorloom.llm.html_template import NO_CLASS, Template, nest_classes
 from tests.llm.support import by_id, kept_clashing_columns, prose, with_clashing_columns
 
-# Nothing in the first three layouts says which part is which, so only a template can tell.
+# Only the last layout says which part is which. In the others, that takes a template.
 LAYOUTS = {
     "opaque": """<div class=k1>{motto}</div><div class=k2>{links}</div><div class=k3><div class=k4><h1>{title}</h1>
         {paragraphs}<div class=k5>{advert}</div><p>{plea}</p></div><div class=k6>{comments}</div></div>
@@ -19,6 +19,10 @@ LAYOUTS = {
     "bare": """<div>{motto}</div><div>{links}</div><div><h1>{title}</h1>{paragraphs}</div><div>{advert}</div>
         <div>{legal}</div>""",
     "nested": "<table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}{comments}<td>{legal}</table>",
+    "grid": """<div class=row><div class=col>{motto}</div><div class=col>{teaser}</div></div>
+        <div class=row><div class=col><h1>{title}</h1>{paragraphs}</div><div class=col><p>{teaser}</p></div></div>""",
+    "sections": "<div class=a>{links}</div><div class=b><h1>{title}</h1>{sections}</div><div class=c>{teaser}</div>",
+    "forum": "<div class=a><h1>{title}</h1>{paragraphs}</div><div class=b><p>{chatter}</p></div>",
     "named": """<header><h1>{motto}</h1><nav>{links}</nav></header><div class="page has-sidebar"><main><article>
         <header><h1>{title}</h1></header><div class=entry>{paragraphs}<div class=ad-slot>{advert}</div></div>
         <footer>{plea}</footer></article><section id=comments>{comments}</section></main><aside>{legal}</aside></div>
@@ -38,6 +42,9 @@ def site(layout: str, n_pages: int) -> list[tuple[str, str, str]]:
         body = LAYOUTS[layout].format(
             title=title,
             paragraphs="".join(f"<p>{block}</p>" for block in blocks),
+            sections="".join(f"<div class=s><div class=t><p>{block}</p></div></div>" for block in blocks),
+            teaser=prose(6000 + page, 10),
+            chatter=prose(6500 + page, 150),
             links="".join(f"<a href=/{word}>{word}</a> " for word in prose(7000 + page, 12).split()),
             comments="".join(comments),
             advert=prose(8000 + page % 3, 15),
@@ -82,6 +89,7 @@ def test_odd_pages(spark):
     rows += [("http://b/", f"<article><p>{long}</p></article>", long), ("http://c/", "<div>" * 20_000 + "deep", "deep")]
     rows += site("named", 1) * 10
     rows += [("http://d/", "<h1>Same</h1><p>Every page is a copy.", "Same\nEvery page is a copy.")] * 10
+    rows += [("http://e/", "<div><div class=p>Copies</div><div class=p>too</div></div>", "Copies\ntoo")] * 10
     assert_extracted(spark, rows)
 
 
