@@ -68,6 +68,13 @@ def with_hilbert_index(rows: DataFrame, axes: Sequence[str], bits: int, name: st
     return rows
 
 
+def _on_curve(rows: DataFrame, axes: Sequence[str], bits: int, store: Store) -> DataFrame:
+    """Replace columns of values by the ``curve_index`` of their cell."""
+    cuts = {f"cuts_{axis}": _cut_points(rows, axis, 1 << bits, store).scalar() for axis in axes}
+    cells = rows.withColumns(cuts).withColumns(computed(**{axis: _cell(axis, bits) for axis in axes}))
+    return with_hilbert_index(cells.drop(*cuts), axes, bits, "curve_index")
+
+
 def assign_shards(
     rows: DataFrame,
     dimensions: Sequence[str],
@@ -82,6 +89,7 @@ def assign_shards(
     Each dimension, of any type that sorts, is cut into ``2 ** bits`` cells by exact quantiles of all rows.
     Shards are consecutive runs of the curve. Their row counts are at most one apart or, with a ``weight``
     column, their weights differ from the mean by less than the heaviest row. A null weight, or one below 1, is 1.
+    Only the named columns are sorted; the others join their places at the end.
 
     A null value lies in the first cell. Rows of one cell go in order of the tie breakers and, beyond those, in
     any order; repeated rows get a slot each, and a crowded cell is spread over as many tasks and shards as it
@@ -93,19 +101,16 @@ def assign_shards(
     ties = [f"tie_{number}" for number in range(len(tie_breakers))]
     heaviness = F.greatest(F.col(weight).cast("bigint"), F.lit(1)) if weight else F.lit(1)
     working = rows.select(F.struct("*"), heaviness, F.monotonically_increasing_id(), *dimensions, *tie_breakers)
+    numbered = stored(working.toDF("row", "weight", "serial", *axes, *ties))
     with workspace(rows.sparkSession, "sharding") as store:
-        working = store(working.toDF("row", "weight", "serial", *axes, *ties))
-        cuts = {f"cuts_{axis}": _cut_points(working, axis, 1 << bits, store).scalar() for axis in axes}
-        cells = working.withColumns(cuts).withColumns(computed(**{axis: _cell(axis, bits) for axis in axes}))
-        on_curve = with_hilbert_index(cells.drop(*cuts), axes, bits, "curve_index")
-        ranked = _ranked(on_curve, ["curve_index", *ties, "serial"], store)
-        shard = f"int(CAST(before AS decimal(20)) * {n_shards} DIV total)"
-        sharded = stored(ranked.select("row", "curve_index", "rank", *named(shard=shard)))
-    firsts = sharded.groupBy("shard").agg(*named(first_rank="min(rank)"))
-    place = fresh_name()
-    placed = sharded.join(F.broadcast(firsts), "shard")
-    placed = placed.selectExpr("row.*", f"struct(curve_index, shard, rank - first_rank AS slot) AS {place}")
-    return with_fields(placed, F.col(place)).drop(place)
+        on_curve = _on_curve(numbered.drop("row"), axes, bits, store)
+        ranked = _ranked(store(on_curve), ["curve_index", *ties, "serial"], store)
+        sharded = store(ranked.withColumns(computed(shard=f"int(CAST(before AS decimal(20)) * {n_shards} DIV total)")))
+        firsts = F.broadcast(sharded.groupBy("shard").agg(*named(first_rank="min(rank)")))
+        place = fresh_name()
+        packed = f"struct(curve_index, shard, rank - first_rank AS slot) AS {place}"
+        places = stored(sharded.join(firsts, "shard").selectExpr("serial", packed))
+    return with_fields(numbered.join(places, "serial").select("row.*", place), F.col(place)).drop(place)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
