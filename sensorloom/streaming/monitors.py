@@ -23,11 +23,6 @@ from sensorloom.streaming.state import CarriedState
 ARRIVAL_ORDER = ("arrival_time", "reading_id")
 
 
-def _latest(rows: DataFrame, time: str) -> str:
-    """The greatest time in the rows, as a SQL literal."""
-    return clock.time_literal(time_span(rows, time)[1])
-
-
 class OutOfOrder(RuntimeError):
     """A batch holds a row that arrived before one of an earlier batch."""
 
@@ -40,17 +35,18 @@ class OrderedMonitor(MicroBatchJob):
         self._reached = CarriedState(spark, f"{folder}/reached", "newest timestamp_ntz")
 
     @abstractmethod
-    def advance(self, batch: DataFrame, batch_id: int) -> None:
-        """``apply`` for a batch that is known to be in order."""
+    def advance(self, batch: DataFrame, batch_id: int, now: str) -> None:
+        """``apply`` for a batch that is known to be in order. ``now`` is the newest arrival, as a SQL literal."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reached = [row.newest for row in self._reached.before(batch_id).collect()]
-        first, last = time_span(batch, "arrival_time")
-        if first and reached and first < reached[0]:
-            raise OutOfOrder(f"batch {batch_id} goes back to {first}, but arrivals had reached {reached[0]}")
-        self.advance(batch, batch_id)
-        newest = [(time,) for time in ([last] if last else reached)]
-        self._reached.leave(storage.small_table(self.spark, newest, self._reached.schema), batch_id)
+        (reached,) = self._reached.before(batch_id).first() or [None]
+        with storage.cached(batch):
+            first, last = time_span(batch, "arrival_time")
+            if first and reached and first < reached:
+                raise OutOfOrder(f"batch {batch_id} goes back to {first}, but arrivals had reached {reached}")
+            now = clock.time_literal(last or reached)
+            self.advance(batch, batch_id, now)
+        self._reached.leave(self.spark.sql(f"SELECT {now} AS newest"), batch_id)
 
 
 class DedupeMessages(OrderedMonitor):
@@ -70,7 +66,7 @@ class DedupeMessages(OrderedMonitor):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("msg_key").withColumns(computed(digest="unhex(sha2(msg_value, 256))"))
 
-    def advance(self, batch: DataFrame, batch_id: int) -> None:
+    def advance(self, batch: DataFrame, batch_id: int, now: str) -> None:
         first = "min(struct(arrival_time, msg_partition, msg_offset, msg_value))"
         bursts = (
             batch.groupBy("topic", "digest", *named(slot=clock.floor_time("arrival_time", self._horizon)))
@@ -82,7 +78,7 @@ class DedupeMessages(OrderedMonitor):
         with storage.cached(bursts.withColumns(linked)) as rows:
             expired = f"coalesce(message.arrival_time > {clock.plus_seconds('seen_before', self._horizon)}, true)"
             self._kept.append(rows.where(f"message IS NOT NULL AND {expired}").select("topic", "message.*"), batch_id)
-            oldest = clock.plus_seconds(_latest(rows, "last_seen"), -self._horizon)
+            oldest = clock.plus_seconds(now, -self._horizon)
             self.recent.leave(rows.where(f"is_latest AND last_seen >= {oldest}"), batch_id)
 
     def read(self) -> DataFrame:
@@ -111,7 +107,7 @@ class HeatAlerts(OrderedMonitor):
             .where("transition IS NOT NULL")
         )
 
-    def advance(self, batch: DataFrame, batch_id: int) -> None:
+    def advance(self, batch: DataFrame, batch_id: int, now: str) -> None:
         last_change = self._last_change.before(batch_id)
         rows = batch.unionByName(last_change, allowMissingColumns=True).withColumns(computed(is_new="alert_no IS NULL"))
         order = ["is_new", *ARRIVAL_ORDER]
@@ -137,7 +133,7 @@ class LateReadings(OrderedMonitor):
         schema = f"{SCHEMAS['sensor_readings']}, high_mark timestamp_ntz, seconds_behind double, output string"
         self._routed = BatchOutput(spark, f"{folder}/routed", schema)
 
-    def advance(self, batch: DataFrame, batch_id: int) -> None:
+    def advance(self, batch: DataFrame, batch_id: int, now: str) -> None:
         marks = self._marks.before(batch_id)
         mark = computed(mark=f"if(sensor_id IS NOT NULL AND {CLOCK_IS_PLAUSIBLE}, reading_time, NULL)")
         rows = batch.withColumns(mark).unionByName(marks, allowMissingColumns=True)
@@ -177,7 +173,7 @@ class SilentSensors(OrderedMonitor):
         """Rows without a sensor stay, because they too move the clock."""
         return stream.select(*SENSOR, "arrival_time")
 
-    def advance(self, batch: DataFrame, batch_id: int) -> None:
+    def advance(self, batch: DataFrame, batch_id: int, now: str) -> None:
         # No silence fits inside one clock interval of the limit's length, so only its ends matter.
         spans = (
             batch.groupBy(*SENSOR, *named(slot=clock.floor_time("arrival_time", self._limit)))
@@ -186,7 +182,7 @@ class SilentSensors(OrderedMonitor):
         )
         next_sign = "lead(first_heard) OVER (PARTITION BY topic, sensor_id ORDER BY slot NULLS FIRST)"
         with storage.cached(spans.withColumns(computed(resumed_at=next_sign))) as signs:
-            until = f"coalesce(resumed_at, {_latest(signs, 'last_heard')})"
+            until = f"coalesce(resumed_at, {now})"
             pauses = signs.withColumns(computed(silent_seconds=clock.seconds_between("last_heard", until)))
             self._ended.append(pauses.where(f"resumed_at IS NOT NULL AND {self._is_silence}"), batch_id)
             self._quiet_since.leave(pauses.where("resumed_at IS NULL"), batch_id)
@@ -221,13 +217,12 @@ class AlarmNoise(OrderedMonitor):
         sounds = placed.where("topic = 'sound'").selectExpr(*columns, "measure AS level")
         return alarms.union(sounds)
 
-    def advance(self, batch: DataFrame, batch_id: int) -> None:
-        with storage.cached(batch.unionByName(self.waiting.before(batch_id))) as rows:
-            now = _latest(rows, "arrival_time")
-            is_open = f"arrival_time >= {clock.plus_seconds(now, -self._reach)}"
-            can_match = f"arrival_time >= {clock.plus_seconds(now, -2 * self._reach)}"
-            self._settled.append(self._match(rows).where(f"NOT {is_open}"), batch_id)
-            self.waiting.leave(rows.where(f"if(level IS NULL, {is_open}, {can_match})"), batch_id)
+    def advance(self, batch: DataFrame, batch_id: int, now: str) -> None:
+        rows = batch.unionByName(self.waiting.before(batch_id))
+        is_open = f"arrival_time >= {clock.plus_seconds(now, -self._reach)}"
+        can_match = f"arrival_time >= {clock.plus_seconds(now, -2 * self._reach)}"
+        self._settled.append(self._match(rows).where(f"NOT {is_open}"), batch_id)
+        self.waiting.leave(rows.where(f"if(level IS NULL, {is_open}, {can_match})"), batch_id)
 
     def _match(self, rows: DataFrame) -> DataFrame:
         """Cut time into blocks as long as an alarm's window, and put each alarm at the end of its window.
