@@ -5,34 +5,29 @@ looks back: once the chunk's scan meets a boundary that the scan of the chunk be
 from there on. That boundary is the *seam*. Each chunk then encodes the pre-tokens between its two seams.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import takewhile
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorloom.functions.sql import computed, named
 from sensorloom.llm.frames import ROW_KEY, fresh_name, join_by_row_key, row_key, stored
-from sensorloom.llm.pre_tokeniser import SPLIT_PATTERN, PreTokeniser
+from sensorloom.llm.pre_tokeniser import PreTokeniser, cut_at
 from sensorloom.llm.vocabulary import Vocabulary
 
 _CHUNK = [*ROW_KEY, "number"]
 
 
 class ByteBpe:
-    """Encodes and decodes columns. The chunk sizes decide how work is divided, never the ids.
+    """Encodes and decodes columns. The chunk sizes decide how work is divided, never the ids."""
 
-    ``pattern`` may not look behind, nor further ahead than half of ``overlap_chars``.
-    """
-
-    def __init__(
-        self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, chunk_chars: int = 32_768, overlap_chars: int = 256
-    ):
+    def __init__(self, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap_chars: int = 256):
         if not 8 <= overlap_chars <= chunk_chars:
             raise ValueError("overlap_chars must lie between 8 and chunk_chars")
         self.vocabulary = vocabulary
-        self.pre_tokeniser = PreTokeniser(pattern)
+        self.pre_tokeniser = PreTokeniser()
         self.chunk_chars = chunk_chars
         self.overlap_chars = overlap_chars
 
@@ -49,7 +44,8 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def encode_whole(texts: pa.Array) -> pa.Array:
-            return self._encode(map(self.pre_tokeniser.split, texts.to_pylist()))
+            whole = texts.to_pylist()
+            return self.vocabulary.encode(cut_at(whole, self.pre_tokeniser.starts(whole)))
 
         long = docs.where(is_long)
         long = join_by_row_key(long, key, self._encode_in_chunks(long.select(*key, content.alias("text"))), found)
@@ -68,17 +64,13 @@ class ByteBpe:
 
         return concatenate_tokens(ids)
 
-    def _encode(self, pieces_of_texts: Iterable[list[str]]) -> pa.Array:
-        kind = pa.list_(pa.string())
-        lists = [pa.array([pieces], kind) for pieces in pieces_of_texts]
-        return self.vocabulary.encode(pa.concat_arrays([pa.array([], kind), *lists]))
-
     def _encode_in_chunks(self, texts: DataFrame) -> DataFrame:
         """The ``ids`` of each text whose chunks all resynchronise."""
 
         @F.arrow_udf("array<int>")
         def encode_between(chunks: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-            return self._encode(map(self._pieces_between, chunks.to_pylist(), starts.to_pylist(), ends.to_pylist()))
+            seams = (column.fill_null(0).to_pylist() for column in (starts, ends))
+            return self.vocabulary.encode(pa.concat_arrays(map(self._pieces_between, chunks.to_pylist(), *seams)))
 
         chunks = texts.mapInArrow(self._cut, "row_id bigint, text_hash bigint, number bigint, chunk string")
         chunks = chunks.repartition(*_CHUNK).dropDuplicates(_CHUNK)
@@ -106,14 +98,11 @@ class ByteBpe:
 
         Only the first half of an overlap counts. Beyond it, the end of the chunk may have cut a match short.
         """
-        scan, tail, trusted = self.pre_tokeniser.scan, self.chunk_chars, self.overlap_chars // 2
+        pre_tokeniser, tail, trusted = self.pre_tokeniser, self.chunk_chars, self.overlap_chars // 2
 
-        def zones(text: str) -> dict[str, list[int]]:
-            starts = [match.start() for match in scan(text)]
-            return {
-                "head": [start for start in starts[:trusted] if start < trusted],
-                "tail": [start - tail for start in starts if tail <= start < tail + trusted],
-            }
+        def zones(text: str) -> dict[str, np.ndarray]:
+            starts = pre_tokeniser.starts([text])
+            return {"head": np.flatnonzero(starts[:trusted]), "tail": np.flatnonzero(starts[tail : tail + trusted])}
 
         @F.arrow_udf("head array<int>, tail array<int>")
         def pre_tokenise(chunks: pa.Array) -> pa.Array:
@@ -122,7 +111,5 @@ class ByteBpe:
 
         return pre_tokenise(chunk)
 
-    def _pieces_between(self, chunk: str, start: int | None, end: int | None) -> list[str]:
-        if start is None or end is None:
-            return []
-        return [match[0] for match in takewhile(lambda m: m.start() < end, self.pre_tokeniser.scan(chunk, start))]
+    def _pieces_between(self, chunk: str, start: int, end: int) -> pa.ListArray:
+        return cut_at([chunk[start:end]], self.pre_tokeniser.starts([chunk])[start:end])

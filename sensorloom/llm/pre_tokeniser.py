@@ -1,48 +1,76 @@
-"""Splitting text into the pre-tokens within which byte pairs merge."""
+"""Splitting many texts at once into the pre-tokens within which byte pairs merge.
+
+Whether ``SPLIT_PATTERN`` starts a match at a character depends only on a few of its neighbours. So all starts
+are found by comparing shifted arrays, several times as fast as a regular expression engine finds them.
+"""
 
-import re
 import sys
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Sequence
 
-import regex
+import numpy as np
+import pyarrow as pa
 import tiktoken
 
-# The pattern that goes with the common 50k byte-level vocabularies.
+from sensorloom.llm import arrays
+
+# The pattern that goes with the common 50k byte-level vocabularies, and the endings that it lists.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+
+_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
-def _newer_characters() -> str:
-    """As ranges for a character class: the letters and digits that ``regex`` knows and tiktoken does not yet."""
-    alphanumeric = r"[\p{L}\p{N}]"
-    known = regex.findall(alphanumeric, "".join(map(chr, range(sys.maxunicode + 1))))
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _character_kinds() -> np.ndarray:
+    """The kind of every code point. Libraries follow different Unicode versions, so tiktoken is asked for its own."""
+    every_character = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
     single_bytes = {bytes([byte]): byte for byte in range(256)}
-    probe = tiktoken.Encoding("probe", pat_str=alphanumeric, mergeable_ranks=single_bytes, special_tokens={})
-    newer = sorted(set(known) - set(bytes(probe.encode_ordinary("".join(known))).decode()))
-    runs = ([char for _, char in run] for _, run in groupby(enumerate(newer), lambda each: ord(each[1]) - each[0]))
-    return "".join(f"{run[0]}-{run[-1]}" for run in runs)
+    kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_SPACE, r"\s")):
+        sieve = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        kinds[_code_points(bytes(sieve.encode_ordinary(every_character)).decode())] = kind
+    return kinds
 
 
 class PreTokeniser:
-    """Matches a split pattern as tiktoken would, although the two libraries may follow different Unicode versions.
+    """Finds the matches of ``SPLIT_PATTERN``."""
+
+    def __init__(self):
+        self._kinds = _character_kinds()
 
-    Leaving the newer characters out of the letters and digits is slow, so only texts that hold one pay for it.
-    """
+    def starts(self, texts: Sequence[str]) -> np.ndarray:
+        """For each character of the texts, laid end to end, whether a pre-token starts there."""
+        points = _code_points("".join(texts))
+        kinds = self._kinds.take(points)
+        opens_text = np.zeros(len(points) + 1, bool)
+        opens_text[arrays.offsets_of([len(text) for text in texts])] = True
+        starts = np.append(arrays.changes(kinds), True) | opens_text
 
-    def __init__(self, pattern: str = SPLIT_PATTERN):
-        self._plain = self._careful = regex.compile(pattern)
-        self._newer = re.compile(r"\A(?!)")
-        if newer := _newer_characters():
-            self._careful = regex.compile(re.sub(r"\\p\{[LN]\w?\}", rf"[\g<0>--[{newer}]]", pattern), regex.V1)
-            self._newer = re.compile(f"[{newer[0]}-{newer[-1]}](?<=[{newer}])")
+        # The last white space before anything else stands alone or, if it is a blank, joins what follows.
+        last_space = (kinds[:-1] == _SPACE) & starts[1:-1] & ~opens_text[1:-1]
+        starts[:-2] |= last_space
+        starts[1:-1] &= ~(last_space & (points[:-1] == ord(" ")))
 
-    def _pattern_for(self, text: str) -> "regex.Pattern":
-        return self._plain if text.isascii() or not self._newer.search(text) else self._careful
+        apostrophes = np.flatnonzero((points == ord("'")) & starts[:-1])
+        for ending in _CONTRACTIONS:
+            found = apostrophes
+            for distance, letter in enumerate(ending, 1):
+                found = found[~opens_text[found + distance]]
+                found = found[points[found + distance] == ord(letter)]
+            starts[found + 1] = False
+            starts[found + 1 + len(ending)] = True
+        return starts[:-1]
 
-    def split(self, text: str) -> list[str]:
-        """All pre-tokens of a text."""
-        return self._pattern_for(text).findall(text, concurrent=False)
 
-    def scan(self, text: str, start: int = 0) -> Iterator["regex.Match"]:
-        """The pre-tokens from a position on."""
-        return self._pattern_for(text).finditer(text, start, concurrent=False)
+def cut_at(texts: Sequence[str], starts: np.ndarray) -> pa.ListArray:
+    """The UTF-8 bytes of each text's pieces, given the characters at which they start."""
+    encoded = [text.encode() for text in texts]
+    data = b"".join(encoded)
+    opens_piece = np.frombuffer(data, np.uint8) & 0xC0 != 0x80
+    opens_piece[opens_piece.copy()] = starts
+    edges = np.flatnonzero(np.append(opens_piece, True))
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    return arrays.as_lists(np.searchsorted(edges, arrays.offsets_of([len(each) for each in encoded])), pieces)

@@ -2,12 +2,13 @@
 
 import base64
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from sensorloom.llm import arrays
 
@@ -23,7 +24,7 @@ class Vocabulary:
         if not all(byte in ranks for byte in single_bytes):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = dict(ranks)
-        self._byte_ids = np.array([ranks[byte] for byte in single_bytes], np.int64)
+        self._byte_ids = np.array([ranks[byte] for byte in single_bytes], np.int32)
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
         merges = {
@@ -33,7 +34,8 @@ class Vocabulary:
             if token[:cut] in ranks and token[cut:] in ranks
         }
         self._pairs = pd.Index(list(merges), dtype=np.int64)
-        self._merged = np.array([*merges.values(), _NO_MERGE], np.int64)
+        self._merged = np.array([*merges.values(), _NO_MERGE], np.int32)
+        self._merged_bytes = self._merge(np.repeat(self._byte_ids, 256), np.tile(self._byte_ids, 256))
 
     @classmethod
     def from_rank_file(cls, path: str | Path) -> "Vocabulary":
@@ -44,27 +46,30 @@ class Vocabulary:
     def encode(self, pieces: pa.ListArray) -> pa.ListArray:
         """The ids of each list of pre-tokens. A pre-token is merged once, however often it occurs."""
         flat = pieces.flatten().dictionary_encode()
-        ids = self._encode_distinct(flat.dictionary.cast(pa.binary()).to_numpy(False).tolist()).take(flat.indices)
+        ids = self._encode_distinct(flat.dictionary.cast(pa.binary())).take(flat.indices)
         return arrays.as_lists(ids.offsets.to_numpy()[arrays.offsets_of(pieces.value_lengths())], ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids, laid end to end. A null list has none; an unknown id is an error."""
-        tokens = self._tokens.take(ids.flatten().drop_null())
-        if tokens.null_count:
+        flat = ids.flatten()
+        tokens = self._tokens.take(flat)
+        if tokens.null_count > flat.null_count:
             raise IndexError("an id is not in the vocabulary")
-        present = arrays.offsets_of(ids.flatten().is_valid().to_numpy(False))
         _, token_offsets, data = tokens.buffers()
-        offsets = np.frombuffer(token_offsets, np.int32)[present[arrays.offsets_of(ids.value_lengths().fill_null(0))]]
+        offsets = np.frombuffer(token_offsets, np.int32)[arrays.offsets_of(ids.value_lengths().fill_null(0))]
         return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), data])
 
-    def _encode_distinct(self, pieces: list[bytes]) -> pa.ListArray:
+    def _merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair forms, or ``_NO_MERGE``."""
+        return self._merged[self._pairs.get_indexer(left.astype(np.int64) << 32 | right)]
+
+    def _encode_distinct(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """A piece that is a token stays one, even if no order of merges leads to it."""
-        whole = np.array([self._ranks.get(piece, -1) for piece in pieces], np.int64)
-        sizes = np.array([len(piece) for piece in pieces], np.int64)
-        results = [(np.flatnonzero(whole >= 0), whole[whole >= 0, None])]
-        results += self._merge_rows(b"".join(pieces), arrays.offsets_of(sizes), np.where(whole < 0, sizes, 0))
-        for long in np.flatnonzero((whole < 0) & (sizes > _WIDEST_ROW)):
-            results.append(([long], np.array([self._merge_long(pieces[long])])))
+        whole = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
+        sizes = np.where(whole < 0, pc.binary_length(pieces), 0)
+        results = [(np.flatnonzero(whole >= 0), whole[whole >= 0, None]), *self._merge_rows(pieces, sizes)]
+        for long in np.flatnonzero(sizes > _WIDEST_ROW):
+            results.append(([long], np.array([self._merge_long(pieces[long].as_py())])))
 
         counts = np.zeros(len(pieces), np.int64)
         for rows, matrix in results:
@@ -75,27 +80,38 @@ class Vocabulary:
             ids[offsets[rows, None] + np.arange(matrix.shape[1])] = matrix
         return arrays.as_lists(offsets, ids)
 
-    def _merge_rows(self, data: bytes, offsets: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    def _merge_rows(self, pieces: pa.BinaryArray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Merge the short pieces as the rows of a matrix that loses one column in each step.
 
-        A piece enters when the matrix has shrunk to its size, and leaves with its ids when nothing merges.
+        A piece enters when the matrix has shrunk to its size, and is yielded with its ids when nothing merges.
+        ``merges`` holds the token that each id forms with the next.
         """
-        byte_ids = self._byte_ids[np.frombuffer(data, np.uint8)]
-        rows, matrix, finished = np.empty(0, np.int64), np.empty((0, _WIDEST_ROW), np.int64), []
+        _, offsets, data = pieces.buffers()
+        offsets, data = np.frombuffer(offsets, np.int32), np.frombuffer(data, np.uint8)
+        rows, ids = np.empty(0, np.int64), np.empty((0, _WIDEST_ROW), np.int32)
+        merges = ids[:, 1:]
         for width in range(_WIDEST_ROW, 1, -1):
             entering = np.flatnonzero(sizes == width)
+            spelled = data[offsets[entering, None] + np.arange(width)].astype(np.intp)
             rows = np.concatenate([rows, entering])
-            matrix = np.concatenate([matrix, byte_ids[offsets[entering, None] + np.arange(width)]])
-            pairs = self._pairs.get_indexer((matrix[:, :-1] << 32 | matrix[:, 1:]).ravel())
-            merged = self._merged[pairs].reshape(len(rows), width - 1)
-            best = merged.argmin(axis=1)
-            token = merged[np.arange(len(rows)), best]
-            done = token == _NO_MERGE
-            finished.append((rows[done], matrix[done]))
-            rows, matrix, best, token = rows[~done], matrix[~done], best[~done], token[~done]
-            matrix = np.where(np.arange(width - 1) < best[:, None], matrix[:, :-1], matrix[:, 1:])
-            matrix[np.arange(len(rows)), best] = token
-        return [*finished, (rows, matrix)]
+            ids = np.concatenate([ids, self._byte_ids[spelled]])
+            merges = np.concatenate([merges, self._merged_bytes[spelled[:, :-1] << 8 | spelled[:, 1:]]])
+
+            best = merges.argmin(axis=1)
+            each = np.arange(len(rows))
+            token = merges[each, best]
+            goes_on = token != _NO_MERGE
+            yield rows[~goes_on], ids[~goes_on]
+
+            stays = np.repeat(goes_on[:, None], width, axis=1)
+            stays[each, best] = False
+            rows, best, token = rows[goes_on], best[goes_on], token[goes_on]
+            ids, merges = ids[stays].reshape(len(rows), width - 1), merges[stays[:, :-1]].reshape(len(rows), width - 2)
+            ids[np.arange(len(rows)), best] = token
+            for place in (best - 1, best):
+                row = np.flatnonzero((0 <= place) & (place < width - 2))
+                merges[row, place[row]] = self._merge(ids[row, place[row]], ids[row, place[row] + 1])
+        yield rows, ids
 
     def _merge_long(self, piece: bytes) -> list[int]:
         """Merge one piece with a heap, so that the time hardly exceeds its length."""

@@ -9,11 +9,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sensorloom.llm import jobs
 from sensorloom.llm.byte_bpe import ByteBpe
-from sensorloom.llm.pre_tokeniser import SPLIT_PATTERN
+from sensorloom.llm.pre_tokeniser import SPLIT_PATTERN, PreTokeniser, cut_at
 from sensorloom.llm.vocabulary import Vocabulary
 from tests.llm.support import by_id, documents, kept_clashing_columns, prose, with_clashing_columns
 
@@ -29,6 +32,18 @@ def expected_ids(ranks):
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
+@pytest.fixture(scope="module")
+def pre_tokeniser():
+    return PreTokeniser()
+
+
+@settings(max_examples=1000, deadline=None)
+@given(texts=st.lists(st.text("'stlre  \n\xa0é1!", max_size=12), max_size=5))
+def test_pre_tokens_are_the_matches_of_the_pattern(pre_tokeniser, texts):
+    expected = [[piece.encode() for piece in regex.findall(SPLIT_PATTERN, text)] for text in texts]
+    assert cut_at(texts, pre_tokeniser.starts(texts)).to_pylist() == expected
+
+
 def test_the_job_agrees_with_tiktoken(spark, data_dir, table, expected_ids):
     found = by_id(jobs.tokenise_documents(spark, data_dir))
     for doc in table("documents"):
