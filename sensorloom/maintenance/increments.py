@@ -24,7 +24,8 @@ HOUR_FIGURES = {
     "last_load": "max(last_load)",
 }
 
-_LINES_PER_STRETCH = 2**24
+# The hour in which a line was written; 0 for a torn one.
+_LINE_HOUR = f"coalesce({by_hour('try_cast(left(line_text, 19) AS timestamp_ntz)')}, 0)"
 
 
 def hourly_sums(readings: DataFrame, load_no: int) -> DataFrame:
@@ -55,9 +56,7 @@ class HourlyRollup:
     def load(self, readings: DataFrame, load_no: int) -> None:
         """Add the usable readings whose ids no earlier call brought. So a load may be repeated, or grow."""
         turn = self._table.n_loads()
-        columns = ("reading_id", *SENSOR, "reading_time", "measure", "arrival_time")
-        with self._seen.first_deliveries(usable(readings).select(*columns), turn) as fresh:
-            self._table.merge(hourly_sums(fresh, load_no), turn)
+        self._table.merge(hourly_sums(self._seen.unseen(readings, turn), load_no), turn)
 
     def read(self) -> DataFrame:
         """One row per sensor and hour, with the first and the last load that contributed to it."""
@@ -80,17 +79,15 @@ class LoggedReadings:
             location string, measure double, n_lines bigint"""
         combine = aggregating(self._KEY, **self._FIGURES)
         self._table = MergedTable(spark, f"{root}/table", schema, by_day("reading_time"), combine)
-        self._seen = SeenIds(spark, f"{root}/seen", "line_id bigint", f"line_id div {_LINES_PER_STRETCH}")
+        self._seen = SeenIds(spark, f"{root}/seen", "line_id bigint", _LINE_HOUR)
         self.quarantine = BatchOutput(spark, f"{root}/quarantine", SCHEMAS["log_lines"])
 
     def load(self, lines: DataFrame) -> None:
         """Of the lines whose ids no earlier call brought, upsert complete readings and quarantine the others."""
         turn = self._table.n_loads()
         columns = (*self._KEY, "line_id", "location", "measure", f"if({IS_COMPLETE}, NULL, line_text) AS line_text")
-        with (
-            self._seen.first_deliveries(lines, turn) as fresh,
-            storage.cached(parse_payloads(log_payloads(fresh, LOGGED_TOPICS)).selectExpr(*columns)) as parsed,
-        ):
+        payloads = log_payloads(self._seen.unseen(lines, turn), LOGGED_TOPICS)
+        with storage.cached(parse_payloads(payloads).selectExpr(*columns)) as parsed:
             self.quarantine.append(parsed.where("line_text IS NOT NULL").withColumnRenamed("topic", "log_name"), turn)
             accepted = parsed.where("line_text IS NULL").selectExpr("*", "1 AS n_lines")
             self._table.merge(accepted.groupBy(*self._KEY).agg(*named(**self._FIGURES)), turn)

@@ -5,10 +5,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorloom import storage
 from sensorloom.functions import clock
 from sensorloom.functions.sql import named
+from sensorloom.operators.skew import Lookup
 
 _FOLD_EVERY = 8
 
@@ -118,15 +120,21 @@ class SeenIds:
         self._ids, self._stretch = storage.empty_table(spark, ids).columns, stretch
         self._ledger = FoldedBatches(spark, root, f"{ids}, stretch bigint", lambda rows: rows.orderBy("stretch"))
 
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Note the ids of a batch that holds no copies, and return it without the rows of earlier batches.
+
+        The batch is not shuffled unless the ledger's part for its stretches is too large to broadcast.
+        """
+        entries = batch.select(*self._ids, *named(stretch=self._stretch))
+        self._ledger.add(entries, batch_id)
+        if batch_id == 0:
+            return batch
+        held = [row.stretch for row in entries.select("stretch").distinct().collect()]
+        earlier = self._ledger.before(batch_id).where(F.col("stretch").isin(held)).select(*self._ids)
+        return batch.join(F.broadcast(earlier) if Lookup(earlier).fits_broadcast else earlier, self._ids, "left_anti")
+
     @contextmanager
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-        """Note the batch's ids, and give it without copies and without rows of earlier batches. It is read once."""
+        """``unseen`` for a batch that may hold copies too. It is read once."""
         with storage.cached(batch.dropDuplicates(self._ids)) as distinct:
-            entries = distinct.select(*self._ids, *named(stretch=self._stretch))
-            self._ledger.add(entries, batch_id)
-            if batch_id == 0:
-                yield distinct
-                return
-            held = [row.stretch for row in entries.select("stretch").distinct().collect()]
-            earlier = self._ledger.before(batch_id)
-            yield distinct.join(earlier.where(earlier.stretch.isin(held)), self._ids, "left_anti")
+            yield self.unseen(distinct, batch_id)
