@@ -3,7 +3,8 @@
 The index is one sorted array for each of many single random projections. A vector *collides* with a query in
 an array if it lies within a window centred on the query's own projection. Near vectors collide in most arrays,
 so only those above a threshold of collisions are verified. *Virtual rehashing* widens all windows together
-until they stand for a radius that holds the k best found so far.
+until they stand for a radius that holds the k best found so far. Each array keeps a bitmap of its vectors up to
+every few entries, so that a window of any width is the XOR of two bitmaps.
 
 Vectors are scaled into the unit ball and lifted onto the sphere by one more coordinate, which makes the
 largest inner product the least distance (Neyshabur and Srebro, ICML 2015).
@@ -25,12 +26,33 @@ from sensorloom.llm.frames import stored, workspace
 
 # A window reaches so many radii to either side, which parts near from far vectors most sharply.
 _HALF_WINDOW = 1.4
+_ROUNDING = 1e-9
 # Distances on the sphere crowd below the square root of 2, so the steps get finer there.
 _RADII = (0.25, 0.6, 0.9, 1.1, 1.2, 1.3, 1.45, 2.0, math.inf)
-_CELLS_AT_ONCE = 1 << 17
+_BITMAPS_PER_ARRAY = 128
+_PAIRS_AT_ONCE = 1 << 16
 _RESULT = "query_id bigint, neighbour_id bigint, score double"
 
 
+def _count_bits(bitmaps: np.ndarray) -> np.ndarray:
+    """In how many of the stacked bitmaps each bit is set. Halves are added as binary numbers, one plane per digit."""
+    kind, planes = np.min_scalar_type(len(bitmaps)), [bitmaps]
+    while len(planes[0]) > 1:
+        if len(planes[0]) % 2:
+            planes = [np.concatenate([plane, np.zeros_like(plane[:1])]) for plane in planes]
+        (a, b), *higher = (plane.reshape(2, -1, *plane.shape[1:]) for plane in planes)
+        planes, carry = [a ^ b], a & b
+        for a, b in higher:
+            either = a ^ b
+            planes.append(either ^ carry)
+            carry = a & b | either & carry
+        planes.append(carry)
+    counts = kind.type(0)
+    for plane in reversed(planes):
+        counts = counts + counts + np.unpackbits(plane[0], axis=-1, bitorder="little")
+    return counts
+
+
 class CollisionIndex:
     """The sorted projections of one shard of vectors, none of them zero."""
 
@@ -43,11 +65,20 @@ class CollisionIndex:
 
         projected = self.directions @ self.points.T
         order = np.argsort(projected, axis=1)
-        self.sorted_arrays = np.take_along_axis(projected, order, axis=1)
-        self.places = np.empty(order.shape, np.min_scalar_type(len(ids)))
-        np.put_along_axis(self.places, order, np.arange(len(ids)), axis=1)
-
-        collides = 2 * NormalDist().cdf(_HALF_WINDOW) - 1
+        stride = -(-len(ids) // _BITMAPS_PER_ARRAY)
+        entries = np.take_along_axis(projected, order[:, ::stride], axis=1)
+        self.bitmaps = np.zeros((n_projections, entries.shape[1] + 1, -(-len(ids) // 8)), np.uint8)
+        where = np.arange(n_projections)[:, None], np.arange(len(ids)) // stride + 1, order >> 3
+        np.add.at(self.bitmaps, where, (1 << (order & 7)).astype(np.uint8))
+        np.bitwise_or.accumulate(self.bitmaps, axis=1, out=self.bitmaps)
+
+        # The entries at which bitmaps begin. Each array's are shifted past the last's, so one search serves all.
+        self.reach = math.sqrt(self.points.shape[1]) + 1
+        self.shifts = 3 * self.reach * np.arange(n_projections)[:, None]
+        self.entries = entries + self.shifts
+
+        # Rounding a window outward to whole bitmaps adds about one stride of entries.
+        collides = 2 * NormalDist().cdf(_HALF_WINDOW) - 1 + (stride - 1) / len(ids)
         at_radius = NormalDist(n_projections * collides, math.sqrt(n_projections * collides * (1 - collides)))
         self.threshold = max(math.floor(at_radius.inv_cdf(miss_rate)), 0)
 
@@ -60,24 +91,33 @@ class CollisionIndex:
 
     def collisions(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
         """For each query and vector, the number of arrays in which the vector lies within the query's window."""
-        kind = self.places.dtype
-        counts = np.zeros((len(radii), len(self.ids)), np.min_scalar_type(len(self.places)))
-        past_start, inside = np.empty(counts.shape, kind), np.empty(counts.shape, bool)
-        for values, places, centre in zip(self.sorted_arrays, self.places, centres.T):
-            start = np.searchsorted(values, centre - _HALF_WINDOW * radii).astype(kind)
-            end = np.searchsorted(values, centre + _HALF_WINDOW * radii, side="right").astype(kind)
-            # Places before the start wrap around to large numbers, so one comparison tests both ends.
-            np.subtract(places, start[:, None], out=past_start)
-            counts += np.less(past_start, (end - start)[:, None], out=inside).view(np.uint8)
-        return counts
+        array = np.arange(len(self.entries))[:, None]
+
+        def entries_before(edges: np.ndarray, side: str) -> np.ndarray:
+            shifted = edges.clip(-self.reach, self.reach) + self.shifts
+            return np.searchsorted(self.entries.ravel(), shifted, side) - array * self.entries.shape[1]
+
+        half_window = _HALF_WINDOW * radii + _ROUNDING
+        first = np.maximum(entries_before(centres.T - half_window, "left") - 1, 0)
+        last = entries_before(centres.T + half_window, "right")
+        return _count_bits(self.bitmaps[array, first] ^ self.bitmaps[array, last])[:, : len(self.ids)]
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield for each query the ids and inner products of its ``k`` best other vectors."""
-        at_once = max(_CELLS_AT_ONCE // len(self.ids), 16)
-        for first in range(0, len(queries), at_once):
-            yield from self._search_together(query_ids[first : first + at_once], queries[first : first + at_once], k)
+        """Yield for each query the ids and inner products of its ``k`` best other vectors.
 
-    def _search_together(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, ...]]:
+        Queries start from the radius that settled half of the few before them, which saves futile counts.
+        """
+        at_once, usual = _PAIRS_AT_ONCE // len(self.ids) + 1, _RADII[0]
+        for first in range(0, len(queries), at_once):
+            some, radii = slice(first, first + at_once), [usual, *(radius for radius in _RADII if radius > usual)]
+            best, kth_distances = self._search_together(query_ids[some], queries[some], k, radii)
+            usual = np.median(kth_distances)
+            yield from ((self.ids[rows], scores) for rows, scores in best)
+
+    def _search_together(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, steps: list[float]
+    ) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+        """The best rows and scores of each query, and its distance to the k-th."""
         points = np.column_stack([queries / np.abs(queries).max(axis=1, keepdims=True), np.zeros(len(queries))])
         points /= np.linalg.norm(points, axis=1, keepdims=True)
         centres = points @ self.directions.T
@@ -85,25 +125,30 @@ class CollisionIndex:
         best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
         kth_distance = np.full(len(queries), math.inf)
         searching = np.arange(len(queries))
-        for radius in _RADII:
+        for radius in steps:
             radii = np.minimum(radius, kth_distance[searching])
             frequent = self.collisions(centres[searching], radii) >= self.threshold
-            for query, candidates in zip(searching, frequent & ~settled[searching]):
-                rows, _ = best[query] = self._verify(queries[query], np.flatnonzero(candidates), *best[query], k)
+            new = frequent & ~settled[searching]
+            for place in np.flatnonzero(new.any(axis=1)):
+                query = searching[place]
+                rows, _ = best[query] = self._verify(queries[query], np.flatnonzero(new[place]), *best[query], k)
                 if len(rows) == k:
                     kth_distance[query] = np.linalg.norm(self.points[rows[-1]] - points[query])
             settled[searching] |= frequent
             searching = searching[kth_distance[searching] > radius]
             if not searching.size:
                 break
-        return [(self.ids[rows], scores) for rows, scores in best]
+        return best, kth_distance
 
     def _verify(
         self, query: np.ndarray, candidates: np.ndarray, rows: np.ndarray, scores: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Merge candidates into the best rows so far, by their inner products on the original vectors."""
         rows = np.concatenate([rows, candidates])
-        scores = np.concatenate([scores, (self.vectors[candidates] * query).sum(axis=1)])
+        scores = np.concatenate([scores, np.einsum("ij,j->i", self.vectors.take(candidates, axis=0), query)])
+        if len(rows) > k:
+            contending = scores >= np.partition(scores, -k)[-k]
+            rows, scores = rows[contending], scores[contending]
         order = np.lexsort((self.ids[rows], -scores))[:k]
         return rows[order], scores[order]
 
@@ -166,6 +211,7 @@ class InnerProductSearch:
 
         query_ids, found = np.empty(0, np.int64), []
         if len(shard) and len(block):
+            shard, block = shard.sort_by("id"), block.sort_by("id")
             index = CollisionIndex(shard["id"].to_numpy(), matrix(shard), self.n_projections, self.miss_rate, self.seed)
             query_ids = block["id"].to_numpy()
             found = list(index.search(query_ids, matrix(block), self.k))
