@@ -14,10 +14,16 @@ def _relabel(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> Lookup:
-    """For each node, the one among itself and its neighbours that a hash ranks first."""
+    """For each node, the one among itself and its neighbours that a hash ranks first.
+
+    A node with a single edge follows the choice of its neighbour instead, so a star merges in one pass.
+    """
     ranks = (f"struct(xxhash64({end}, {seed}) AS rank, {end} AS node)" for end in "ab")
-    votes = edges.select(*named(follower="explode(array(a, b))", best=f"least({', '.join(ranks)})"))
-    return Lookup(written(votes.groupBy("follower").agg(*named(leader="min(best).node"))))
+    votes = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", f"least({', '.join(ranks)}) AS best")
+    ballot = named(choice="min(best).node", follows="if(count(*) = 1, min(neighbour), node)")
+    ballots = written(votes.groupBy("node").agg(*ballot))
+    choices = Lookup(ballots.selectExpr("node AS follower", "choice AS leader"))
+    return Lookup(written(_relabel(ballots.drop("choice"), "follows", choices).toDF("follower", "leader")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
