@@ -167,7 +167,7 @@ class InnerProductSearch:
     """
 
     k: int = 20
-    n_projections: int = 128
+    n_projections: int = 256
     miss_rate: float = 0.05
     shard_rows: int = 8192
     block_queries: int = 1024
