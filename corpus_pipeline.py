@@ -28,7 +28,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that occurs twice, and drop the documents that held nothing else."""
+    """Cut out every passage of 200 bytes or more that occurs twice, and drop the documents that held nothing else.
+
+    ``n_chars`` is counted anew, and is null for a null text.
+    """
     use_small_batches(spark)
     return without_repeats(docs).withColumn("n_chars", F.char_length("text").cast("bigint"))
 
