@@ -1,11 +1,12 @@
 """Defences against hot keys: cutting them into slices, and joins that do not pile them up."""
 
+import uuid
 from collections.abc import Sequence
 from copy import copy
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorloom.functions.sql import computed, identifier, named, once
@@ -36,6 +37,7 @@ MAX_CUTS = 100_000
 _SAMPLES_PER_SLICE = 24
 _SLICES_PER_CORE = 16
 _ROW_OVERHEAD_BYTES = 48
+_SALTING_COLUMNS = ("_salt", "_points", "_cut_key")
 
 
 @dataclass(frozen=True)
@@ -116,6 +118,16 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     return marked.where("_points IS NULL").drop("_points"), marked.where("_points IS NOT NULL").drop("_points")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns, which a retried task finds again. Spark hashes maps and variants only as text."""
+
+    def hashable(name: str, kind: str) -> Column:
+        column = F.col(identifier(name))
+        return column.cast("string") if "map<" in kind or "variant" in kind else column
+
+    return F.xxhash64(*(hashable(name, kind) for name, kind in rows.dtypes))
+
+
 class Lookup:
     """A stored table with few rows per key, measured once, for joining to rows that may have hot keys."""
 
@@ -135,11 +147,16 @@ class Lookup:
 
         Otherwise the rows of a hot key are salted over several lanes, and only that key's lookup rows
         are copied to each lane. A stream cannot be sampled, so all its keys get ``STREAM_LANES`` lanes.
+        Either way the rows' other columns pass through, whatever their names and types.
         """
-        lookup = self.table
         if self.fits_broadcast:
-            return rows.join(F.broadcast(lookup), list(on), how)
-        salted = rows.withColumn("_salt", F.xxhash64(*map(identifier, rows.columns)))
+            return rows.join(F.broadcast(self.table), list(on), how)
+        aside = {name: f"_{uuid.uuid4().hex}" for name in rows.columns if name.lower() in _SALTING_COLUMNS}
+        joined = self._salted_join(rows.withColumnsRenamed(aside), on, how)
+        return joined.withColumnsRenamed({alias: name for name, alias in aside.items()})
+
+    def _salted_join(self, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+        lookup, salted = self.table, rows.withColumn("_salt", _row_hash(rows))
         if rows.isStreaming:
             lanes = str(STREAM_LANES.of(rows.sparkSession))
         elif cuts := find_cuts(salted, on, ["_salt"]):

@@ -19,7 +19,7 @@ from sensorloom.operators.skew import SLICE, lookup_join, slice_size
 from sensorloom.operators.smoothing import exponential_smoothing
 from sensorloom.operators.trailing import trailing_stats
 from sensorloom.storage import small_table
-from tests.support import assert_same_rows, at, plan_of, rows_of
+from tests.support import assert_same_rows, at, plan_of, rows_of, tiny_limits
 
 SCHEMA = "key string, step bigint, value double"
 
@@ -164,6 +164,20 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert {tuple(group) for group in groups} == {tuple(range(151)), tuple(range(1000, 1100)), (-2, -1)}
 
 
+@pytest.mark.parametrize(
+    "extra",
+    ["map('a', id) AS m", "array(parse_json('1')) AS v", "id AS _salt", "id AS _POINTS", "id AS _cut_key"],
+)
+def test_a_salted_join_returns_what_a_broadcast_does_whatever_the_columns(spark, extra):
+    rows = spark.range(60).selectExpr("id", "if(id < 40, 0, id) AS key", extra)
+    lookup = spark.range(50).selectExpr("id AS key", "-id AS value")
+    broadcast = lookup_join(rows, lookup, ["key"])
+    with tiny_limits(spark):
+        salted = lookup_join(rows, lookup, ["key"])
+    assert salted.dtypes == broadcast.dtypes
+    assert sorted(rows_of(salted, "string(struct(*))")) == sorted(rows_of(broadcast, "string(struct(*))"))
+
+
 @pytest.mark.parametrize(("reach", "least_recall"), [(1.0, 1.0), (0.5, 0.97)])
 def test_neighbours_over_many_cells_with_a_third_of_the_points_equal(spark, reach, least_recall):
     chance = np.random.default_rng(3)
