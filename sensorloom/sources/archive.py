@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorloom import storage
 from sensorloom.functions.sql import named
 from sensorloom.functions.text import one_line
-from sensorloom.model import ShiftRequest
+from sensorloom.model import SHIFT_HOURS, ShiftRequest
 from sensorloom.operators.shifts import shift_readings
+from sensorloom.sources.commit_log import LOG_FOLDER, committed_files
 from sensorloom.sources.streams import resume_ingest
 
 HOUR_FOLDER = ("topic", "dt", "hr")
@@ -52,16 +53,16 @@ def format_of(spark: SparkSession, root: str) -> str | None:
         names = storage.names_in(spark, folder)
         below = [name for name in names if name.startswith(f"{column}=")]
         if not below:
-            return "parquet" if folder != root or "_spark_metadata" in names else None
+            return "parquet" if folder != root or LOG_FOLDER in names else None
         folder = f"{folder}/{below[0]}"
     return "text" if any(name.endswith(".txt") for name in storage.names_in(spark, folder)) else "parquet"
 
 
-def scan_archive(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """The committed rows. Filters on ``topic``, ``dt`` and ``hr`` skip whole folders."""
+def scan_archive(spark: SparkSession, root: str, fmt: str = "parquet", files: list[str] | None = None) -> DataFrame:
+    """The committed rows, or those of some ``files``. Filters on ``topic``, ``dt`` and ``hr`` skip whole folders."""
     _check_format(fmt)
     read = storage.read_folder if fmt == "parquet" else storage.read_lines
-    return read(spark, root, _SCHEMAS[fmt])
+    return read(spark, root, _SCHEMAS[fmt], files=files)
 
 
 def query_shift(
@@ -77,9 +78,11 @@ def query_shift(
 ) -> DataFrame:
     """The readings of one sensor kind, day and shift: a pruned scan and a projection.
 
-    ``ordered`` sorts them by hour and then, where the format keeps them, by partition and offset.
+    ``ordered`` sorts them by hour and then, where the format keeps them, by partition and offset. However
+    old the archive, planning needs no more memory than a short commit log or the shift's own file names.
     """
     request = ShiftRequest.parse(sensor, day, shift)
-    archive = scan_archive(spark, root, fmt)
+    folders = [f"topic={request.topic}/dt={request.day}/hr={hour}" for hour in SHIFT_HOURS[request.shift]]
+    archive = scan_archive(spark, root, fmt, committed_files(spark, root, folders))
     order = tuple(c for c in ("hr", "msg_partition", "msg_offset") if ordered and c in archive.columns)
     return shift_readings(archive, request, zone, drop_invalid, order)

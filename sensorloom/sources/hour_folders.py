@@ -136,11 +136,12 @@ def read_files(
     include_hidden: bool = True,
     piece_bytes: int = PIECE_BYTES,
     task_bytes: int = TASK_BYTES,
+    only: str = "true",
 ) -> DataFrame:
-    """A files table of some hour folders, or of all. Missing folders add nothing.
+    """A files table of some folders, or of all hour folders. Missing folders add nothing.
 
     A large file gives several rows, cut at line ends, so it is read by several tasks. There is a task for
-    about every ``task_bytes``, and at least one for each core.
+    about every ``task_bytes``, and at least one for each core. ``only`` chooses files by their ``file_path``.
     """
     uri = storage.full_uri(spark, root)
     if folders is None:
@@ -149,6 +150,7 @@ def read_files(
     pieces = spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())})).mapInArrow(
         partial(_list_pieces, uri, piece_bytes), "file_path string, first_byte bigint, stop bigint"
     )
+    pieces = pieces.where(only)
     pieces = storage.checkpoint(pieces if include_hidden else pieces.where(_IS_FINISHED))
     work = pieces.selectExpr(f"sum(stop - first_byte + {_OPENING_BYTES})").first()[0] or 0
     n_tasks = max(work // task_bytes + 1, spark.sparkContext.defaultParallelism)

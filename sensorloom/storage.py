@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from sensorloom.session import setting
 
@@ -78,6 +78,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """A file's length in bytes."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getFileStatus(location).getLen()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI on the file system that Spark would read it from."""
     filesystem, location = _resolve(spark, path)
@@ -111,20 +117,29 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.table(list(zip(*rows)), empty.columns), empty.schema).coalesce(1)
 
 
-def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet table with its columns in schema order. One not yet written has no rows."""
+def _load(reader: DataFrameReader, path: str, files: list[str] | None) -> DataFrame:
+    return reader.load([f"{path}/{file}" for file in files], basePath=path) if files else reader.load(path)
+
+
+def read_folder(spark: SparkSession, path: str, schema: str, files: list[str] | None = None) -> DataFrame:
+    """Read a Parquet table with its columns in schema order. One not yet written has no rows.
+
+    With ``files``, which are relative to the table, only those are read and no folder is listed.
+    """
     empty = empty_table(spark, schema)
-    if not exists(spark, path):
+    if files == [] or not exists(spark, path):
         return empty
-    return spark.read.schema(schema).parquet(path).select(empty.columns)
+    return _load(spark.read.format("parquet").schema(schema), path, files).select(empty.columns)
 
 
-def read_lines(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, schema: str, line_end: str = "\n", files: list[str] | None = None
+) -> DataFrame:
     """Read text files like ``read_folder``. The last column is the line, the others name its folders."""
     empty = empty_table(spark, schema)
-    if not exists(spark, path):
+    if files == [] or not exists(spark, path):
         return empty
-    lines = spark.read.schema(empty.schema[-1:]).text(path, lineSep=line_end)
+    lines = _load(spark.read.format("text").schema(empty.schema[-1:]).option("lineSep", line_end), path, files)
     if not set(empty.columns) <= set(lines.columns):
         return empty
     return lines.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in empty.dtypes))

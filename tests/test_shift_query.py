@@ -7,11 +7,12 @@ import pytest
 
 from sensorloom.model import SHIFT_HOURS, BadRequest, ShiftRequest
 from sensorloom.operators.shifts import validate_requests
+from sensorloom.session import setting
 from sensorloom.sources import archive, hour_folders
 from sensorloom.sources.replay import Inbox
 from sensorloom.sources.tables import read_table
 from sensorloom.streaming.consumers import archive_topics
-from tests.support import START, assert_same_rows, at, message, payload, plan_of, rows_of, table
+from tests.support import START, assert_same_rows, at, message, payload, plan_of, rows_of, table, tiny_limits
 
 
 def write_files(root, files):
@@ -115,3 +116,25 @@ def test_the_archive_answers_each_shift_from_its_own_folders(spark, folder, fmt)
     pruning = next(line for line in plan.splitlines() if line.startswith("PartitionFilters"))
     assert all(part in pruning for part in ("= sound", "= 2025-07-24", ">= 18"))
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "text"])
+def test_a_long_commit_log_is_searched_for_the_committed_files_of_one_shift(spark, folder, fmt):
+    root = f"{folder}/old archive"
+    arrivals = [at(hours=5 + hour) for hour in (1, 18, 18, 23)]
+    batches = [table(spark, "topic_messages", [message(n, sound(n), "sound", time)]) for n, time in enumerate(arrivals)]
+    inbox = Inbox(f"{folder}/inbox", batches[0])
+    with setting(spark, "spark.sql.streaming.fileSink.log.compactInterval", "3"):
+        for batch in batches:
+            inbox.deliver(batch)
+            archive_topics(inbox.stream, root, f"{folder}/checkpoint", fmt=fmt).awaitTermination()
+    committed = next(Path(root).glob("*/*/hr=23/part-*"))
+    committed.with_stem("part-of-a-failed-batch").write_bytes(committed.read_bytes())
+
+    def levels(shift):
+        answer = archive.query_shift(spark, root, "sound", "2025-07-24", shift, fmt=fmt)
+        return sorted(level for (level,) in rows_of(answer, "sound_level")), len(answer.inputFiles())
+
+    assert levels("noche") == ([1, 2, 3], 4)
+    with tiny_limits(spark):
+        assert [levels(shift) for shift in SHIFT_HOURS] == [([0], 1), ([], 0), ([1, 2, 3], 3)]
