@@ -105,7 +105,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         candidates = Lookup(_index(compile_rules(rules), url_tokens, store)).join(url_tokens, ["token"], "inner")
         best = F.expr("max(struct(priority, length(pattern) AS length, verdict, pattern))")
         winners = stored(candidates.where("regexp_like(target, regex)").groupBy("target").agg(best).toDF(key, winner))
-    judged = pages.withColumn(key, target).join(winners, key, "left")
+    judged = Lookup(winners).join(pages.withColumn(key, target), [key])
     verdict = F.coalesce(F.col(winner)["verdict"], F.lit(default))
     columns = {"host": host, "path": path, "pattern": F.col(winner)["pattern"], "verdict": verdict}
     return judged.withColumns(columns).drop(key, winner)

@@ -1,10 +1,13 @@
 """Small corpora. All their words are made up for the tests."""
 
 import random
+from contextlib import contextmanager
+
+from sensorloom.session import setting
 
 # Names that the operators use for working columns.
 CLASHING = """id count bytes node label bucket piece start spans found row target token key tile weight rank part
-    value chunk number ids rest row_id text_hash""".split()
+    value chunk number ids rest row_id text_hash _salt _points _cut_key""".split()
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -28,13 +31,24 @@ def documents(spark, rows):
 
 
 def with_clashing_columns(rows, *more):
-    """The rows with a column of each awkward name, holding that name."""
-    return rows.selectExpr("*", *(f"'{name}' AS `{name}`" for name in (*CLASHING, "a.b", *more)))
+    """The rows with a column of each awkward name, holding that name, and a map, which Spark cannot hash or sort."""
+    named = (f"'{name}' AS `{name}`" for name in (*CLASHING, "a.b", *more))
+    return rows.selectExpr("*", *named, "map('kind', 'test') AS headers")
 
 
 def kept_clashing_columns(row) -> bool:
     """Whether a result row still has those columns as they were."""
-    return all(row[name] == name for name in (*CLASHING, "a.b"))
+    return all(row[name] == name for name in (*CLASHING, "a.b")) and row.headers == {"kind": "test"}
+
+
+@contextmanager
+def shuffled_joins(spark):
+    """Plan joins as for large tables: broadcast nothing unasked, and merge no partitions."""
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
 
 
 def by_id(rows, id_column="doc_id") -> dict:

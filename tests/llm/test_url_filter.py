@@ -2,12 +2,13 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from sensorloom.llm import jobs
 from sensorloom.llm.url_filter import UrlRule, compile_rules, judge_urls, rule_table
-from tests.llm.support import by_id, kept_clashing_columns, with_clashing_columns
+from tests.llm.support import by_id, kept_clashing_columns, shuffled_joins, with_clashing_columns
 
 SITES = [
     ("net", "/", "block"),
@@ -76,6 +77,16 @@ def test_faulty_rules_ties_and_repeated_rows(spark):
     assert sorted(row.verdict for row in found if kept_clashing_columns(row)) == ["allow", "block", "block"]
 
 
+def test_the_pages_of_one_very_common_url_are_spread_over_tasks(spark, at_scale):
+    rows = with_clashing_columns(pages(spark, ["http://a/x"] * 200 + [f"http://a/{n}" for n in range(100)]))
+    judged = judge_urls(rows, rule_table(spark, [UrlRule("/x")]))
+    with shuffled_joins(spark):
+        found = judged.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(found) == 300 and all(map(kept_clashing_columns, found))
+    blocked_by_task = Counter(row.task for row in found if row.verdict == "block")
+    assert blocked_by_task.total() == 200 and max(blocked_by_task.values()) < 150
+
+
 def test_empty_tables(spark):
     assert judge_urls(pages(spark, ["http://a/"]), rule_table(spark, []), default="block").first().verdict == "block"
     assert judge_urls(pages(spark, []), rule_table(spark, [UrlRule("a")])).collect() == []
