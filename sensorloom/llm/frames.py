@@ -69,11 +69,16 @@ def join_by_row_key(rows: DataFrame, key: list[Column], results: DataFrame, name
 
 
 def keep_one_per_key(rows: DataFrame, key: list[Column], wanted: DataFrame) -> DataFrame:
-    """One row for each ``ROW_KEY`` that is wanted."""
+    """One row for each ``ROW_KEY`` that is wanted.
+
+    Each task drops its own repeats before the shuffle, so a row that is repeated very often is no hot key.
+    The join is an inner one because Spark would move a semi join ahead of that step.
+    """
     aliases, number = [fresh_name() for _ in ROW_KEY], fresh_name()
-    chosen = rows.withColumns(dict(zip(aliases, key))).join(wanted.select(*ROW_KEY).toDF(*aliases), aliases, "semi")
-    numbered = chosen.withColumn(number, F.row_number().over(Window.partitionBy(*aliases).orderBy(*aliases)))
-    return numbered.where(F.col(number) == 1).drop(*aliases, number)
+    keyed = rows.withColumns(dict(zip(aliases, key)))
+    numbered = keyed.withColumn(number, F.row_number().over(Window.partitionBy(*aliases).orderBy(*aliases)))
+    keys = wanted.select(*ROW_KEY).distinct().toDF(*aliases)
+    return numbered.where(F.col(number) == 1).join(keys.hint("merge"), aliases).drop(*aliases, number)
 
 
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
