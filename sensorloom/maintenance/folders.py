@@ -85,7 +85,7 @@ def answer_requests(requests: DataFrame, files: DataFrame, answers_root: str) ->
     """Validate a log of shift requests and answer each distinct valid one once.
 
     The readings are written as JSON below ``answers_root/topic=/dt=/shift=``. The result has each
-    request's status and the size of its answer.
+    request's status and the size of its answer. The sizes are broadcast, as an archived day has only 15.
     """
     checked = validate_requests(requests)
     wanted = checked.where("status = 'ok'").select(*SLOT).distinct()
@@ -95,6 +95,6 @@ def answer_requests(requests: DataFrame, files: DataFrame, answers_root: str) ->
     with storage.cached(readings):
         export_readings(readings, answers_root, SLOT)
         sizes = readings.groupBy(*SLOT).agg(*named(n_rows="count(*)", n_measures="count(measure)"))
-        answered = lookup_join(checked, sizes, SLOT)
+        answered = checked.join(F.broadcast(storage.checkpoint(sizes)), list(SLOT), "left")
     figures = {name: f"if(status = 'ok', coalesce({name}, 0), NULL)" for name in ("n_rows", "n_measures")}
     return answered.select("request_id", "status", *named(**figures))
