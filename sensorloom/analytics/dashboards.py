@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from sensorloom.functions.clock import time_literal
 from sensorloom.functions.sql import clamp, computed, is_finite, literal, named, switch
 from sensorloom.functions.text import fold_spelling, folded
-from sensorloom.operators.messages import keep_topics
-from sensorloom.operators.messages import parse_payloads
+from sensorloom.operators.messages import keep_topics, parse_documents
 from sensorloom.operators.readings import HOUR_START, SENSOR, SHIFT, usable
 from sensorloom.operators.skew import lookup_join
 from sensorloom.storage import checkpoint
@@ -121,7 +120,7 @@ def search_readings(readings: DataFrame, word: str, start: datetime, end: dateti
 
 def hourly_index_panel(documents: DataFrame) -> DataFrame:
     """The documents, sensors and measures that a search index holds for each source topic and site hour."""
-    readings = parse_payloads(documents.select(*named(topic="get_json_object(doc, '$.source_topic')", payload="doc")))
+    readings = parse_documents(documents)
     figures = named(
         n_docs="count(*)",
         n_sensors="count(DISTINCT sensor_id)",

@@ -28,6 +28,10 @@ _FOLDER_SCHEMA = """msg_partition bigint, msg_offset bigint, arrival_time timest
 _COMMIT_LOG = "_spark_metadata"
 _RUN_OF_OFFSETS = 10_000
 
+# A publishing task buffers one row group for each topic that it has open.
+_OPEN_TOPICS = 8
+_ROW_GROUP_BYTES = 16 * 2**20
+
 
 def end_offsets(messages: DataFrame) -> DataFrame:
     """Each partition's ``end_offset``: the one that its next message will get."""
@@ -67,7 +71,9 @@ class FolderBroker:
         if present and (_COMMIT_LOG in present) != messages.isStreaming:
             raise ValueError(f"{self.root} cannot take messages from both a stream and batches")
         if not messages.isStreaming:
-            return messages.write.parquet(self.root, "append", "topic")
+            writer = messages.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            with storage.open_folders(messages.sparkSession, _OPEN_TOPICS):
+                return writer.parquet(self.root, "append", "topic")
         writer = messages.writeStream.format("parquet").partitionBy("topic").option("path", self.root)
         return resume_ingest(writer, checkpoint, every)
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorloom.functions.sql import named
@@ -16,7 +16,6 @@ from sensorloom.sources.broker import Broker, write_topics
 from sensorloom.sources.logs import scan_log, write_log
 from sensorloom.sources.search_index import BulkFileIndex, SearchIndex, write_index
 from sensorloom.sources.streams import resume_ingest
-from sensorloom.storage import cached
 from sensorloom.streaming.runner import MicroBatchJob
 from sensorloom.streaming.state import SeenIds, by_hour
 
@@ -91,11 +90,11 @@ class IndexTopics(MicroBatchJob):
             self._send(fresh, batch_id)
 
     def _send(self, messages: DataFrame, batch_id: int) -> None:
-        tagged = steps.tag_source_topic(steps.decode_text(messages))
-        outcomes = tagged.select(*steps.MESSAGE_ID, "doc_id", "doc", *named(msg_value="nvl2(doc, NULL, msg_value)"))
-        with cached(outcomes) as documents:
-            write_index(documents, self._index, batch_id)
-            self._rejects.append(documents.where("doc IS NULL"), batch_id)
+        """Stream the documents to the index without holding them. Only a batch with rejects is read again."""
+        tagged, sent = steps.tag_source_topic(steps.decode_text(messages)), Observation()
+        documents = tagged.select("doc_id", "doc").observe(sent, *named(n_rejected="count_if(doc IS NULL)"))
+        write_index(documents, self._index, batch_id)
+        self._rejects.append(tagged.where("doc IS NULL" if sent.get["n_rejected"] else "false"), batch_id)
 
     def read(self) -> DataFrame:
         """The rejected messages with their original bytes. The documents are in the index."""
