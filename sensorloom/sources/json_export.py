@@ -10,6 +10,9 @@ from sensorloom.functions.sql import computed, finite_or_null, identifier, named
 from sensorloom.model import MEASURE_FIELDS
 from sensorloom.operators.messages import ENVELOPE, keep_topics
 
+# An open text file costs only a small buffer. So many cover every topic and shift of a week.
+_OPEN_FOLDERS = 128
+
 
 def _json_object(members: Sequence[str]) -> str:
     return f"to_json(struct({', '.join(members)}), map('ignoreNullFields', 'true'))"
@@ -35,7 +38,11 @@ def with_reading_json(readings: DataFrame) -> DataFrame:
 
 
 def export_readings(readings: DataFrame, root: str, folders: Sequence[str] = ("topic",)) -> DataFrame:
-    """Write readings as JSON lines, one folder per value of ``folders``, and return them with ``doc``."""
+    """Write readings as JSON lines, one folder per value of ``folders``, and return them with ``doc``.
+
+    Each line goes straight to its folder's file, so a task's memory does not grow with its readings.
+    """
     exported = with_reading_json(readings)
-    storage.replace_partitions(exported.select("doc", *folders), root, folders, "text")
+    with storage.open_folders(readings.sparkSession, _OPEN_FOLDERS):
+        storage.replace_partitions(exported.select("doc", *folders), root, folders, "text")
     return exported
